@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from intakeboard.functions.names import digits_of
 from intakeboard.functions.rules import is_idle
 from intakeboard.functions.times import days_between
 from intakeboard.operators.applicants import applicant_accounts
+from intakeboard.operators.changes import after_changes, deciding_changes
 from intakeboard.operators.cohorts import named_cohorts, open_products, reported_cohorts
 from intakeboard.operators.feed import placeholders, report_messages
 from intakeboard.operators.joins import lookup
@@ -128,6 +131,21 @@ def previous_cohort_stride(spark: SparkSession, source: Source, settings: Settin
     )
 
 
+def report_restatement(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The cohorts whose counts at today's cutoff no longer hold once the change log is applied, before and after."""
+    data = Admissions(spark, source, settings)
+    changed = after_changes(data.applications, materialized(deciding_changes(data.changes)))
+    sides = {"before": data, "after": Admissions(spark, source, settings, application=changed)}
+    figures = ["started", "completed", "cancelled"]
+    before, after = (
+        funnel_counts(tables).select("product_id", *(F.col(figure).alias(f"{figure}_{side}") for figure in figures))
+        for side, tables in sides.items()
+    )
+    differs = reduce(or_, (F.col(f"{figure}_before") != F.col(f"{figure}_after") for figure in figures))
+    compared = before.join(after, "product_id", "full").fillna(0).where(differs)
+    return compared.select("product_id", *(f"{figure}_{side}" for figure in figures for side in sides))
+
+
 def cohort_messages(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each reported cohort's scorecard as the text of its chat message."""
     scorecard = cohort_scorecard(spark, source, settings)

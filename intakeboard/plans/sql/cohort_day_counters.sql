@@ -1,4 +1,4 @@
 SELECT product_id,
-       date_diff('day', apply_start_date::DATE, DATE '2024-01-31') AS elapsed_days,
-       date_diff('day', apply_end_date::DATE, DATE '2024-01-31') AS remaining_days
+       date_diff('day', apply_start_date::DATE, $today) AS elapsed_days,
+       date_diff('day', apply_end_date::DATE, $today) AS remaining_days
 FROM product

@@ -1,16 +1,15 @@
 -- uses: named_cohorts, completing_rows
 WITH applied AS (
     SELECT product_id,
-           count(*) FILTER (created_at < TIMESTAMP '2024-01-31 01:00:00') AS started,
-           count(*) FILTER (created_at < TIMESTAMP '2024-01-31 01:00:00' - INTERVAL 1 DAY) AS started_yesterday,
+           count(*) FILTER (created_at < $cutoff) AS started,
+           count(*) FILTER (created_at < $cutoff - INTERVAL 1 DAY) AS started_yesterday,
            count(DISTINCT user_id) FILTER (status = 'cancelled') AS cancelled
     FROM counted_applications
     GROUP BY product_id
 ), finished AS (
     SELECT product_id,
-           count(DISTINCT user_id) FILTER (handed_in_at < TIMESTAMP '2024-01-31 01:00:00') AS completed,
-           count(DISTINCT user_id) FILTER (handed_in_at < TIMESTAMP '2024-01-31 01:00:00' - INTERVAL 1 DAY)
-               AS completed_yesterday
+           count(DISTINCT user_id) FILTER (handed_in_at < $cutoff) AS completed,
+           count(DISTINCT user_id) FILTER (handed_in_at < $cutoff - INTERVAL 1 DAY) AS completed_yesterday
     FROM named_cohorts
     LEFT JOIN completing_rows USING (product_id)
     GROUP BY product_id

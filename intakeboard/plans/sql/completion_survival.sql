@@ -4,7 +4,7 @@ WITH finished AS (
 ), watched AS (
     SELECT family_code, completed_on IS NOT NULL AS completes,
            greatest(0, date_diff('day', created_at::DATE,
-                                 coalesce(completed_on, least(apply_end_date::DATE, DATE '2024-01-31')))) AS duration
+                                 coalesce(completed_on, least(apply_end_date::DATE, $today)))) AS duration
     FROM counted_applications
     JOIN product_families USING (product_id)
     LEFT JOIN finished USING (application_id)

@@ -6,7 +6,7 @@ WITH events AS (
 ), days AS (
     SELECT product_id, unnest(generate_series(min(e.report_date), max(e.report_date), INTERVAL 1 DAY))::DATE AS report_date
     FROM events e
-    WHERE product_id IS NOT NULL AND e.report_date <= DATE '2024-01-31'
+    WHERE product_id IS NOT NULL AND e.report_date <= $today
     GROUP BY product_id
 ), deltas AS (
     SELECT product_id, report_date, count(*) FILTER (kind = 'start') AS started_delta,

@@ -3,7 +3,7 @@ WITH days AS (
     SELECT family_code, date_diff('day', completed_at::DATE, apply_end_date::DATE) AS days_before, count(*) AS completions
     FROM user_completions
     JOIN product_families USING (product_id)
-    WHERE apply_end_date::DATE < DATE '2024-01-31'
+    WHERE apply_end_date::DATE < $today
     GROUP BY ALL
 )
 SELECT *, sum(completions) OVER (PARTITION BY family_code ORDER BY days_before DESC)

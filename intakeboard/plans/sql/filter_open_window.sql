@@ -1,5 +1,5 @@
 SELECT *
 FROM product
-WHERE apply_start_date::DATE <= DATE '2024-01-31'
-  AND apply_end_date::DATE >= DATE '2024-01-31'
-  AND service_start_date::DATE > DATE '2024-01-31'
+WHERE date_trunc('day', apply_start_date) < $as_of
+  AND apply_end_date::DATE >= ($as_of + INTERVAL 9 HOUR)::DATE
+  AND date_trunc('day', service_start_date) > $as_of

@@ -6,7 +6,7 @@ WITH arrivals AS (
 ), days AS (
     SELECT l.product_id,
            unnest(generate_series(0, date_diff('day', p.apply_start_date::DATE,
-                                               least(p.apply_end_date::DATE, DATE '2024-01-31')))) AS day_number,
+                                               least(p.apply_end_date::DATE, $today)))) AS day_number,
            l.prev_product_id
     FROM catalogue_links l
     JOIN product p ON p.product_id = l.product_id

@@ -8,6 +8,6 @@ WITH messages AS (
     UNION ALL
     SELECT 3, 'notice', 1, 'Targets are now 3.3 times capacity.'
 )
-SELECT DATE '2024-01-31' AS report_date, row_number() OVER (ORDER BY part, place) AS position, section,
+SELECT $today AS report_date, row_number() OVER (ORDER BY part, place) AS position, section,
        '#admissions' AS channel, 'report-bot' AS sender, message_text
 FROM messages

@@ -8,5 +8,5 @@ WITH spread AS (
 SELECT product_id, day + days_on AS activity_date,
        count(DISTINCT user_id) FILTER (days_on = 0) AS active_day, count(DISTINCT user_id) AS active_week
 FROM spread
-WHERE day + days_on <= DATE '2024-01-31'
+WHERE day + days_on <= $today
 GROUP BY ALL

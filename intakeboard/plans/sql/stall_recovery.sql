@@ -1,7 +1,7 @@
 -- uses: family_applications, silences
 WITH judged AS (
     SELECT family_code, application_id, resumed_date, unnest([3, 7, 14, 30]) AS idle_limit,
-           date_diff('day', last_active_date, coalesce(resumed_date, DATE '2024-01-31')) AS days
+           date_diff('day', last_active_date, coalesce(resumed_date, $today)) AS days
     FROM silences
     JOIN family_applications USING (application_id)
 ), counted AS (

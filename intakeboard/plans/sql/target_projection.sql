@@ -2,7 +2,7 @@
 WITH recent AS (
     SELECT product_id, family_code, target_count, completed,
            completed - (SELECT count(*) FROM user_completions u
-                        WHERE u.product_id = s.product_id AND completed_at < TIMESTAMP '2024-01-24 01:00:00')
+                        WHERE u.product_id = s.product_id AND completed_at < $cutoff - INTERVAL 7 DAY)
                AS completed_last_week,
            -remaining_days AS days_left
     FROM cohort_scorecard s

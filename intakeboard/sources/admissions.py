@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from intakeboard.functions.families import Families
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.schemas import SCHEMAS, SchemaError, schema_faults
+from intakeboard.sources.tables import StoredTable
 
 
 class TableSource(Protocol):
@@ -31,15 +32,18 @@ Source = str | os.PathLike | TableSource
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """A folder with a Parquet file or folder named `<table>.parquet` for each table."""
+    """A folder that holds each table as `<table>.parquet`, or as the stored table that a database copy leaves."""
 
     path: str
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.schema(SCHEMAS[table]).parquet(f"{self.path}/{table}.parquet")
+        return spark.read.schema(SCHEMAS[table]).parquet(*self._paths(spark, table))
 
     def found_schema(self, spark: SparkSession, table: str) -> StructType:
-        return spark.read.parquet(f"{self.path}/{table}.parquet", mergeSchema=True).schema
+        return spark.read.parquet(*self._paths(spark, table), mergeSchema=True).schema
+
+    def _paths(self, spark: SparkSession, table: str) -> list[str]:
+        return StoredTable(spark, f"{self.path}/{table}").current_paths() or [f"{self.path}/{table}.parquet"]
 
 
 class Admissions:

@@ -105,6 +105,10 @@ class StoredTable:
         untouched = self._scan([full], self.schema).join(changes.select(self.key), self.key, "left_anti")
         return untouched.select(names).union(newest.where(~F.col(_DROPPED)).select(names))
 
+    def current_paths(self) -> list[str]:
+        """The Parquet folders that make up the table. Other tools can read them, once any upserts are compacted."""
+        return [write.path for write in _current(self._writes())]
+
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for the owner's retention policy to remove."""
         writes = self._writes()

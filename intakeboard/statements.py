@@ -1,18 +1,22 @@
 """Plain SQL statements of what the queries return under the default settings.
 
 Each package keeps its statements in an `sql` folder, one file per query, in DuckDB's dialect. They are written for
-reading rather than for speed, and the tests hold the Spark queries against them. A first line such as
-`-- uses: a, b` lets a statement read other statements as tables.
+reading rather than for speed, and the tests hold the Spark queries against them. `$as_of`, `$today` and `$cutoff`
+stand for the time of the run. A first line such as `-- uses: a, b` lets a statement read other statements as tables.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
+from string import Template
+
+from intakeboard.settings import DEFAULTS, Settings
 
 _USES = "-- uses:"
 
 
-def statement(name: str, *more_folders: Path) -> str:
+def statement(name: str, *more_folders: Path, as_of: datetime = DEFAULTS.as_of) -> str:
     """The statement of a query, ready to run over views named like the source tables."""
     folders = [*Path(__file__).parent.glob("*/sql"), *more_folders]
     files = {file.stem: file for folder in folders for file in folder.glob("*.sql")}
@@ -27,4 +31,6 @@ def statement(name: str, *more_folders: Path) -> str:
 
     include(name)
     definitions = ",\n".join(f"{part} AS (\n{body})" for part, body in bodies.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+    run = Settings(as_of=as_of)
+    times = {"as_of": f"TIMESTAMP '{run.as_of}'", "today": f"DATE '{run.today}'", "cutoff": f"TIMESTAMP '{run.cutoff()}'"}
+    return Template(f"WITH {definitions}\nSELECT * FROM {name}").safe_substitute(times)
