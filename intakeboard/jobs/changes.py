@@ -93,6 +93,6 @@ def next_day_scorecard_refresh(
     tomorrow = settings.on(settings.today + timedelta(days=1))
     copy = ApplicationCopy(data.applications, destination)
     copy.merge(data.changes.where(F.col("changed_at") < moment(tomorrow.as_of)))
-    fresh = scorecards(Admissions(spark, source, tomorrow, application=copy.read()))
+    fresh = scorecards(data.using(tomorrow, application=copy.read()))
     scorecard.upsert(fresh, drop=scorecard.read())
     return scorecard.read().select(REFRESH_COLUMNS)

@@ -6,17 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from intakeboard.functions.messages import chat_payload
 from intakeboard.jobs.daily import MESSAGES, daily_admissions_report
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Source
 from intakeboard.sources.folders import scratch_folder
-from intakeboard.sources.schemas import ID, NUMBER, TEXT, columns
+from intakeboard.sources.schemas import BIGINT, DATE, INT, TEXT, columns
 from intakeboard.sources.tables import DailyTable, StoredTable
 
-OUTBOX_SCHEMA = columns(report_date=DateType(), position=ID, attempt=NUMBER, payload=TEXT)
+OUTBOX_SCHEMA = columns(report_date=DATE, position=BIGINT, attempt=INT, payload=TEXT)
 
 
 def fill_outbox(messages: DataFrame, destination: str, day: date, up_to_position: int | None = None) -> None:

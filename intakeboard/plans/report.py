@@ -135,7 +135,7 @@ def report_restatement(spark: SparkSession, source: Source, settings: Settings =
     """The cohorts whose counts at today's cutoff no longer hold once the change log is applied, before and after."""
     data = Admissions(spark, source, settings)
     changed = after_changes(data.applications, materialized(deciding_changes(data.changes)))
-    sides = {"before": data, "after": Admissions(spark, source, settings, application=changed)}
+    sides = {"before": data, "after": data.using(application=changed)}
     figures = ["started", "completed", "cancelled"]
     before, after = (
         funnel_counts(tables).select("product_id", *(F.col(figure).alias(f"{figure}_{side}") for figure in figures))

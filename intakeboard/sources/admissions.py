@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -47,17 +48,20 @@ class ParquetFolder:
 
 
 class Admissions:
-    """The tables and settings of one run. Tables are opened on first use.
+    """The tables and settings of one run. Tables are opened on first use."""
 
-    A DataFrame passed under a table's name stands in for that table, which is how a job reports on applications
-    that it has just brought up to date.
-    """
-
-    def __init__(self, spark: SparkSession, source: Source, settings: Settings = DEFAULTS, **tables: DataFrame):
+    def __init__(self, spark: SparkSession, source: Source, settings: Settings = DEFAULTS):
         self.spark = spark
         self.source = ParquetFolder(os.fspath(source)) if isinstance(source, str | os.PathLike) else source
         self.settings = settings
-        self._tables = tables
+        self._tables: dict[str, DataFrame] = {}
+
+    def using(self, settings: Settings | None = None, **tables: DataFrame) -> Admissions:
+        """A copy with other settings, or with DataFrames in place of some tables, such as a stream's latest rows."""
+        other = copy(self)
+        other.settings = settings or self.settings
+        other._tables = {**self._tables, **tables}
+        return other
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:

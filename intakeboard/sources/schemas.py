@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
-ID, NUMBER, TEXT, TIME = LongType(), IntegerType(), StringType(), TimestampNTZType()
+BIGINT, INT, TEXT, FLAG = LongType(), IntegerType(), StringType(), BooleanType()
+TIME, DATE = TimestampNTZType(), DateType()
 
 
 def columns(**types: DataType) -> StructType:
@@ -12,8 +23,8 @@ def columns(**types: DataType) -> StructType:
 
 
 _APPLICATION_VALUES = {
-    "user_id": ID,
-    "product_id": ID,
+    "user_id": BIGINT,
+    "product_id": BIGINT,
     "product_name": TEXT,
     "payment_type": TEXT,
     "applying_status": TEXT,
@@ -22,26 +33,26 @@ _APPLICATION_VALUES = {
 
 SCHEMAS = {
     "product": columns(
-        product_id=ID, product_name=TEXT, apply_start_date=TIME, apply_end_date=TIME, service_start_date=TIME
+        product_id=BIGINT, product_name=TEXT, apply_start_date=TIME, apply_end_date=TIME, service_start_date=TIME
     ),
-    "app_user": columns(user_id=ID, user_name=TEXT, user_role=TEXT, email=TEXT),
-    "application": columns(application_id=ID, **_APPLICATION_VALUES),
-    "application_step": columns(step_id=ID, product_id=ID, step_order=NUMBER),
-    "application_step_submission": columns(application_id=ID, step_id=ID, created_at=TIME),
-    "application_form_submission": columns(form_id=ID, application_id=ID, title=TEXT, submitted_at=TIME),
+    "app_user": columns(user_id=BIGINT, user_name=TEXT, user_role=TEXT, email=TEXT),
+    "application": columns(application_id=BIGINT, **_APPLICATION_VALUES),
+    "application_step": columns(step_id=BIGINT, product_id=BIGINT, step_order=INT),
+    "application_step_submission": columns(application_id=BIGINT, step_id=BIGINT, created_at=TIME),
+    "application_form_submission": columns(form_id=BIGINT, application_id=BIGINT, title=TEXT, submitted_at=TIME),
     "application_change": columns(
-        change_id=ID, application_id=ID, change_kind=TEXT, changed_at=TIME, **_APPLICATION_VALUES
+        change_id=BIGINT, application_id=BIGINT, change_kind=TEXT, changed_at=TIME, **_APPLICATION_VALUES
     ),
     "course_family": columns(
         family_code=TEXT,
-        priority=NUMBER,
+        priority=INT,
         keyword=TEXT,
-        target_count=NUMBER,
-        capacity=NUMBER,
-        stall_offset=NUMBER,
-        stride=NUMBER,
+        target_count=INT,
+        capacity=INT,
+        stall_offset=INT,
+        stride=INT,
         display_name=TEXT,
-        display_order=NUMBER,
+        display_order=INT,
     ),
 }
 

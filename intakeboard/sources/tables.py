@@ -39,7 +39,8 @@ class _Write(NamedTuple):
 class StoredTable:
     """A table that can be replaced, appended to or, given a `key` of non-null columns, upserted.
 
-    `batch` numbers make a write idempotent: a table that already holds a batch ignores it when it comes again.
+    Every write returns its rows as stored, so they can be used again without being computed again. A `batch` number
+    makes a write idempotent: a table that already holds the batch writes nothing and returns what it stored then.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | None = None):
@@ -52,34 +53,32 @@ class StoredTable:
         return bool(self._writes())
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table and return them as stored."""
+        """Make `rows` the whole table."""
         self.schema = rows.schema
-        return self._scan([self._write(rows, FULL, None, self._writes())], self.schema)
+        return self._write(rows, FULL, None, self._writes())
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Add rows to a table without a key."""
         self.schema = rows.schema
-        writes = self._writes()
-        if not _holds(writes, batch):
-            self._write(rows, PART, batch, writes)
+        return self._write(rows, PART, batch, self._writes())
 
-    def upsert(self, rows: DataFrame, batch: int | None = None, drop: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: int | None = None, drop: DataFrame | None = None) -> DataFrame:
         """Put `rows` in place of all stored rows with the same key, and delete the other keys listed in `drop`.
 
         Only the changes are written. Readers lay them over the last full copy, which is renewed now and then.
         """
         self.schema = rows.schema
         writes = self._writes()
-        if _holds(writes, batch):
-            return
-        if not writes:
-            self._write(rows, FULL, batch, writes)
-            return
+        if not writes or _holding(writes[:1], batch):
+            return self._write(rows, FULL, batch, writes)
         changes = rows.withColumn(_DROPPED, F.lit(False))
         if drop is not None:
             changes = changes.unionByName(drop.select(*self.key, F.lit(True).alias(_DROPPED)), allowMissingColumns=True)
-        self._write(changes.withColumn(_NUMBER, F.lit(_next_number(writes)).cast("bigint")), PART, batch, writes)
+        numbered = changes.withColumn(_NUMBER, F.lit(_next_number(writes)).cast("bigint"))
+        stored = self._write(numbered, PART, batch, writes)
         if len(_current(writes)) >= UPSERTS_BEFORE_COMPACTION:
             self.compact()
+        return stored.where(~F.col(_DROPPED)).select(rows.columns)
 
     def compact(self) -> None:
         """Fold all writes into one full copy."""
@@ -119,11 +118,13 @@ class StoredTable:
     def _writes(self) -> list[_Write]:
         return [_Write.from_marker(marker) for marker in matching_paths(self.spark, f"{self.path}/*/_SUCCESS")]
 
-    def _write(self, rows: DataFrame, kind: str, batch: int | None, earlier: list[_Write]) -> _Write:
-        number, label = _next_number(earlier), "" if batch is None else str(batch)
-        path = f"{self.path}/{number:010d}-{kind}-{label}-{uuid4().hex[:12]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return _Write(number, kind, label, path)
+    def _write(self, rows: DataFrame, kind: str, batch: int | None, earlier: list[_Write]) -> DataFrame:
+        write = _holding(earlier, batch)
+        if write is None:
+            number, label = _next_number(earlier), "" if batch is None else str(batch)
+            write = _Write(number, kind, label, f"{self.path}/{number:010d}-{kind}-{label}-{uuid4().hex[:12]}")
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(write.path)
+        return self._scan([write], rows.schema)
 
     def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(write.path for write in writes))
@@ -168,8 +169,8 @@ def _current(writes: list[_Write]) -> list[_Write]:
     return writes[max((index for index, write in enumerate(writes) if write.kind == FULL), default=0) :]
 
 
-def _holds(writes: list[_Write], batch: int | None) -> bool:
-    return batch is not None and any(write.batch == str(batch) for write in writes)
+def _holding(writes: list[_Write], batch: int | None) -> _Write | None:
+    return next((write for write in writes if write.batch == str(batch)), None)
 
 
 def _next_number(writes: list[_Write]) -> int:

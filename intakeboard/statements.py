@@ -1,36 +1,48 @@
 """Plain SQL statements of what the queries return under the default settings.
 
 Each package keeps its statements in an `sql` folder, one file per query, in DuckDB's dialect. They are written for
-reading rather than for speed, and the tests hold the Spark queries against them. `$as_of`, `$today` and `$cutoff`
-stand for the time of the run. A first line such as `-- uses: a, b` lets a statement read other statements as tables.
+reading rather than for speed, and the tests hold the Spark queries against them. In a file,
+
+- `$as_of`, `$today` and `$cutoff` stand for the time of the run,
+- a first line `-- uses: a, b` makes the statements `a` and `b` readable as tables, and
+- `{a at 2024-01-30 06:00}` stands for the statement `a` of a run at another time.
 """
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from pathlib import Path
 from string import Template
 
 from intakeboard.settings import DEFAULTS, Settings
 
-_USES = "-- uses:"
+_USES = re.compile(r"\A-- uses: (.*)")
+_OTHER_RUN = re.compile(r"\{(\w+) at ([^}]+)\}")
+
+
+class Statements:
+    """The statements of the library and of any further folders, to run over views named like the source tables."""
+
+    def __init__(self, *more_folders: Path):
+        folders = [*Path(__file__).parent.glob("*/sql"), *more_folders]
+        self._texts = {file.stem: file.read_text("utf-8") for folder in folders for file in folder.glob("*.sql")}
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._texts
 
-def statement(name: str, *more_folders: Path, as_of: datetime = DEFAULTS.as_of) -> str:
-    """The statement of a query, ready to run over views named like the source tables."""
-    folders = [*Path(__file__).parent.glob("*/sql"), *more_folders]
-    files = {file.stem: file for folder in folders for file in folder.glob("*.sql")}
-    bodies: dict[str, str] = {}
+    def __getitem__(self, name: str) -> str:
+        return self.at(name, DEFAULTS.as_of)
 
-    def include(part: str) -> None:
-        text = files[part].read_text(encoding="utf-8")
-        if text.startswith(_USES):
-            for used in text.splitlines()[0].removeprefix(_USES).split(","):
-                include(used.strip())
-        bodies.setdefault(part, text)
+    def at(self, name: str, as_of: datetime) -> str:
+        run = Settings(as_of=as_of)
+        tables = ",\n".join(f"{part} AS (\n{self._texts[part]})" for part in dict.fromkeys(self._parts(name)))
+        sql = Template(f"WITH {tables}\nSELECT * FROM {name}").safe_substitute(
+            as_of=f"TIMESTAMP '{run.as_of}'", today=f"DATE '{run.today}'", cutoff=f"TIMESTAMP '{run.cutoff()}'"
+        )
+        return _OTHER_RUN.sub(lambda match: f"({self.at(match[1], datetime.fromisoformat(match[2]))})", sql)
 
-    include(name)
-    definitions = ",\n".join(f"{part} AS (\n{body})" for part, body in bodies.items())
-    run = Settings(as_of=as_of)
-    times = {"as_of": f"TIMESTAMP '{run.as_of}'", "today": f"DATE '{run.today}'", "cutoff": f"TIMESTAMP '{run.cutoff()}'"}
-    return Template(f"WITH {definitions}\nSELECT * FROM {name}").safe_substitute(times)
+    def _parts(self, name: str) -> list[str]:
+        uses = _USES.match(self._texts[name])
+        used = uses[1].split(", ") if uses else []
+        return [*(part for other in used for part in self._parts(other)), name]

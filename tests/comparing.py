@@ -11,7 +11,9 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from intakeboard.sources.schemas import SCHEMAS
+from intakeboard.statements import Statements
 
+SQL = Statements()
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
 
 

@@ -3,58 +3,36 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime, timedelta
 
 import pytest
 
 from intakeboard.jobs import changes, daily, outbox, quality, summaries
-from intakeboard.settings import DEFAULTS
-from intakeboard.statements import statement
-from tests.comparing import assert_matches_sql, connect
-
-STATEMENTS = {
-    daily.daily_scorecard: statement("cohort_scorecard"),
-    daily.daily_admissions_report: statement("report_feed"),
-    daily.report_with_header: statement("report_header", as_of=datetime(2024, 1, 31, 15, 30)),
-    changes.application_change_merge: statement("application_change_merge"),
-    changes.application_status_history: statement("application_status_history"),
-    quality.source_validation: statement("source_validation"),
-    quality.step_submission_quarantine: statement("step_submission_quarantine"),
-    summaries.application_progress: statement("application_progress"),
-}
-
-
-@pytest.mark.parametrize("job", STATEMENTS)
+from tests.comparing import SQL, assert_matches_sql
+
+JOBS = [
+    daily.daily_scorecard,
+    daily.daily_admissions_report,
+    daily.report_with_header,
+    daily.scorecard_history_upsert,
+    changes.application_change_merge,
+    changes.application_status_history,
+    changes.next_day_scorecard_refresh,
+    quality.source_validation,
+    quality.step_submission_quarantine,
+    summaries.application_progress,
+]
+
+
+@pytest.mark.parametrize("job", JOBS)
 def test_job(spark, source, job):
-    assert_matches_sql(job(spark, source), source, STATEMENTS[job])
+    assert_matches_sql(job(spark, source), source, SQL[job.__name__])
 
 
-def test_history_holds_the_scorecard_of_each_day(spark, source):
-    figures = ", ".join(daily.HISTORY_COLUMNS[1:])
-    runs = [DEFAULTS.as_of - timedelta(days=back) for back in range(7)]
-    sql = " UNION ALL ".join(
-        f"SELECT DATE '{run.date()}' AS report_date, {figures} FROM ({statement('cohort_scorecard', as_of=run)})"
-        for run in runs
-    )
-    assert_matches_sql(daily.scorecard_history_upsert(spark, source), source, sql)
-
-
-def test_refresh_equals_a_scorecard_from_scratch(spark, source):
-    tomorrow = DEFAULTS.as_of + timedelta(days=1)
-    connection = connect(source)
-    connection.execute(f"CREATE TABLE due AS FROM application_change WHERE changed_at < '{tomorrow}'")
-    connection.execute("CREATE OR REPLACE VIEW application_change AS FROM due")
-    connection.execute(f"CREATE TABLE merged AS {statement('application_change_merge')}")
-    connection.execute("CREATE OR REPLACE VIEW application AS FROM merged")
-    sql = f"SELECT {', '.join(changes.REFRESH_COLUMNS)} FROM ({statement('cohort_scorecard', as_of=tomorrow)})"
-    assert_matches_sql(changes.next_day_scorecard_refresh(spark, source), connection, sql)
-
-
-def test_outbox_holds_each_message_once(spark, source):
+def test_outbox_drill_stores_each_message_once(spark, source):
     stored = outbox.report_outbox_resume(spark, source)
     sql = f"""
         SELECT report_date, position, if(position <= count(*) OVER () // 2, 1, 2) AS attempt, message_text
-        FROM ({statement("report_feed")})
+        FROM ({SQL["report_feed"]})
     """
     assert_matches_sql(stored.drop("payload"), source, sql)
     for row in stored.collect():

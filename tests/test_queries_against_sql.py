@@ -7,8 +7,7 @@ import inspect
 import pytest
 
 from intakeboard.plans import audiences, catalogue, figures, forms, people, report, stages, steps, trends
-from intakeboard.statements import statement
-from tests.comparing import assert_matches_sql
+from tests.comparing import SQL, assert_matches_sql
 
 
 def queries_of(*modules):
@@ -23,9 +22,9 @@ def queries_of(*modules):
 
 @pytest.mark.parametrize("query", queries_of(report, catalogue, steps, trends, people, audiences, forms))
 def test_query(spark, source, query):
-    assert_matches_sql(query(spark, source), source, statement(query.__name__))
+    assert_matches_sql(query(spark, source), source, SQL[query.__name__])
 
 
 @pytest.mark.parametrize("query", queries_of(stages, figures))
 def test_stage_or_figure(spark, messy, query):
-    assert_matches_sql(query(spark, messy), messy, statement(query.__name__))
+    assert_matches_sql(query(spark, messy), messy, SQL[query.__name__])
