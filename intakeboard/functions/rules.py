@@ -85,3 +85,8 @@ def silent_step(day: str | date, settings: Settings) -> Column:
 def holds(condition: Column) -> Column:
     """A condition with null turned into false."""
     return condition.eqNullSafe(True)
+
+
+def present(*columns: str) -> Column:
+    """None of the columns is null. Unlike `dropna`, this filter reaches the Parquet scan."""
+    return reduce(and_, map(F.isnotnull, columns))

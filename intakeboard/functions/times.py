@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from intakeboard.settings import Settings
 
 MINUTE, HOUR, DAY = 60, 3600, 86400
+WEEK_DAYS = 7
 
 
 def moment(value: datetime) -> Column:
@@ -43,6 +44,11 @@ def elapsed(start: str, end: str, unit: int) -> Column:
     return (F.col(end) - F.col(start)).cast("decimal(18,6)").cast("double") / unit
 
 
+def minute_number(timestamp: str) -> Column:
+    """Whole minutes since 1970."""
+    return (F.unix_date(F.to_date(timestamp)).cast("bigint") * 24 + F.hour(timestamp)) * 60 + F.minute(timestamp)
+
+
 def local_date(timestamp: str, settings: Settings) -> Column:
     return F.to_date(F.col(timestamp) + hours(settings.utc_offset_hours))
 

@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intakeboard.functions.rules import present
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions
 from intakeboard.sources.database import Database
 from intakeboard.sources.dumps import read_form_dump
+from intakeboard.sources.folders import materialized
 from intakeboard.sources.schemas import OPERATIONAL_TABLES, SCHEMAS
 from intakeboard.sources.tables import StoredTable
 
@@ -24,8 +26,11 @@ def copy_database(spark: SparkSession, database: Database, destination: str) ->
     other job. The tables are read one after the other, so that the database never has more than its `connections`.
     """
     data = Admissions(spark, database).checked(*OPERATIONAL_TABLES)
-    copies = {table: StoredTable(spark, f"{destination}/{table}").replace(data.table(table)) for table in OPERATIONAL_TABLES}
-    return reduce(DataFrame.union, (profile(table, rows) for table, rows in copies.items()))
+    profiles = []
+    for table in OPERATIONAL_TABLES:
+        copy = StoredTable(spark, f"{destination}/{table}").replace(data.table(table))
+        profiles.append(profile(table, copy))
+    return reduce(DataFrame.union, profiles)
 
 
 def extract_new_applications(spark: SparkSession, database: Database, settings: Settings = DEFAULTS) -> DataFrame:
@@ -33,7 +38,7 @@ def extract_new_applications(spark: SparkSession, database: Database, settings:
 
     The extracts of consecutive days neither share nor miss a row.
     """
-    return database.applications_between(spark, settings.cutoff(days_back=1), settings.cutoff(), settings)
+    return database.new_applications(spark, settings.cutoff(days_back=1), settings.cutoff(), settings)
 
 
 def load_form_dump(spark: SparkSession, dump_folder: str, destination: str) -> DataFrame:
@@ -42,14 +47,14 @@ def load_form_dump(spark: SparkSession, dump_folder: str, destination: str) -> D
     Forms and unreadable records that are already stored are skipped, so loading the same files again adds nothing.
     Returns the rows of both tables with their `outcome`.
     """
-    records = read_form_dump(spark, dump_folder)
+    records = materialized(read_form_dump(spark, dump_folder))
     form = SCHEMAS[_FORMS].fieldNames()
     loaded = StoredTable(spark, f"{destination}/{_FORMS}", schema=SCHEMAS[_FORMS])
     quarantined = StoredTable(spark, f"{destination}/quarantined_forms", schema=records.schema)
 
     sound = records.where(F.isnull("fault")).select(form).join(loaded.read(), "form_id", "left_anti")
     loaded.append(sound.distinct())
-    faulty = records.where(F.isnotnull("fault")).distinct()
+    faulty = records.where(present("fault")).distinct()
     quarantined.append(faulty.join(quarantined.read(), "raw_record", "left_anti"))
 
     outcomes = {"loaded": loaded, "quarantined": quarantined}

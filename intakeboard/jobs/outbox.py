@@ -32,7 +32,8 @@ def fill_outbox(messages: DataFrame, destination: str, day: date, up_to_position
         due = due.where(F.col("position") <= up_to_position)
     missing = due.join(stored, "position", "left_anti")
     if not missing.isEmpty():
-        outbox.append(missing.select("report_date", "position", F.lit(attempt).alias("attempt"), chat_payload().alias("payload")))
+        rows = missing.withColumns({"attempt": F.lit(attempt), "payload": chat_payload()})
+        outbox.append(rows.select(OUTBOX_SCHEMA.fieldNames()))
 
 
 def read_outbox(spark: SparkSession, destination: str) -> DataFrame:

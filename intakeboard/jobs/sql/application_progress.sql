@@ -1,6 +1,7 @@
 -- uses: completing_rows, last_forms
 WITH steps AS (
-    SELECT application_id, count(DISTINCT step_id) AS steps_done, min(step_order) AS min_step, max(step_order) AS max_step
+    SELECT application_id, count(DISTINCT step_id) AS steps_done,
+           min(step_order) AS min_step, max(step_order) AS max_step
     FROM step_rows
     GROUP BY application_id
 ), finished AS (

@@ -51,7 +51,8 @@ def approx_monthly_reach(
     key = ["family_code", "activity_date"]
     days = activity(data).select("application_id", F.to_date("active_at").alias("activity_date")).distinct()
     sketches = StoredTable(spark, f"{destination or scratch_folder(spark, 'reach')}/daily_reach", key)
-    sketches.upsert(days.join(family_applications(data), "application_id").groupBy(key).agg(user_sketch().alias("users")))
+    active = days.join(family_applications(data), "application_id")
+    sketches.upsert(active.groupBy(key).agg(user_sketch().alias("users")))
     return reach_from_sketches(sketches.read())
 
 

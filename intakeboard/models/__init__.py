@@ -1,5 +1,5 @@
 """Models that tell the admissions team where follow-up pays off.
 
-Each learns from what happened before `train_before` and scores what came after. Features use only what was known at
-the moment that a prediction is for.
+The predictive ones learn from what happened before the last two full months and score what came after. Features use
+only what was known at the moment that a prediction is for.
 """

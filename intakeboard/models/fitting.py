@@ -11,11 +11,17 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from intakeboard.settings import Settings
 from intakeboard.sources.folders import materialized, scratch_folder
 
-TRAIN_BEFORE = date(2023, 11, 1)
-RIDGE_PENALTY = 1e-3
+RIDGE_PENALTY = 2.0
 PRIOR_WEIGHT = 1e-3
+TOLERANCE = 1e-4
+
+
+def training_end(settings: Settings) -> date:
+    """The first day that models do not learn from. Outcomes of the time before it have had two months to settle."""
+    return settings.month_start(-2)
 
 
 def fit_and_score(
@@ -30,7 +36,7 @@ def fit_and_score(
     """Fit a generalized linear model on the training examples, save it, and score the others with the saved model.
 
     Such a model needs only a few passes over the data, and its fit does not depend on how rows are partitioned. Every
-    fit is saved in a new folder, named by its time, under `model_folder`. Returns the `shown` columns and `prediction`.
+    fit is saved in a new folder, named by its time, under `model_folder`. Returns `shown` and `prediction`.
     """
     spark = examples.sparkSession
     inputs = {f"x_{name}": F.coalesce(feature.cast("double"), F.lit(0.0)) for name, feature in features.items()}
@@ -44,7 +50,8 @@ def fit_and_score(
     training = labelled.select(*inputs, "label", F.lit(1.0).alias("weight")).union(prior)
 
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE_PENALTY)
+    penalty = RIDGE_PENALTY / training.count()
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=TOLERANCE)
     path = f"{model_folder or scratch_folder(spark, 'model')}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     regression.fit(assembler.transform(training)).save(path)
 

@@ -7,11 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from intakeboard.functions.rules import holds, is_submitted
+from intakeboard.functions.rules import holds, is_submitted, present
 from intakeboard.functions.times import DAY, HOUR, days_between, elapsed, hours, moment
-from intakeboard.models.fitting import TRAIN_BEFORE, clamped, fit_and_score, ramps
+from intakeboard.models.fitting import clamped, fit_and_score, ramps, training_end
 from intakeboard.operators.applicants import cohort_applications, counted_applications
 from intakeboard.operators.joins import count_users, lookup
+from intakeboard.operators.progress import staged_steps
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 
@@ -23,19 +24,15 @@ OPENING_DAYS = 14
 
 
 def completion_propensity(
-    spark: SparkSession,
-    source: Source,
-    destination: str | None = None,
-    settings: Settings = DEFAULTS,
-    train_before: date = TRAIN_BEFORE,
+    spark: SparkSession, source: Source, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """From an application's first day, the probability that it ends up submitted.
 
-    Learns from the cohorts that closed before `train_before` and scores the applications of all later ones.
+    Learns from the cohorts that closed in the training period and scores the applications of all later ones.
     """
     data = Admissions(spark, source, settings)
     lengths = data.steps.groupBy("product_id").agg(F.count("*").alias("funnel_steps"))
-    products = data.products.dropna(subset="apply_end_date").drop("product_name").join(lengths, "product_id", "left")
+    products = data.products.where(present("apply_end_date")).drop("product_name").join(lengths, "product_id", "left")
     first_day = (
         lookup(_events(data), data.applications.select("application_id", "created_at"), "application_id")
         .where(F.col("at") <= F.col("created_at") + hours(FIRST_DAY_HOURS))
@@ -43,7 +40,7 @@ def completion_propensity(
         .agg(*_effort(), F.min("at").alias("first_at"), F.max("at").alias("last_at"))
     )
     examples = (
-        lookup(cohort_applications(data).dropna(subset="created_at"), products, "product_id")
+        lookup(cohort_applications(data).where(present("created_at")), products, "product_id")
         .join(first_day, "application_id", "left")
         .withColumns({"submitted": holds(is_submitted()), "closed": _ends_before(settings.today)})
     )
@@ -60,17 +57,13 @@ def completion_propensity(
     }
     shown = ["application_id", "product_id", "closed", "submitted"]
     folder = destination and f"{destination}/completion_model"
-    scored = fit_and_score(examples, shown, features, F.col("submitted"), _ends_before(train_before), "binomial", folder)
+    is_training = _ends_before(training_end(settings))
+    scored = fit_and_score(examples, shown, features, F.col("submitted"), is_training, "binomial", folder)
     return scored.withColumnRenamed("prediction", "probability")
 
 
 def stall_return_model(
-    spark: SparkSession,
-    source: Source,
-    destination: str | None = None,
-    settings: Settings = DEFAULTS,
-    train_before: date = TRAIN_BEFORE,
-    score_from: date = date(2023, 12, 1),
+    spark: SparkSession, source: Source, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For each silence that has lasted a week, the probability of another form within four weeks of the last.
 
@@ -95,12 +88,14 @@ def stall_return_model(
         "pause": F.datediff(F.lead(day).over(in_order), day),
         "earlier_pause": F.datediff(day, F.lag(day).over(in_order)),
     }
+    is_training = day < training_end(settings)
+    is_scored = (day >= settings.month_start(-1)) & (days_between(day, settings.today) > week)
     is_decided = days_between(day, settings.today) > RETURN_WITHIN_DAYS
     applications = lookup(counted_applications(data), data.products.drop("product_name"), "product_id", "left")
     examples = (
         form_days.withColumns(pauses)
         .where(~holds(F.col("pause") <= week))
-        .where((day < train_before) | ((day >= score_from) & (days_between(day, settings.today) > week)))
+        .where(is_training | is_scored)
         .join(applications, "application_id")
         .withColumn("came_back", F.when(is_decided, holds(F.col("pause") <= RETURN_WITHIN_DAYS)))
     )
@@ -117,16 +112,12 @@ def stall_return_model(
     }
     shown = ["application_id", "last_active_date", "came_back"]
     folder = destination and f"{destination}/return_model"
-    scored = fit_and_score(examples, shown, features, F.col("came_back"), day < train_before, "binomial", folder)
+    scored = fit_and_score(examples, shown, features, F.col("came_back"), is_training, "binomial", folder)
     return scored.withColumnRenamed("prediction", "probability")
 
 
 def cohort_outcome_forecast(
-    spark: SparkSession,
-    source: Source,
-    destination: str | None = None,
-    settings: Settings = DEFAULTS,
-    train_before: date = TRAIN_BEFORE,
+    spark: SparkSession, source: Source, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """From a cohort's first two weeks, how many people will have submitted in the end.
 
@@ -134,7 +125,7 @@ def cohort_outcome_forecast(
     """
     data = Admissions(spark, source, settings)
     is_old_enough = F.col("apply_start_date") <= moment(settings.as_of - timedelta(days=OPENING_DAYS))
-    products = data.products.dropna(subset="apply_end_date").where(is_old_enough)
+    products = data.products.where(present("apply_end_date")).where(is_old_enough)
     horizons = products.select("product_id", (F.col("apply_start_date") + hours(24 * OPENING_DAYS)).alias("horizon"))
     applications = lookup(cohort_applications(data), horizons, "product_id")
     is_early = F.col("created_at") < F.col("horizon")
@@ -163,27 +154,28 @@ def cohort_outcome_forecast(
     }
     shown = ["product_id", "closed", "submitted_users"]
     folder = destination and f"{destination}/outcome_model"
-    label = F.log1p("submitted_users")
-    scored = fit_and_score(examples, shown, features, label, _ends_before(train_before), "gaussian", folder)
+    is_training = _ends_before(training_end(settings))
+    scored = fit_and_score(examples, shown, features, F.log1p("submitted_users"), is_training, "gaussian", folder)
     return scored.select(*shown, F.expm1(clamped("prediction", 0, 50)).alias("forecast"))
 
 
 def _events(data: Admissions) -> DataFrame:
     """Dated forms and step submissions. A known step also tells the `progress` through its funnel, up to 1."""
-    stages = data.steps.select("product_id", "step_order").dropna().distinct()
-    stages = stages.withColumn("progress", F.cume_dist().over(Window.partitionBy("product_id").orderBy("step_order")))
-    steps = lookup(data.steps, stages, ["product_id", "step_order"])
+    steps = staged_steps(data).select("step_id", (F.col("stage") / F.col("stages")).alias("progress"))
     submissions = lookup(data.submissions, steps, "step_id", "left").select(
         "application_id", F.col("created_at").alias("at"), F.lit(True).alias("is_step"), "progress"
     )
     forms = data.forms.select("application_id", "submitted_at", F.lit(False), F.lit(None))
-    return submissions.union(forms).dropna(subset=["application_id", "at"])
+    return submissions.union(forms).where(present("application_id", "at"))
 
 
 def _effort() -> list[Column]:
     """Aggregates of `_events`."""
-    is_step = F.col("is_step")
-    return [F.count_if(is_step).alias("steps"), F.count_if(~is_step).alias("forms"), F.max("progress").alias("progress")]
+    return [
+        F.count_if("is_step").alias("steps"),
+        F.count_if(~F.col("is_step")).alias("forms"),
+        F.max("progress").alias("progress"),
+    ]
 
 
 def _payment_features() -> dict[str, Column]:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeboard.models.fitting import TRAIN_BEFORE
+from intakeboard.models.fitting import training_end
 from intakeboard.operators.applicants import counted_applications
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.ordering import top_ranked
@@ -17,20 +15,17 @@ from intakeboard.sources.folders import materialized
 
 
 def next_family_recommendation(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    train_before: date = TRAIN_BEFORE,
-    choices: int = 2,
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, choices: int = 2
 ) -> DataFrame:
-    """For everyone who applied before `train_before`, the best families that they have not tried.
+    """For everyone who applied in the training period, the best families that they have not tried.
 
     A family's score is the share of a tried family's applicants who also applied to it, averaged over the families
     that the person tried. People with the same history get the same advice, so it is worked out once per history.
     """
     data = Admissions(spark, source, settings)
     products = data.products.select("product_id", data.families.code("product_name").alias("tried")).dropna()
-    past = lookup(counted_applications(data).where(F.to_date("created_at") < train_before), products, "product_id")
+    is_past = F.to_date("created_at") < training_end(settings)
+    past = lookup(counted_applications(data).where(is_past), products, "product_id")
     people = materialized(past.groupBy("user_id").agg(F.sort_array(F.collect_set("tried")).alias("history")))
 
     all_codes = F.lit([family.family_code for family in data.families]).cast("array<string>")

@@ -18,6 +18,7 @@ from intakeboard.sources.folders import materialized
 
 COUNTS = ["applications", "submitted", "cancelled", "steps_done", "forms"]
 RESTARTS = 3
+TOLERANCE = 0.01
 
 
 def applicant_segments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, count: int = 5) -> DataFrame:
@@ -64,9 +65,9 @@ def _with_features(combinations: DataFrame, people: DataFrame) -> DataFrame:
 
 def _clustered(points: DataFrame, count: int) -> DataFrame:
     """The segments of the best of a few k-means runs from different starts."""
-    runs = [KMeans(k=count, weightCol="people", predictionCol="segment", tol=1e-2, seed=seed) for seed in range(RESTARTS)]
+    options = {"k": count, "weightCol": "people", "predictionCol": "segment", "tol": TOLERANCE}
     with ThreadPoolExecutor() as pool:
-        models = pool.map(lambda run: run.fit(points), runs)
+        models = pool.map(lambda seed: KMeans(seed=seed, **options).fit(points), range(RESTARTS))
         best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*COUNTS, "segment")
 
@@ -74,8 +75,9 @@ def _clustered(points: DataFrame, count: int) -> DataFrame:
 def _without_empty_segments(segments: DataFrame, count: int) -> DataFrame:
     """k-means may leave a segment empty. It then gets the most extreme combination of the most varied segment."""
     combination = F.array(*COUNTS)
+    summary = [F.count("*").alias("size"), F.max(combination).alias("extreme")]
     while True:
-        used = segments.groupBy("segment").agg(F.count("*").alias("size"), F.max(combination).alias("extreme")).collect()
+        used = segments.groupBy("segment").agg(*summary).take(count)
         unused = set(range(count)) - {row.segment for row in used}
         if not unused:
             return segments

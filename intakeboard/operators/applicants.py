@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakeboard.functions.families import NO_FAMILY
-from intakeboard.functions.rules import is_staff
+from intakeboard.functions.rules import is_staff, present
 from intakeboard.operators.joins import lookup
 from intakeboard.sources.admissions import Admissions
 
@@ -28,7 +28,7 @@ def counted_applications(data: Admissions) -> DataFrame:
 
 def cohort_applications(data: Admissions) -> DataFrame:
     """The applications of applicants that name a product, known to the catalogue or not."""
-    return counted_applications(data).where(F.col("product_id").isNotNull())
+    return counted_applications(data).where(present("product_id"))
 
 
 def product_families(data: Admissions, *columns: str) -> DataFrame:

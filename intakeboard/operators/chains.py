@@ -76,36 +76,44 @@ def _bypassing(moves: DataFrame, exits: DataFrame, chain: str) -> DataFrame:
 
 
 def _solved_in_tasks(moves: DataFrame, chain: str) -> DataFrame:
-    move = F.struct("state", "next_state", "success", F.col("weight").cast("double").alias("weight"))
+    move = F.struct("state", "next_state", "success", "weight")
     systems = moves.groupBy(chain).agg(F.collect_set("state").alias("states"), F.collect_list(move).alias("moves"))
-    solved = systems.select(chain, F.col("states").alias("state"), _solve("states", "moves").alias("chance"))
+
+    def as_numbers(move: Column) -> Column:
+        # The two endings, failure and success, are numbered after the states.
+        ending = F.size("states") + move["success"].cast("int")
+        source, target = (F.array_position("states", move[name]) - 1 for name in ("state", "next_state"))
+        return F.array(source, F.coalesce(target, ending), move["weight"].cast("double"))
+
+    chances = _solve(F.flatten(F.transform("moves", as_numbers)))
+    solved = systems.select(chain, F.col("states").alias("state"), chances.alias("chance"))
     return solved.select(chain, F.inline(F.arrays_zip("state", "chance")))
 
 
-def _solve(states: str, moves: str) -> Column:
-    """The chance of each state, in order. The functions are local so that executors need only numpy and pyarrow."""
+def _solve(triples: Column) -> Column:
+    """The chance of each state, from a flat array with the source, target and weight of every move.
+
+    The functions are local so that Spark ships them by value, and executors need only numpy and pyarrow.
+    """
 
-    def solve_one(states: list[str], moves: list[dict]) -> np.ndarray:
-        index = {state: place for place, state in enumerate(states)}
-        system, wins = np.zeros((len(index), len(index))), np.zeros(len(index))
-        for move in moves:
-            row = index[move["state"]]
-            system[row, row] += move["weight"]
-            if move["next_state"] is not None:
-                system[row, index[move["next_state"]]] -= move["weight"]
-            elif move["success"]:
-                wins[row] += move["weight"]
+    def solve_one(moves: np.ndarray) -> np.ndarray:
+        source, target = moves[:, :2].astype(int).T
+        size = source.max() + 1
+        weights = np.zeros((size, size + 2))
+        np.add.at(weights, (source, target), moves[:, 2])
+        onward, wins = weights[:, :size], weights[:, -1]
         # Solving only for the states that can reach a success keeps all others at exactly 0.
         hopeful = added = wins > 0
         while added.any():
-            added = system[:, added].any(axis=1) & ~hopeful
+            added = onward[:, added].any(axis=1) & ~hopeful
             hopeful = hopeful | added
-        chances = np.zeros(len(index))
-        chances[hopeful] = np.linalg.solve(system[np.ix_(hopeful, hopeful)], wins[hopeful])
-        return chances.clip(0, 1)
+        system = np.diag(weights.sum(axis=1)) - onward
+        chances = np.zeros(size)
+        chances[hopeful] = np.linalg.solve(system[hopeful][:, hopeful], wins[hopeful])
+        return np.maximum(chances, 0)
 
-    def solve_batch(states: pa.Array, moves: pa.Array) -> pa.Array:
-        solutions = [solve_one(names.as_py(), rows.as_py()) for names, rows in zip(states, moves, strict=True)]
+    def solve_batch(chains: pa.Array) -> pa.Array:
+        solutions = [solve_one(moves.reshape(-1, 3)) for moves in chains.to_numpy(zero_copy_only=False)]
         return pa.array(solutions, pa.list_(pa.float64()))
 
-    return F.arrow_udf(solve_batch, "array<double>")(states, moves)
+    return F.arrow_udf(solve_batch, "array<double>")(triples)

@@ -23,7 +23,8 @@ def is_delete() -> Column:
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """Per application, the row that its highest change leaves, with last_change_id and whether it is `deleted`."""
     row = F.struct(*APPLICATION_COLUMNS[1:], F.col("change_id").alias("last_change_id"), is_delete().alias("deleted"))
-    return changes.groupBy("application_id").agg(F.max_by(row, "change_id").alias("row")).select("application_id", "row.*")
+    decided = changes.groupBy("application_id").agg(F.max_by(row, "change_id").alias("row"))
+    return decided.select("application_id", "row.*")
 
 
 def unchanged(applications: DataFrame) -> DataFrame:
@@ -84,5 +85,5 @@ def status_periods(applications: DataFrame, changes: DataFrame, copied_at: datet
     )
 
     one = F.lit(1).cast("bigint")
-    steady = copied.join(changed_ids, key, "left_anti").drop("change_id")
-    return with_changes.unionByName(steady.withColumns({"period_number": one, "versions": one}), allowMissingColumns=True)
+    steady = copied.join(changed_ids, key, "left_anti").withColumns({"period_number": one, "versions": one})
+    return with_changes.unionByName(steady.drop("change_id"), allowMissingColumns=True)

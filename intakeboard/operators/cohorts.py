@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intakeboard.functions.rules import has_allowed_name, is_funded, is_recruiting
+from intakeboard.functions.rules import has_allowed_name, is_funded, is_recruiting, present
 from intakeboard.functions.times import at_time, days_between, each_of, moment, report_date
 from intakeboard.operators.applicants import cohort_applications
 from intakeboard.sources.admissions import Admissions
@@ -80,7 +80,7 @@ def start_counts(data: Admissions, days: Sequence[date] = ()) -> DataFrame:
             F.sum("count").alias("started"),
             F.sum(F.when(is_older, F.col("count")).otherwise(0)).alias("started_yesterday"),
         )
-        .where(F.col("cohort_name").isNotNull())
+        .where(present("cohort_name"))
     )
 
 

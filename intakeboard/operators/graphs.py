@@ -45,11 +45,8 @@ def links_by_two_users(members: DataFrame) -> DataFrame:
     led_by_user = join_in_blocks(
         common, common.withColumnRenamed("middle", "other"), ["leader", "follower"], "count", "other"
     ).where(F.col("middle") < F.col("other"))
-    return (
-        led_by_product.select(F.least("leader", "follower").alias("low"), F.greatest("leader", "follower").alias("high"))
-        .union(led_by_user.select("middle", "other"))
-        .distinct()
-    )
+    ends = [F.least("leader", "follower").alias("low"), F.greatest("leader", "follower").alias("high")]
+    return led_by_product.select(ends).union(led_by_user.select("middle", "other")).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -59,14 +56,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     lower ones (large-star and small-star, Kiveris et al., 2014). The number of links never grows, and even a long
     chain becomes a star within a few passes.
     """
-    low, high = F.col("low"), F.col("high")
     while not _are_stars(links):
-        lowest_of_low = _lowest_neighbours(links).withColumnRenamed("high", "low")
-        links = lookup(links, lowest_of_low, "low", "left").select(F.coalesce("lowest", low).alias("low"), high).distinct()
-        retied = F.struct(F.col("lowest").alias("low"), F.when(low == F.col("lowest"), high).otherwise(low).alias("high"))
-        tied = lookup(links, _lowest_neighbours(links), "high")
-        links = materialized(tied.select(retied.alias("link")).select("link.*").distinct())
-    return links.select(high.alias("node"), low.alias("root"))
+        links = materialized(_small_star(_large_star(links)))
+    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def _wedges(edges: DataFrame, end_leads: Column, ends: str, middle: str) -> DataFrame:
@@ -86,6 +78,16 @@ def _repeated(wedges: DataFrame) -> DataFrame:
     return wedges.groupBy("leader", "follower").count().where(F.col("count") > 1)
 
 
+def _large_star(links: DataFrame) -> DataFrame:
+    moved = lookup(links, _lowest_neighbours(links).withColumnRenamed("high", "low"), "low", "left")
+    return moved.select(F.coalesce("lowest", "low").alias("low"), "high").distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    tied = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return lookup(links, _lowest_neighbours(links), "high").select("lowest", tied).toDF("low", "high").distinct()
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 

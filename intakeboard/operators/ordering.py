@@ -19,7 +19,7 @@ MIN_SLICE_ROWS = 2000
 MAX_SLICES = 16384
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 8
-_CUTS, _SLICE = "_cuts", "_slice"
+_CUTS, _SLICE, _ACROSS = "_cuts", "_slice", "_across"
 
 
 class Measure(NamedTuple):
@@ -106,15 +106,14 @@ def over_groups(
         .agg(*(measure.summary(place).alias(name) for name, measure in measures.items()))
     )
     over_slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    across = summaries.select(
-        *keys, _SLICE, *(measure.across(F.col(name), over_slices).alias(f"_{name}") for name, measure in measures.items())
-    )
+    carried = [measure.across(F.col(name), over_slices).alias(name) for name, measure in measures.items()]
+    across = summaries.select(*keys, _SLICE, F.struct(*carried).alias(_ACROSS))
+
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     within = sliced.drop(_CUTS).withColumns({name: measure.within(in_slice) for name, measure in measures.items()})
-    # Both broadcasts hold at most a few rows per cut point, and MAX_SLICES bounds the cut points.
-    return within.join(F.broadcast(across), [*keys, _SLICE], "left").select(
-        *rows.columns, *(measure.merge(F.col(name), F.col(f"_{name}")).alias(name) for name, measure in measures.items())
-    )
+    merged = [measure.merge(F.col(name), F.col(_ACROSS)[name]).alias(name) for name, measure in measures.items()]
+    # Both broadcasts hold at most two rows per cut point, and MAX_SLICES bounds the cut points.
+    return within.join(F.broadcast(across), [*keys, _SLICE], "left").select(*rows.columns, *merged)
 
 
 def top_ranked(rows: DataFrame, key: str, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:

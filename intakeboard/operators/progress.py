@@ -6,31 +6,42 @@ analyses use `own_step_rows`, which leaves such steps out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from intakeboard.functions.rules import is_submitted
+from intakeboard.functions.rules import is_submitted, present
 from intakeboard.operators.applicants import cohort_applications, of_applicants
 from intakeboard.operators.joins import lookup
 from intakeboard.sources.admissions import Admissions
+from intakeboard.sources.folders import materialized
 
 
 def last_steps(data: Admissions) -> DataFrame:
     """The highest step order of each product that has steps."""
-    steps = data.steps.where(F.col("product_id").isNotNull())
+    steps = data.steps.where(present("product_id"))
     return steps.groupBy("product_id").agg(F.max("step_order").alias("last_step"))
 
 
+def staged_steps(data: Admissions) -> DataFrame:
+    """The ordered steps with their `stage`, the rank of their order in the product, and its number of `stages`.
+
+    The result is materialized: knowing its size, Spark can join it to the submissions without shuffling them.
+    """
+    product = Window.partitionBy("product_id")
+    staged = data.steps.dropna().withColumn("stage", F.dense_rank().over(product.orderBy("step_order")).cast("bigint"))
+    return materialized(staged.withColumn("stages", F.max("stage").over(product)))
+
+
 def step_rows(data: Admissions) -> DataFrame:
     """Submissions of known steps: application_id, step_id, handed_in_at, step_product_id and step_order."""
-    submissions = data.submissions.where(F.col("application_id").isNotNull())
+    submissions = data.submissions.where(present("application_id"))
     steps = data.steps.withColumnRenamed("product_id", "step_product_id")
     return lookup(submissions.withColumnRenamed("created_at", "handed_in_at"), steps, "step_id")
 
 
 def own_step_rows(data: Admissions) -> DataFrame:
     """Applicants' submissions of ordered steps of the product applied to, with the application's columns."""
-    ordered = step_rows(data).where(F.col("step_order").isNotNull()).withColumnRenamed("step_product_id", "product_id")
+    ordered = step_rows(data).where(present("step_order")).withColumnRenamed("step_product_id", "product_id")
     return lookup(ordered, cohort_applications(data), ["application_id", "product_id"])
 
 
@@ -47,7 +58,7 @@ def step_ranges(data: Admissions) -> DataFrame:
 def last_forms(data: Admissions) -> DataFrame:
     """Each application's form with the highest id. A late row makes that an older form than the newest."""
     return (
-        data.forms.where(F.col("application_id").isNotNull())
+        data.forms.where(present("application_id"))
         .groupBy("application_id")
         .agg(
             F.max("form_id").alias("last_form_id"),
@@ -66,7 +77,7 @@ def completing_rows(data: Admissions) -> DataFrame:
 
 def completions(data: Admissions, *keys: str) -> DataFrame:
     """The earliest dated completion, as completed_at, for each value of some application columns."""
-    dated = completing_rows(data).where(F.col("handed_in_at").isNotNull())
+    dated = completing_rows(data).where(present("handed_in_at"))
     return dated.groupBy(*keys).agg(F.min("handed_in_at").alias("completed_at"))
 
 
@@ -104,4 +115,4 @@ def activity(data: Admissions) -> DataFrame:
     """application_id and active_at of every dated step submission, whatever its step, and of every dated form."""
     submissions = data.submissions.select("application_id", F.col("created_at").alias("active_at"))
     forms = data.forms.select("application_id", F.col("submitted_at").alias("active_at"))
-    return submissions.union(forms).where(F.col("application_id").isNotNull() & F.col("active_at").isNotNull())
+    return submissions.union(forms).where(present("application_id", "active_at"))

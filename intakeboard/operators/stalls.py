@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intakeboard.functions.rules import silent_step
+from intakeboard.functions.rules import present, silent_step
 from intakeboard.operators.applicants import cohort_applications
 from intakeboard.operators.cohorts import named_cohorts
 from intakeboard.operators.progress import last_forms, last_steps, step_ranges
@@ -28,7 +28,7 @@ def stall_counts(data: Admissions) -> DataFrame:
     users_by_step = (
         stall_candidates(data)
         .select("product_id", "user_id", silent_step(data.settings.today, data.settings).alias("step"))
-        .where(F.col("step").isNotNull())
+        .where(present("step"))
         .groupBy("product_id", "user_id")
         .agg(F.min("step").alias("step"))
         .groupBy("product_id", "step")
@@ -45,7 +45,7 @@ def stall_counts(data: Admissions) -> DataFrame:
 
 def form_dates(forms: DataFrame) -> DataFrame:
     """Each application's distinct form dates in order. The calendar bounds the list, however many forms there are."""
-    dated = forms.where(F.col("application_id").isNotNull() & F.col("submitted_at").isNotNull())
+    dated = forms.where(present("application_id", "submitted_at"))
     return dated.groupBy("application_id").agg(F.sort_array(F.collect_set(F.to_date("submitted_at"))).alias("dates"))
 
 

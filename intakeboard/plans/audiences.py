@@ -26,7 +26,9 @@ def competing_cohorts(spark: SparkSession, source: Source, settings: Settings =
     windows = data.products.select("product_id", "apply_start_date", "apply_end_date").dropna()
     live = cohort_applications(data).where(is_live()).groupBy("product_id", "user_id")
     members = materialized(lookup(live.agg(F.bool_or(is_submitted()).alias("submitted")), windows, "product_id"))
-    users = members.groupBy("user_id").agg(F.count("*").alias("cohorts"), F.max("apply_start_date").alias("last_opening"))
+    users = members.groupBy("user_id").agg(
+        F.count("*").alias("cohorts"), F.max("apply_start_date").alias("last_opening")
+    )
     contested = lookup(members, users.where(F.col("cohorts") > 1), "user_id")
 
     cohort = F.struct("apply_start_date", "product_id", "apply_end_date", "submitted")
@@ -54,7 +56,7 @@ def competing_cohorts(spark: SparkSession, source: Source, settings: Settings =
 
 
 def cohort_audience_groups(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every product with its audience group: the cohorts linked to it, directly or not, by two or more shared people."""
+    """Every product's audience group: the cohorts linked to it, directly or not, by two or more shared people."""
     data = Admissions(spark, source, settings)
     products = data.products.select("product_id")
     applied = cohort_applications(data).select("product_id", "user_id").distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,17 +84,15 @@ def product_name_drift(spark: SparkSession, source: Source, settings: Settings =
 
 
 def recruiting_calendar(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    first_day: date = date(2023, 1, 1),
-    last_day: date = date(2024, 3, 31),
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, months_back: int = 12, months_ahead: int = 2
 ) -> DataFrame:
     """Per family and day: how many cohorts take applications, open or close, and how long there has been none.
 
-    Each product adds one event when it opens and one when it closes, so the length of its window costs nothing.
+    The calendar covers whole months around the current one. Each product adds one event when it opens and one when
+    it closes, so the length of its window costs nothing.
     """
     data = Admissions(spark, source, settings)
+    first_day, last_day = settings.month_start(-months_back), settings.month_start(months_ahead + 1) - timedelta(days=1)
     start, end = F.to_date("apply_start_date"), F.to_date("apply_end_date")
     products = data.products.where(has_allowed_name(settings) & (start <= end) & (end >= first_day))
     opens = F.struct(F.greatest(start, F.lit(first_day)).alias("calendar_date"), F.lit(True).alias("opens"))

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeboard.functions.rules import is_cancelled, is_submitted
+from intakeboard.functions.rules import is_cancelled, is_submitted, present
 from intakeboard.functions.sketches import user_sketch
 from intakeboard.functions.times import HOUR, elapsed
 from intakeboard.operators.applicants import cohort_applications
@@ -55,7 +55,7 @@ def approx_heavy_submitters(
     frequent-items sketch miscounts by at most 3.5 / (items tracked) of the total, in whatever order the rows come.
     """
     tracked, listed = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share))
-    forms = Admissions(spark, source, settings).forms.where(F.col("application_id").isNotNull())
+    forms = Admissions(spark, source, settings).forms.where(present("application_id"))
     # The sketches of all tasks are merged in two steps, so that no single task has to read them all.
     sketches = forms.groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS))).agg(
         F.call_function("approx_top_k_accumulate", F.col("application_id"), tracked).alias("sketch"),

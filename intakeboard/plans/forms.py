@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeboard.functions.rules import APPLYING, holds, is_idle, is_submitted, status
+from intakeboard.functions.rules import APPLYING, holds, is_idle, is_submitted, present, status
 from intakeboard.functions.times import MINUTE, days_between, elapsed
 from intakeboard.operators.applicants import cohort_applications, family_applications
 from intakeboard.operators.chains import success_chances
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.ordering import last_before, next_row, over_groups, top_ranked
 from intakeboard.operators.progress import last_forms
-from intakeboard.operators.stalls import form_dates, silences
+from intakeboard.operators.stalls import form_dates
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized
@@ -25,7 +25,7 @@ _FORM_ORDER = ["submitted_at", "form_id"]
 
 def latest_form_per_application(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each application's last form by id, as the report picks it, and whether a late row hides a newer form."""
-    forms = Admissions(spark, source, settings).forms.where(F.col("application_id").isNotNull())
+    forms = Admissions(spark, source, settings).forms.where(present("application_id"))
     latest = forms.groupBy("application_id").agg(
         F.max_by(F.struct("form_id", "title", "submitted_at"), "form_id").alias("form"),
         F.count("*").alias("forms"),
@@ -48,7 +48,7 @@ def stall_form_hotspots(spark: SparkSession, source: Source, settings: Settings
     titles = materialized(
         cohort_applications(data)
         .where(status() == APPLYING)
-        .join(idle_forms.where(F.col("last_form_title").isNotNull()), "application_id")
+        .join(idle_forms.where(present("last_form_title")), "application_id")
         .groupBy("product_id", F.col("last_form_title").alias("title"))
         .agg(
             F.count("*").alias("applications"),
@@ -69,17 +69,14 @@ def stall_recovery(
     """A test of the stall rule: per family and idle limit, how many longer silences ended with another form."""
     data = Admissions(spark, source, settings)
     dates = form_dates(data.forms.where(F.to_date("submitted_at") <= settings.today))
-    length = F.datediff(F.coalesce("resumed_date", F.lit(settings.today)), "last_active_date")
-    is_over_limit = length > F.col("idle_limit")
+    pauses = F.zip_with(F.slice("dates", 2, F.size("dates")), "dates", F.datediff)
+    limit = F.col("idle_limit")
     per_application = (
         dates.join(family_applications(data), "application_id")
-        .select("application_id", "family_code", F.inline(silences()))
+        .withColumns({"pauses": pauses, "ongoing": days_between(F.array_max("dates"), settings.today)})
         .withColumn("idle_limit", F.explode(F.lit(list(idle_limits))))
-        .groupBy("application_id", "family_code", "idle_limit")
-        .agg(
-            F.count_if(is_over_limit).alias("silences"),
-            F.count_if(is_over_limit & F.col("resumed_date").isNotNull()).alias("resumed"),
-        )
+        .withColumn("resumed", F.size(F.filter("pauses", lambda pause: pause > limit)))
+        .withColumn("silences", F.col("resumed") + (F.col("ongoing") > limit).cast("int"))
     )
     return (
         per_application.groupBy("family_code", "idle_limit")
@@ -99,7 +96,7 @@ def form_before_step(spark: SparkSession, source: Source, settings: Settings = D
     of an application's forms with all of its submissions.
     """
     data = Admissions(spark, source, settings)
-    forms = data.forms.dropna(subset=["application_id", "submitted_at"]).select(
+    forms = data.forms.where(present("application_id", "submitted_at")).select(
         "application_id",
         F.col("submitted_at").alias("at"),
         F.lit(False).alias("is_step"),
@@ -169,7 +166,7 @@ def form_completion_chance(spark: SparkSession, source: Source, settings: Settin
     """
     data = Admissions(spark, source, settings)
     forms = over_groups(_titled_forms(data), ["application_id"], _FORM_ORDER, following=next_row("title"))
-    applications = cohort_applications(data).select("application_id", "product_id", holds(is_submitted()).alias("submitted"))
+    applications = cohort_applications(data).withColumn("submitted", holds(is_submitted()))
     moves = materialized(
         lookup(forms, applications, "application_id")
         .groupBy(
@@ -181,8 +178,9 @@ def form_completion_chance(spark: SparkSession, source: Source, settings: Settin
         .agg(F.count("*").alias("weight"))
     )
     visits = moves.groupBy("product_id", "state").agg(F.sum("weight").alias("visits"))
-    return visits.join(success_chances(moves, "product_id"), ["product_id", "state"]).withColumnRenamed("state", "title")
+    chances = success_chances(moves, "product_id")
+    return visits.join(chances, ["product_id", "state"]).withColumnRenamed("state", "title")
 
 
 def _titled_forms(data: Admissions) -> DataFrame:
-    return data.forms.dropna(subset=["application_id", "title", "submitted_at"])
+    return data.forms.where(present("application_id", "title", "submitted_at"))

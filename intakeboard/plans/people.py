@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intakeboard.functions.names import mailbox_of
-from intakeboard.functions.rules import holds, is_cancelled, is_live, is_staff, is_submitted
-from intakeboard.functions.times import DAY, HOUR, days_between, elapsed, local_date, monday_of
+from intakeboard.functions.rules import holds, is_cancelled, is_live, is_staff, is_submitted, present
+from intakeboard.functions.times import DAY, HOUR, WEEK_DAYS, days_between, elapsed, local_date, monday_of
 from intakeboard.operators.applicants import cohort_applications, counted_applications, of_applicants, product_families
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.ordering import last_before, over_groups, row_number
@@ -25,7 +25,7 @@ def applicant_reconciliation(spark: SparkSession, source: Source, settings: Sett
     data = Admissions(spark, source, settings)
     kind = F.when(is_staff(settings), "staff").when(~is_staff(settings), "applicant").otherwise("incomplete_user")
     per_user = (
-        data.applications.where(F.col("product_id").isNotNull())
+        data.applications.where(present("product_id"))
         .groupBy("product_id", "user_id")
         .agg(F.count("*").alias("rows"), F.bool_or(is_live()).alias("live"))
     )
@@ -50,7 +50,7 @@ def applicant_reconciliation(spark: SparkSession, source: Source, settings: Sett
 def reapplications(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every repeat attempt at a cohort, with the attempt before it and whether that one was cancelled."""
     data = Admissions(spark, source, settings)
-    attempts = data.applications.dropna(subset=["user_id", "product_id", "created_at"]).select(
+    attempts = data.applications.where(present("user_id", "product_id", "created_at")).select(
         "user_id",
         "product_id",
         *_ARRIVAL_ORDER,
@@ -104,7 +104,7 @@ def returning_applicants(spark: SparkSession, source: Source, settings: Settings
 def family_switches(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Which course family people apply to next after each family, how many do so and how soon."""
     data = Admissions(spark, source, settings)
-    dated = data.applications.dropna(subset=["user_id", "created_at"]).select("user_id", "product_id", *_ARRIVAL_ORDER)
+    dated = data.applications.where(present("user_id", "created_at")).select("user_id", "product_id", *_ARRIVAL_ORDER)
     applications = lookup(of_applicants(dated, data), product_families(data), "product_id")
     prior = last_before(F.struct("product_id", "family_code", "created_at"))
     moves = (
@@ -123,7 +123,7 @@ def family_switches(spark: SparkSession, source: Source, settings: Settings = DE
 def duplicate_accounts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Accounts that share a mailbox, and in how many cohorts that makes one person count twice."""
     data = Admissions(spark, source, settings)
-    accounts = data.users.select("user_id", mailbox_of("email").alias("mailbox")).dropna()
+    accounts = materialized(data.users.select("user_id", mailbox_of("email").alias("mailbox")))
     mailboxes = accounts.groupBy("mailbox").agg(F.min("user_id").alias("main_user_id"), F.count("*").alias("accounts"))
     duplicates = materialized(lookup(accounts, mailboxes.where(F.col("accounts") > 1), "mailbox"))
 
@@ -140,7 +140,7 @@ def weekly_retention(spark: SparkSession, source: Source, settings: Settings = D
     data = Admissions(spark, source, settings)
     active_weeks = activity(data).select("application_id", monday_of(local_date("active_at", settings)).alias("week"))
     applications = counted_applications(data)
-    starts = applications.where(F.col("created_at").isNotNull()).select(
+    starts = applications.where(present("created_at")).select(
         "user_id", monday_of(local_date("created_at", settings)).alias("week"), F.lit(True).alias("starts")
     )
     visits = active_weeks.distinct().join(applications, "application_id").select("user_id", "week", F.lit(False))
@@ -150,7 +150,7 @@ def weekly_retention(spark: SparkSession, source: Source, settings: Settings = D
         .agg(F.min(F.when(F.col("starts"), F.col("week"))).alias("first_week"), F.collect_set("week").alias("weeks"))
         .select("first_week", F.explode("weeks").alias("week"))
         .where(F.col("week") >= F.col("first_week"))
-        .groupBy("first_week", F.floor(days_between("first_week", "week") / 7).alias("week_offset"))
+        .groupBy("first_week", F.floor(days_between("first_week", "week") / WEEK_DAYS).alias("week_offset"))
         .agg(F.count("*").alias("active_users"))
     )
     new_users = F.min_by("active_users", "week_offset").over(Window.partitionBy("first_week"))
@@ -169,7 +169,8 @@ def rolling_active_applicants(spark: SparkSession, source: Source, settings: Set
     days = activity(data).select("application_id", F.to_date("active_at").alias("day"))
     active = days.where(F.col("day") <= settings.today).distinct().join(cohort_applications(data), "application_id")
     day = F.col("day")
-    spell = F.least(F.datediff(F.get("days", F.col("index") + 1), day) - 1, F.datediff(F.lit(settings.today), day), F.lit(6))
+    until_next = F.datediff(F.get("days", F.col("index") + 1), day) - 1
+    spell = F.least(until_next, F.datediff(F.lit(settings.today), day), F.lit(WEEK_DAYS - 1))
     return (
         active.groupBy("product_id", "user_id")
         .agg(F.sort_array(F.collect_set(day)).alias("days"))

@@ -4,7 +4,8 @@ WITH events AS (
     UNION ALL
     SELECT product_id, (completed_at + INTERVAL 23 HOUR)::DATE, 'completion' FROM user_completions
 ), days AS (
-    SELECT product_id, unnest(generate_series(min(e.report_date), max(e.report_date), INTERVAL 1 DAY))::DATE AS report_date
+    SELECT product_id,
+           unnest(generate_series(min(e.report_date), max(e.report_date), INTERVAL 1 DAY))::DATE AS report_date
     FROM events e
     WHERE product_id IS NOT NULL AND e.report_date <= $today
     GROUP BY product_id

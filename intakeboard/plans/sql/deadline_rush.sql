@@ -1,6 +1,7 @@
 -- uses: user_completions, product_families
 WITH days AS (
-    SELECT family_code, date_diff('day', completed_at::DATE, apply_end_date::DATE) AS days_before, count(*) AS completions
+    SELECT family_code, date_diff('day', completed_at::DATE, apply_end_date::DATE) AS days_before,
+           count(*) AS completions
     FROM user_completions
     JOIN product_families USING (product_id)
     WHERE apply_end_date::DATE < $today

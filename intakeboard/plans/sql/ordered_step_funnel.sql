@@ -19,7 +19,8 @@ WITH RECURSIVE stages AS (
 ), counts AS (
     SELECT product_id, stage, count(DISTINCT application_id) AS applications FROM walks GROUP BY ALL
 )
-SELECT s.product_id, s.stage, s.step_order, coalesce(e.applications, 0) AS entered, coalesce(r.applications, 0) AS reached
+SELECT s.product_id, s.stage, s.step_order,
+       coalesce(e.applications, 0) AS entered, coalesce(r.applications, 0) AS reached
 FROM stages s
 LEFT JOIN counts e ON e.product_id = s.product_id AND e.stage = 0
 LEFT JOIN counts r ON r.product_id = s.product_id AND r.stage = s.stage

@@ -14,7 +14,8 @@ WITH arrivals AS (
     WHERE p.apply_end_date IS NOT NULL AND q.apply_start_date IS NOT NULL
 ), counted AS (
     SELECT *,
-           (SELECT count(*) FROM arrivals a WHERE a.product_id = d.product_id AND a.day_number <= d.day_number) AS started,
+           (SELECT count(*) FROM arrivals a WHERE a.product_id = d.product_id AND a.day_number <= d.day_number)
+               AS started,
            (SELECT count(*) FROM arrivals a WHERE a.product_id = d.prev_product_id AND a.day_number <= d.day_number)
                AS prev_started
     FROM days d

@@ -1,13 +1,16 @@
 -- uses: named_cohorts
 WITH numbered AS (
     SELECT *, try_cast(regexp_extract(cohort_name, '^[^0-9]*([0-9]{1,18})[^0-9]*$', 1) AS BIGINT) AS intake,
-           coalesce((SELECT arg_min(stride, priority) FROM course_family WHERE contains(cohort_name, keyword)), 1) AS stride
+           coalesce((SELECT arg_min(stride, priority) FROM course_family WHERE contains(cohort_name, keyword)), 1)
+               AS stride
     FROM named_cohorts
 ), named AS (
-    SELECT *, CASE WHEN intake <> 1 THEN regexp_replace(cohort_name, '[0-9]+', (intake - stride)::VARCHAR) END AS prev_name
+    SELECT *,
+           CASE WHEN intake <> 1 THEN regexp_replace(cohort_name, '[0-9]+', (intake - stride)::VARCHAR) END AS prev_name
     FROM numbered
 ), linked AS (
-    SELECT *, (SELECT min(p.product_id) FROM product p WHERE lower(p.product_name) = lower(prev_name)) AS prev_product_id
+    SELECT *,
+           (SELECT min(p.product_id) FROM product p WHERE lower(p.product_name) = lower(prev_name)) AS prev_product_id
     FROM named
 )
 SELECT product_id, cohort_name, stride,

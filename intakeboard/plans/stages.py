@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeboard.functions.rules import has_allowed_name, is_cancelled, is_idle, is_live, is_submitted
+from intakeboard.functions.rules import has_allowed_name, is_cancelled, is_idle, is_live, is_submitted, present
 from intakeboard.functions.times import days_between, moment
 from intakeboard.operators.applicants import counted_applications
 from intakeboard.operators.cohorts import (
@@ -80,7 +80,7 @@ def filter_cutoff(spark: SparkSession, source: Source, settings: Settings = DEFA
 def filter_status(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Counted applications that have a status, and which of the report's three status tests each passes."""
     applications = counted_applications(Admissions(spark, source, settings))
-    return applications.where(F.col("applying_status").isNotNull()).select(
+    return applications.where(present("applying_status")).select(
         "application_id",
         "product_id",
         is_submitted().alias("submitted"),

@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from intakeboard.functions.rules import present
 from intakeboard.functions.times import HOUR, days_between, elapsed, hours
 from intakeboard.operators.applicants import cohort_applications, product_families
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.ordering import exact_quantiles, over_groups, row_number
-from intakeboard.operators.progress import completions, own_step_rows
+from intakeboard.operators.progress import completions, own_step_rows, staged_steps
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized
@@ -30,9 +31,12 @@ def step_funnel(spark: SparkSession, source: Source, settings: Settings = DEFAUL
     )
     from_the_end = Window.partitionBy("product_id").orderBy(F.desc("step_order"))
     reached = F.sum("stopped_here").over(from_the_end)
-    continue_rate = F.when(F.row_number().over(from_the_end) > 1, F.try_divide(reached - F.col("stopped_here"), reached))
+    has_next_step = F.row_number().over(from_the_end) > 1
+    continue_rate = F.when(has_next_step, F.try_divide(reached - F.col("stopped_here"), reached))
     return (
-        _step_orders(data)
+        data.steps.select(step)
+        .dropna()
+        .distinct()
         .join(counts, step, "left")
         .fillna(0)
         .select(*step, "handed_in", reached.alias("reached"), "stopped_here", continue_rate.alias("continue_rate"))
@@ -48,12 +52,8 @@ def ordered_step_funnel(
     it was handed in again in its turn.
     """
     data = Admissions(spark, source, settings)
-    in_order = Window.partitionBy("product_id").orderBy("step_order")
-    stages = _step_orders(data).withColumn("stage", F.row_number().over(in_order).cast("bigint"))
-    staged_steps = lookup(data.steps, stages, ["product_id", "step_order"])
-    events = lookup(data.submissions.withColumnRenamed("created_at", "handed_in_at"), staged_steps, "step_id")
-
-    entrants = cohort_applications(data).where(F.col("created_at").isNotNull())
+    steps = staged_steps(data)
+    entrants = cohort_applications(data).where(present("created_at"))
     walkers = entrants.select(
         "application_id",
         "product_id",
@@ -61,11 +61,14 @@ def ordered_step_funnel(
         F.col("created_at").alias("not_before"),
         (F.col("created_at") + hours(within_hours)).alias("deadline"),
     )
-    passed = _stages_passed(walkers, events).groupBy("product_id", "stage").agg(F.count("*").alias("ended_here"))
+    endings = _stages_passed(walkers, data.submissions.withColumnRenamed("created_at", "handed_in_at"), steps)
+    passed = endings.groupBy("product_id", "stage").agg(F.count("*").alias("ended_here"))
     entered = entrants.groupBy("product_id").agg(F.count("*").alias("entered"))
     reached = F.sum("ended_here").over(Window.partitionBy("product_id").orderBy(F.desc("stage")))
     return (
-        stages.join(entered, "product_id", "left")
+        steps.select("product_id", "stage", "step_order")
+        .distinct()
+        .join(entered, "product_id", "left")
         .join(passed, ["product_id", "stage"], "left")
         .fillna(0)
         .select("product_id", "stage", "step_order", "entered", reached.alias("reached"))
@@ -80,7 +83,7 @@ def step_wait_times(spark: SparkSession, source: Source, settings: Settings = DE
     data = Admissions(spark, source, settings)
     firsts = (
         own_step_rows(data)
-        .where(F.col("handed_in_at").isNotNull())
+        .where(present("handed_in_at"))
         .groupBy("application_id", "product_id", "created_at", "step_order")
         .agg(F.min("handed_in_at").alias("first_at"))
     )
@@ -115,8 +118,8 @@ def completion_survival(spark: SparkSession, source: Source, settings: Settings
     An application that never completes is watched until its cohort closes, or until today.
     """
     data = Admissions(spark, source, settings)
-    products = product_families(data, "apply_end_date").where(F.col("apply_end_date").isNotNull())
-    applications = lookup(cohort_applications(data).where(F.col("created_at").isNotNull()), products, "product_id")
+    products = product_families(data, "apply_end_date").where(present("apply_end_date"))
+    applications = lookup(cohort_applications(data).where(present("created_at")), products, "product_id")
     last_watched = F.coalesce(F.to_date("completed_at"), F.least(F.to_date("apply_end_date"), F.lit(settings.today)))
     per_day = (
         applications.join(completions(data, "application_id"), "application_id", "left")
@@ -132,11 +135,7 @@ def completion_survival(spark: SparkSession, source: Source, settings: Settings
     )
 
 
-def _step_orders(data: Admissions) -> DataFrame:
-    return data.steps.select("product_id", "step_order").dropna().distinct()
-
-
-def _stages_passed(walkers: DataFrame, events: DataFrame) -> DataFrame:
+def _stages_passed(walkers: DataFrame, submissions: DataFrame, steps: DataFrame) -> DataFrame:
     """product_id and last stage passed of each application that passes one.
 
     Taking the earliest possible submission at each stage is never worse than a later one. A pass reduces every stage
@@ -149,7 +148,7 @@ def _stages_passed(walkers: DataFrame, events: DataFrame) -> DataFrame:
     endings = []
     while True:
         spans = (
-            lookup(events, walkers, application)
+            lookup(lookup(submissions, walkers, "application_id"), steps, ["step_id", "product_id"])
             .where(F.col("stage") >= F.col("next_stage"))
             .where(F.col("handed_in_at").between(F.col("not_before"), F.col("deadline")))
             .groupBy(*application, "next_stage", "deadline", "stage")
@@ -166,6 +165,6 @@ def _stages_passed(walkers: DataFrame, events: DataFrame) -> DataFrame:
             .agg(F.max("stage").alias("stage"), F.max(F.when(is_premature, F.col("not_before"))).alias("not_before"))
         )
         endings.append(outcomes.where(F.col("not_before").isNull()).select("product_id", "stage"))
-        walkers = outcomes.where(F.col("not_before").isNotNull()).withColumnRenamed("stage", "next_stage")
+        walkers = outcomes.where(present("not_before")).withColumnRenamed("stage", "next_stage")
         if walkers.isEmpty():
             return reduce(DataFrame.union, endings)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from intakeboard.functions.rules import is_cancelled, is_live, is_submitted
-from intakeboard.functions.times import days_between, local_date, moment, month_of, report_date
+from intakeboard.functions.rules import is_cancelled, is_live, is_submitted, present
+from intakeboard.functions.times import WEEK_DAYS, days_between, local_date, moment, month_of, report_date
 from intakeboard.operators.applicants import cohort_applications, family_applications, product_families
 from intakeboard.operators.cohorts import reported_cohorts
 from intakeboard.operators.joins import count_users, lookup
@@ -18,16 +18,15 @@ from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized
 
-WEEK_DAYS = 7
-
 
 def daily_funnel_backfill(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cohort's started and completed counts for every report date from its first event to its last."""
     data = Admissions(spark, source, settings)
-    starts = cohort_applications(data).select("product_id", F.col("created_at").alias("at"), F.lit(True).alias("starts"))
+    starts = cohort_applications(data).select("product_id", "created_at", F.lit(True))
     finishes = completions(data, "product_id", "user_id").select("product_id", "completed_at", F.lit(False))
     eventful_days = (
         starts.union(finishes)
+        .toDF("product_id", "at", "starts")
         .where(F.col("at") < moment(settings.cutoff()))
         .groupBy("product_id", report_date("at", settings).alias("day"))
         .agg(F.count_if("starts").alias("started_delta"), F.count_if(~F.col("starts")).alias("completed_delta"))
@@ -58,7 +57,7 @@ def daily_start_spikes(
 
     `users` tells a campaign from one person's repeats.
     """
-    dated = cohort_applications(Admissions(spark, source, settings)).where(F.col("created_at").isNotNull())
+    dated = cohort_applications(Admissions(spark, source, settings)).where(present("created_at"))
     daily = dated.groupBy("product_id", report_date("created_at", settings).alias("report_date")).agg(
         F.count("*").alias("started"), F.count_distinct("user_id").alias("users")
     )
@@ -78,8 +77,8 @@ def daily_start_spikes(
 def pace_against_previous(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cohort's applications so far beside its predecessor's, at the same number of days since opening."""
     data = Admissions(spark, source, settings)
-    openings = data.products.where(F.col("apply_start_date").isNotNull()).drop("product_name")
-    dated = cohort_applications(data).where(F.col("created_at").isNotNull())
+    openings = data.products.where(present("apply_start_date")).drop("product_name")
+    dated = cohort_applications(data).where(present("created_at"))
     daily = materialized(
         dated.groupBy("product_id", F.to_date("created_at").alias("day"))
         .count()
@@ -88,7 +87,7 @@ def pace_against_previous(spark: SparkSession, source: Source, settings: Setting
         .agg(F.sum("count").alias("arrivals"))
     )
     last_day_number = days_between("apply_start_date", F.least(F.to_date("apply_end_date"), F.lit(settings.today)))
-    links = catalogue_links(data).join(openings.where(F.col("apply_end_date").isNotNull()), "product_id")
+    links = catalogue_links(data).join(openings.where(present("apply_end_date")), "product_id")
     days = (
         lookup(links, openings.select(F.col("product_id").alias("prev_product_id")), "prev_product_id", "left_semi")
         .where(last_day_number >= 0)
@@ -120,7 +119,9 @@ def like_for_like_conversion(spark: SparkSession, source: Source, settings: Sett
     data = Admissions(spark, source, settings)
     live = cohort_applications(data).where(is_live()).select("product_id", "user_id", F.lit(False).alias("finished"))
     finished = completing_rows(data).select("product_id", "user_id", F.lit(True))
-    counts = materialized(count_users(live.union(finished), ["product_id"], users=F.lit(True), completed=F.col("finished")))
+    counts = materialized(
+        count_users(live.union(finished), ["product_id"], users=F.lit(True), completed=F.col("finished"))
+    )
     previous_counts = counts.toDF("prev_product_id", "prev_users", "prev_completed")
     pairs = lookup(catalogue_links(data).join(counts, "product_id", "left"), previous_counts, "prev_product_id", "left")
 
@@ -135,10 +136,10 @@ def like_for_like_conversion(spark: SparkSession, source: Source, settings: Sett
 
 
 def target_projection(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each reported cohort's completions carried to its deadline at last week's rate, ranked by shortfall per family."""
+    """Each reported cohort's completions carried to its deadline at last week's rate, with shortfalls ranked."""
     data = Admissions(spark, source, settings)
     plan = data.families.first_match("cohort_name", "family_code", "target_count")
-    cohorts = reported_cohorts(data).withColumns(plan).where(F.col("family_code").isNotNull())
+    cohorts = reported_cohorts(data).withColumns(plan).where(present("family_code"))
     still_to_come = F.floor(F.col("completed_last_week") * F.col("days_left") / WEEK_DAYS)
     projections = materialized(
         cohorts.join(completed_counts(data, completed=0, week_ago=WEEK_DAYS), "product_id", "left")

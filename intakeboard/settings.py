@@ -79,6 +79,11 @@ class Settings:
         """The instant before which rows count in the report of `days_back` days ago."""
         return datetime.combine(self.today, time()) + timedelta(days=-days_back, hours=self.cutoff_utc_hour)
 
+    def month_start(self, months_on: int = 0) -> date:
+        """The first day of the month that lies so many months after today's."""
+        years_on, month = divmod(self.today.month - 1 + months_on, 12)
+        return date(self.today.year + years_on, month + 1, 1)
+
     def on(self, day: date) -> Settings:
         """The same settings for a run at the same time on another day."""
         return replace(self, as_of=datetime.combine(day, self.as_of.time()))

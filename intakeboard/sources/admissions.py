@@ -6,7 +6,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from copy import copy
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,8 +74,8 @@ class Admissions:
         Parquet reads a missing column as nulls, so a job calls this before it stores anything.
         """
         with ThreadPoolExecutor() as pool:
-            per_table = pool.map(lambda table: schema_faults(table, self.source.found_schema(self.spark, table)), tables)
-            faults = [fault for found in per_table for fault in found]
+            found = pool.map(partial(self.source.found_schema, self.spark), tables)
+        faults = [fault for table, schema in zip(tables, found, strict=True) for fault in schema_faults(table, schema)]
         if faults:
             raise SchemaError("; ".join(faults))
         return self

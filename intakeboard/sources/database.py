@@ -61,17 +61,22 @@ class Database:
             site_names=values.get("SITE_NAMES", "").lower() == "true",
         )
 
+    def query(self, spark: SparkSession, sql: str, schema: StructType | None = None) -> DataFrame:
+        """The result of SQL in the database's own dialect. It comes over one connection, so it should be small."""
+        return spark.read.jdbc(self.url, f"({sql}) answer", properties=self._properties(schema))
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A table in its declared schema, read in ranges of its first id. Null ids fall into the first range."""
-        schema = SCHEMAS[table]
-        rows = f"(SELECT {self._select_list(table, 't')} FROM {self.table_name(table)} t) declared"
-        properties = self._properties(schema)
+        schema, name = SCHEMAS[table], self.table_name(table)
+        rows = f"SELECT {self._select_list(table, 't')} FROM {name} t"
         key = next(column.name for column in schema if isinstance(column.dataType, IntegralType))
-        bounds = f"(SELECT MIN({self._quoted(key)}) AS low_id, MAX({self._quoted(key)}) AS high_id FROM {rows}) bounds"
-        low, high = spark.read.jdbc(self.url, bounds, properties=self._properties()).first()
+        column = self.column_name(table, key)
+        low, high = self.query(spark, f"SELECT MIN({column}) AS low_id, MAX({column}) AS high_id FROM {name}").first()
         if low is None:
-            return spark.read.jdbc(self.url, rows, properties=properties)
-        return spark.read.jdbc(self.url, rows, key, int(low), int(high), self.connections, properties=properties)
+            return self.query(spark, rows, schema)
+        return spark.read.jdbc(
+            self.url, f"({rows}) answer", key, int(low), int(high), self.connections, None, self._properties(schema)
+        )
 
     def found_schema(self, spark: SparkSession, table: str) -> StructType:
         """The declared columns that the table has, in their database types. Any width of integer will do."""
@@ -86,7 +91,7 @@ class Database:
                 columns.append(StructField(declared.name, data_type))
         return StructType(columns)
 
-    def applications_between(self, spark: SparkSession, start: datetime, end: datetime, settings: Settings) -> DataFrame:
+    def new_applications(self, spark: SparkSession, start: datetime, end: datetime, settings: Settings) -> DataFrame:
         """Applicants' applications created from `start` up to but not including `end`.
 
         The database does the join and the filtering, so only the result is transferred, a share of the period on
@@ -127,7 +132,7 @@ class Database:
     def _properties(self, schema: StructType | None = None) -> dict[str, str]:
         properties = {"user": self.user, "password": self.password, "preferTimestampNTZ": "true", "fetchsize": "10000"}
         if schema is not None:
-            properties["customSchema"] = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in schema)
+            properties["customSchema"] = schema.toDDL()
         return {name: value for name, value in properties.items() if value is not None}
 
 

@@ -21,9 +21,9 @@ _FULL_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 def read_form_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of a dump, in the form table's declared columns.
 
-    A field that cannot be read is null, and `fault` names the first such field; it is null for a sound record.
-    `raw_time` and `raw_record` keep the text as it was. A form needs an id and a real time, so a null in either is a
-    fault, and so is the database's zero date.
+    A field that cannot be read is null. Such a record has a `fault`, which names the field, and keeps its text in
+    `raw_time` and `raw_record`. A form needs an id and a real time, so a null in either is a fault, and so is the
+    database's zero date.
     """
     schema = SCHEMAS["application_form_submission"]
     records = spark.read.text(folder, lineSep="\n").withColumn("fields", F.split("value", DELIMITER))
@@ -32,9 +32,9 @@ def read_form_dump(spark: SparkSession, folder: str) -> DataFrame:
     fault = F.when(F.size("fields") != len(schema), "field_count")
     for name, text in texts.items():
         fault = fault.when(F.isnull(name) if name in _REQUIRED else F.isnull(name) & (text != NULL), name)
-    return records.withColumns(values).select(
-        *values, fault.alias("fault"), texts["submitted_at"].alias("raw_time"), F.col("value").alias("raw_record")
-    )
+    raw = {"raw_time": texts["submitted_at"], "raw_record": F.col("value")}
+    kept = [F.when(F.isnotnull("fault"), text).alias(name) for name, text in raw.items()]
+    return records.withColumns(values).withColumn("fault", fault).select(*values, "fault", *kept)
 
 
 def _parsed(text: Column, data_type: DataType) -> Column:

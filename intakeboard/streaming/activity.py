@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from intakeboard.functions.rules import present
+from intakeboard.functions.times import minute_number, moment
 from intakeboard.operators.joins import lookup
 from intakeboard.sources.admissions import Admissions
 from intakeboard.sources.schemas import BIGINT, TIME, columns
@@ -17,15 +19,24 @@ SESSION_GAP_MINUTES = 30
 def keep_unique_submissions(data: Admissions, feeds: str, destination: str) -> DataFrame:
     """The step submissions, each once however often and however late it is delivered.
 
-    Rows that lack one of their three values go to a rejects table instead.
+    The stored table is its own state. A copy has the same time as its original, so a batch is compared only with the
+    stored rows of its own period, and Parquet skips the older files. Rows that lack a value go to a rejects table.
     """
     spark, folder = data.spark, f"{destination}/unique_submissions"
-    submissions = read_feed(spark, feeds, "application_step_submission")
-    is_complete = F.isnotnull("application_id") & F.isnotnull("step_id") & F.isnotnull("created_at")
-    result = StoredTable(spark, f"{folder}/result", schema=submissions.schema)
-    rejects = StoredTable(spark, f"{destination}/rejected_submissions/result")
-    drain(submissions.where(is_complete).dropDuplicates(), folder, result.append)
-    drain(submissions.where(~is_complete), f"{destination}/rejected_submissions", rejects.append)
+    feed = read_feed(spark, feeds, "application_step_submission")
+    result = StoredTable(spark, f"{folder}/result", schema=feed.schema)
+    rejects = StoredTable(spark, f"{folder}/rejects")
+
+    def apply_batch(submissions: DataFrame, batch: int) -> None:
+        is_complete = present(*submissions.columns)
+        complete = submissions.where(is_complete)
+        earliest, latest = complete.agg(F.min("created_at"), F.max("created_at")).first()
+        if earliest is not None:
+            stored = result.read().where(F.col("created_at").between(moment(earliest), moment(latest)))
+            result.append(complete.distinct().join(stored, complete.columns, "left_anti"), batch)
+        rejects.append(submissions.where(~is_complete), batch)
+
+    drain(feed, folder, apply_batch)
     return result.read()
 
 
@@ -49,11 +60,10 @@ def keep_form_sessions(data: Admissions, feeds: str, destination: str) -> DataFr
 
 
 def _slot_summaries(forms: DataFrame) -> DataFrame:
-    minute = F.unix_date(F.to_date("submitted_at")).cast(BIGINT) * 1440 + F.hour("submitted_at") * 60 + F.minute("submitted_at")
-    return (
-        forms.dropna(subset=["application_id", "submitted_at"])
-        .groupBy("application_id", F.floor(minute / SESSION_GAP_MINUTES).alias("slot"), "title")
-        .agg(F.min("submitted_at").alias("first_at"), F.max("submitted_at").alias("last_at"), F.count("*").alias("forms"))
+    slot = F.floor(minute_number("submitted_at") / SESSION_GAP_MINUTES).alias("slot")
+    dated = forms.where(present("application_id", "submitted_at"))
+    return dated.groupBy("application_id", slot, "title").agg(
+        F.min("submitted_at").alias("first_at"), F.max("submitted_at").alias("last_at"), F.count("*").alias("forms")
     )
 
 
@@ -75,5 +85,9 @@ def _sessions(summaries: DataFrame) -> DataFrame:
     return (
         lookup(summaries, starts, slot)
         .groupBy("application_id", "session_start")
-        .agg(F.max("last_at").alias("session_end"), F.sum("forms").alias("forms"), F.count_distinct("title").alias("titles"))
+        .agg(
+            F.max("last_at").alias("session_end"),
+            F.sum("forms").alias("forms"),
+            F.count_distinct("title").alias("titles"),
+        )
     )

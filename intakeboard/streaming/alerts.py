@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intakeboard.functions.grading import red_below
+from intakeboard.functions.rules import present
 from intakeboard.functions.times import hours, moment
 from intakeboard.operators.applicants import counted_applications, of_applicants
 from intakeboard.operators.joins import lookup
@@ -20,6 +19,12 @@ from intakeboard.sources.schemas import BIGINT, DATE, TEXT, TIME, columns
 from intakeboard.sources.tables import StoredTable
 from intakeboard.streaming.feeds import cached, drain, read_feed, read_feeds, rows_of
 
+QUEUE_FRONT = columns(product_id=BIGINT, user_id=BIGINT, completed_at=TIME, place=BIGINT)
+MILESTONE = columns(product_id=BIGINT, milestone=TEXT, needed=BIGINT, reached_at=TIME)
+STALL_ALERT = columns(application_id=BIGINT, last_active_date=DATE, alert_date=DATE, resumed_date=DATE)
+FIRST_STEP = columns(application_id=BIGINT, product_id=BIGINT, created_at=TIME, first_step_at=TIME)
+UNMATCHED_STEP = columns(application_id=BIGINT, handed_in_at=TIME)
+
 
 def keep_light_changes(data: Admissions, feeds: str, destination: str) -> DataFrame:
     """The moments at which each cohort's target and capacity lights turn yellow and green, as completions arrive.
@@ -27,26 +32,24 @@ def keep_light_changes(data: Admissions, feeds: str, destination: str) -> DataFr
     A completion time only ever moves earlier, so a person behind the last milestone's place can never matter again
     unless an earlier submission arrives for them. The state is therefore just the front of each cohort's queue.
     """
-    spark, folder, bands = data.spark, f"{destination}/light_changes", data.settings.bands
-    plans = data.products.withColumns(data.families.first_match("product_name", "target_count", "capacity"))
-    milestones = plans.select("product_id", F.explode(_completions_needed(bands)).alias("milestone", "needed"))
-    widest_band = max(1, 1 / bands.target_red_divisor, bands.fill_red_below / 100, bands.fill_green_from / 100)
-    largest_plan = max((max(family.target_count, family.capacity) for family in data.families), default=0)
-    front_length = math.ceil(widest_band * largest_plan)
+    spark, folder = data.spark, f"{destination}/light_changes"
+    front = StoredTable(spark, f"{folder}/front", ["product_id"], QUEUE_FRONT)
+    result = StoredTable(spark, f"{folder}/result", ["product_id", "milestone"], MILESTONE)
 
-    person = ["product_id", "user_id"]
-    front = StoredTable(spark, f"{folder}/front", ["product_id"], columns(product_id=BIGINT, user_id=BIGINT, completed_at=TIME, needed=BIGINT))
-    alert = columns(product_id=BIGINT, milestone=TEXT, needed=BIGINT, reached_at=TIME)
-    result = StoredTable(spark, f"{folder}/result", ["product_id", "milestone"], alert)
+    needed = F.explode(_completions_needed(data.settings.bands)).alias("milestone", "needed")
+    plans = data.products.withColumns(data.families.first_match("product_name", "target_count", "capacity"))
+    milestones = plans.select("product_id", needed)
+    last_place = data.table("course_family").select(needed).agg(F.max("needed")).first()[0] or 0
 
     def apply_batch(submissions: DataFrame, batch: int) -> None:
+        person = ["product_id", "user_id"]
         with cached(completions(data.using(application_step_submission=submissions), *person)) as finished:
             queued = front.read().join(finished.select("product_id").distinct(), "product_id", "left_semi")
-            merged = finished.union(queued.select(finished.columns))
-            earliest = merged.groupBy(person).agg(F.min("completed_at").alias("completed_at"))
-            fronts = front.upsert(top_ranked(earliest, "product_id", ["completed_at", "user_id"], front_length, "needed"), batch)
-        reached = fronts.join(milestones, ["product_id", "needed"]).withColumnRenamed("completed_at", "reached_at")
-        result.upsert(reached.select(alert.fieldNames()), batch)
+            merged = finished.union(queued.drop("place"))
+            queues = merged.groupBy(person).agg(F.min("completed_at").alias("completed_at"))
+            fronts = top_ranked(queues, "product_id", ["completed_at", "user_id"], last_place, "place")
+            placed = front.upsert(fronts, batch).withColumnsRenamed({"place": "needed", "completed_at": "reached_at"})
+        result.upsert(placed.join(milestones, ["product_id", "needed"]).select(MILESTONE.fieldNames()), batch)
 
     drain(read_feed(spark, feeds, "application_step_submission"), folder, apply_batch)
     return result.read()
@@ -59,8 +62,7 @@ def keep_stall_alerts(data: Admissions, feeds: str, destination: str) -> DataFra
     The returned alerts are those that are due on the date of `as_of`.
     """
     spark, folder, settings = data.spark, f"{destination}/stall_alerts", data.settings
-    alert = columns(application_id=BIGINT, last_active_date=DATE, alert_date=DATE, resumed_date=DATE)
-    result = StoredTable(spark, f"{folder}/result", ["application_id"], alert)
+    result = StoredTable(spark, f"{folder}/result", ["application_id"], STALL_ALERT)
     resumed, alerted = F.col("resumed_date"), F.col("alert_date")
 
     def apply_batch(changed: DataFrame, batch: int) -> None:
@@ -71,7 +73,7 @@ def keep_stall_alerts(data: Admissions, feeds: str, destination: str) -> DataFra
                 .withColumn("alert_date", F.date_add("last_active_date", settings.idle_limit_days + 1))
                 .where(resumed.isNull() | (resumed >= alerted))
             )
-            result.upsert(alerts.select(alert.fieldNames()), batch)
+            result.upsert(alerts.select(STALL_ALERT.fieldNames()), batch)
 
     drain(form_dates(read_feed(spark, feeds, "application_form_submission")), folder, apply_batch, mode="update")
     due = result.read().where(alerted <= settings.today)
@@ -82,18 +84,18 @@ def keep_first_step_waits(data: Admissions, feeds: str, destination: str, within
     """Each application with its first step of the first day, from the application and step submission feeds.
 
     The outcome is 'begun' with such a step. Without one it is 'remind' if the day was over at `as_of`, else 'waiting'.
+    Only the submissions whose application has not arrived are kept for later batches.
     """
     spark, folder = data.spark, f"{destination}/first_step_waits"
-    wait = columns(application_id=BIGINT, product_id=BIGINT, created_at=TIME, first_step_at=TIME)
-    result = StoredTable(spark, f"{folder}/result", ["application_id"], wait)
-    unmatched = StoredTable(spark, f"{folder}/unmatched", schema=columns(application_id=BIGINT, handed_in_at=TIME))
+    result = StoredTable(spark, f"{folder}/result", ["application_id"], FIRST_STEP)
+    unmatched = StoredTable(spark, f"{folder}/unmatched", schema=UNMATCHED_STEP)
     deadline = F.col("created_at") + hours(within_hours)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
         submissions = rows_of(rows, "application_step_submission")
         steps = submissions.select("application_id", F.col("created_at").alias("handed_in_at")).dropna()
         arrived = counted_applications(data.using(application=rows_of(rows, "application")))
-        new = arrived.where(F.isnotnull("created_at")).select("application_id", "product_id", "created_at")
+        new = arrived.where(present("created_at")).select("application_id", "product_id", "created_at")
         known = result.read().join(steps.select("application_id").distinct(), "application_id", "left_semi")
         with cached(known.unionByName(new, allowMissingColumns=True)) as touched:
             earlier_steps = unmatched.read()
@@ -104,8 +106,9 @@ def keep_first_step_waits(data: Admissions, feeds: str, destination: str, within
                 .groupBy("application_id")
                 .agg(F.min("handed_in_at").alias("handed_in_at"))
             )
-            updated = touched.join(firsts, "application_id", "left")
-            result.upsert(updated.withColumn("first_step_at", F.least("first_step_at", "handed_in_at")).select(wait.fieldNames()), batch)
+            first_step_at = F.least("first_step_at", "handed_in_at")
+            updated = touched.join(firsts, "application_id", "left").withColumn("first_step_at", first_step_at)
+            result.upsert(updated.drop("handed_in_at"), batch)
 
     drain(read_feeds(spark, feeds, "application", "application_step_submission"), folder, apply_batch)
     outcome = (

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intakeboard.functions.grading import percent
-from intakeboard.functions.rules import is_cancelled, is_funded, is_submitted, status
+from intakeboard.functions.rules import is_cancelled, is_funded, is_submitted, present, status
 from intakeboard.functions.times import report_date
 from intakeboard.operators.applicants import cohort_applications
 from intakeboard.operators.changes import deciding_changes
@@ -17,7 +17,10 @@ from intakeboard.sources.schemas import BIGINT, FLAG, TEXT, columns
 from intakeboard.sources.tables import StoredTable
 from intakeboard.streaming.feeds import add_to_totals, drain, read_feed, read_feeds, rows_of
 
-_GROUP = columns(product_id=BIGINT, status=TEXT)
+COUNTED_PERSON = columns(product_id=BIGINT, user_id=BIGINT, figure=TEXT)
+FUNNEL = columns(product_id=BIGINT, started=BIGINT, completed=BIGINT, cancelled=BIGINT)
+STATUS_GROUP = columns(product_id=BIGINT, status=TEXT)
+MOVE = columns(application_id=BIGINT, last_change_id=BIGINT, leaves=STATUS_GROUP, enters=STATUS_GROUP, was_changed=FLAG)
 
 
 def keep_daily_starts(data: Admissions, feeds: str, destination: str) -> DataFrame:
@@ -25,7 +28,7 @@ def keep_daily_starts(data: Admissions, feeds: str, destination: str) -> DataFra
     folder, key = f"{destination}/daily_starts", ["product_id", "report_date"]
     arrivals = cohort_applications(data.using(application=read_feed(data.spark, feeds, "application")))
     days = (
-        arrivals.where(F.col("created_at").isNotNull())
+        arrivals.where(present("created_at"))
         .withColumn("report_date", report_date("created_at", data.settings))
         .groupBy(key)
         .agg(
@@ -47,12 +50,14 @@ def keep_cohort_funnel(data: Admissions, feeds: str, destination: str) -> DataFr
     """
     spark, folder = data.spark, f"{destination}/cohort_funnel"
     tables = ("application", "application_step_submission")
-    step, person = ["application_id", "step_order"], ["product_id", "user_id", "completed"]
     applications = StoredTable(spark, f"{folder}/applications")
     handed_in = StoredTable(spark, f"{folder}/handed_in")
-    people = StoredTable(spark, f"{folder}/people", schema=columns(product_id=BIGINT, user_id=BIGINT, completed=FLAG))
-    totals = columns(product_id=BIGINT, started=BIGINT, completed=BIGINT, cancelled=BIGINT)
-    result = StoredTable(spark, f"{folder}/result", ["product_id"], totals)
+    people = StoredTable(spark, f"{folder}/people", schema=COUNTED_PERSON)
+    result = StoredTable(spark, f"{folder}/result", ["product_id"], FUNNEL)
+    step, figures = ["application_id", "step_order"], FUNNEL.fieldNames()[1:]
+
+    def counting_as(figure: str, rows: DataFrame) -> DataFrame:
+        return rows.select("product_id", "user_id", F.lit(figure).alias("figure"))
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
         arrived = data.using(**{table: rows_of(rows, table) for table in tables})
@@ -69,18 +74,13 @@ def keep_cohort_funnel(data: Admissions, feeds: str, destination: str) -> DataFr
         completions = new_applications.join(handed_in.read(), step, "left_semi").unionByName(
             applications.read().join(new_steps, step, "left_semi")
         )
-        counted = completions.withColumn("completed", F.lit(True)).unionByName(
-            new_applications.where("cancelled").withColumn("completed", F.lit(False))
-        )
-        new_people = people.append(counted.select(person).distinct().join(people.read(), person, "left_anti"), batch)
+        cancellations = new_applications.where("cancelled")
+        counted = counting_as("completed", completions).union(counting_as("cancelled", cancellations))
+        new_people = people.append(counted.distinct().join(people.read(), counted.columns, "left_anti"), batch)
 
-        events = new_people.unionByName(new_applications.select("product_id"), allowMissingColumns=True)
-        deltas = events.groupBy("product_id").agg(
-            F.count_if(F.isnull("completed")).alias("started"),
-            F.count_if("completed").alias("completed"),
-            F.count_if(~F.col("completed")).alias("cancelled"),
-        )
-        add_to_totals(result, deltas, batch, size="started")
+        events = new_people.union(counting_as("started", new_applications))
+        deltas = [F.count_if(F.col("figure") == figure).alias(figure) for figure in figures]
+        add_to_totals(result, events.groupBy("product_id").agg(*deltas), batch, size="started")
 
     drain(read_feeds(spark, feeds, *tables), folder, apply_batch)
     return result.read().withColumn("conversion_pct", percent("completed", "started"))
@@ -93,41 +93,46 @@ def keep_status_counts(data: Admissions, feeds: str, destination: str) -> DataFr
     both to adjust the totals and to recognise a change that comes too late or twice.
     """
     spark, folder = data.spark, f"{destination}/status_counts"
-    group = F.struct("product_id", F.coalesce(status(), F.lit("unknown")).alias("status"))
-    starting = data.applications.select("application_id", group.alias("starting"))
-    move = columns(application_id=BIGINT, last_change_id=BIGINT, leaves=_GROUP, enters=_GROUP, was_changed=FLAG)
-    moves = StoredTable(spark, f"{folder}/moves", schema=move)
-    result = StoredTable(spark, f"{folder}/result", _GROUP.fieldNames())
+    moves = StoredTable(spark, f"{folder}/moves", schema=MOVE)
+    result = StoredTable(spark, f"{folder}/result", STATUS_GROUP.fieldNames())
     if not result.exists():
-        groups = starting.select("starting.*").dropna().groupBy(result.key)
+        groups = data.applications.where(present("product_id")).groupBy(*_status_group())
         result.replace(groups.agg(F.count("*").alias("applications"), F.lit(0).cast(BIGINT).alias("changed")))
 
     def apply_batch(changes: DataFrame, batch: int) -> None:
-        touched = changes.select("application_id").distinct()
-        earlier = (
-            moves.read()
-            .join(touched, "application_id", "left_semi")
-            .groupBy("application_id")
-            .agg(F.max("last_change_id").alias("applied_id"), F.max_by("enters", "last_change_id").alias("current"))
-        )
-        was_changed = F.isnotnull("applied_id")
-        decided = (
-            deciding_changes(changes)
-            .join(earlier, "application_id", "left")
-            .join(starting.join(touched, "application_id", "left_semi"), "application_id", "left")
-            .where(~was_changed | (F.col("last_change_id") > F.col("applied_id")))
-            .select(
-                "application_id",
-                "last_change_id",
-                F.when(was_changed, F.col("current")).otherwise(F.col("starting")).alias("leaves"),
-                F.when(~F.col("deleted"), group).alias("enters"),
-                was_changed.alias("was_changed"),
-            )
-        )
-        new_moves = moves.append(decided, batch)
+        new_moves = moves.append(_moves(changes, data.applications, moves.read()), batch)
         entering = new_moves.select("enters.*", F.lit(1).alias("applications"), F.lit(1).alias("changed"))
         leaving = new_moves.select("leaves.*", F.lit(-1), -F.col("was_changed").cast("int"))
-        add_to_totals(result, entering.union(leaving).dropna(), batch, size="applications")
+        add_to_totals(result, entering.union(leaving).where(present("product_id")), batch, size="applications")
 
     drain(read_feed(spark, feeds, "application_change"), folder, apply_batch)
     return result.read()
+
+
+def _moves(changes: DataFrame, applications: DataFrame, earlier_moves: DataFrame) -> DataFrame:
+    """For each application that the changes alter: the group that it leaves and the one that it enters, if any."""
+    touched, group = changes.select("application_id").distinct(), F.struct(*_status_group())
+    starting = applications.select("application_id", group.alias("starting")).join(touched, "application_id", "semi")
+    current = (
+        lookup(earlier_moves, touched, "application_id", "left_semi")
+        .groupBy("application_id")
+        .agg(F.max("last_change_id").alias("applied_id"), F.max_by("enters", "last_change_id").alias("current"))
+    )
+    was_changed = F.isnotnull("applied_id")
+    return (
+        deciding_changes(changes)
+        .join(current, "application_id", "left")
+        .join(starting, "application_id", "left")
+        .where(~was_changed | (F.col("last_change_id") > F.col("applied_id")))
+        .select(
+            "application_id",
+            "last_change_id",
+            F.when(was_changed, F.col("current")).otherwise(F.col("starting")).alias("leaves"),
+            F.when(~F.col("deleted"), group).alias("enters"),
+            was_changed.alias("was_changed"),
+        )
+    )
+
+
+def _status_group() -> list[Column]:
+    return [F.col("product_id"), F.coalesce(status(), F.lit("unknown")).alias("status")]

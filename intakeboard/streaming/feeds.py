@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from intakeboard.sources.schemas import SCHEMAS
 from intakeboard.sources.tables import StoredTable
 
+BatchFunction = Callable[[DataFrame, int], object]
+
 MAX_BATCH_BYTES = 64 * 2**30
 STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,7 +40,7 @@ def rows_of(batch: DataFrame, table: str) -> DataFrame:
     return batch.where(F.col("feed") == table).select(SCHEMAS[table].fieldNames())
 
 
-def drain(stream: DataFrame, folder: str, apply_batch: Callable[[DataFrame, int], object], mode: str = "append") -> None:
+def drain(stream: DataFrame, folder: str, apply_batch: BatchFunction, mode: str = "append") -> None:
     """Pass all that has arrived to `apply_batch`, going on from the progress saved under `folder`.
 
     After a failure the last batch comes again with the same number. Stored tables ignore a number that they hold, so
@@ -53,7 +55,8 @@ def drain(stream: DataFrame, folder: str, apply_batch: Callable[[DataFrame, int]
 def add_to_totals(totals: StoredTable, deltas: DataFrame, batch: int, size: str) -> None:
     """Add the non-key columns of `deltas` to the stored totals. A row whose `size` falls to 0 is deleted."""
     if totals.exists():
-        deltas = deltas.unionByName(totals.read().join(deltas, totals.key, "left_semi"))
+        touched = deltas.select(totals.key).distinct()
+        deltas = deltas.unionByName(totals.read().join(touched, totals.key, "left_semi"))
     sums = [F.sum(name).alias(name) for name in deltas.columns if name not in totals.key]
     updated = deltas.groupBy(totals.key).agg(*sums)
     totals.upsert(updated.where(F.col(size) > 0), batch, drop=updated.where(F.col(size) == 0))

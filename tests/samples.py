@@ -24,7 +24,7 @@ FAMILIES = [
     ("backend", 6, "백엔드", 462, 140, 0, 1, "백엔드 부트캠프", 5),
     ("devops", 7, "DevOps", 165, 50, 0, 1, "데브옵스 부트캠프", 7),
 ]
-AWKWARD_TITLES = ["", " ", "a > b", 'say "hi", ok', "tab\there", "two\nlines\r\n", "back\\slash\\", "\\N", "\\t", "📎", "\0"]
+AWKWARD_TITLES = ["", " ", "a > b", '"hi", ok', "a\tb", "two\nlines\r\n", "a\\b\\", "\\N", "\\t", "📎", "\0"]
 CUTOFF = datetime(2024, 1, 31, 1)
 
 
@@ -67,7 +67,8 @@ def messy_school(seed: int) -> dict[str, list[tuple]]:
 
     def near(start: datetime | None, days: Sequence[int]) -> datetime:
         minutes = draw.choice([0, 0, 30, 60, 5 * 60, 14 * 60, 23 * 60])
-        return (start or CUTOFF) + timedelta(draw.choice(days), minutes=minutes, microseconds=draw.choice([0, 0, 0, -1, 1]))
+        nudge = draw.choice([0, 0, 0, -1, 1])
+        return (start or CUTOFF) + timedelta(draw.choice(days), minutes=minutes, microseconds=nudge)
 
     # Targets are small enough for every light to occur; one family has no seats.
     plans = [(12, 8), (5, 2), (40, 0), (3, 3), (9, 5), (20, 7), (1, 1)]
@@ -102,7 +103,8 @@ def messy_school(seed: int) -> dict[str, list[tuple]]:
         for user_id in range(1, 151)
     ]
 
-    statuses = ["applying"] * 4 + ["submitted"] * 5 + ["cancelled", "Submitted", "CANCELLED", "submitted ", "", "deleted"]
+    statuses = ["applying"] * 4 + ["submitted"] * 5 + ["cancelled"]
+    statuses += ["Submitted", "CANCELLED", "submitted ", "", "deleted"]
 
     def application_values() -> tuple:
         product_id = draw.choice([1, 2, 3, *[draw.randint(1, len(names) + 2)] * 9])
