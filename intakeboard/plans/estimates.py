@@ -61,7 +61,8 @@ def approx_heavy_submitters(
         F.call_function("approx_top_k_accumulate", F.col("application_id"), tracked).alias("sketch"),
         F.count("*").alias("forms"),
     )
-    merged = sketches.agg(
+    # Without the constant key, Spark would try to merge in empty partitions too, and it fails on an empty sketch.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("forms").alias("total_forms"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from intakeboard.functions.grading import red_below
 from intakeboard.functions.rules import present
 from intakeboard.functions.times import hours, moment
-from intakeboard.operators.applicants import counted_applications, of_applicants
+from intakeboard.operators.applicants import counted_applications
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.ordering import top_ranked
 from intakeboard.operators.progress import completions
@@ -67,8 +67,10 @@ def keep_stall_alerts(data: Admissions, feeds: str, destination: str) -> DataFra
 
     def apply_batch(changed: DataFrame, batch: int) -> None:
         with cached(changed):
+            # A plan runs in the session of its first table. The stateful stream's own session does not split hot keys.
             alerts = (
-                of_applicants(changed.join(data.applications, "application_id"), data)
+                counted_applications(data)
+                .join(changed, "application_id")
                 .select("application_id", F.inline(silences()))
                 .withColumn("alert_date", F.date_add("last_active_date", settings.idle_limit_days + 1))
                 .where(resumed.isNull() | (resumed >= alerted))

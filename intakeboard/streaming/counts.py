@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intakeboard.functions.grading import percent
-from intakeboard.functions.rules import is_cancelled, is_funded, is_submitted, present, status
+from intakeboard.functions.rules import holds, is_cancelled, is_funded, is_submitted, present, status
 from intakeboard.functions.times import report_date
 from intakeboard.operators.applicants import cohort_applications
 from intakeboard.operators.changes import deciding_changes
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.progress import last_steps, step_rows
 from intakeboard.sources.admissions import Admissions
-from intakeboard.sources.schemas import BIGINT, FLAG, TEXT, columns
+from intakeboard.sources.schemas import BIGINT, DATE, FLAG, TEXT, TIME, columns
 from intakeboard.sources.tables import StoredTable
 from intakeboard.streaming.feeds import add_to_totals, drain, read_feed, read_feeds, rows_of
 
+DAILY_STARTS = columns(product_id=BIGINT, report_date=DATE, started=BIGINT, funded=BIGINT, last_created_at=TIME)
 COUNTED_PERSON = columns(product_id=BIGINT, user_id=BIGINT, figure=TEXT)
 FUNNEL = columns(product_id=BIGINT, started=BIGINT, completed=BIGINT, cancelled=BIGINT)
 STATUS_GROUP = columns(product_id=BIGINT, status=TEXT)
@@ -25,20 +26,21 @@ MOVE = columns(application_id=BIGINT, last_change_id=BIGINT, leaves=STATUS_GROUP
 
 def keep_daily_starts(data: Admissions, feeds: str, destination: str) -> DataFrame:
     """Each cohort's new and state-funded applications per report date. A late row corrects its own date."""
-    folder, key = f"{destination}/daily_starts", ["product_id", "report_date"]
-    arrivals = cohort_applications(data.using(application=read_feed(data.spark, feeds, "application")))
-    days = (
-        arrivals.where(present("created_at"))
-        .withColumn("report_date", report_date("created_at", data.settings))
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("started"),
-            F.count_if(is_funded(data.settings)).alias("funded"),
-            F.max("created_at").alias("last_created_at"),
+    spark, folder = data.spark, f"{destination}/daily_starts"
+    result = StoredTable(spark, f"{folder}/result", ["product_id", "report_date"], DAILY_STARTS)
+
+    def apply_batch(applications: DataFrame, batch: int) -> None:
+        arrivals = cohort_applications(data.using(application=applications)).where(present("created_at"))
+        deltas = arrivals.select(
+            "product_id",
+            report_date("created_at", data.settings).alias("report_date"),
+            F.lit(1).alias("started"),
+            holds(is_funded(data.settings)).cast("int").alias("funded"),
+            F.col("created_at").alias("last_created_at"),
         )
-    )
-    result = StoredTable(data.spark, f"{folder}/result", key, days.schema)
-    drain(days, folder, result.upsert, mode="update")
+        add_to_totals(result, deltas, batch, size="started", maxima=["last_created_at"])
+
+    drain(read_feed(spark, feeds, "application"), folder, apply_batch)
     return result.read()
 
 

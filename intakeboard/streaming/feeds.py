@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,14 +52,18 @@ def drain(stream: DataFrame, folder: str, apply_batch: BatchFunction, mode: str
     query.awaitTermination()
 
 
-def add_to_totals(totals: StoredTable, deltas: DataFrame, batch: int, size: str) -> None:
-    """Add the non-key columns of `deltas` to the stored totals. A row whose `size` falls to 0 is deleted."""
-    if totals.exists():
-        touched = deltas.select(totals.key).distinct()
-        deltas = deltas.unionByName(totals.read().join(touched, totals.key, "left_semi"))
-    sums = [F.sum(name).alias(name) for name in deltas.columns if name not in totals.key]
-    updated = deltas.groupBy(totals.key).agg(*sums)
-    totals.upsert(updated.where(F.col(size) > 0), batch, drop=updated.where(F.col(size) == 0))
+def add_to_totals(totals: StoredTable, deltas: DataFrame, batch: int, size: str, maxima: Sequence[str] = ()) -> None:
+    """Add the non-key columns of `deltas` to the stored totals, and delete the rows whose `size` falls to 0.
+
+    Columns named in `maxima` keep their highest value instead of their sum.
+    """
+    figures = [name for name in deltas.columns if name not in totals.key]
+    merges = [(F.max if name in maxima else F.sum)(name).alias(name) for name in figures]
+    with cached(deltas.groupBy(totals.key).agg(*merges)) as updated:
+        if totals.exists():
+            stored = totals.read().join(updated, totals.key, "left_semi")
+            updated = updated.unionByName(stored).groupBy(totals.key).agg(*merges)
+        totals.upsert(updated.where(F.col(size) > 0), batch, drop=updated.where(F.col(size) == 0))
 
 
 @contextmanager

@@ -43,6 +43,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def options(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Session options for the length of a block."""

@@ -8,6 +8,9 @@ import pytest
 from intakeboard.session import open_session
 from tests.samples import write_messy_school, write_tables
 
+# The tests run thousands of tiny jobs, on which the JVM's optimizing compiler never pays off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} -Dderby.system.home={home}",
             # A zone far from UTC, with daylight saving, exposes any dependence on the session's time zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

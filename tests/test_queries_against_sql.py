@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
 from intakeboard.plans import audiences, catalogue, figures, forms, people, report, stages, steps, trends
-from tests.comparing import SQL, assert_matches_sql
+from tests.comparing import SQL, assert_matches_sql, plan_of
 
 
 def queries_of(*modules):
@@ -22,7 +23,9 @@ def queries_of(*modules):
 
 @pytest.mark.parametrize("query", queries_of(report, catalogue, steps, trends, people, audiences, forms))
 def test_query(spark, source, query):
-    assert_matches_sql(query(spark, source), source, SQL[query.__name__])
+    result = query(spark, source)
+    assert_matches_sql(result, source, SQL[query.__name__])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("query", queries_of(stages, figures))
