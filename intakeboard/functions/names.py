@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 _DIGITS = "[0-9]+"
 _ONE_NUMBER = r"\A[^0-9]*([0-9]{1,18})[^0-9]*\z"
-_ADDRESS = r"\A[^@+][^@]*@[^@]+\z"
-_PLUS_TAG = r"\+[^@]*@"
 
 
 def intake_number(name: str) -> Column:
@@ -33,4 +31,7 @@ def digits_of(name: Column | str) -> Column:
 def mailbox_of(email: str) -> Column:
     """The mailbox that an address delivers to: trimmed, lower-cased and without its +tag. Null if malformed."""
     address = F.lower(F.trim(email))
-    return F.when(address.rlike(_ADDRESS), F.regexp_replace(address, _PLUS_TAG, "@"))
+    local_part, domain = F.substring_index(address, "@", 1), F.substring_index(address, "@", -1)
+    untagged = F.substring_index(local_part, "+", 1)
+    has_one_at_sign = address == F.concat_ws("@", local_part, domain)
+    return F.when(has_one_at_sign & (untagged != "") & (domain != ""), F.concat_ws("@", untagged, domain))

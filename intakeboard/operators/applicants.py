@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from intakeboard.functions.families import NO_FAMILY
 from intakeboard.functions.rules import is_staff, present
-from intakeboard.operators.joins import lookup
+from intakeboard.operators.joins import keep_members, lookup
 from intakeboard.sources.admissions import Admissions
 
 
@@ -18,7 +18,7 @@ def applicant_accounts(data: Admissions) -> DataFrame:
 
 def of_applicants(rows: DataFrame, data: Admissions) -> DataFrame:
     """The rows whose user_id is an applicant's."""
-    return lookup(rows, applicant_accounts(data).select("user_id"), "user_id", "left_semi")
+    return keep_members(rows, applicant_accounts(data), "user_id")
 
 
 def counted_applications(data: Admissions) -> DataFrame:

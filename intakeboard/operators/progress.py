@@ -28,8 +28,12 @@ def staged_steps(data: Admissions) -> DataFrame:
     The result is materialized: knowing its size, Spark can join it to the submissions without shuffling them.
     """
     product = Window.partitionBy("product_id")
-    staged = data.steps.dropna().withColumn("stage", F.dense_rank().over(product.orderBy("step_order")).cast("bigint"))
-    return materialized(staged.withColumn("stages", F.max("stage").over(product)))
+    ranks = {
+        "stage": F.row_number().over(product.orderBy("step_order")).cast("bigint"),
+        "stages": F.count("*").over(product),
+    }
+    orders = data.steps.select("product_id", "step_order").dropna().distinct()
+    return materialized(lookup(data.steps, orders.withColumns(ranks), orders.columns))
 
 
 def step_rows(data: Admissions) -> DataFrame:

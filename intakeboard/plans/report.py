@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from intakeboard.functions.messages import cohort_text
 from intakeboard.functions.names import digits_of
-from intakeboard.functions.rules import is_idle
+from intakeboard.functions.rules import holds, is_cancelled, is_idle, is_submitted, silent_step
 from intakeboard.functions.times import days_between
 from intakeboard.operators.applicants import applicant_accounts
 from intakeboard.operators.changes import after_changes, deciding_changes
@@ -21,7 +21,7 @@ from intakeboard.operators.joins import lookup
 from intakeboard.operators.predecessors import final_counts, with_predecessor, with_previous_figures
 from intakeboard.operators.progress import last_forms, last_steps, step_rows
 from intakeboard.operators.scorecard import GRADES, funnel_counts, scorecards, with_lights
-from intakeboard.operators.stalls import stall_counts, with_threshold
+from intakeboard.operators.stalls import stall_candidates, stall_counts, with_threshold
 from intakeboard.settings import DEFAULTS, Settings, StallRule
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized
@@ -94,6 +94,25 @@ def stalled_users(spark: SparkSession, source: Source, settings: Settings = DEFA
     return named.select("product_id", "user_id", "user_name", "cohort_name", "step_reached", "form.*", idle_days)
 
 
+def stall_breakdown(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each cohort's stall count split into people who have submitted, who have only cancelled, and who are left.
+
+    The report's count ignores the status. Only the last group, `unfinished`, is worth a reminder.
+    """
+    data = Admissions(spark, source, settings)
+    person = ["product_id", "user_id"]
+    silent = stall_candidates(data).groupBy(person).agg(F.min(silent_step(settings.today, settings)).alias("step"))
+    stalled = lookup(silent, with_threshold(named_cohorts(data), data), "product_id").where("step < threshold")
+    standing = (
+        F.when(F.bool_or(is_submitted()), "submitted")
+        .when(F.bool_and(holds(is_cancelled())), "cancelled")
+        .otherwise("unfinished")
+    )
+    standings = data.applications.groupBy(person).agg(standing.alias("standing"))
+    groups = [F.count_if(F.col("standing") == name).alias(name) for name in ("submitted", "cancelled", "unfinished")]
+    return stalled.join(standings, person).groupBy("product_id").agg(F.count("*").alias("stalled"), *groups)
+
+
 def previous_cohort_link(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The name of each cohort's previous intake, and the product that has it.
 

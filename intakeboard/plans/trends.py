@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from intakeboard.functions.rules import is_cancelled, is_live, is_submitted, present
+from intakeboard.functions.rules import has_allowed_name, has_closed, is_cancelled, is_live, is_submitted, present
 from intakeboard.functions.times import WEEK_DAYS, days_between, local_date, moment, month_of, report_date
 from intakeboard.operators.applicants import cohort_applications, family_applications, product_families
 from intakeboard.operators.cohorts import reported_cohorts
@@ -13,7 +13,7 @@ from intakeboard.operators.joins import count_users, lookup
 from intakeboard.operators.ordering import over_groups, row_number
 from intakeboard.operators.predecessors import catalogue_links
 from intakeboard.operators.progress import completing_rows, completions
-from intakeboard.operators.scorecard import completed_counts
+from intakeboard.operators.scorecard import completed_counts, funnel_counts, with_lights
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized
@@ -163,6 +163,28 @@ def target_projection(spark: SparkSession, source: Source, settings: Settings =
     return ranked.drop("largest_first")
 
 
+def target_attainment(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per family, how its closed cohorts ended: how many filled their seats or met their target.
+
+    `completed_per_seat` beside `target_per_seat` shows whether the multiple behind the targets is within reach.
+    """
+    data = Admissions(spark, source, settings)
+    closed = data.products.where(has_closed(moment(settings.as_of), settings) & has_allowed_name(settings))
+    cohorts = with_lights(funnel_counts(data).join(closed, "product_id", "left_semi"), data)
+    completed, seats = F.col("completed"), F.sum("capacity")
+    return (
+        cohorts.where(present("family_code"))
+        .groupBy("family_code")
+        .agg(
+            F.count("*").alias("cohorts"),
+            F.count_if(completed >= F.col("capacity")).alias("seats_filled"),
+            F.count_if(completed >= F.col("target_count")).alias("target_met"),
+            F.try_divide(F.sum(completed), seats).alias("completed_per_seat"),
+            F.try_divide(F.sum("target_count"), seats).alias("target_per_seat"),
+        )
+    )
+
+
 def deadline_rush(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """From closed cohorts, the share of a family's completions that had arrived by each day before the deadline.
 

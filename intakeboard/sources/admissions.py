@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from copy import copy
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Protocol
@@ -58,8 +57,7 @@ class Admissions:
 
     def using(self, settings: Settings | None = None, **tables: DataFrame) -> Admissions:
         """A copy with other settings, or with DataFrames in place of some tables, such as a stream's latest rows."""
-        other = copy(self)
-        other.settings = settings or self.settings
+        other = Admissions(self.spark, self.source, settings or self.settings)
         other._tables = {**self._tables, **tables}
         return other
 

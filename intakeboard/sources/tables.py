@@ -69,7 +69,8 @@ class StoredTable:
         """
         self.schema = rows.schema
         writes = self._writes()
-        if not writes or _holding(writes[:1], batch):
+        held = _holding(writes, batch)
+        if not writes or (held and held.kind == FULL):
             return self._write(rows, FULL, batch, writes)
         changes = rows.withColumn(_DROPPED, F.lit(False))
         if drop is not None:
@@ -170,7 +171,7 @@ def _current(writes: list[_Write]) -> list[_Write]:
 
 
 def _holding(writes: list[_Write], batch: int | None) -> _Write | None:
-    return next((write for write in writes if write.batch == str(batch)), None)
+    return next((write for write in writes if batch is not None and write.batch == str(batch)), None)
 
 
 def _next_number(writes: list[_Write]) -> int:

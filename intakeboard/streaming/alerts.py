@@ -15,9 +15,10 @@ from intakeboard.operators.progress import completions
 from intakeboard.operators.stalls import form_dates, silences
 from intakeboard.settings import Bands
 from intakeboard.sources.admissions import Admissions
+from intakeboard.sources.folders import materialized
 from intakeboard.sources.schemas import BIGINT, DATE, TEXT, TIME, columns
 from intakeboard.sources.tables import StoredTable
-from intakeboard.streaming.feeds import cached, drain, read_feed, read_feeds, rows_of
+from intakeboard.streaming.feeds import drain, read_feed, read_feeds, rows_of
 
 QUEUE_FRONT = columns(product_id=BIGINT, user_id=BIGINT, completed_at=TIME, place=BIGINT)
 MILESTONE = columns(product_id=BIGINT, milestone=TEXT, needed=BIGINT, reached_at=TIME)
@@ -43,12 +44,11 @@ def keep_light_changes(data: Admissions, feeds: str, destination: str) -> DataFr
 
     def apply_batch(submissions: DataFrame, batch: int) -> None:
         person = ["product_id", "user_id"]
-        with cached(completions(data.using(application_step_submission=submissions), *person)) as finished:
-            queued = front.read().join(finished.select("product_id").distinct(), "product_id", "left_semi")
-            merged = finished.union(queued.drop("place"))
-            queues = merged.groupBy(person).agg(F.min("completed_at").alias("completed_at"))
-            fronts = top_ranked(queues, "product_id", ["completed_at", "user_id"], last_place, "place")
-            placed = front.upsert(fronts, batch).withColumnsRenamed({"place": "needed", "completed_at": "reached_at"})
+        finished = materialized(completions(data.using(application_step_submission=submissions), *person))
+        queued = front.read().join(finished.select("product_id").distinct(), "product_id", "left_semi")
+        queues = finished.union(queued.drop("place")).groupBy(person).agg(F.min("completed_at").alias("completed_at"))
+        fronts = top_ranked(queues, "product_id", ["completed_at", "user_id"], last_place, "place")
+        placed = front.upsert(fronts, batch).withColumnsRenamed({"place": "needed", "completed_at": "reached_at"})
         result.upsert(placed.join(milestones, ["product_id", "needed"]).select(MILESTONE.fieldNames()), batch)
 
     drain(read_feed(spark, feeds, "application_step_submission"), folder, apply_batch)
@@ -66,16 +66,15 @@ def keep_stall_alerts(data: Admissions, feeds: str, destination: str) -> DataFra
     resumed, alerted = F.col("resumed_date"), F.col("alert_date")
 
     def apply_batch(changed: DataFrame, batch: int) -> None:
-        with cached(changed):
-            # A plan runs in the session of its first table. The stateful stream's own session does not split hot keys.
-            alerts = (
-                counted_applications(data)
-                .join(changed, "application_id")
-                .select("application_id", F.inline(silences()))
-                .withColumn("alert_date", F.date_add("last_active_date", settings.idle_limit_days + 1))
-                .where(resumed.isNull() | (resumed >= alerted))
-            )
-            result.upsert(alerts.select(STALL_ALERT.fieldNames()), batch)
+        # A stateful batch must be read in full for its state to be saved, and a join may skip one of its sides.
+        alerts = (
+            counted_applications(data)
+            .join(materialized(changed), "application_id")
+            .select("application_id", F.inline(silences()))
+            .withColumn("alert_date", F.date_add("last_active_date", settings.idle_limit_days + 1))
+            .where(resumed.isNull() | (resumed >= alerted))
+        )
+        result.upsert(alerts.select(STALL_ALERT.fieldNames()), batch)
 
     drain(form_dates(read_feed(spark, feeds, "application_form_submission")), folder, apply_batch, mode="update")
     due = result.read().where(alerted <= settings.today)
@@ -99,18 +98,17 @@ def keep_first_step_waits(data: Admissions, feeds: str, destination: str, within
         arrived = counted_applications(data.using(application=rows_of(rows, "application")))
         new = arrived.where(present("created_at")).select("application_id", "product_id", "created_at")
         known = result.read().join(steps.select("application_id").distinct(), "application_id", "left_semi")
-        with cached(known.unionByName(new, allowMissingColumns=True)) as touched:
-            earlier_steps = unmatched.read()
-            unmatched.append(lookup(steps, touched, "application_id", "left_anti"), batch)
-            firsts = (
-                lookup(steps.union(earlier_steps), touched, "application_id")
-                .where(F.col("handed_in_at").between(F.col("created_at"), deadline))
-                .groupBy("application_id")
-                .agg(F.min("handed_in_at").alias("handed_in_at"))
-            )
-            first_step_at = F.least("first_step_at", "handed_in_at")
-            updated = touched.join(firsts, "application_id", "left").withColumn("first_step_at", first_step_at)
-            result.upsert(updated.drop("handed_in_at"), batch)
+        touched = materialized(known.unionByName(new, allowMissingColumns=True))
+        firsts = (
+            lookup(steps.union(unmatched.read()), touched, "application_id")
+            .where(F.col("handed_in_at").between(F.col("created_at"), deadline))
+            .groupBy("application_id")
+            .agg(F.min("handed_in_at").alias("handed_in_at"))
+        )
+        unmatched.append(lookup(steps, touched, "application_id", "left_anti"), batch)
+        first_step_at = F.least("first_step_at", "handed_in_at")
+        updated = touched.join(firsts, "application_id", "left").withColumn("first_step_at", first_step_at)
+        result.upsert(updated.drop("handed_in_at"), batch)
 
     drain(read_feeds(spark, feeds, "application", "application_step_submission"), folder, apply_batch)
     outcome = (

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intakeboard.sources.folders import materialized
 from intakeboard.sources.schemas import SCHEMAS
 from intakeboard.sources.tables import StoredTable
 
@@ -59,25 +60,11 @@ def add_to_totals(totals: StoredTable, deltas: DataFrame, batch: int, size: str,
     """
     figures = [name for name in deltas.columns if name not in totals.key]
     merges = [(F.max if name in maxima else F.sum)(name).alias(name) for name in figures]
-    with cached(deltas.groupBy(totals.key).agg(*merges)) as updated:
-        if totals.exists():
-            stored = totals.read().join(updated, totals.key, "left_semi")
-            updated = updated.unionByName(stored).groupBy(totals.key).agg(*merges)
-        totals.upsert(updated.where(F.col(size) > 0), batch, drop=updated.where(F.col(size) == 0))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute all of `rows` once and keep them for the length of a block.
-
-    A batch that comes out of a stateful operator has to be read in full, or its state is not saved. Joining it
-    directly would let Spark skip it whenever the other side is empty.
-    """
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
+    updated = materialized(deltas.groupBy(totals.key).agg(*merges))
+    if totals.exists():
+        stored = totals.read().join(updated, totals.key, "left_semi")
+        updated = updated.unionByName(stored).groupBy(totals.key).agg(*merges)
+    totals.upsert(updated.where(F.col(size) > 0), batch, drop=updated.where(F.col(size) == 0))
 
 
 @contextmanager

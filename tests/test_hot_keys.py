@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from intakeboard.jobs.changes import application_status_history
 from intakeboard.operators import ordering
-from intakeboard.operators.joins import lookup
+from intakeboard.operators.joins import keep_members, lookup
 from intakeboard.plans import catalogue, forms, people, report, steps, trends
 from tests.comparing import SQL, assert_matches_sql, assert_same_rows, options, plan_of
 
@@ -92,6 +92,14 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark, skewed)
         assert is_split(lookup(skewed, table, "key"))
 
 
+def test_members_are_kept_at_the_edges_of_masks_and_of_the_id_range(spark):
+    ids = [-(2**63), -(2**63) + 1, *range(-130, 130), 2**63 - 2, 2**63 - 1]
+    rows = spark.createDataFrame([(value,) for value in [*ids, *ids, None]], "id long")
+    for members in (ids[::2], ids[1::2]):
+        table = spark.createDataFrame([(value,) for value in [*members, *members, None]], "id long")
+        assert sorted(row.id for row in keep_members(rows, table, "id").collect()) == sorted(members * 2)
+
+
 @pytest.mark.parametrize(
     "query",
     [
