@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 from intakeboard.functions.rules import is_cancelled, is_submitted
 from intakeboard.operators.applicants import of_applicants
 from intakeboard.operators.joins import lookup
+from intakeboard.session import concurrently
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized
@@ -66,9 +65,8 @@ def _with_features(combinations: DataFrame, people: DataFrame) -> DataFrame:
 def _clustered(points: DataFrame, count: int) -> DataFrame:
     """The segments of the best of a few k-means runs from different starts."""
     options = {"k": count, "weightCol": "people", "predictionCol": "segment", "tol": TOLERANCE}
-    with ThreadPoolExecutor() as pool:
-        models = pool.map(lambda seed: KMeans(seed=seed, **options).fit(points), range(RESTARTS))
-        best = min(models, key=lambda model: model.summary.trainingCost)
+    models = concurrently(points.sparkSession, lambda seed: KMeans(seed=seed, **options).fit(points), range(RESTARTS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*COUNTS, "segment")
 
 

@@ -1,12 +1,15 @@
 """How far applications have come: the steps and forms that they have handed in.
 
+Submissions and forms are reduced to one row or a few per application before they meet the applications, so an
+application that floods either table cannot hold up a join.
+
 The report finds a submission's step by its id alone, so a step of another cohort counts by its order. The step
-analyses use `own_step_rows`, which leaves such steps out.
+analyses use `own_first_submissions`, which leaves such steps out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intakeboard.functions.rules import is_submitted, present
@@ -18,47 +21,58 @@ from intakeboard.sources.folders import materialized
 
 def last_steps(data: Admissions) -> DataFrame:
     """The highest step order of each product that has steps."""
-    steps = data.steps.where(present("product_id"))
-    return steps.groupBy("product_id").agg(F.max("step_order").alias("last_step"))
+    return data.steps.where(present("product_id")).groupBy("product_id").agg(F.max("step_order").alias("last_step"))
+
+
+def step_orders(data: Admissions) -> DataFrame:
+    """The distinct pairs of product_id and step_order."""
+    return data.steps.select("product_id", "step_order").dropna().distinct()
 
 
 def staged_steps(data: Admissions) -> DataFrame:
     """The ordered steps with their `stage`, the rank of their order in the product, and its number of `stages`.
 
-    The result is materialized: knowing its size, Spark can join it to the submissions without shuffling them.
+    The result is materialized: knowing its size, Spark may join it to the submissions without shuffling them.
     """
     product = Window.partitionBy("product_id")
     ranks = {
         "stage": F.row_number().over(product.orderBy("step_order")).cast("bigint"),
         "stages": F.count("*").over(product),
     }
-    orders = data.steps.select("product_id", "step_order").dropna().distinct()
-    return materialized(lookup(data.steps, orders.withColumns(ranks), orders.columns))
+    return materialized(lookup(data.steps, step_orders(data).withColumns(ranks), ["product_id", "step_order"]))
 
 
 def step_rows(data: Admissions) -> DataFrame:
     """Submissions of known steps: application_id, step_id, handed_in_at, step_product_id and step_order."""
-    submissions = data.submissions.where(present("application_id"))
-    steps = data.steps.withColumnRenamed("product_id", "step_product_id")
-    return lookup(submissions.withColumnRenamed("created_at", "handed_in_at"), steps, "step_id")
+    submissions = data.submissions.where(present("application_id")).withColumnRenamed("created_at", "handed_in_at")
+    return lookup(submissions, data.steps.withColumnRenamed("product_id", "step_product_id"), "step_id")
 
 
-def own_step_rows(data: Admissions) -> DataFrame:
-    """Applicants' submissions of ordered steps of the product applied to, with the application's columns."""
-    ordered = step_rows(data).where(present("step_order")).withColumnRenamed("step_product_id", "product_id")
-    return lookup(ordered, cohort_applications(data), ["application_id", "product_id"])
+def first_submissions(data: Admissions) -> DataFrame:
+    """Per application_id and step_order handed in: the number of `steps`, and `first_at`, null if none is dated."""
+    return (
+        step_rows(data)
+        .groupBy("application_id", "step_order")
+        .agg(F.count_distinct("step_id").alias("steps"), F.min("handed_in_at").alias("first_at"))
+    )
 
 
-def step_ranges(data: Admissions) -> DataFrame:
-    """The lowest and highest step order of each application that has handed in a known step."""
+def own_first_submissions(data: Admissions) -> DataFrame:
+    """Applicants' applications, once for each step_order of their own product that they handed in, with `first_at`."""
     return (
         step_rows(data)
-        .groupBy("application_id")
-        .agg(F.min("step_order").alias("min_step"), F.max("step_order").alias("max_step"))
-        .withColumn("has_step", F.lit(True))
+        .where(present("step_order"))
+        .groupBy("application_id", F.col("step_product_id").alias("product_id"), "step_order")
+        .agg(F.min("handed_in_at").alias("first_at"))
+        .join(cohort_applications(data), ["application_id", "product_id"])
     )
 
 
+def step_ranges(data: Admissions) -> DataFrame:
+    """The lowest and highest step order of each application that has handed in a known step."""
+    return step_rows(data).groupBy("application_id").agg(*_step_range())
+
+
 def last_forms(data: Admissions) -> DataFrame:
     """Each application's form with the highest id. A late row makes that an older form than the newest."""
     return (
@@ -72,17 +86,20 @@ def last_forms(data: Admissions) -> DataFrame:
     )
 
 
-def completing_rows(data: Admissions) -> DataFrame:
-    """Submissions, dated or not, with which an applicant's submitted application handed in its cohort's last step."""
+def completed_applications(data: Admissions) -> DataFrame:
+    """Applicants' submitted applications that handed in their cohort's last step.
+
+    `completed_at` is the first time that they did so. It is null if none of those submissions is dated.
+    """
     submitted = lookup(cohort_applications(data).where(is_submitted()), last_steps(data), "product_id")
-    awaited = submitted.withColumnRenamed("last_step", "step_order")
-    return lookup(step_rows(data), awaited, ["application_id", "step_order"])
+    handed_in = first_submissions(data).withColumnsRenamed({"step_order": "last_step", "first_at": "completed_at"})
+    return submitted.join(handed_in.drop("steps"), ["application_id", "last_step"])
 
 
-def completions(data: Admissions, *keys: str) -> DataFrame:
-    """The earliest dated completion, as completed_at, for each value of some application columns."""
-    dated = completing_rows(data).where(present("handed_in_at"))
-    return dated.groupBy(*keys).agg(F.min("handed_in_at").alias("completed_at"))
+def user_completions(data: Admissions) -> DataFrame:
+    """Per product_id and user_id, the earliest dated completion as `completed_at`."""
+    dated = completed_applications(data).where(present("completed_at"))
+    return dated.groupBy("product_id", "user_id").agg(F.min("completed_at").alias("completed_at"))
 
 
 def progress_facts(data: Admissions, cohorts: DataFrame | None = None) -> DataFrame:
@@ -96,22 +113,18 @@ def progress_facts(data: Admissions, cohorts: DataFrame | None = None) -> DataFr
     else:
         applications = lookup(data.applications, cohorts, "product_id")
     awaited = applications.select("application_id", F.when(is_submitted(), F.col("last_step")).alias("completing_step"))
+    completed_at = F.min(F.when(F.col("step_order") == F.col("completing_step"), F.col("first_at")))
     steps = (
-        lookup(step_rows(data), awaited, "application_id")
+        first_submissions(data)
+        .join(awaited, "application_id")
         .groupBy("application_id")
-        .agg(
-            F.count_distinct("step_id").alias("steps_done"),
-            F.min("step_order").alias("min_step"),
-            F.max("step_order").alias("max_step"),
-            F.min(F.when(F.col("step_order") == F.col("completing_step"), F.col("handed_in_at"))).alias("completed_at"),
-        )
-        .withColumn("has_step", F.lit(True))
+        .agg(F.sum("steps").alias("steps_done"), *_step_range(), completed_at.alias("completed_at"))
     )
     return (
         of_applicants(applications, data)
         .join(steps, "application_id", "left")
         .join(last_forms(data), "application_id", "left")
-        .fillna({"steps_done": 0, "has_step": False})
+        .fillna({"steps_done": 0})
     )
 
 
@@ -120,3 +133,7 @@ def activity(data: Admissions) -> DataFrame:
     submissions = data.submissions.select("application_id", F.col("created_at").alias("active_at"))
     forms = data.forms.select("application_id", F.col("submitted_at").alias("active_at"))
     return submissions.union(forms).where(present("application_id", "active_at"))
+
+
+def _step_range() -> list[Column]:
+    return [F.lit(True).alias("has_step"), F.min("step_order").alias("min_step"), F.max("step_order").alias("max_step")]

@@ -15,7 +15,7 @@ from intakeboard.operators.applicants import cohort_applications
 from intakeboard.operators.cohorts import COHORT_DAY, reported_cohorts, start_counts
 from intakeboard.operators.joins import count_users
 from intakeboard.operators.predecessors import final_conditions, with_predecessor, with_previous_figures
-from intakeboard.operators.progress import completing_rows, progress_facts
+from intakeboard.operators.progress import completed_applications, progress_facts
 from intakeboard.operators.stalls import with_threshold
 from intakeboard.sources.admissions import Admissions
 from intakeboard.sources.folders import materialized
@@ -62,9 +62,9 @@ def scorecards(data: Admissions, days: Sequence[date] = ()) -> DataFrame:
 
 def completed_counts(data: Admissions, **days_back: int) -> DataFrame:
     """Per product, the applicants who had completed by the cutoff of so many days ago."""
-    handed_in_at = F.col("handed_in_at")
-    conditions = {name: handed_in_at < moment(data.settings.cutoff(days)) for name, days in days_back.items()}
-    return count_users(completing_rows(data), ["product_id"], **conditions)
+    completed_at = F.col("completed_at")
+    conditions = {name: completed_at < moment(data.settings.cutoff(days)) for name, days in days_back.items()}
+    return count_users(completed_applications(data), ["product_id"], **conditions)
 
 
 def funnel_counts(data: Admissions) -> DataFrame:

@@ -11,7 +11,7 @@ from intakeboard.functions.rules import is_cancelled, is_submitted, present
 from intakeboard.functions.sketches import user_sketch
 from intakeboard.functions.times import HOUR, elapsed
 from intakeboard.operators.applicants import cohort_applications
-from intakeboard.operators.progress import completions
+from intakeboard.operators.progress import completed_applications
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 
@@ -36,7 +36,7 @@ def approx_completion_quantiles(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, rank_error: float = 0.0005
 ) -> DataFrame:
     """Per cohort, the median and tail hours from starting an application to completing it."""
-    finished = completions(Admissions(spark, source, settings), "application_id", "product_id", "created_at")
+    finished = completed_applications(Admissions(spark, source, settings))
     duration = elapsed("created_at", "completed_at", HOUR)
     quantiles = F.percentile_approx(duration, list(QUANTILES.values()), math.ceil(1 / rank_error))
     return (

@@ -19,7 +19,7 @@ from intakeboard.operators.cohorts import named_cohorts, open_products, reported
 from intakeboard.operators.feed import placeholders, report_messages
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.predecessors import final_counts, with_predecessor, with_previous_figures
-from intakeboard.operators.progress import last_forms, last_steps, step_rows
+from intakeboard.operators.progress import first_submissions, last_forms, last_steps
 from intakeboard.operators.scorecard import GRADES, funnel_counts, scorecards, with_lights
 from intakeboard.operators.stalls import stall_candidates, stall_counts, with_threshold
 from intakeboard.settings import DEFAULTS, Settings, StallRule
@@ -74,7 +74,8 @@ def stalled_users(spark: SparkSession, source: Source, settings: Settings = DEFA
     idle_forms = last_forms(data).where(is_idle("last_form_at", settings.today, settings))
     applications = lookup(data.applications, cohorts.select("product_id", "threshold"), "product_id")
     reached = (
-        lookup(step_rows(data), applications, "application_id")
+        first_submissions(data)
+        .join(applications, "application_id")
         .where(F.col("step_order") < F.col("threshold"))
         .groupBy("application_id", "product_id", "user_id")
         .agg(F.max("step_order").alias("step_reached"))

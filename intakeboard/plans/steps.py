@@ -12,7 +12,13 @@ from intakeboard.functions.times import HOUR, days_between, elapsed, hours
 from intakeboard.operators.applicants import cohort_applications, product_families
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.ordering import exact_quantiles, over_groups, row_number
-from intakeboard.operators.progress import completions, own_step_rows, staged_steps
+from intakeboard.operators.progress import (
+    completed_applications,
+    own_first_submissions,
+    staged_steps,
+    step_orders,
+    user_completions,
+)
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized
@@ -22,7 +28,7 @@ def step_funnel(spark: SparkSession, source: Source, settings: Settings = DEFAUL
     """Per cohort and step order: how many people handed it in, got at least that far, and stopped there."""
     data = Admissions(spark, source, settings)
     step = ["product_id", "step_order"]
-    handed = own_step_rows(data).select(*step, "user_id").distinct()
+    handed = own_first_submissions(data).select(*step, "user_id").distinct()
     furthest = F.max("step_order").over(Window.partitionBy("product_id", "user_id"))
     counts = (
         handed.withColumn("is_furthest", F.col("step_order") == furthest)
@@ -34,9 +40,7 @@ def step_funnel(spark: SparkSession, source: Source, settings: Settings = DEFAUL
     has_next_step = F.row_number().over(from_the_end) > 1
     continue_rate = F.when(has_next_step, F.try_divide(reached - F.col("stopped_here"), reached))
     return (
-        data.steps.select(step)
-        .dropna()
-        .distinct()
+        step_orders(data)
         .join(counts, step, "left")
         .fillna(0)
         .select(*step, "handed_in", reached.alias("reached"), "stopped_here", continue_rate.alias("continue_rate"))
@@ -81,15 +85,11 @@ def step_wait_times(spark: SparkSession, source: Source, settings: Settings = DE
     A wait runs from the first submission of the nearest earlier step, or from the start of the application.
     """
     data = Admissions(spark, source, settings)
-    firsts = (
-        own_step_rows(data)
-        .where(present("handed_in_at"))
-        .groupBy("application_id", "product_id", "created_at", "step_order")
-        .agg(F.min("handed_in_at").alias("first_at"))
-    )
-    earlier_step = F.lag("first_at").over(Window.partitionBy("application_id").orderBy("step_order"))
+    in_order = Window.partitionBy("application_id", "product_id").orderBy("step_order")
     waits = (
-        firsts.withColumn("since", F.coalesce(earlier_step, "created_at"))
+        own_first_submissions(data)
+        .where(present("first_at"))
+        .withColumn("since", F.coalesce(F.lag("first_at").over(in_order), "created_at"))
         .withColumn("hours", elapsed("since", "first_at", HOUR))
         .where(F.col("first_at") >= F.col("since"))
     )
@@ -100,7 +100,7 @@ def step_wait_times(spark: SparkSession, source: Source, settings: Settings = DE
 def completion_queue(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cohort's finished applicants in order of completion, and whether they fall within its seats or target."""
     data = Admissions(spark, source, settings)
-    finished = materialized(completions(data, "product_id", "user_id"))
+    finished = materialized(user_completions(data))
     queue = over_groups(finished, ["product_id"], ["completed_at", "user_id"], queue_position=row_number())
     plans = data.products.withColumns(data.families.first_match("product_name", "capacity", "target_count"))
     position = F.col("queue_position")
@@ -121,8 +121,9 @@ def completion_survival(spark: SparkSession, source: Source, settings: Settings
     products = product_families(data, "apply_end_date").where(present("apply_end_date"))
     applications = lookup(cohort_applications(data).where(present("created_at")), products, "product_id")
     last_watched = F.coalesce(F.to_date("completed_at"), F.least(F.to_date("apply_end_date"), F.lit(settings.today)))
+    finished = completed_applications(data).select("application_id", "completed_at")
     per_day = (
-        applications.join(completions(data, "application_id"), "application_id", "left")
+        applications.join(finished, "application_id", "left")
         .groupBy("family_code", F.greatest(days_between("created_at", last_watched), F.lit(0)).alias("day_number"))
         .agg(F.count("*").alias("leaving"), F.count("completed_at").alias("completions"))
     )

@@ -12,7 +12,7 @@ from intakeboard.operators.cohorts import reported_cohorts
 from intakeboard.operators.joins import count_users, lookup
 from intakeboard.operators.ordering import over_groups, row_number
 from intakeboard.operators.predecessors import catalogue_links
-from intakeboard.operators.progress import completing_rows, completions
+from intakeboard.operators.progress import completed_applications, user_completions
 from intakeboard.operators.scorecard import completed_counts, funnel_counts, with_lights
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
@@ -23,7 +23,7 @@ def daily_funnel_backfill(spark: SparkSession, source: Source, settings: Setting
     """Each cohort's started and completed counts for every report date from its first event to its last."""
     data = Admissions(spark, source, settings)
     starts = cohort_applications(data).select("product_id", "created_at", F.lit(True))
-    finishes = completions(data, "product_id", "user_id").select("product_id", "completed_at", F.lit(False))
+    finishes = user_completions(data).select("product_id", "completed_at", F.lit(False))
     eventful_days = (
         starts.union(finishes)
         .toDF("product_id", "at", "starts")
@@ -118,7 +118,7 @@ def like_for_like_conversion(spark: SparkSession, source: Source, settings: Sett
     """
     data = Admissions(spark, source, settings)
     live = cohort_applications(data).where(is_live()).select("product_id", "user_id", F.lit(False).alias("finished"))
-    finished = completing_rows(data).select("product_id", "user_id", F.lit(True))
+    finished = completed_applications(data).select("product_id", "user_id", F.lit(True))
     counts = materialized(
         count_users(live.union(finished), ["product_id"], users=F.lit(True), completed=F.col("finished"))
     )
@@ -193,7 +193,7 @@ def deadline_rush(spark: SparkSession, source: Source, settings: Settings = DEFA
     data = Admissions(spark, source, settings)
     closed = product_families(data, "apply_end_date").where(F.to_date("apply_end_date") < settings.today)
     per_day = (
-        lookup(completions(data, "product_id", "user_id"), closed, "product_id")
+        lookup(user_completions(data), closed, "product_id")
         .groupBy("family_code", days_between("completed_at", "apply_end_date").alias("days_before"))
         .agg(F.count("*").alias("completions"))
     )

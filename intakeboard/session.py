@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 OPTIONS = {
@@ -21,3 +23,10 @@ def open_session(master: str | None = None, options: Mapping[str, str] | None =
     """Start or reuse a session. Leave `master` out to take the one given to spark-submit."""
     builder = SparkSession.builder.appName("intakeboard").config(map={**OPTIONS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, function: Callable, items: Iterable) -> list:
+    """Call a function that runs small Spark jobs for each item, side by side and in the caller's job group."""
+    with ThreadPoolExecutor() as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
+    return [call.result() for call in calls]

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from intakeboard.functions.families import Families
+from intakeboard.session import concurrently
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.schemas import SCHEMAS, SchemaError, schema_faults
 from intakeboard.sources.tables import StoredTable
@@ -71,8 +71,7 @@ class Admissions:
 
         Parquet reads a missing column as nulls, so a job calls this before it stores anything.
         """
-        with ThreadPoolExecutor() as pool:
-            found = pool.map(partial(self.source.found_schema, self.spark), tables)
+        found = concurrently(self.spark, lambda table: self.source.found_schema(self.spark, table), tables)
         faults = [fault for table, schema in zip(tables, found, strict=True) for fault in schema_faults(table, schema)]
         if faults:
             raise SchemaError("; ".join(faults))

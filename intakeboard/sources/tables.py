@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from intakeboard.sources.folders import matching_paths
 
-FULL, PART = "full", "part"
+FULL, APPEND, UPSERT = "full", "append", "upsert"
 UPSERTS_BEFORE_COMPACTION = 32
 _NUMBER, _DROPPED = "_write_number", "_dropped"
 
@@ -60,7 +60,7 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows to a table without a key."""
         self.schema = rows.schema
-        return self._write(rows, PART, batch, self._writes())
+        return self._write(rows, APPEND, batch, self._writes())
 
     def upsert(self, rows: DataFrame, batch: int | None = None, drop: DataFrame | None = None) -> DataFrame:
         """Put `rows` in place of all stored rows with the same key, and delete the other keys listed in `drop`.
@@ -76,7 +76,7 @@ class StoredTable:
         if drop is not None:
             changes = changes.unionByName(drop.select(*self.key, F.lit(True).alias(_DROPPED)), allowMissingColumns=True)
         numbered = changes.withColumn(_NUMBER, F.lit(_next_number(writes)).cast("bigint"))
-        stored = self._write(numbered, PART, batch, writes)
+        stored = self._write(numbered, UPSERT, batch, writes)
         if len(_current(writes)) >= UPSERTS_BEFORE_COMPACTION:
             self.compact()
         return stored.where(~F.col(_DROPPED)).select(rows.columns)
@@ -92,8 +92,10 @@ class StoredTable:
             if not writes:
                 raise FileNotFoundError(f"No table has been stored at {self.path}")
             self.schema = self.spark.read.parquet(writes[0].path).schema
-        if not self.key or len(writes) <= 1:
+        if all(write.kind != UPSERT for write in writes):
             return self._scan(writes, self.schema)
+        if not self.key:
+            raise ValueError(f"The table at {self.path} holds upserts, so it has to be opened with its key")
 
         full, *upserts = writes
         marked = StructType(list(self.schema)).add(_DROPPED, BooleanType()).add(_NUMBER, LongType())

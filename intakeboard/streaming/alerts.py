@@ -11,7 +11,7 @@ from intakeboard.functions.times import hours, moment
 from intakeboard.operators.applicants import counted_applications
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.ordering import top_ranked
-from intakeboard.operators.progress import completions
+from intakeboard.operators.progress import user_completions
 from intakeboard.operators.stalls import form_dates, silences
 from intakeboard.settings import Bands
 from intakeboard.sources.admissions import Admissions
@@ -44,7 +44,7 @@ def keep_light_changes(data: Admissions, feeds: str, destination: str) -> DataFr
 
     def apply_batch(submissions: DataFrame, batch: int) -> None:
         person = ["product_id", "user_id"]
-        finished = materialized(completions(data.using(application_step_submission=submissions), *person))
+        finished = materialized(user_completions(data.using(application_step_submission=submissions)))
         queued = front.read().join(finished.select("product_id").distinct(), "product_id", "left_semi")
         queues = finished.union(queued.drop("place")).groupBy(person).agg(F.min("completed_at").alias("completed_at"))
         fronts = top_ranked(queues, "product_id", ["completed_at", "user_id"], last_place, "place")

@@ -11,7 +11,7 @@ from intakeboard.functions.times import report_date
 from intakeboard.operators.applicants import cohort_applications
 from intakeboard.operators.changes import deciding_changes
 from intakeboard.operators.joins import lookup
-from intakeboard.operators.progress import last_steps, step_rows
+from intakeboard.operators.progress import first_submissions, last_steps
 from intakeboard.sources.admissions import Admissions
 from intakeboard.sources.schemas import BIGINT, DATE, FLAG, TEXT, TIME, columns
 from intakeboard.sources.tables import StoredTable
@@ -71,7 +71,7 @@ def keep_cohort_funnel(data: Admissions, feeds: str, destination: str) -> DataFr
             is_cancelled().alias("cancelled"),
         )
         new_applications = applications.append(awaiting, batch)
-        new_steps = handed_in.append(step_rows(arrived).select(step).dropna().distinct(), batch)
+        new_steps = handed_in.append(first_submissions(arrived).select(step).dropna(), batch)
 
         completions = new_applications.join(handed_in.read(), step, "left_semi").unionByName(
             applications.read().join(new_steps, step, "left_semi")

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from intakeboard.session import open_session
+from intakeboard.session import concurrently, open_session
 from tests.samples import write_messy_school, write_tables
 
 # The tests run thousands of tiny jobs, on which the JVM's optimizing compiler never pays off.
@@ -54,6 +54,18 @@ def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["snapshot", "messy", "empty"])
-def source(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def on_every_school(spark, snapshot, messy, empty):
+    """A decorator that runs a check on the snapshot, the messy school and the empty one, side by side."""
+
+    def run(check):
+        def check_one(source):
+            try:
+                check(source)
+            except Exception as error:
+                error.add_note(f"with the tables in {source}")
+                raise
+
+        concurrently(spark, check_one, [snapshot, messy, empty])
+
+    return run

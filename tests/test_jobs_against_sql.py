@@ -24,16 +24,21 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_job(spark, source, job):
-    assert_matches_sql(job(spark, source), source, SQL[job.__name__])
-
-
-def test_outbox_drill_stores_each_message_once(spark, source):
-    stored = outbox.report_outbox_resume(spark, source)
-    sql = f"""
-        SELECT report_date, position, if(position <= count(*) OVER () // 2, 1, 2) AS attempt, message_text
-        FROM ({SQL["report_feed"]})
-    """
-    assert_matches_sql(stored.drop("payload"), source, sql)
-    for row in stored.collect():
-        assert json.loads(row.payload) == {"channel": "#admissions", "username": "report-bot", "text": row.message_text}
+def test_job(spark, on_every_school, job):
+    @on_every_school
+    def check(source):
+        assert_matches_sql(job(spark, source), source, SQL[job.__name__])
+
+
+def test_outbox_drill_stores_each_message_once(spark, on_every_school):
+    @on_every_school
+    def check(source):
+        stored = outbox.report_outbox_resume(spark, source)
+        sql = f"""
+            SELECT report_date, position, if(position <= count(*) OVER () // 2, 1, 2) AS attempt, message_text
+            FROM ({SQL["report_feed"]})
+        """
+        assert_matches_sql(stored.drop("payload"), source, sql)
+        for row in stored.collect():
+            members = {"channel": "#admissions", "username": "report-bot", "text": row.message_text}
+            assert json.loads(row.payload) == members

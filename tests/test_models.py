@@ -25,37 +25,43 @@ def predictions(result, key_width):
     return {row[:key_width]: pytest.approx(row[-1], abs=1e-6) for row in result.collect()}
 
 
-def test_completion_propensity(spark, source, snapshot):
-    result = outcomes.completion_propensity(spark, source)
-    assert_matches_sql(result.drop("probability"), source, SQL["scored_applications"])
-    scored = result.toPandas()
-    assert scored.probability.between(0, 1).all()
-    if source == snapshot:
-        closed = scored[scored.closed]
-        assert area_under_curve(closed.submitted, closed.probability) > 0.75
-        assert closed.probability.mean() == pytest.approx(closed.submitted.mean(), abs=0.03)
-
-
-def test_stall_return_model(spark, source, snapshot):
-    result = outcomes.stall_return_model(spark, source)
-    assert_matches_sql(result.drop("probability"), source, SQL["scored_silences"])
-    scored = result.toPandas()
-    assert scored.probability.between(0, 1).all()
-    if source == snapshot:
-        decided = scored.dropna()
-        assert area_under_curve(decided.came_back, decided.probability) > 0.75
-
-
-def test_cohort_outcome_forecast(spark, source, snapshot):
-    result = outcomes.cohort_outcome_forecast(spark, source)
-    cohorts = SQL["cohort_outcomes"]
-    assert_matches_sql(result.drop("forecast"), source, f"SELECT * EXCLUDE past FROM ({cohorts}) WHERE NOT past")
-    scored = result.toPandas()
-    assert scored.forecast.between(0, 1e9).all()
-    if source == snapshot:
-        [(median,)] = connect(source).sql(f"SELECT median(submitted_users) FROM ({cohorts}) WHERE past").fetchall()
-        actual, forecast = np.log1p(scored[scored.closed][["submitted_users", "forecast"]].to_numpy().T)
-        assert np.abs(forecast - actual).mean() < 0.4 * np.abs(np.log1p(median) - actual).mean()
+def test_completion_propensity(spark, on_every_school, snapshot):
+    @on_every_school
+    def check(source):
+        result = outcomes.completion_propensity(spark, source)
+        assert_matches_sql(result.drop("probability"), source, SQL["scored_applications"])
+        scored = result.toPandas()
+        assert scored.probability.between(0, 1).all()
+        if source == snapshot:
+            closed = scored[scored.closed]
+            assert area_under_curve(closed.submitted, closed.probability) > 0.75
+            assert closed.probability.mean() == pytest.approx(closed.submitted.mean(), abs=0.03)
+
+
+def test_stall_return_model(spark, on_every_school, snapshot):
+    @on_every_school
+    def check(source):
+        result = outcomes.stall_return_model(spark, source)
+        assert_matches_sql(result.drop("probability"), source, SQL["scored_silences"])
+        scored = result.toPandas()
+        assert scored.probability.between(0, 1).all()
+        if source == snapshot:
+            decided = scored.dropna()
+            assert area_under_curve(decided.came_back, decided.probability) > 0.75
+
+
+def test_cohort_outcome_forecast(spark, on_every_school, snapshot):
+    @on_every_school
+    def check(source):
+        result = outcomes.cohort_outcome_forecast(spark, source)
+        cohorts = SQL["cohort_outcomes"]
+        assert_matches_sql(result.drop("forecast"), source, f"SELECT * EXCLUDE past FROM ({cohorts}) WHERE NOT past")
+        scored = result.toPandas()
+        assert scored.forecast.between(0, 1e9).all()
+        if source == snapshot:
+            [(median,)] = connect(source).sql(f"SELECT median(submitted_users) FROM ({cohorts}) WHERE past").fetchall()
+            actual, forecast = np.log1p(scored[scored.closed][["submitted_users", "forecast"]].to_numpy().T)
+            assert np.abs(forecast - actual).mean() < 0.4 * np.abs(np.log1p(median) - actual).mean()
 
 
 def test_propensity_ignores_later_activity_and_the_scored_statuses(spark, messy, tmp_path):
@@ -105,16 +111,18 @@ def test_forecast_ignores_all_but_the_first_two_weeks(spark, messy, tmp_path):
     assert predictions(blind, 1) == {row[:1]: row[-1] for row in informed.collect()} != {}
 
 
-def test_segments(spark, source, snapshot):
-    result = segments.applicant_segments(spark, source)
-    assert_matches_sql(result.drop("segment"), source, SQL["behaviour_counts"])
-    people = result.toPandas()
-    assert (people.groupby(segments.COUNTS).segment.nunique() == 1).all()
-    assert set(people.segment) == (set(range(5)) if len(people) else set())
-    if source == snapshot:
-        points = np.log1p(people[segments.COUNTS])
-        within = (points - points.groupby(people.segment).transform("mean")).var() / points.var()
-        assert within.mean() < 0.37
+def test_segments(spark, on_every_school, snapshot):
+    @on_every_school
+    def check(source):
+        result = segments.applicant_segments(spark, source)
+        assert_matches_sql(result.drop("segment"), source, SQL["behaviour_counts"])
+        people = result.toPandas()
+        assert (people.groupby(segments.COUNTS).segment.nunique() == 1).all()
+        assert set(people.segment) == (set(range(5)) if len(people) else set())
+        if source == snapshot:
+            points = np.log1p(people[segments.COUNTS])
+            within = (points - points.groupby(people.segment).transform("mean")).var() / points.var()
+            assert within.mean() < 0.37
 
 
 @pytest.mark.parametrize("kinds", [2, 5, 6])
@@ -124,23 +132,25 @@ def test_few_kinds_of_people_fill_as_many_segments_as_they_can(spark, tmp_path,
     assert {row.segment for row in segments.applicant_segments(spark, source).collect()} == set(range(min(kinds, 5)))
 
 
-def test_recommendations(spark, source, snapshot):
-    connection = connect(source)
-    connection.register("advice", next_family_recommendation(spark, source).toArrow())
-    connection.execute(f"""
-        CREATE TABLE tried AS
-        SELECT user_id, family_code, min(created_at) < '{TRAINING_END}' AS past
-        FROM ({SQL["family_applications"]}) WHERE family_code <> 'none' AND created_at IS NOT NULL GROUP BY 1, 2
-    """)
-
-    def rows(sql):
-        return sorted(connection.sql(sql).fetchall())
-
-    due = "SELECT user_id, unnest(generate_series(1, least(2, 7 - count(*)))) FROM tried WHERE past GROUP BY user_id"
-    assert rows("SELECT user_id, choice FROM advice") == rows(due)
-    assert rows("FROM advice JOIN tried USING (user_id, family_code) WHERE past") == []
-    assert rows("FROM advice QUALIFY score > lag(score) OVER (PARTITION BY user_id ORDER BY choice)") == []
-    if source == snapshot:
-        movers = rows("SELECT DISTINCT user_id FROM tried JOIN advice USING (user_id) WHERE NOT past")
-        hits = rows("SELECT DISTINCT user_id FROM tried JOIN advice USING (user_id, family_code)")
-        assert len(hits) > 0.75 * len(movers)
+def test_recommendations(spark, on_every_school, snapshot):
+    @on_every_school
+    def check(source):
+        connection = connect(source)
+        connection.register("advice", next_family_recommendation(spark, source).toArrow())
+        connection.execute(f"""
+            CREATE TABLE tried AS
+            SELECT user_id, family_code, min(created_at) < '{TRAINING_END}' AS past
+            FROM ({SQL["family_applications"]}) WHERE family_code <> 'none' AND created_at IS NOT NULL GROUP BY 1, 2
+        """)
+
+        def rows(sql):
+            return sorted(connection.sql(sql).fetchall())
+
+        due = "SELECT user_id, unnest(generate_series(1, least(2, 7 - count(*)))) FROM tried WHERE past GROUP BY 1"
+        assert rows("SELECT user_id, choice FROM advice") == rows(due)
+        assert rows("FROM advice JOIN tried USING (user_id, family_code) WHERE past") == []
+        assert rows("FROM advice QUALIFY score > lag(score) OVER (PARTITION BY user_id ORDER BY choice)") == []
+        if source == snapshot:
+            movers = rows("SELECT DISTINCT user_id FROM tried JOIN advice USING (user_id) WHERE NOT past")
+            hits = rows("SELECT DISTINCT user_id FROM tried JOIN advice USING (user_id, family_code)")
+            assert len(hits) > 0.75 * len(movers)

@@ -22,10 +22,12 @@ def queries_of(*modules):
 
 
 @pytest.mark.parametrize("query", queries_of(report, catalogue, steps, trends, people, audiences, forms))
-def test_query(spark, source, query):
-    result = query(spark, source)
-    assert_matches_sql(result, source, SQL[query.__name__])
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+def test_query(spark, on_every_school, query):
+    @on_every_school
+    def check(source):
+        result = query(spark, source)
+        assert_matches_sql(result, source, SQL[query.__name__])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("query", queries_of(stages, figures))

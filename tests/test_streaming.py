@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from intakeboard import Admissions, Settings
 from intakeboard.jobs.changes import application_change_merge
 from intakeboard.operators.applicants import counted_applications
-from intakeboard.operators.progress import completing_rows
+from intakeboard.operators.progress import completed_applications
 from intakeboard.plans.catalogue import family_plan_match
 from intakeboard.plans.steps import completion_queue
 from intakeboard.sources.tables import StoredTable
@@ -73,7 +73,7 @@ def test_daily_starts(data, streamed):
 
 
 def test_cohort_funnel(data, streamed):
-    finished = {row.application_id for row in completing_rows(data).collect()}
+    finished = {row.application_id for row in completed_applications(data).collect()}
     expected = []
     for product_id, rows in grouped(counted_applications(data).collect(), lambda row: row.product_id).items():
         completed = len({row.user_id for row in rows if row.application_id in finished})

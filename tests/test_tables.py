@@ -31,6 +31,8 @@ def test_upsert_replaces_all_rows_of_a_key_and_drops_others(spark, tmp_path, pai
     table.upsert(pairs((4, "b"), (4, "c")))
     assert content(written) == [(1, "c"), (4, "a")]
     assert content(StoredTable(spark, str(tmp_path), ["key"]).read()) == [(1, "c"), (3, "a"), (4, "b"), (4, "c")]
+    with pytest.raises(ValueError, match="opened with its key"):
+        StoredTable(spark, str(tmp_path)).read()
 
 
 @pytest.mark.parametrize(("key", "write"), [([], StoredTable.append), (["key"], StoredTable.upsert)])
