@@ -57,7 +57,7 @@ def _behaviour_counts(data: Admissions) -> DataFrame:
 
 def _with_features(combinations: DataFrame, people: DataFrame) -> DataFrame:
     """The logarithms of the counts, scaled to variance 1 over all people. Centring would not change any distance."""
-    spreads = people.agg(*(F.stddev_pop(F.log1p(name)).alias(name) for name in COUNTS)).first()
+    spreads = people.agg(*(F.round(F.stddev_pop(F.log1p(name)), 12).alias(name) for name in COUNTS)).first()
     scaled = {f"scaled_{name}": F.log1p(name) / (spreads[name] or 1.0) for name in COUNTS}
     return VectorAssembler(inputCols=list(scaled), outputCol="features").transform(combinations.withColumns(scaled))
 

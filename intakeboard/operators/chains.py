@@ -23,15 +23,16 @@ def success_chances(moves: DataFrame, chain: str, max_states: int = MAX_STATES_P
     A chain of up to `max_states` states is solved as one linear system inside a task. A larger one first has states
     eliminated by joins until it fits, and their chances are filled in afterwards from the states that they lead to.
     """
-    eliminated = []
+    fitting, eliminated = [], []
     while True:
         sizes = moves.groupBy(chain).agg(F.count_distinct("state").alias("states"))
-        oversized = sizes.where(F.col("states") > max_states).select(chain)
+        oversized = materialized(sizes.where(F.col("states") > max_states).select(chain))
         if oversized.isEmpty():
             break
-        exits = materialized(_exits_of_independent_states(lookup(moves, oversized, chain, "left_semi"), chain))
-        moves = materialized(_bypassing(moves, exits, chain))
-        eliminated.append(exits)
+        fitting.append(lookup(moves, oversized, chain, "left_anti"))
+        moves = materialized(lookup(moves, oversized, chain, "left_semi"))
+        eliminated.append(materialized(_exits_of_independent_states(moves, chain)))
+        moves = materialized(_bypassing(moves, eliminated[-1], chain))
 
     chances = _solved_in_tasks(moves, chain)
     for exits in reversed(eliminated):
@@ -39,6 +40,7 @@ def success_chances(moves: DataFrame, chain: str, max_states: int = MAX_STATES_P
         onward = lookup(exits, chances.withColumnRenamed("state", "next_state"), [chain, "next_state"], "left")
         worth = F.coalesce("chance", F.col("success").cast("double"))
         chances = chances.union(onward.groupBy(chain, "state").agg(F.sum(F.col("weight") * worth)))
+        chances = chances.union(_solved_in_tasks(fitting.pop(), chain))
     return chances.withColumn("chance", F.least("chance", F.lit(1.0)))
 
 

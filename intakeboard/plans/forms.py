@@ -19,7 +19,8 @@ from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized
 
-LONG_PATH_TITLES = 1000
+PATH_SEPARATOR = " > "
+LONG_PATH_CHARACTERS = 100_000
 _FORM_ORDER = ["submitted_at", "form_id"]
 
 
@@ -131,14 +132,14 @@ def form_paths(spark: SparkSession, source: Source, settings: Settings = DEFAULT
     forms = over_groups(_titled_forms(data), ["application_id"], _FORM_ORDER, prior_title=last_before(F.col("title")))
     stops = materialized(forms.where(~F.col("title").eqNullSafe(F.col("prior_title"))).drop("prior_title"))
     applications = family_applications(data).select("application_id", "family_code", is_submitted().alias("submitted"))
-    lengths = stops.groupBy("application_id").agg(F.count("*").alias("length"))
-    long_routes = materialized(lengths.where(F.col("length") > LONG_PATH_TITLES))
+    lengths = stops.groupBy("application_id").agg(F.sum(F.length("title") + len(PATH_SEPARATOR)).alias("length"))
+    long_routes = materialized(lengths.where(F.col("length") > LONG_PATH_CHARACTERS))
 
     def tallied(chosen_stops: DataFrame) -> DataFrame:
         titles = F.sort_array(F.collect_list(F.struct(*_FORM_ORDER, "title")))["title"]
         return (
             chosen_stops.groupBy("application_id")
-            .agg(F.array_join(titles, " > ").alias("form_path"))
+            .agg(F.array_join(titles, PATH_SEPARATOR).alias("form_path"))
             .join(applications, "application_id")
             .groupBy("family_code", "form_path")
             .agg(F.count("*").alias("applications"), F.count_if("submitted").alias("submitted"))

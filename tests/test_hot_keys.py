@@ -123,5 +123,5 @@ def test_queries_are_unchanged_when_even_small_groups_are_sliced(spark, messy, m
 
 
 def test_long_routes_still_rank_when_they_are_common(spark, messy, monkeypatch):
-    monkeypatch.setattr(forms, "LONG_PATH_TITLES", 2)
+    monkeypatch.setattr(forms, "LONG_PATH_CHARACTERS", 7)
     assert_matches_sql(forms.form_paths(spark, messy), messy, SQL["form_paths"])
