@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
-from itertools import pairwise
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from intakeboard.functions.rules import holds
 from intakeboard.settings import Settings
 from intakeboard.sources.folders import materialized, scratch_folder
 
@@ -35,22 +35,26 @@ def fit_and_score(
 ) -> DataFrame:
     """Fit a generalized linear model on the training examples, save it, and score the others with the saved model.
 
-    Such a model needs only a few passes over the data, and its fit does not depend on how rows are partitioned. Every
-    fit is saved in a new folder, named by its time, under `model_folder`. Returns `shown` and `prediction`.
+    Training examples with equal features become one weighted example. Features made by `thresholds` have
+    only so many combinations, so the passes of the fit do not grow with the data. Every fit is saved in a new folder,
+    named by its time, under `model_folder`. Returns `shown` and `prediction`.
     """
     spark = examples.sparkSession
-    inputs = {f"x_{name}": F.coalesce(feature.cast("double"), F.lit(0.0)) for name, feature in features.items()}
+    inputs = {f"x_{name}": feature for name, feature in features.items()}
     derived = {**inputs, "label": label.cast("double"), "is_training": is_training}
     prepared = materialized(examples.withColumns(derived).select(*shown, *derived))
-    # Two almost weightless examples, labelled 0 and 1, keep the fit defined for a school with little or no history.
-    prior = spark.range(2, numPartitions=1).select(
-        *(F.lit(0.0).alias(name) for name in inputs), F.col("id").cast("double"), F.lit(PRIOR_WEIGHT)
-    )
     labelled = prepared.where(F.col("is_training") & F.isnotnull("label"))
-    training = labelled.select(*inputs, "label", F.lit(1.0).alias("weight")).union(prior)
+    alike = labelled.groupBy(*inputs).agg(F.avg("label").alias("label"), F.count("*").alias("size"))
+    # Two almost weightless examples, labelled 0 and 1, keep the fit defined for a school with little or no history.
+    blank = [F.lit(0).cast(prepared.schema[name].dataType) for name in inputs]
+    prior = spark.range(2, numPartitions=1).select(*blank, F.col("id").cast("double"), F.lit(PRIOR_WEIGHT))
+    groups = materialized(alike.union(prior))
+    total = groups.agg(F.sum("size")).first()[0]
+    # Spark starts a logistic fit the nearer to 0 or 1 the more an example weighs, and may diverge from such a start.
+    training = groups.withColumn("weight", F.col("size") / total)
 
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    penalty = RIDGE_PENALTY / training.count()
+    penalty = RIDGE_PENALTY / total
     regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=TOLERANCE)
     path = f"{model_folder or scratch_folder(spark, 'model')}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     regression.fit(assembler.transform(training)).save(path)
@@ -64,6 +68,6 @@ def clamped(value: Column | str, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def ramps(name: str, value: Column, knots: tuple[float, ...]) -> dict[str, Column]:
-    """Features that let a linear model follow any broken line with corners at the knots."""
-    return {f"{name}_{index}": clamped(value, low, high) for index, (low, high) in enumerate(pairwise(knots))}
+def thresholds(name: str, value: Column, limits: Sequence[float]) -> dict[str, Column]:
+    """Whether a value reaches each of the limits, which lets a linear model give every band a weight of its own."""
+    return {f"{name}_{index}": holds(value >= limit) for index, limit in enumerate(limits)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from intakeboard.functions.rules import holds, is_submitted, present
 from intakeboard.functions.times import DAY, HOUR, days_between, elapsed, hours, moment
-from intakeboard.models.fitting import clamped, fit_and_score, ramps, training_end
+from intakeboard.models.fitting import clamped, fit_and_score, thresholds, training_end
 from intakeboard.operators.applicants import cohort_applications, counted_applications
 from intakeboard.operators.joins import count_users, lookup
 from intakeboard.operators.progress import staged_steps
@@ -37,7 +37,7 @@ def completion_propensity(
         lookup(_events(data), data.applications.select("application_id", "created_at"), "application_id")
         .where(F.col("at") <= F.col("created_at") + hours(FIRST_DAY_HOURS))
         .groupBy("application_id")
-        .agg(*_effort(), F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+        .agg(*_effort(), F.max("at").alias("last_at"))
     )
     examples = (
         lookup(cohort_applications(data).where(present("created_at")), products, "product_id")
@@ -46,14 +46,12 @@ def completion_propensity(
     )
     features = {
         **_payment_features(),
-        **ramps("steps", F.col("steps"), (0, 1, 2, 4, 8)),
-        **ramps("forms", F.col("forms"), (0, 1, 2, 6)),
-        **ramps("funnel_steps", F.col("funnel_steps"), (0, 1, 4, 10)),
-        **ramps("days_left", elapsed("created_at", "apply_end_date", DAY), (0, 1, 4, 14, 60)),
-        "progress": F.col("progress"),
-        "finished": F.col("progress") == 1,
-        "first_hour": clamped(elapsed("created_at", "first_at", HOUR), 0, FIRST_DAY_HOURS),
-        "last_hour": clamped(elapsed("created_at", "last_at", HOUR), 0, FIRST_DAY_HOURS),
+        **thresholds("steps", F.col("steps"), (1, 2, 3, 5)),
+        **thresholds("forms", F.col("forms"), (1, 2, 4)),
+        **thresholds("funnel_steps", F.col("funnel_steps"), (1, 4, 5, 6)),
+        **thresholds("days_left", days_between("created_at", "apply_end_date"), (1, 3, 7, 14)),
+        **thresholds("progress", F.col("progress"), (0.5, 0.75, 1)),
+        **thresholds("last_hour", elapsed("created_at", "last_at", HOUR), (1, 6)),
     }
     shown = ["application_id", "product_id", "closed", "submitted"]
     folder = destination and f"{destination}/completion_model"
@@ -80,7 +78,6 @@ def stall_return_model(
         day,
         F.col("forms").alias("forms_that_day"),
         F.sum("forms").over(known).alias("forms"),
-        F.sum("steps").over(known).alias("steps"),
         F.max("progress").over(known).alias("progress"),
         F.sum("steps").over(in_order.rangeBetween(1, week)).alias("steps_since"),
     ).where(F.col("forms_that_day") > 0)
@@ -101,14 +98,12 @@ def stall_return_model(
     )
     features = {
         **_payment_features(),
-        **ramps("days_left", days_between(day, "apply_end_date"), (0, 5, 9, 14, 28)),
-        **ramps("age", days_between("created_at", day), (0, 2, 7, 28)),
-        **ramps("earlier_pause", F.col("earlier_pause"), (0, 2, 7, 28)),
-        **ramps("steps", F.col("steps"), (0, 1, 3, 8)),
-        **ramps("forms", F.col("forms"), (1, 2, 4, 8)),
-        **ramps("steps_since", F.col("steps_since"), (0, 1, 4)),
-        **ramps("progress", F.col("progress"), (0, 0.5, 0.8, 1)),
-        "finished": F.col("progress") == 1,
+        **thresholds("days_left", days_between(day, "apply_end_date"), (5, 8, 11, 15, 22)),
+        **thresholds("age", days_between("created_at", day), (1, 4)),
+        **thresholds("earlier_pause", F.col("earlier_pause"), (1, 7)),
+        **thresholds("forms", F.col("forms"), (2, 4)),
+        **thresholds("steps_since", F.col("steps_since"), (1, 2)),
+        **thresholds("progress", F.col("progress"), (0.1, 0.4, 0.6, 0.8, 1)),
     }
     shown = ["application_id", "last_active_date", "came_back"]
     folder = destination and f"{destination}/return_model"
@@ -179,7 +174,7 @@ def _effort() -> list[Column]:
 
 
 def _payment_features() -> dict[str, Column]:
-    return {payment: F.lower("payment_type") == payment for payment in PAYMENT_TYPES}
+    return {payment: holds(F.lower("payment_type") == payment) for payment in PAYMENT_TYPES}
 
 
 def _ends_before(day: date) -> Column:
