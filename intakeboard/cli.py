@@ -63,7 +63,6 @@ def read_settings(file: Path | None, as_of: datetime | None) -> Settings:
     values = tomllib.loads(file.read_text("utf-8")) if file else {}
     values["as_of"] = as_of or values.get("as_of") or datetime.now(UTC)
     values["bands"] = Bands(**values.get("bands", {}))
-    values["blocked_words"] = tuple(values.get("blocked_words", Settings.blocked_words))
     return Settings(**values)
 
 

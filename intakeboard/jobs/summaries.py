@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from intakeboard.functions.rules import status
 from intakeboard.functions.sketches import user_sketch
 from intakeboard.functions.times import days_between, month_of
-from intakeboard.operators.applicants import family_applications
-from intakeboard.operators.progress import activity, progress_facts
+from intakeboard.operators.applicants import counted_applications, family_applications
+from intakeboard.operators.joins import lookup
+from intakeboard.operators.progress import activity, last_steps, with_progress
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import scratch_folder
@@ -23,7 +24,8 @@ def application_progress(
 ) -> DataFrame:
     """Store the fact table of applicants' applications, with their steps, completion time and last form."""
     data = Admissions(spark, source, settings).checked(*_ACTIVITY_TABLES, "application_step")
-    facts = progress_facts(data).select(
+    applications = counted_applications(data).drop("product_name", "payment_type")
+    facts = with_progress(lookup(applications, last_steps(data), "product_id", "left"), data).select(
         "application_id",
         "user_id",
         "product_id",

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intakeboard.functions.rules import is_cancelled, is_submitted
-from intakeboard.operators.applicants import of_applicants
 from intakeboard.operators.joins import lookup
 from intakeboard.session import concurrently
 from intakeboard.settings import DEFAULTS, Settings
@@ -52,7 +51,7 @@ def _behaviour_counts(data: Admissions) -> DataFrame:
             F.sum("forms").alias("forms"),
         )
     )
-    return of_applicants(per_user, data).fillna(0)
+    return data.applicants.keep(per_user).fillna(0)
 
 
 def _with_features(combinations: DataFrame, people: DataFrame) -> DataFrame:

@@ -6,24 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakeboard.functions.families import NO_FAMILY
-from intakeboard.functions.rules import is_staff, present
-from intakeboard.operators.joins import keep_members, lookup
+from intakeboard.functions.rules import present
+from intakeboard.operators.joins import lookup
 from intakeboard.sources.admissions import Admissions
 
 
-def applicant_accounts(data: Admissions) -> DataFrame:
-    """Accounts with a role and an email, neither of which belongs to staff."""
-    return data.users.where(~is_staff(data.settings))
-
-
-def of_applicants(rows: DataFrame, data: Admissions) -> DataFrame:
-    """The rows whose user_id is an applicant's."""
-    return keep_members(rows, applicant_accounts(data), "user_id")
-
-
 def counted_applications(data: Admissions) -> DataFrame:
     """The applications of applicants."""
-    return of_applicants(data.applications, data)
+    return data.applicants.keep(data.applications)
 
 
 def cohort_applications(data: Admissions) -> DataFrame:

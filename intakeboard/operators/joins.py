@@ -26,18 +26,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.withColumn(_JOIN_KEY, image).join(keyed_table, [_JOIN_KEY, *other_keys], how).drop(_JOIN_KEY)
 
 
-def keep_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """The rows whose integer `key` occurs in `members`: a semi-join for large sets of ids.
-
-    The members are packed into bit masks of 64 neighbouring ids each. A database hands out ids almost in sequence, so
-    this side of the join shrinks many times over before it is shuffled or broadcast. Hot keys split as in `lookup`.
-    """
-    word, bit = F.shiftright(key, 6), F.expr(f"shiftleft(1L, int({key} & 63))")
-    masks = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_mask"))
-    is_member = (F.bitwise_not(word) == F.bitwise_not("_word")) & (F.col("_mask").bitwiseAND(bit) != 0)
-    return rows.join(masks, is_member, "left_semi")
-
-
 def count_users(rows: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
     """Per group, the exact number of distinct users with a row that meets each condition.
 

@@ -4,7 +4,7 @@ Submissions and forms are reduced to one row or a few per application before the
 application that floods either table cannot hold up a join.
 
 The report finds a submission's step by its id alone, so a step of another cohort counts by its order. The step
-analyses use `own_first_submissions`, which leaves such steps out.
+analyses use `own_step_rows`, which lets a join leave such steps out.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intakeboard.functions.rules import is_submitted, present
-from intakeboard.operators.applicants import cohort_applications, of_applicants
+from intakeboard.operators.applicants import cohort_applications
 from intakeboard.operators.joins import lookup
 from intakeboard.sources.admissions import Admissions
 from intakeboard.sources.folders import materialized
+from intakeboard.sources.id_sets import IdSet
 
 
 def last_steps(data: Admissions) -> DataFrame:
@@ -42,35 +43,39 @@ def staged_steps(data: Admissions) -> DataFrame:
     return materialized(lookup(data.steps, step_orders(data).withColumns(ranks), ["product_id", "step_order"]))
 
 
+def focused_on(applications: DataFrame, data: Admissions) -> Admissions:
+    """The tables without the submissions and forms of other applications, as far as those are cheap to leave out."""
+    wanted = IdSet(applications, "application_id")
+    return data.using(
+        application_step_submission=wanted.prefilter(data.submissions),
+        application_form_submission=wanted.prefilter(data.forms),
+    )
+
+
 def step_rows(data: Admissions) -> DataFrame:
     """Submissions of known steps: application_id, step_id, handed_in_at, step_product_id and step_order."""
     submissions = data.submissions.where(present("application_id")).withColumnRenamed("created_at", "handed_in_at")
     return lookup(submissions, data.steps.withColumnRenamed("product_id", "step_product_id"), "step_id")
 
 
+def own_step_rows(data: Admissions) -> DataFrame:
+    """Submissions of ordered steps under the step's product_id, to be joined to applications on both ids."""
+    return step_rows(data).where(present("step_order")).withColumnRenamed("step_product_id", "product_id")
+
+
 def first_submissions(data: Admissions) -> DataFrame:
     """Per application_id and step_order handed in: the number of `steps`, and `first_at`, null if none is dated."""
     return (
         step_rows(data)
         .groupBy("application_id", "step_order")
         .agg(F.count_distinct("step_id").alias("steps"), F.min("handed_in_at").alias("first_at"))
-    )
-
-
-def own_first_submissions(data: Admissions) -> DataFrame:
-    """Applicants' applications, once for each step_order of their own product that they handed in, with `first_at`."""
-    return (
-        step_rows(data)
-        .where(present("step_order"))
-        .groupBy("application_id", F.col("step_product_id").alias("product_id"), "step_order")
-        .agg(F.min("handed_in_at").alias("first_at"))
-        .join(cohort_applications(data), ["application_id", "product_id"])
+        .withColumn("has_step", F.lit(True))
     )
 
 
 def step_ranges(data: Admissions) -> DataFrame:
     """The lowest and highest step order of each application that has handed in a known step."""
-    return step_rows(data).groupBy("application_id").agg(*_step_range())
+    return step_rows(data).withColumn("has_step", F.lit(True)).groupBy("application_id").agg(*_step_range())
 
 
 def last_forms(data: Admissions) -> DataFrame:
@@ -93,7 +98,7 @@ def completed_applications(data: Admissions) -> DataFrame:
     """
     submitted = lookup(cohort_applications(data).where(is_submitted()), last_steps(data), "product_id")
     handed_in = first_submissions(data).withColumnsRenamed({"step_order": "last_step", "first_at": "completed_at"})
-    return submitted.join(handed_in.drop("steps"), ["application_id", "last_step"])
+    return submitted.join(handed_in.drop("steps", "has_step"), ["application_id", "last_step"])
 
 
 def user_completions(data: Admissions) -> DataFrame:
@@ -102,29 +107,22 @@ def user_completions(data: Admissions) -> DataFrame:
     return dated.groupBy("product_id", "user_id").agg(F.min("completed_at").alias("completed_at"))
 
 
-def progress_facts(data: Admissions, cohorts: DataFrame | None = None) -> DataFrame:
-    """One row per application of an applicant, with its steps, completion time and last form.
+def with_progress(applications: DataFrame, data: Admissions) -> DataFrame:
+    """Add each application's steps_done, step range, completed_at and last form.
 
-    `cohorts` limits the work to some products. It has one row per product_id and a last_step column, and its other
-    columns are passed along.
+    Besides application_id, the rows need applying_status and their cohort's last_step. All their columns travel with
+    every step handed in, so leave out those that are not needed afterwards.
     """
-    if cohorts is None:
-        applications = lookup(data.applications, last_steps(data), "product_id", "left")
-    else:
-        applications = lookup(data.applications, cohorts, "product_id")
-    awaited = applications.select("application_id", F.when(is_submitted(), F.col("last_step")).alias("completing_step"))
-    completed_at = F.min(F.when(F.col("step_order") == F.col("completing_step"), F.col("first_at")))
-    steps = (
-        first_submissions(data)
-        .join(awaited, "application_id")
-        .groupBy("application_id")
-        .agg(F.sum("steps").alias("steps_done"), *_step_range(), completed_at.alias("completed_at"))
-    )
+    completes = is_submitted() & (F.col("step_order") == F.col("last_step"))
     return (
-        of_applicants(applications, data)
-        .join(steps, "application_id", "left")
+        applications.join(first_submissions(data), "application_id", "left")
+        .groupBy(applications.columns)
+        .agg(
+            F.coalesce(F.sum("steps"), F.lit(0)).alias("steps_done"),
+            *_step_range(),
+            F.min(F.when(completes, F.col("first_at"))).alias("completed_at"),
+        )
         .join(last_forms(data), "application_id", "left")
-        .fillna({"steps_done": 0})
     )
 
 
@@ -136,4 +134,5 @@ def activity(data: Admissions) -> DataFrame:
 
 
 def _step_range() -> list[Column]:
-    return [F.lit(True).alias("has_step"), F.min("step_order").alias("min_step"), F.max("step_order").alias("max_step")]
+    order = F.col("step_order")
+    return [F.bool_or("has_step").alias("has_step"), F.min(order).alias("min_step"), F.max(order).alias("max_step")]

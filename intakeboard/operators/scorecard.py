@@ -13,9 +13,9 @@ from intakeboard.functions.rules import is_cancelled, silent_step
 from intakeboard.functions.times import moment, report_date
 from intakeboard.operators.applicants import cohort_applications
 from intakeboard.operators.cohorts import COHORT_DAY, reported_cohorts, start_counts
-from intakeboard.operators.joins import count_users
+from intakeboard.operators.joins import count_users, lookup
 from intakeboard.operators.predecessors import final_conditions, with_predecessor, with_previous_figures
-from intakeboard.operators.progress import completed_applications, progress_facts
+from intakeboard.operators.progress import completed_applications, focused_on, with_progress
 from intakeboard.operators.stalls import with_threshold
 from intakeboard.sources.admissions import Admissions
 from intakeboard.sources.folders import materialized
@@ -48,8 +48,8 @@ SCORECARD_COLUMNS = [
 def scorecards(data: Admissions, days: Sequence[date] = ()) -> DataFrame:
     """One row per report_date and reported cohort, for today or for the given dates.
 
-    The cohorts are settled first, from the smaller tables. Submissions and forms are then read once, and joined only
-    to the applications of those cohorts and their predecessors. Statuses and last forms are always the current ones,
+    The cohorts are settled first, from the smaller tables. Submissions and forms are then read once, for just the
+    applications of those cohorts and their predecessors. Statuses and last forms are always the current ones,
     so the scorecard of a past date is not a snapshot of that day.
     """
     cohorts = materialized(with_predecessor(with_threshold(reported_cohorts(data, days), data), data))
@@ -110,9 +110,11 @@ def _user_counts(cohorts: DataFrame, data: Admissions) -> DataFrame:
             F.collect_set(F.struct("report_date", "threshold")).alias("reports"),
         )
     )
+    applications = data.applications.select("application_id", "product_id", "user_id", "applying_status")
+    counted = data.applicants.keep(lookup(applications, wanted, "product_id"))
     completed_on = report_date("completed_at", settings)
     return count_users(
-        progress_facts(data, wanted).select("*", F.inline("reports")),
+        with_progress(counted, focused_on(counted, data)).select("*", F.inline("reports")),
         COHORT_DAY,
         completed=completed_on <= F.col("report_date"),
         completed_yesterday=completed_on < F.col("report_date"),

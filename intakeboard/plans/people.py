@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from intakeboard.functions.names import mailbox_of
 from intakeboard.functions.rules import holds, is_cancelled, is_live, is_staff, is_submitted, present
 from intakeboard.functions.times import DAY, HOUR, WEEK_DAYS, days_between, elapsed, local_date, monday_of
-from intakeboard.operators.applicants import cohort_applications, counted_applications, of_applicants, product_families
+from intakeboard.operators.applicants import cohort_applications, counted_applications, product_families
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.ordering import last_before, over_groups, row_number
 from intakeboard.operators.predecessors import catalogue_links
@@ -64,7 +64,7 @@ def reapplications(spark: SparkSession, source: Source, settings: Settings = DEF
         attempt_number=row_number(),
         prior=last_before(F.struct("application_id", "created_at", "cancelled")),
     )
-    return of_applicants(numbered.where(F.col("attempt_number") > 1), data).select(
+    return data.applicants.keep(numbered.where(F.col("attempt_number") > 1)).select(
         "application_id",
         "user_id",
         "product_id",
@@ -105,7 +105,7 @@ def family_switches(spark: SparkSession, source: Source, settings: Settings = DE
     """Which course family people apply to next after each family, how many do so and how soon."""
     data = Admissions(spark, source, settings)
     dated = data.applications.where(present("user_id", "created_at")).select("user_id", "product_id", *_ARRIVAL_ORDER)
-    applications = lookup(of_applicants(dated, data), product_families(data), "product_id")
+    applications = lookup(data.applicants.keep(dated), product_families(data), "product_id")
     prior = last_before(F.struct("product_id", "family_code", "created_at"))
     moves = (
         over_groups(applications, ["user_id"], _ARRIVAL_ORDER, sample_from=dated, prior=prior)

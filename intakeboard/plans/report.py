@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 
 from intakeboard.functions.messages import cohort_text
 from intakeboard.functions.names import digits_of
-from intakeboard.functions.rules import holds, is_cancelled, is_idle, is_submitted, silent_step
+from intakeboard.functions.rules import holds, is_cancelled, is_idle, is_staff, is_submitted, silent_step
 from intakeboard.functions.times import days_between
-from intakeboard.operators.applicants import applicant_accounts
 from intakeboard.operators.changes import after_changes, deciding_changes
 from intakeboard.operators.cohorts import named_cohorts, open_products, reported_cohorts
 from intakeboard.operators.feed import placeholders, report_messages
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.predecessors import final_counts, with_predecessor, with_previous_figures
-from intakeboard.operators.progress import first_submissions, last_forms, last_steps
+from intakeboard.operators.progress import first_submissions, focused_on, last_forms, last_steps
 from intakeboard.operators.scorecard import GRADES, funnel_counts, scorecards, with_lights
 from intakeboard.operators.stalls import stall_candidates, stall_counts, with_threshold
 from intakeboard.settings import DEFAULTS, Settings, StallRule
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized
+from intakeboard.sources.id_sets import IdSet
 
 
 def cohort_scorecard(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -90,7 +90,7 @@ def stalled_users(spark: SparkSession, source: Source, settings: Settings = DEFA
         .groupBy("product_id", "user_id")
         .agg(F.max("step_reached").alias("step_reached"), F.max(form).alias("form"))
     )
-    named = lookup(lookup(people, applicant_accounts(data), "user_id"), cohorts, "product_id")
+    named = lookup(lookup(people, data.users.where(~is_staff(settings)), "user_id"), cohorts, "product_id")
     idle_days = days_between("form.submitted_at", settings.today).alias("idle_days")
     return named.select("product_id", "user_id", "user_name", "cohort_name", "step_reached", "form.*", idle_days)
 
@@ -154,12 +154,17 @@ def previous_cohort_stride(spark: SparkSession, source: Source, settings: Settin
 def report_restatement(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The cohorts whose counts at today's cutoff no longer hold once the change log is applied, before and after."""
     data = Admissions(spark, source, settings)
-    changed = after_changes(data.applications, materialized(deciding_changes(data.changes)))
-    sides = {"before": data, "after": data.using(application=changed)}
+    decided = materialized(deciding_changes(data.changes))
+    # Only the cohorts that a change leaves or enters can differ.
+    replaced = IdSet(decided, "application_id").prefilter(data.applications)
+    touched = IdSet(replaced.select("product_id").union(decided.select("product_id")), "product_id")
+    original = touched.prefilter(data.applications)
+    data = focused_on(original.select("application_id").union(decided.select("application_id")), data)
+    sides = {"before": original, "after": after_changes(original, decided)}
     figures = ["started", "completed", "cancelled"]
     before, after = (
-        funnel_counts(tables).select("product_id", *(F.col(figure).alias(f"{figure}_{side}") for figure in figures))
-        for side, tables in sides.items()
+        funnel_counts(data.using(application=rows)).withColumnsRenamed({name: f"{name}_{side}" for name in figures})
+        for side, rows in sides.items()
     )
     differs = reduce(or_, (F.col(f"{figure}_before") != F.col(f"{figure}_after") for figure in figures))
     compared = before.join(after, "product_id", "full").fillna(0).where(differs)

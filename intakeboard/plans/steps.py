@@ -14,26 +14,36 @@ from intakeboard.operators.joins import lookup
 from intakeboard.operators.ordering import exact_quantiles, over_groups, row_number
 from intakeboard.operators.progress import (
     completed_applications,
-    own_first_submissions,
+    own_step_rows,
     staged_steps,
     step_orders,
     user_completions,
 )
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
-from intakeboard.sources.folders import materialized
+from intakeboard.sources.folders import materialized, measured
+
+_APPLICATION = ["application_id", "product_id"]
 
 
 def step_funnel(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Per cohort and step order: how many people handed it in, got at least that far, and stopped there."""
     data = Admissions(spark, source, settings)
     step = ["product_id", "step_order"]
-    handed = own_first_submissions(data).select(*step, "user_id").distinct()
-    furthest = F.max("step_order").over(Window.partitionBy("product_id", "user_id"))
+    # A set of orders is no longer than the cohort's funnel, however many submissions stand behind it.
+    orders, each_order = F.collect_set("step_order").alias("orders"), F.explode("orders").alias("step_order")
+    is_furthest = F.col("step_order") == F.col("furthest")
     counts = (
-        handed.withColumn("is_furthest", F.col("step_order") == furthest)
+        own_step_rows(data)
+        .groupBy(_APPLICATION)
+        .agg(orders)
+        .join(cohort_applications(data), _APPLICATION)
+        .select("product_id", "user_id", each_order)
+        .groupBy("product_id", "user_id")
+        .agg(orders)
+        .select("product_id", F.array_max("orders").alias("furthest"), each_order)
         .groupBy(step)
-        .agg(F.count("*").alias("handed_in"), F.count_if("is_furthest").alias("stopped_here"))
+        .agg(F.count("*").alias("handed_in"), F.count_if(is_furthest).alias("stopped_here"))
     )
     from_the_end = Window.partitionBy("product_id").orderBy(F.desc("step_order"))
     reached = F.sum("stopped_here").over(from_the_end)
@@ -85,10 +95,13 @@ def step_wait_times(spark: SparkSession, source: Source, settings: Settings = DE
     A wait runs from the first submission of the nearest earlier step, or from the start of the application.
     """
     data = Admissions(spark, source, settings)
-    in_order = Window.partitionBy("application_id", "product_id").orderBy("step_order")
+    in_order = Window.partitionBy(*_APPLICATION).orderBy("step_order")
     waits = (
-        own_first_submissions(data)
-        .where(present("first_at"))
+        own_step_rows(data)
+        .where(present("handed_in_at"))
+        .groupBy(*_APPLICATION, "step_order")
+        .agg(F.min("handed_in_at").alias("first_at"))
+        .join(cohort_applications(data), _APPLICATION)
         .withColumn("since", F.coalesce(F.lag("first_at").over(in_order), "created_at"))
         .withColumn("hours", elapsed("since", "first_at", HOUR))
         .where(F.col("first_at") >= F.col("since"))
@@ -144,7 +157,6 @@ def _stages_passed(walkers: DataFrame, submissions: DataFrame, steps: DataFrame)
     applications that then need a repeated submission go through another pass, which starts at that stage and
     ignores the submissions that came too early. No application's submissions are ever gathered in one place.
     """
-    application = ["application_id", "product_id"]
     in_order = Window.partitionBy("application_id").orderBy("stage")
     endings = []
     while True:
@@ -152,7 +164,7 @@ def _stages_passed(walkers: DataFrame, submissions: DataFrame, steps: DataFrame)
             lookup(lookup(submissions, walkers, "application_id"), steps, ["step_id", "product_id"])
             .where(F.col("stage") >= F.col("next_stage"))
             .where(F.col("handed_in_at").between(F.col("not_before"), F.col("deadline")))
-            .groupBy(*application, "next_stage", "deadline", "stage")
+            .groupBy(*_APPLICATION, "next_stage", "deadline", "stage")
             .agg(F.min("handed_in_at").alias("first_at"), F.max("handed_in_at").alias("last_at"))
             .withColumn("not_before", F.coalesce(F.lag("first_at").over(in_order), "first_at"))
             .withColumn("none_skipped", F.row_number().over(in_order) == F.col("stage") - F.col("next_stage") + 1)
@@ -162,10 +174,10 @@ def _stages_passed(walkers: DataFrame, submissions: DataFrame, steps: DataFrame)
         outcomes = materialized(
             spans.withColumn("in_order_so_far", in_order_so_far)
             .where(F.col("none_skipped") & F.col("in_order_so_far") & (F.col("last_at") >= F.col("not_before")))
-            .groupBy(*application, "deadline")
+            .groupBy(*_APPLICATION, "deadline")
             .agg(F.max("stage").alias("stage"), F.max(F.when(is_premature, F.col("not_before"))).alias("not_before"))
         )
         endings.append(outcomes.where(F.col("not_before").isNull()).select("product_id", "stage"))
-        walkers = outcomes.where(present("not_before")).withColumnRenamed("stage", "next_stage")
+        walkers = measured(outcomes.where(present("not_before")).withColumnRenamed("stage", "next_stage"))
         if walkers.isEmpty():
             return reduce(DataFrame.union, endings)

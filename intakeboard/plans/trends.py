@@ -17,6 +17,7 @@ from intakeboard.operators.scorecard import completed_counts, funnel_counts, wit
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized
+from intakeboard.sources.id_sets import bit_of, block_of
 
 
 def daily_funnel_backfill(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -203,26 +204,28 @@ def deadline_rush(spark: SparkSession, source: Source, settings: Settings = DEFA
 
 
 def family_payment_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Applications and exact numbers of people by family, payment type and local month, with 'ALL' for subtotals."""
+    """Applications and exact numbers of people by family, payment type and local month, with 'ALL' for subtotals.
+
+    A cell's people are held as bit masks, which merge into the subtotals without counting anyone twice.
+    """
     dimensions = {
         "family_code": F.col("family_code"),
         "payment": F.coalesce(F.lower("payment_type"), F.lit("unknown")),
         "local_month": F.coalesce(month_of(local_date("created_at", settings)), F.lit("unknown")),
     }
-    flags = {"submitted": is_submitted(), "cancelled": is_cancelled()}
-    rows = family_applications(Admissions(spark, source, settings)).withColumns({**dimensions, **flags})
-    any_flag = [F.bool_or(flag).alias(flag) for flag in flags]
-    # With each person's cells in one partition, the eightfold copies for the subtotals are merged without a shuffle.
-    cells = rows.groupBy(*dimensions, "user_id").agg(F.count("*").alias("rows"), *any_flag).repartition("user_id")
+    bit = bit_of("user_id")
+    people = {
+        "users": bit,
+        "submitted_users": F.when(is_submitted(), bit).otherwise(0),
+        "cancelled_users": F.when(is_cancelled(), bit).otherwise(0),
+    }
+    derived = {**dimensions, **people, "block": block_of("user_id"), "applications": F.lit(1)}
+    rows = family_applications(Admissions(spark, source, settings)).withColumns(derived)
+    applications = F.sum("applications").alias("applications")
+    merged = [applications, *(F.bit_or(name).alias(name) for name in people)]
+    # With each block's cells in one partition, the eightfold copies for the subtotals are merged without a shuffle.
+    cells = rows.groupBy(*dimensions, "block").agg(*merged).repartition("block")
     for dimension in dimensions:
         cells = cells.withColumn(dimension, F.explode(F.array(dimension, F.lit("ALL"))))
-    return (
-        cells.groupBy(*dimensions, "user_id")
-        .agg(F.sum("rows").alias("rows"), *any_flag)
-        .groupBy(*dimensions)
-        .agg(
-            F.sum("rows").alias("applications"),
-            F.count("*").alias("users"),
-            *(F.count_if(flag).alias(f"{flag}_users") for flag in flags),
-        )
-    )
+    counts = [F.sum(F.bit_count(name)).alias(name) for name in people]
+    return cells.groupBy(*dimensions, "block").agg(*merged).groupBy(*dimensions).agg(applications, *counts)

@@ -59,6 +59,7 @@ class Settings:
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "stall_rule", StallRule(self.stall_rule))
+        object.__setattr__(self, "blocked_words", tuple(self.blocked_words))
         if self.as_of.tzinfo is not None:
             object.__setattr__(self, "as_of", self.as_of.astimezone(UTC).replace(tzinfo=None))
 

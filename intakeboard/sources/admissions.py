@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+from copy import copy
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from intakeboard.functions.families import Families
+from intakeboard.functions.rules import is_staff
 from intakeboard.session import concurrently
 from intakeboard.settings import DEFAULTS, Settings
+from intakeboard.sources.id_sets import IdSet
 from intakeboard.sources.schemas import SCHEMAS, SchemaError, schema_faults
 from intakeboard.sources.tables import StoredTable
 
@@ -47,24 +50,26 @@ class ParquetFolder:
 
 
 class Admissions:
-    """The tables and settings of one run. Tables are opened on first use."""
+    """The tables and settings of one run. A table, or anything derived from it here, is made once, on first use."""
 
     def __init__(self, spark: SparkSession, source: Source, settings: Settings = DEFAULTS):
         self.spark = spark
         self.source = ParquetFolder(os.fspath(source)) if isinstance(source, str | os.PathLike) else source
         self.settings = settings
-        self._tables: dict[str, DataFrame] = {}
+        self._replaced: dict[str, DataFrame] = {}
+        self._open = cache(partial(self.source.read, spark))
+        self._families_in = cache(Families.from_table)
+        self._applicants_among = cache(_applicant_ids)
 
     def using(self, settings: Settings | None = None, **tables: DataFrame) -> Admissions:
         """A copy with other settings, or with DataFrames in place of some tables, such as a stream's latest rows."""
-        other = Admissions(self.spark, self.source, settings or self.settings)
-        other._tables = {**self._tables, **tables}
+        other = copy(self)
+        other.settings = settings or self.settings
+        other._replaced = {**self._replaced, **tables}
         return other
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = self.source.read(self.spark, name)
-        return self._tables[name]
+        return self._replaced[name] if name in self._replaced else self._open(name)
 
     def checked(self, *tables: str) -> Admissions:
         """Raise SchemaError if any of the tables departs from its declared schema.
@@ -105,6 +110,15 @@ class Admissions:
     def changes(self) -> DataFrame:
         return self.table("application_change")
 
-    @cached_property
+    @property
     def families(self) -> Families:
-        return Families.from_table(self.table("course_family"))
+        return self._families_in(self.table("course_family"))
+
+    @property
+    def applicants(self) -> IdSet:
+        """The user_ids of the accounts with a role and an email, neither of which belongs to staff."""
+        return self._applicants_among(self.users, self.settings)
+
+
+def _applicant_ids(users: DataFrame, settings: Settings) -> IdSet:
+    return IdSet(users.where(~is_staff(settings)), "user_id")

@@ -37,6 +37,20 @@ def materialized(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """`rows` as they are if Spark already takes them to be small, or else materialized so that it learns their size.
+
+    Adaptive execution also finds out that a side of a join is small, but only after it has shuffled the other side.
+    """
+    return rows if fits_broadcast(rows) else materialized(rows)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of `rows` is within spark.sql.autoBroadcastJoinThreshold."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_OPTION, None) or context.getCheckpointDir()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from intakeboard.sources.folders import matching_paths
+from intakeboard.sources.id_sets import IdSet
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 UPSERTS_BEFORE_COMPACTION = 32
@@ -85,26 +86,34 @@ class StoredTable:
         """Fold all writes into one full copy."""
         self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later writes do not change the returned DataFrame."""
+    def read(self, among: IdSet | None = None) -> DataFrame:
+        """The table as it stands now. Later writes do not change the returned DataFrame.
+
+        `among` picks rows by a key column before the writes are merged, so that the other rows are never shuffled.
+        """
         writes = _current(self._writes())
         if self.schema is None:
             if not writes:
                 raise FileNotFoundError(f"No table has been stored at {self.path}")
             self.schema = self.spark.read.parquet(writes[0].path).schema
+
+        def picked(some: list[_Write], schema: StructType) -> DataFrame:
+            rows = self._scan(some, schema)
+            return among.keep(rows) if among and some else rows
+
         if all(write.kind != UPSERT for write in writes):
-            return self._scan(writes, self.schema)
+            return picked(writes, self.schema)
         if not self.key:
             raise ValueError(f"The table at {self.path} holds upserts, so it has to be opened with its key")
 
         full, *upserts = writes
         marked = StructType(list(self.schema)).add(_DROPPED, BooleanType()).add(_NUMBER, LongType())
-        changes = newest = self._scan(upserts, marked)
+        changes = newest = picked(upserts, marked)
         if len(upserts) > 1:
             is_newest = F.col(_NUMBER) == F.max(_NUMBER).over(Window.partitionBy(*self.key))
             newest = changes.withColumn("_newest", is_newest).where("_newest")
         names = self.schema.fieldNames()
-        untouched = self._scan([full], self.schema).join(changes.select(self.key), self.key, "left_anti")
+        untouched = picked([full], self.schema).join(changes.select(self.key), self.key, "left_anti")
         return untouched.select(names).union(newest.where(~F.col(_DROPPED)).select(names))
 
     def current_paths(self) -> list[str]:

@@ -3,6 +3,7 @@
 A feed is a folder `<feeds>/<table>` into which Parquet files arrive. A job takes in everything that has arrived since
 its last run, stores the result under its destination and returns it; schedule it as often as you need.
 
-Rows may be any number of days late and must still count, so no job has a watermark. Each keeps its state in RocksDB
-or in stored tables, never on the heap.
+Rows may be any number of days late and must still count. No watermark could ever let Spark's state store forget them,
+so the jobs keep their state in stored tables instead, and a batch picks out only the rows of the ids that it touches.
+This also leaves adaptive execution on, which Spark turns off in stateful queries and which splits the hot keys.
 """

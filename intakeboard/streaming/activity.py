@@ -9,6 +9,7 @@ from intakeboard.functions.rules import present
 from intakeboard.functions.times import minute_number, moment
 from intakeboard.operators.joins import lookup
 from intakeboard.sources.admissions import Admissions
+from intakeboard.sources.id_sets import IdSet
 from intakeboard.sources.schemas import BIGINT, TIME, columns
 from intakeboard.sources.tables import StoredTable
 from intakeboard.streaming.feeds import drain, read_feed
@@ -52,8 +53,8 @@ def keep_form_sessions(data: Admissions, feeds: str, destination: str) -> DataFr
     result = StoredTable(spark, f"{folder}/result", ["application_id"], session)
 
     def apply_batch(forms: DataFrame, batch: int) -> None:
-        touched = slots.append(_slot_summaries(forms), batch).select("application_id").distinct()
-        result.upsert(_sessions(lookup(slots.read(), touched, "application_id", "left_semi")), batch)
+        touched = IdSet(slots.append(_slot_summaries(forms), batch), "application_id")
+        result.upsert(_sessions(slots.read(touched)), batch)
 
     drain(read_feed(spark, feeds, "application_form_submission"), folder, apply_batch)
     return result.read()

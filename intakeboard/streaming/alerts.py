@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from intakeboard.functions.grading import red_below
-from intakeboard.functions.rules import present
+from intakeboard.functions.rules import holds, present
 from intakeboard.functions.times import hours, moment
 from intakeboard.operators.applicants import counted_applications
 from intakeboard.operators.joins import lookup
@@ -16,13 +17,15 @@ from intakeboard.operators.stalls import form_dates, silences
 from intakeboard.settings import Bands
 from intakeboard.sources.admissions import Admissions
 from intakeboard.sources.folders import materialized
+from intakeboard.sources.id_sets import IdSet
 from intakeboard.sources.schemas import BIGINT, DATE, TEXT, TIME, columns
 from intakeboard.sources.tables import StoredTable
 from intakeboard.streaming.feeds import drain, read_feed, read_feeds, rows_of
 
 QUEUE_FRONT = columns(product_id=BIGINT, user_id=BIGINT, completed_at=TIME, place=BIGINT)
 MILESTONE = columns(product_id=BIGINT, milestone=TEXT, needed=BIGINT, reached_at=TIME)
-STALL_ALERT = columns(application_id=BIGINT, last_active_date=DATE, alert_date=DATE, resumed_date=DATE)
+SILENCE = columns(last_active_date=DATE, resumed_date=DATE)
+SILENCES = columns(application_id=BIGINT, dates=ArrayType(DATE), alerts=ArrayType(SILENCE))
 FIRST_STEP = columns(application_id=BIGINT, product_id=BIGINT, created_at=TIME, first_step_at=TIME)
 UNMATCHED_STEP = columns(application_id=BIGINT, handed_in_at=TIME)
 
@@ -44,8 +47,10 @@ def keep_light_changes(data: Admissions, feeds: str, destination: str) -> DataFr
 
     def apply_batch(submissions: DataFrame, batch: int) -> None:
         person = ["product_id", "user_id"]
-        finished = materialized(user_completions(data.using(application_step_submission=submissions)))
-        queued = front.read().join(finished.select("product_id").distinct(), "product_id", "left_semi")
+        applications = IdSet(submissions, "application_id").prefilter(data.applications)
+        arrived = data.using(application=applications, application_step_submission=submissions)
+        finished = materialized(user_completions(arrived))
+        queued = front.read(IdSet(finished, "product_id"))
         queues = finished.union(queued.drop("place")).groupBy(person).agg(F.min("completed_at").alias("completed_at"))
         fronts = top_ranked(queues, "product_id", ["completed_at", "user_id"], last_place, "place")
         placed = front.upsert(fronts, batch).withColumnsRenamed({"place": "needed", "completed_at": "reached_at"})
@@ -58,27 +63,40 @@ def keep_light_changes(data: Admissions, feeds: str, destination: str) -> DataFr
 def keep_stall_alerts(data: Admissions, feeds: str, destination: str) -> DataFrame:
     """An alert for every silence between an application's forms that outlasts the idle limit, closed on its return.
 
-    Each application's latest silence is stored however short it is, because time alone will turn it into an alert.
-    The returned alerts are those that are due on the date of `as_of`.
+    An application's row holds its form dates, from which a batch works out its alerts anew. The latest silence is
+    stored however short it is, because time alone will turn it into an alert. The returned alerts are those that are
+    due on the date of `as_of`.
     """
     spark, folder, settings = data.spark, f"{destination}/stall_alerts", data.settings
-    result = StoredTable(spark, f"{folder}/result", ["application_id"], STALL_ALERT)
-    resumed, alerted = F.col("resumed_date"), F.col("alert_date")
-
-    def apply_batch(changed: DataFrame, batch: int) -> None:
-        # A stateful batch must be read in full for its state to be saved, and a join may skip one of its sides.
-        alerts = (
-            counted_applications(data)
-            .join(materialized(changed), "application_id")
-            .select("application_id", F.inline(silences()))
-            .withColumn("alert_date", F.date_add("last_active_date", settings.idle_limit_days + 1))
-            .where(resumed.isNull() | (resumed >= alerted))
+    result = StoredTable(spark, f"{folder}/result", ["application_id"], SILENCES)
+    resumed, limit = F.col("resumed_date"), settings.idle_limit_days
+
+    def can_alert(silence: Column) -> Column:
+        return ~holds(F.datediff(silence["resumed_date"], silence["last_active_date"]) <= limit)
+
+    def apply_batch(forms: DataFrame, batch: int) -> None:
+        touched = IdSet(forms, "application_id")
+        known = result.read(touched).select("application_id", F.col("dates").alias("known"))
+        updated = (
+            form_dates(forms)
+            .join(data.applicants.keep(touched.prefilter(data.applications)), "application_id", "left_semi")
+            .join(known, "application_id", "left")
+            .select("application_id", F.sort_array(F.array_union("dates", F.coalesce("known", "dates"))).alias("dates"))
         )
-        result.upsert(alerts.select(STALL_ALERT.fieldNames()), batch)
-
-    drain(form_dates(read_feed(spark, feeds, "application_form_submission")), folder, apply_batch, mode="update")
-    due = result.read().where(alerted <= settings.today)
-    return due.withColumn("resumed_date", F.when(resumed <= settings.today, resumed))
+        result.upsert(updated.withColumn("alerts", F.filter(silences(), can_alert)), batch)
+
+    drain(read_feed(spark, feeds, "application_form_submission"), folder, apply_batch)
+    return (
+        result.read()
+        .select("application_id", F.inline("alerts"))
+        .select(
+            "application_id",
+            "last_active_date",
+            F.date_add("last_active_date", limit + 1).alias("alert_date"),
+            F.when(resumed <= settings.today, resumed).alias("resumed_date"),
+        )
+        .where(F.col("alert_date") <= settings.today)
+    )
 
 
 def keep_first_step_waits(data: Admissions, feeds: str, destination: str, within_hours: int = 24) -> DataFrame:
@@ -97,18 +115,19 @@ def keep_first_step_waits(data: Admissions, feeds: str, destination: str, within
         steps = submissions.select("application_id", F.col("created_at").alias("handed_in_at")).dropna()
         arrived = counted_applications(data.using(application=rows_of(rows, "application")))
         new = arrived.where(present("created_at")).select("application_id", "product_id", "created_at")
-        known = result.read().join(steps.select("application_id").distinct(), "application_id", "left_semi")
-        touched = materialized(known.unionByName(new, allowMissingColumns=True))
+        known = result.read(IdSet(steps, "application_id"))
+        touched = materialized(known.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True))
+        touched_ids = IdSet(touched, "application_id")
         firsts = (
-            lookup(steps.union(unmatched.read()), touched, "application_id")
+            lookup(steps.union(touched_ids.prefilter(unmatched.read())), touched, "application_id")
             .where(F.col("handed_in_at").between(F.col("created_at"), deadline))
+            .where(~holds(F.col("first_step_at") <= F.col("handed_in_at")))
             .groupBy("application_id")
             .agg(F.min("handed_in_at").alias("handed_in_at"))
         )
-        unmatched.append(lookup(steps, touched, "application_id", "left_anti"), batch)
-        first_step_at = F.least("first_step_at", "handed_in_at")
-        updated = touched.join(firsts, "application_id", "left").withColumn("first_step_at", first_step_at)
-        result.upsert(updated.drop("handed_in_at"), batch)
+        unmatched.append(touched_ids.drop(steps), batch)
+        changed = touched.join(firsts, "application_id", "left").where(F.col("is_new") | present("handed_in_at"))
+        result.upsert(changed.withColumn("first_step_at", F.col("handed_in_at")).select(FIRST_STEP.fieldNames()), batch)
 
     drain(read_feeds(spark, feeds, "application", "application_step_submission"), folder, apply_batch)
     outcome = (

@@ -13,6 +13,7 @@ from intakeboard.operators.changes import deciding_changes
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.progress import first_submissions, last_steps
 from intakeboard.sources.admissions import Admissions
+from intakeboard.sources.id_sets import IdSet
 from intakeboard.sources.schemas import BIGINT, DATE, FLAG, TEXT, TIME, columns
 from intakeboard.sources.tables import StoredTable
 from intakeboard.streaming.feeds import add_to_totals, drain, read_feed, read_feeds, rows_of
@@ -47,8 +48,8 @@ def keep_daily_starts(data: Admissions, feeds: str, destination: str) -> DataFra
 def keep_cohort_funnel(data: Admissions, feeds: str, destination: str) -> DataFrame:
     """Each cohort's started, completed and cancelled counts, from the application and step submission feeds.
 
-    Either feed may be ahead of the other, so each batch's new rows are matched with all rows of the other feed. Only
-    people who were not counted before are added to the totals; no cohort is ever counted again from the start.
+    Either feed may be ahead of the other, so every application that a batch touches is matched with all its stored
+    steps. Only people who were not counted before are added to the totals; no cohort is counted again from the start.
     """
     spark, folder = data.spark, f"{destination}/cohort_funnel"
     tables = ("application", "application_step_submission")
@@ -73,12 +74,13 @@ def keep_cohort_funnel(data: Admissions, feeds: str, destination: str) -> DataFr
         new_applications = applications.append(awaiting, batch)
         new_steps = handed_in.append(first_submissions(arrived).select(step).dropna(), batch)
 
-        completions = new_applications.join(handed_in.read(), step, "left_semi").unionByName(
-            applications.read().join(new_steps, step, "left_semi")
-        )
+        touched = IdSet(new_applications.select(step).union(new_steps), "application_id")
+        submitted = applications.read(touched).where(present("step_order"))
+        completions = submitted.join(IdSet(submitted, "application_id").prefilter(handed_in.read()), step, "left_semi")
         cancellations = new_applications.where("cancelled")
         counted = counting_as("completed", completions).union(counting_as("cancelled", cancellations))
-        new_people = people.append(counted.distinct().join(people.read(), counted.columns, "left_anti"), batch)
+        known = IdSet(submitted.union(cancellations), "user_id").prefilter(people.read())
+        new_people = people.append(counted.distinct().join(known, counted.columns, "left_anti"), batch)
 
         events = new_people.union(counting_as("started", new_applications))
         deltas = [F.count_if(F.col("figure") == figure).alias(figure) for figure in figures]
@@ -102,7 +104,8 @@ def keep_status_counts(data: Admissions, feeds: str, destination: str) -> DataFr
         result.replace(groups.agg(F.count("*").alias("applications"), F.lit(0).cast(BIGINT).alias("changed")))
 
     def apply_batch(changes: DataFrame, batch: int) -> None:
-        new_moves = moves.append(_moves(changes, data.applications, moves.read()), batch)
+        touched = IdSet(changes, "application_id")
+        new_moves = moves.append(_moves(changes, touched.keep(data.applications), moves.read(touched)), batch)
         entering = new_moves.select("enters.*", F.lit(1).alias("applications"), F.lit(1).alias("changed"))
         leaving = new_moves.select("leaves.*", F.lit(-1), -F.col("was_changed").cast("int"))
         add_to_totals(result, entering.union(leaving).where(present("product_id")), batch, size="applications")
@@ -113,12 +116,10 @@ def keep_status_counts(data: Admissions, feeds: str, destination: str) -> DataFr
 
 def _moves(changes: DataFrame, applications: DataFrame, earlier_moves: DataFrame) -> DataFrame:
     """For each application that the changes alter: the group that it leaves and the one that it enters, if any."""
-    touched, group = changes.select("application_id").distinct(), F.struct(*_status_group())
-    starting = applications.select("application_id", group.alias("starting")).join(touched, "application_id", "semi")
-    current = (
-        lookup(earlier_moves, touched, "application_id", "left_semi")
-        .groupBy("application_id")
-        .agg(F.max("last_change_id").alias("applied_id"), F.max_by("enters", "last_change_id").alias("current"))
+    group = F.struct(*_status_group())
+    starting = applications.select("application_id", group.alias("starting"))
+    current = earlier_moves.groupBy("application_id").agg(
+        F.max("last_change_id").alias("applied_id"), F.max_by("enters", "last_change_id").alias("current")
     )
     was_changed = F.isnotnull("applied_id")
     return (

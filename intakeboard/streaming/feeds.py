@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +14,6 @@ from intakeboard.sources.tables import StoredTable
 BatchFunction = Callable[[DataFrame, int], object]
 
 MAX_BATCH_BYTES = 64 * 2**30
-STATE_OPTIONS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 def read_feed(spark: SparkSession, feeds: str, table: str) -> DataFrame:
@@ -41,16 +33,14 @@ def rows_of(batch: DataFrame, table: str) -> DataFrame:
     return batch.where(F.col("feed") == table).select(SCHEMAS[table].fieldNames())
 
 
-def drain(stream: DataFrame, folder: str, apply_batch: BatchFunction, mode: str = "append") -> None:
+def drain(stream: DataFrame, folder: str, apply_batch: BatchFunction) -> None:
     """Pass all that has arrived to `apply_batch`, going on from the progress saved under `folder`.
 
     After a failure the last batch comes again with the same number. Stored tables ignore a number that they hold, so
     a batch takes effect once as long as `apply_batch` passes the number to each write.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_batch).trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
-        query = writer.option("checkpointLocation", f"{folder}/progress").start()
-    query.awaitTermination()
+    writer = stream.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
+    writer.option("checkpointLocation", f"{folder}/progress").start().awaitTermination()
 
 
 def add_to_totals(totals: StoredTable, deltas: DataFrame, batch: int, size: str, maxima: Sequence[str] = ()) -> None:
@@ -65,16 +55,3 @@ def add_to_totals(totals: StoredTable, deltas: DataFrame, batch: int, size: str,
         stored = totals.read().join(updated, totals.key, "left_semi")
         updated = updated.unionByName(stored).groupBy(totals.key).agg(*merges)
     totals.upsert(updated.where(F.col(size) > 0), batch, drop=updated.where(F.col(size) == 0))
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a query that starts in this block keep its state in RocksDB, unless the session has chosen otherwise."""
-    unset = [name for name in STATE_OPTIONS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_OPTIONS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from intakeboard.jobs.changes import application_status_history
 from intakeboard.operators import ordering
-from intakeboard.operators.joins import keep_members, lookup
+from intakeboard.operators.joins import lookup
 from intakeboard.plans import catalogue, forms, people, report, steps, trends
+from intakeboard.sources.id_sets import IdSet
 from tests.comparing import SQL, assert_matches_sql, assert_same_rows, options, plan_of
 
 ROWS = 90_000
@@ -97,7 +98,7 @@ def test_members_are_kept_at_the_edges_of_masks_and_of_the_id_range(spark):
     rows = spark.createDataFrame([(value,) for value in [*ids, *ids, None]], "id long")
     for members in (ids[::2], ids[1::2]):
         table = spark.createDataFrame([(value,) for value in [*members, *members, None]], "id long")
-        assert sorted(row.id for row in keep_members(rows, table, "id").collect()) == sorted(members * 2)
+        assert sorted(row.id for row in IdSet(table, "id").keep(rows).collect()) == sorted(members * 2)
 
 
 @pytest.mark.parametrize(
