@@ -107,7 +107,7 @@ def _user_counts(cohorts: DataFrame, data: Admissions) -> DataFrame:
         .groupBy("product_id")
         .agg(
             F.max("last_step").alias("last_step"),
-            F.collect_set(F.struct("report_date", "threshold")).alias("reports"),
+            F.sort_array(F.collect_set(F.struct("report_date", "threshold"))).alias("reports"),
         )
     )
     applications = data.applications.select("application_id", "product_id", "user_id", "applying_status")

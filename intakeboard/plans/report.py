@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from intakeboard.functions.messages import cohort_text
 from intakeboard.functions.names import digits_of
-from intakeboard.functions.rules import holds, is_cancelled, is_idle, is_staff, is_submitted, silent_step
+from intakeboard.functions.rules import holds, is_cancelled, is_idle, is_staff, is_submitted, present, silent_step
 from intakeboard.functions.times import days_between
 from intakeboard.operators.changes import after_changes, deciding_changes
 from intakeboard.operators.cohorts import named_cohorts, open_products, reported_cohorts
 from intakeboard.operators.feed import placeholders, report_messages
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.predecessors import final_counts, with_predecessor, with_previous_figures
-from intakeboard.operators.progress import first_submissions, focused_on, last_forms, last_steps
+from intakeboard.operators.progress import focused_on, last_forms, last_steps, step_rows
 from intakeboard.operators.scorecard import GRADES, funnel_counts, scorecards, with_lights
 from intakeboard.operators.stalls import stall_candidates, stall_counts, with_threshold
 from intakeboard.settings import DEFAULTS, Settings, StallRule
@@ -73,12 +73,14 @@ def stalled_users(spark: SparkSession, source: Source, settings: Settings = DEFA
     cohorts = materialized(with_threshold(named_cohorts(data), data))
     idle_forms = last_forms(data).where(is_idle("last_form_at", settings.today, settings))
     applications = lookup(data.applications, cohorts.select("product_id", "threshold"), "product_id")
+    early_orders = F.filter("orders", lambda order: order < F.col("threshold"))
     reached = (
-        first_submissions(data)
+        step_rows(data)
+        .groupBy("application_id")
+        .agg(F.collect_set("step_order").alias("orders"))
         .join(applications, "application_id")
-        .where(F.col("step_order") < F.col("threshold"))
-        .groupBy("application_id", "product_id", "user_id")
-        .agg(F.max("step_order").alias("step_reached"))
+        .withColumn("step_reached", F.array_max(early_orders))
+        .where(present("step_reached"))
     )
     form = F.struct(
         F.col("last_form_id").alias("form_id"),

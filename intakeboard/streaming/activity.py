@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from intakeboard.functions.rules import present
+from intakeboard.functions.rules import holds, present
 from intakeboard.functions.times import minute_number, moment
-from intakeboard.operators.joins import lookup
 from intakeboard.sources.admissions import Admissions
 from intakeboard.sources.id_sets import IdSet
 from intakeboard.sources.schemas import BIGINT, TIME, columns
@@ -69,26 +68,33 @@ def _slot_summaries(forms: DataFrame) -> DataFrame:
 
 
 def _sessions(summaries: DataFrame) -> DataFrame:
-    """A slot is no longer than the allowed pause, so a session can only end between two slots.
+    """Join slot summaries into sessions. A slot is no longer than the allowed pause, so no session ends inside one.
 
-    The window thus sees one row per slot, and the calendar bounds those however busy an application is.
+    A title adds to a session's distinct titles unless its previous use lies in the same session. Once that use is
+    known the titles are left behind, so the calendar bounds both windows however busy an application is.
     """
-    slot = ["application_id", "slot"]
-    in_order = Window.partitionBy("application_id").orderBy("slot")
-    pause = F.col("first_at") - F.lag("last_at").over(in_order)
-    continues = pause <= F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
-    starts = (
-        summaries.groupBy(slot)
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("begins", F.when(continues, None).otherwise(F.col("first_at")))
-        .select(*slot, F.max("begins").over(in_order).alias("session_start"))
-    )
+    by_title = Window.partitionBy("application_id", "title").orderBy("slot")
+    in_order = Window.partitionBy("application_id").orderBy("first_at")
+    pause = F.col("first_at") - F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins_session = ~holds(pause <= F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"))
+    is_repeat = F.col("previous_use") >= F.col("first_slot")
     return (
-        lookup(summaries, starts, slot)
-        .groupBy("application_id", "session_start")
+        summaries.withColumn("previous_use", F.lag("slot").over(by_title))
+        .groupBy("application_id", "slot", "previous_use")
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("forms").alias("forms"),
+            F.count("title").alias("titles"),
+        )
+        .withColumn("first_slot", F.when(begins_session, F.col("slot")))
+        .withColumn("first_slot", F.max("first_slot").over(in_order))
+        .groupBy("application_id", "first_slot")
         .agg(
+            F.min("first_at").alias("session_start"),
             F.max("last_at").alias("session_end"),
             F.sum("forms").alias("forms"),
-            F.count_distinct("title").alias("titles"),
+            F.sum(F.when(is_repeat, 0).otherwise(F.col("titles"))).alias("titles"),
         )
+        .drop("first_slot")
     )
