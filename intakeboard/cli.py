@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from intakeboard.functions.families import Family
 from intakeboard.jobs import changes, daily, ingest, outbox, quality, summaries
 from intakeboard.models import outcomes, recommendations, segments
 from intakeboard.plans import audiences, catalogue, estimates, figures, forms, people, report, stages, steps, trends
@@ -45,11 +46,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function = commands()[options.command]
     parameters = inspect.signature(function).parameters
     values = {**vars(options), "settings": read_settings(options.settings, options.as_of)}
-    if "database" in parameters:
-        values["database"] = Database.from_environment()
+    if "database" in parameters or values.get("from_database"):
+        values["database"] = values["source"] = Database.from_environment()
     values["spark"] = open_session()
     if "data" in parameters:
-        values["data"] = Admissions(values["spark"], options.source, values["settings"])
+        values["data"] = Admissions(values["spark"], values["source"], values["settings"])
 
     result = function(**{name: values[name] for name in parameters if name in _SUPPLIED})
     if options.output:
@@ -63,6 +64,7 @@ def read_settings(file: Path | None, as_of: datetime | None) -> Settings:
     values = tomllib.loads(file.read_text("utf-8")) if file else {}
     values["as_of"] = as_of or values.get("as_of") or datetime.now(UTC)
     values["bands"] = Bands(**values.get("bands", {}))
+    values["families"] = [Family(**family) for family in values.get("families", [])]
     return Settings(**values)
 
 
@@ -72,9 +74,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, function in commands().items():
         description, parameters = inspect.getdoc(function), inspect.signature(function).parameters
         summary = description.splitlines()[0].replace("%", "%%")
-        add = subparsers.add_parser(name, help=summary, description=description).add_argument
+        command = subparsers.add_parser(name, help=summary, description=description)
+        add = command.add_argument
         if "source" in parameters or "data" in parameters:
-            add("--source", required=True, help="folder of the admissions tables")
+            either = command.add_mutually_exclusive_group(required=True).add_argument
+            either("--source", help="folder of the admissions tables")
+            either("--from-database", action="store_true", help="read the database that INTAKEBOARD_DB_URL names")
         if "destination" in parameters:
             add("--destination", required="destination" in _required(function), help="folder of the stored tables")
         if "feeds" in parameters:

@@ -28,6 +28,18 @@ class Family(NamedTuple):
     display_order: int
 
 
+# The school's standard course families: the keyword, target, seats and label of each.
+STANDARD_FAMILIES = (
+    Family("ai", 1, "AI", 396, 120, 1, 2, "AI 부트캠프", 1),
+    Family("product", 2, "프로덕트", 165, 50, 0, 1, "프로덕트 매니지먼트 부트캠프", 2),
+    Family("growth", 3, "그로스", 264, 80, 0, 1, "그로스 마케팅 부트캠프", 3),
+    Family("blockchain", 4, "블록체인", 149, 45, 1, 1, "블록체인 부트캠프", 6),
+    Family("frontend", 5, "프론트엔드", 462, 140, 0, 1, "프론트엔드 부트캠프", 4),
+    Family("backend", 6, "백엔드", 462, 140, 0, 1, "백엔드 부트캠프", 5),
+    Family("devops", 7, "DevOps", 165, 50, 0, 1, "데브옵스 부트캠프", 7),
+)
+
+
 class Families:
     """The course families by ascending priority. Keywords match as plain text, and case matters."""
 

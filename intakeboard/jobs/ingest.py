@@ -22,10 +22,12 @@ _FORMS = "application_form_submission"
 def copy_database(spark: SparkSession, database: Database, destination: str) -> DataFrame:
     """Copy the six operational tables to `destination`, and return a profile of the stored copies.
 
-    Each copy replaces the one before. With a course_family.parquet beside them, `destination` is a source for every
-    other job. The tables are read one after the other, so that the database never has more than its `connections`.
+    Each copy replaces the one before. The standard course families are put beside them unless a course_family.parquet
+    is there, so `destination` is a source for the other jobs. The tables are read one after the other, so that the
+    database never has more than its `connections`.
     """
     data = Admissions(spark, database).checked(*OPERATIONAL_TABLES)
+    data.table("course_family").write.parquet(f"{destination}/course_family.parquet", mode="ignore")
     profiles = []
     for table in OPERATIONAL_TABLES:
         copy = StoredTable(spark, f"{destination}/{table}").replace(data.table(table))

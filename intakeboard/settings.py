@@ -1,4 +1,4 @@
-"""Everything about a run that a school may want to change. Course families come from the course_family table."""
+"""Everything about a run that a school may want to change."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time, timedelta
 from enum import StrEnum
 
+from intakeboard.functions.families import Family
+
 
 class StallRule(StrEnum):
     """Which applications count as stalled."""
@@ -34,6 +36,7 @@ class Settings:
 
     `as_of` is the only clock that the library knows, so equal settings give equal results. Like all stored times it
     is UTC. It defaults to the time of the January 2024 snapshot; the command line passes the current time instead.
+    Any `families` given here take the place of the source's course_family table.
     """
 
     as_of: datetime = datetime(2024, 1, 31, 6)
@@ -50,6 +53,7 @@ class Settings:
     stall_rule: StallRule = StallRule.REPORTED
     use_stride: bool = False
     bands: Bands = Bands()
+    families: tuple[Family, ...] = ()
 
     channel: str = "#admissions"
     sender: str = "report-bot"
@@ -60,6 +64,7 @@ class Settings:
     def __post_init__(self) -> None:
         object.__setattr__(self, "stall_rule", StallRule(self.stall_rule))
         object.__setattr__(self, "blocked_words", tuple(self.blocked_words))
+        object.__setattr__(self, "families", tuple(self.families))
         if self.as_of.tzinfo is not None:
             object.__setattr__(self, "as_of", self.as_of.astimezone(UTC).replace(tzinfo=None))
 

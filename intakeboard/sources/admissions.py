@@ -16,7 +16,7 @@ from intakeboard.functions.rules import is_staff
 from intakeboard.session import concurrently
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.id_sets import IdSet
-from intakeboard.sources.schemas import SCHEMAS, SchemaError, schema_faults
+from intakeboard.sources.schemas import SCHEMAS, SchemaError, family_table, schema_faults
 from intakeboard.sources.tables import StoredTable
 
 
@@ -69,13 +69,16 @@ class Admissions:
         return other
 
     def table(self, name: str) -> DataFrame:
-        return self._replaced[name] if name in self._replaced else self._open(name)
+        if self._is_from_source(name):
+            return self._open(name)
+        return self._replaced[name] if name in self._replaced else family_table(self.spark, self.settings.families)
 
     def checked(self, *tables: str) -> Admissions:
         """Raise SchemaError if any of the tables departs from its declared schema.
 
         Parquet reads a missing column as nulls, so a job calls this before it stores anything.
         """
+        tables = [table for table in tables if self._is_from_source(table)]
         found = concurrently(self.spark, lambda table: self.source.found_schema(self.spark, table), tables)
         faults = [fault for table, schema in zip(tables, found, strict=True) for fault in schema_faults(table, schema)]
         if faults:
@@ -119,6 +122,9 @@ class Admissions:
         """The user_ids of the accounts with a role and an email, neither of which belongs to staff."""
         return self._applicants_among(self.users, self.settings)
 
+    def _is_from_source(self, table: str) -> bool:
+        return table not in self._replaced and not (table == "course_family" and self.settings.families)
+
 
 def _applicant_ids(users: DataFrame, settings: Settings) -> IdSet:
     return IdSet(users.where(~is_staff(settings)), "user_id")

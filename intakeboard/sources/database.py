@@ -12,8 +12,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructField, StructType
 
+from intakeboard.functions.families import STANDARD_FAMILIES
 from intakeboard.settings import Settings
-from intakeboard.sources.schemas import SCHEMAS
+from intakeboard.sources.schemas import SCHEMAS, family_table
 
 VARIABLE_PREFIX = "INTAKEBOARD_DB_"
 
@@ -27,6 +28,8 @@ SITE_COLUMNS = {
     "application_step_submission": {"step_id": "applicationStepId"},
     "application_form_submission": {"form_id": "id"},
 }
+# Left to itself, MySQL's connector holds a whole result in memory and fails on a zero date.
+MYSQL_PROPERTIES = {"useCursorFetch": "true", "zeroDateTimeBehavior": "CONVERT_TO_NULL", "characterEncoding": "UTF-8"}
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,7 @@ class Database:
 
     `connections` is the number of parallel reads that the database is asked to bear. With `site_names`, tables and
     columns go by the names that the admissions site gives them. The address and credentials never appear in `repr`.
+    The site keeps no course_family table, so the standard families stand in for it.
     """
 
     url: str = field(repr=False)
@@ -67,6 +71,8 @@ class Database:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A table in its declared schema, read in ranges of its first id. Null ids fall into the first range."""
+        if table == "course_family":
+            return family_table(spark, STANDARD_FAMILIES)
         schema, name = SCHEMAS[table], self.table_name(table)
         rows = f"SELECT {self._select_list(table, 't')} FROM {name} t"
         key = next(column.name for column in schema if isinstance(column.dataType, IntegralType))
@@ -80,6 +86,8 @@ class Database:
 
     def found_schema(self, spark: SparkSession, table: str) -> StructType:
         """The declared columns that the table has, in their database types. Any width of integer will do."""
+        if table == "course_family":
+            return SCHEMAS[table]
         found = spark.read.jdbc(self.url, self.table_name(table), properties=self._properties()).schema
         types = {self._quoted(column.name): column.dataType for column in found}
         columns = []
@@ -131,6 +139,8 @@ class Database:
 
     def _properties(self, schema: StructType | None = None) -> dict[str, str]:
         properties = {"user": self.user, "password": self.password, "preferTimestampNTZ": "true", "fetchsize": "10000"}
+        if self.url.startswith("jdbc:mysql:"):
+            properties |= MYSQL_PROPERTIES
         if schema is not None:
             properties["customSchema"] = schema.toDDL()
         return {name: value for name, value in properties.items() if value is not None}

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -14,6 +18,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from intakeboard.functions.families import Family
+
 BIGINT, INT, TEXT, FLAG = LongType(), IntegerType(), StringType(), BooleanType()
 TIME, DATE = TimestampNTZType(), DateType()
 
@@ -72,6 +78,12 @@ class SchemaError(ValueError):
     """A source table lacks a declared column or holds it in another type."""
 
 
+def family_table(spark: SparkSession, families: Iterable[Family]) -> DataFrame:
+    """Course families as a course_family table."""
+    rows = pa.Table.from_pylist([family._asdict() for family in families])
+    return spark.createDataFrame(rows, SCHEMAS["course_family"])
+
+
 def schema_faults(table: str, found: StructType) -> list[str]:
     """How `found` departs from the table's declared schema. Extra columns are no fault."""
     found_types = {field.name: field.dataType.simpleString() for field in found}

@@ -12,18 +12,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from intakeboard import STANDARD_FAMILIES
 from intakeboard.sources.schemas import SCHEMAS
 
-# The school's course families: code, priority, keyword, target, seats, stall offset, stride, label and label order.
-FAMILIES = [
-    ("ai", 1, "AI", 396, 120, 1, 2, "AI 부트캠프", 1),
-    ("product", 2, "프로덕트", 165, 50, 0, 1, "프로덕트 매니지먼트 부트캠프", 2),
-    ("growth", 3, "그로스", 264, 80, 0, 1, "그로스 마케팅 부트캠프", 3),
-    ("blockchain", 4, "블록체인", 149, 45, 1, 1, "블록체인 부트캠프", 6),
-    ("frontend", 5, "프론트엔드", 462, 140, 0, 1, "프론트엔드 부트캠프", 4),
-    ("backend", 6, "백엔드", 462, 140, 0, 1, "백엔드 부트캠프", 5),
-    ("devops", 7, "DevOps", 165, 50, 0, 1, "데브옵스 부트캠프", 7),
-]
 AWKWARD_TITLES = ["", " ", "a > b", '"hi", ok', "a\tb", "two\nlines\r\n", "a\\b\\", "\\N", "\\t", "📎", "\0"]
 CUTOFF = datetime(2024, 1, 31, 1)
 
@@ -44,7 +35,7 @@ def write_table(path: Path, table: str, rows: Sequence[tuple]) -> None:
 
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write a source folder. Tables that are not given are empty, except for the course families."""
-    tables.setdefault("course_family", FAMILIES)
+    tables.setdefault("course_family", STANDARD_FAMILIES)
     for table in SCHEMAS:
         write_table(folder / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)
@@ -72,7 +63,7 @@ def messy_school(seed: int) -> dict[str, list[tuple]]:
 
     # Targets are small enough for every light to occur; one family has no seats.
     plans = [(12, 8), (5, 2), (40, 0), (3, 3), (9, 5), (20, 7), (1, 1)]
-    families = [(*family[:3], *plan, *family[5:]) for family, plan in zip(FAMILIES, plans, strict=True)]
+    families = [(*family[:3], *plan, *family[5:]) for family, plan in zip(STANDARD_FAMILIES, plans, strict=True)]
 
     series = ["AI 과정 {}기", "ai 과정 {}기", "프로덕트 블록체인 {}기", "그로스 {}기", "백엔드 {}기"]
     names = [name.format(number) for name in series for number in (1, 2, 3, 4, 6, "03", 0)]

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from intakeboard import cli
+from intakeboard import STANDARD_FAMILIES, cli
 from tests.comparing import SQL, assert_matches_sql
 from tests.samples import messy_school, write_table
 
@@ -33,6 +33,15 @@ def test_settings_come_from_a_file_and_the_time_defaults_to_now(tmp_path):
     assert settings.as_of >= before
 
 
+def test_families_in_the_settings_file_replace_the_table(spark, messy, tmp_path):
+    family = STANDARD_FAMILIES[0]._replace(family_code="courses", keyword="과정", capacity=3)
+    file = tmp_path / "school.toml"
+    file.write_text("\n".join(["[[families]]", *(f"{k} = {v!r}" for k, v in family._asdict().items())]), "utf-8")
+    cli.main(["family_plan_match", "--source", messy, "--settings", str(file), "--output", f"{tmp_path}/plans"])
+    plans = spark.read.parquet(f"{tmp_path}/plans").collect()
+    assert {(plan.family_code, plan.capacity) for plan in plans} == {("courses", 3), (None, None)}
+
+
 def test_help_lists_every_command(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

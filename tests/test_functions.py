@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from intakeboard import Bands, Settings
 from intakeboard.functions import grading, names, rules, times
-from intakeboard.functions.families import MAX_FAMILIES, Families, Family
+from intakeboard.functions.families import MAX_FAMILIES, STANDARD_FAMILIES, Families
 from intakeboard.settings import DEFAULTS
-from intakeboard.sources.schemas import SCHEMAS
-from tests.samples import FAMILIES
+from intakeboard.sources.schemas import SCHEMAS, family_table
 
 
 @pytest.fixture
@@ -97,7 +96,7 @@ def test_time_arithmetic_ignores_the_sessions_daylight_saving(evaluate):
 
 
 def test_first_family_sets_the_plan_and_any_family_the_stall_offset(evaluate):
-    families = Families(Family(*row) for row in reversed(FAMILIES))
+    families = Families(reversed(STANDARD_FAMILIES))
     target = families.first_match("name", "target_count")["target_count"]
     match = F.struct(families.all_codes("name"), target, families.stall_offset("name"))
     found = evaluate(match, "name string", ["블록체인 프로덕트 2기", "ai 2기", "데브옵스 2기", None])
@@ -112,7 +111,7 @@ def test_no_families_match_nothing(evaluate):
 
 def test_oversized_family_table_is_refused(spark):
     with pytest.raises(ValueError, match="settings table"):
-        Families.from_table(spark.createDataFrame(FAMILIES[:1] * (MAX_FAMILIES + 1), SCHEMAS["course_family"]))
+        Families.from_table(family_table(spark, STANDARD_FAMILIES[:1] * (MAX_FAMILIES + 1)))
 
 
 def test_settings_turn_a_zoned_time_into_utc():

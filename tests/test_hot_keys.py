@@ -99,6 +99,26 @@ def test_members_are_kept_at_the_edges_of_masks_and_of_the_id_range(spark):
     for members in (ids[::2], ids[1::2]):
         table = spark.createDataFrame([(value,) for value in [*members, *members, None]], "id long")
         assert sorted(row.id for row in IdSet(table, "id").keep(rows).collect()) == sorted(members * 2)
+        assert {row.id for row in IdSet(table, "id").drop(rows).collect()} == {*ids, None} - {*members}
+
+
+@pytest.mark.parametrize(("broadcast_limit", "rows_left"), [("-1", ROWS), ("100k", ROWS // 3), ("100m", ROWS)])
+def test_a_prefilter_thins_out_only_many_rows_and_never_shuffles_them(spark, skewed, broadcast_limit, rows_left):
+    with options(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        thinned = IdSet(skewed.where("time = 7"), "id").prefilter(skewed)
+        assert thinned.count() == rows_left
+        assert "hashpartitioning" not in plan_of(thinned)
+
+
+@pytest.mark.parametrize("query", [report.cohort_scorecard, report.report_restatement])
+def test_queries_are_unchanged_when_even_small_tables_are_prefiltered(spark, messy, monkeypatch, query):
+    monkeypatch.setattr(IdSet, "prefilter", IdSet.keep)
+    assert_matches_sql(query(spark, messy), messy, SQL[query.__name__])
+
+
+def test_the_scorecard_needs_no_broadcast(spark, messy):
+    with options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(report.cohort_scorecard(spark, messy), messy, SQL["cohort_scorecard"])
 
 
 @pytest.mark.parametrize(

@@ -6,8 +6,9 @@ from datetime import datetime
 
 import pytest
 
-from intakeboard import Admissions, Settings
+from intakeboard import STANDARD_FAMILIES, Admissions, Settings
 from intakeboard.jobs import ingest
+from intakeboard.jobs.daily import daily_admissions_report
 from intakeboard.plans.report import cohort_funnel_counts
 from intakeboard.sources.database import Database
 from intakeboard.sources.schemas import OPERATIONAL_TABLES, SchemaError
@@ -48,12 +49,22 @@ def test_the_copy_equals_the_database_and_serves_as_a_source(spark, messy, datab
             expected.append((table, column, len(values), values.count(None), len(set(values) - {None})))
     assert_same_rows(profile.collect(), expected)
     assert_matches_sql(cohort_funnel_counts(spark, tmp_path), messy, SQL["cohort_funnel_counts"])
+    assert tuple(Admissions(spark, tmp_path).families) == STANDARD_FAMILIES
 
 
 def test_queries_run_straight_from_the_database(spark, messy, database):
     assert_matches_sql(cohort_funnel_counts(spark, database), messy, SQL["cohort_funnel_counts"])
 
 
+def test_the_daily_job_runs_straight_from_the_database_with_the_families_of_the_settings(spark, messy, database):
+    settings = Settings(families=Admissions(spark, messy).families)
+    assert_matches_sql(daily_admissions_report(spark, database, settings=settings), messy, SQL["report_feed"])
+
+
+def test_the_database_supplies_the_families_of_the_snapshots(spark, snapshot, database):
+    assert list(Admissions(spark, database).families) == list(Admissions(spark, snapshot).families)
+
+
 def test_consecutive_extracts_neither_share_nor_miss_a_row(spark, messy, database):
     days = [Settings(as_of=datetime(2024, 1, day, 6)) for day in (22, 23, 24)]
     first, second, third = (ingest.extract_new_applications(spark, database, day) for day in days)

@@ -38,6 +38,12 @@ def test_completion_propensity(spark, on_every_school, snapshot):
             assert closed.probability.mean() == pytest.approx(closed.submitted.mean(), abs=0.03)
 
 
+def test_propensity_holds_when_thousands_of_examples_are_alike(spark, snapshots):
+    closed = outcomes.completion_propensity(spark, snapshots / "sf0.1").where("closed").toPandas()
+    assert area_under_curve(closed.submitted, closed.probability) > 0.75
+    assert closed.probability.mean() == pytest.approx(closed.submitted.mean(), abs=0.03)
+
+
 def test_stall_return_model(spark, on_every_school, snapshot):
     @on_every_school
     def check(source):

@@ -17,6 +17,7 @@ from intakeboard.operators.applicants import counted_applications
 from intakeboard.operators.progress import completed_applications
 from intakeboard.plans.catalogue import family_plan_match
 from intakeboard.plans.steps import completion_queue
+from intakeboard.sources.id_sets import IdSet
 from intakeboard.sources.tables import StoredTable
 from intakeboard.streaming import activity, alerts, counts
 from tests.comparing import assert_same_rows
@@ -33,8 +34,12 @@ def data(spark, messy):
 
 
 @pytest.fixture
-def streamed(data, tmp_path):
-    """Run a job over three shuffled deliveries. The second run crashes after its state is saved but not its result."""
+def streamed(data, tmp_path, monkeypatch):
+    """Run a job over three shuffled deliveries. The second run crashes after its state is saved but not its result.
+
+    The tables are prefiltered as if they were large.
+    """
+    monkeypatch.setattr(IdSet, "prefilter", IdSet.keep)
 
     def run(job, *tables):
         rows = {table: data.table(table).collect() for table in tables}

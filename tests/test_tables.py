@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from intakeboard.sources import tables
 from intakeboard.sources.folders import materialized, scratch_folder
+from intakeboard.sources.id_sets import IdSet
 from intakeboard.sources.tables import DailyTable, StoredTable
 
 
@@ -31,6 +32,7 @@ def test_upsert_replaces_all_rows_of_a_key_and_drops_others(spark, tmp_path, pai
     table.upsert(pairs((4, "b"), (4, "c")))
     assert content(written) == [(1, "c"), (4, "a")]
     assert content(StoredTable(spark, str(tmp_path), ["key"]).read()) == [(1, "c"), (3, "a"), (4, "b"), (4, "c")]
+    assert content(table.read(among=IdSet(pairs((1, ""), (2, ""), (3, "")), "key"))) == [(1, "c"), (3, "a")]
     with pytest.raises(ValueError, match="opened with its key"):
         StoredTable(spark, str(tmp_path)).read()
 
