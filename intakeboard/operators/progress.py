@@ -96,6 +96,7 @@ def completed_applications(data: Admissions) -> DataFrame:
 
     `completed_at` is the first time that they did so. It is null if none of those submissions is dated.
     """
+    data = focused_on(data.applications.where(is_submitted()), data)
     submitted = lookup(cohort_applications(data).where(is_submitted()), last_steps(data), "product_id")
     handed_in = first_submissions(data).withColumnsRenamed({"step_order": "last_step", "first_at": "completed_at"})
     return submitted.join(handed_in.drop("steps", "has_step"), ["application_id", "last_step"])

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intakeboard.functions.grading import percent
 from intakeboard.functions.rules import is_live, is_submitted
+from intakeboard.functions.times import moment
 from intakeboard.operators.applicants import cohort_applications
+from intakeboard.operators.cohorts import reported_cohorts
 from intakeboard.operators.graphs import connected_components, join_in_blocks, links_by_two_users
 from intakeboard.operators.joins import lookup
+from intakeboard.operators.progress import user_completions
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized
@@ -55,6 +59,34 @@ def competing_cohorts(spark: SparkSession, source: Source, settings: Settings =
     return sized.select(*pairs.columns, (F.col("shared_users") / in_either).alias("jaccard"))
 
 
+def exclusive_completions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many of each reported cohort's completed applicants it can really count on to take a seat.
+
+    The report credits a person to every cohort that they completed, although they can attend only one. `exclusive`
+    counts those who completed no other reported cohort, and `expected` shares each person equally among theirs.
+    """
+    data = Admissions(spark, source, settings)
+    plan = data.families.first_match("cohort_name", "capacity")
+    cohorts = materialized(reported_cohorts(data).withColumns(plan).select("product_id", "capacity"))
+    in_time = user_completions(data).where(F.col("completed_at") < moment(settings.cutoff()))
+    finished = materialized(lookup(in_time, cohorts, "product_id", "left_semi"))
+    choices = finished.groupBy("user_id").agg(F.count("*").alias("choices"))
+    counts = (
+        lookup(finished, choices, "user_id")
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("completed"),
+            F.count_if(F.col("choices") == 1).alias("exclusive"),
+            F.sum(1 / F.col("choices")).alias("expected"),
+        )
+    )
+    return (
+        cohorts.join(counts, "product_id", "left")
+        .fillna(0, ["completed", "exclusive", "expected"])
+        .withColumn("exclusive_fill_pct", percent("exclusive", "capacity"))
+    )
+
+
 def cohort_audience_groups(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every product's audience group: the cohorts linked to it, directly or not, by two or more shared people."""
     data = Admissions(spark, source, settings)

@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intakeboard.functions.names import mailbox_of
-from intakeboard.functions.rules import holds, is_cancelled, is_live, is_staff, is_submitted, present
+from intakeboard.functions.rules import (
+    APPLYING,
+    holds,
+    is_cancelled,
+    is_live,
+    is_staff,
+    is_submitted,
+    present,
+    silent_step,
+    status,
+)
 from intakeboard.functions.times import DAY, HOUR, WEEK_DAYS, days_between, elapsed, local_date, monday_of
 from intakeboard.operators.applicants import cohort_applications, counted_applications, product_families
+from intakeboard.operators.cohorts import reported_cohorts
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.ordering import last_before, over_groups, row_number
 from intakeboard.operators.predecessors import catalogue_links
-from intakeboard.operators.progress import activity
-from intakeboard.settings import DEFAULTS, Settings
+from intakeboard.operators.progress import activity, focused_on
+from intakeboard.operators.stalls import stall_candidates, with_threshold
+from intakeboard.settings import DEFAULTS, Settings, StallRule
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized
 
@@ -123,7 +137,7 @@ def family_switches(spark: SparkSession, source: Source, settings: Settings = DE
 def duplicate_accounts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Accounts that share a mailbox, and in how many cohorts that makes one person count twice."""
     data = Admissions(spark, source, settings)
-    accounts = materialized(data.users.select("user_id", mailbox_of("email").alias("mailbox")))
+    accounts = materialized(_mailboxes(data))
     mailboxes = accounts.groupBy("mailbox").agg(F.min("user_id").alias("main_user_id"), F.count("*").alias("accounts"))
     duplicates = materialized(lookup(accounts, mailboxes.where(F.col("accounts") > 1), "mailbox"))
 
@@ -135,6 +149,40 @@ def duplicate_accounts(spark: SparkSession, source: Source, settings: Settings =
     return duplicates.join(shared, "user_id", "left").fillna({"shared_products": 0})
 
 
+def reminder_list(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whom to remind today: one row per mailbox, for its stalled application with the nearest deadline.
+
+    The application is to a reported cohort, is still in progress, and is stalled by the stricter, documented rule.
+    People who have submitted to any reported cohort, from whichever of their accounts, are left in peace.
+    """
+    data = Admissions(spark, source, replace(settings, stall_rule=StallRule.DOCUMENTED))
+    cohorts = materialized(with_threshold(reported_cohorts(data), data))
+    current = lookup(data.applications, cohorts, "product_id")
+    running = current.where(status() == APPLYING)
+    reminder = F.struct(
+        F.abs("remaining_days").alias("days_left"),
+        "application_id",
+        "user_id",
+        "product_id",
+        "cohort_name",
+        F.col("max_step").alias("step_reached"),
+        days_between("last_form_at", settings.today).alias("idle_days"),
+    )
+    stalled = (
+        stall_candidates(focused_on(running, data).using(application=running))
+        .where(silent_step(settings.today, data.settings) < F.col("threshold"))
+        .select("user_id", reminder.alias("reminder"), F.lit(False).alias("submitted"))
+    )
+    satisfied = data.applicants.keep(current.where(is_submitted())).select("user_id", F.lit(None), F.lit(True))
+    return (
+        lookup(stalled.union(satisfied), _mailboxes(data), "user_id")
+        .groupBy("mailbox")
+        .agg(F.min("reminder").alias("reminder"), F.bool_or("submitted").alias("submitted"))
+        .where(present("mailbox") & ~F.col("submitted"))
+        .select("mailbox", "reminder.*")
+    )
+
+
 def weekly_retention(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Of the people who first applied in a local week, how many applied or handed something in during later weeks."""
     data = Admissions(spark, source, settings)
@@ -179,3 +227,7 @@ def rolling_active_applicants(spark: SparkSession, source: Source, settings: Set
         .groupBy("product_id", F.date_add(day, "days_on").alias("activity_date"))
         .agg(F.count_if(F.col("days_on") == 0).alias("active_day"), F.count("*").alias("active_week"))
     )
+
+
+def _mailboxes(data: Admissions) -> DataFrame:
+    return data.users.select("user_id", mailbox_of("email").alias("mailbox"))

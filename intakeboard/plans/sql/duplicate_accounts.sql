@@ -1,10 +1,7 @@
-WITH addresses AS (
-    SELECT user_id, string_split(lower(trim(email, ' ')), '@') AS parts, split_part(parts[1], '+', 1) AS local_part
-    FROM app_user
-), duplicates AS (
+-- uses: mailboxes
+WITH duplicates AS (
     SELECT user_id, mailbox, min(user_id) OVER same AS main_user_id, count(*) OVER same AS accounts
-    FROM (SELECT user_id, local_part || '@' || parts[2] AS mailbox
-          FROM addresses WHERE len(parts) = 2 AND local_part <> '' AND parts[2] <> '')
+    FROM mailboxes
     WINDOW same AS (PARTITION BY mailbox)
     QUALIFY accounts > 1
 ), shared AS (

@@ -10,7 +10,7 @@ from intakeboard.functions.times import WEEK_DAYS, days_between, local_date, mom
 from intakeboard.operators.applicants import cohort_applications, family_applications, product_families
 from intakeboard.operators.cohorts import reported_cohorts
 from intakeboard.operators.joins import count_users, lookup
-from intakeboard.operators.ordering import over_groups, row_number
+from intakeboard.operators.ordering import last_before, over_groups, row_number
 from intakeboard.operators.predecessors import catalogue_links
 from intakeboard.operators.progress import completed_applications, user_completions
 from intakeboard.operators.scorecard import completed_counts, funnel_counts, with_lights
@@ -75,6 +75,26 @@ def daily_start_spikes(
     )
 
 
+def late_arrivals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many daily reports applications and forms missed by arriving late, and so how far back to run them again.
+
+    Ids rise with arrival, so a row cannot have arrived before the time of the dated row with the next lower id.
+    """
+    data = Admissions(spark, source, settings)
+    applications = data.applications.select(F.lit("application"), "application_id", "created_at")
+    forms = data.forms.select(F.lit("application_form_submission"), "form_id", "submitted_at")
+    dated = applications.union(forms).toDF("table_name", "id", "at").where(present("at"))
+    arrivals = dated.select("table_name", "id", report_date("at", settings).alias("due"))
+    counts = (
+        over_groups(arrivals, ["table_name"], ["id"], arrived=last_before(F.col("due")))
+        .groupBy("table_name", F.greatest(days_between("due", "arrived"), F.lit(0)).alias("reports_missed"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    table = Window.partitionBy("table_name")
+    so_far = F.sum("row_count").over(table.orderBy("reports_missed"))
+    return counts.withColumn("cumulative_share", so_far / F.sum("row_count").over(table))
+
+
 def pace_against_previous(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cohort's applications so far beside its predecessor's, at the same number of days since opening."""
     data = Admissions(spark, source, settings)
