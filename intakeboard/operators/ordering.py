@@ -99,9 +99,13 @@ def over_groups(
         return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
 
     place = F.struct(*order)
-    sliced = _with_slice(rows.join(F.broadcast(cuts), list(keys), "left"), place, most_cuts)
+    # The broadcasts hold at most two rows per cut point, and MAX_SLICES bounds the cut points.
+    cuts = F.broadcast(cuts)
+    sliced = _with_slice(rows.join(cuts, list(keys), "left"), place, most_cuts)
+    # Spark pushes a semi-join down to the scans, so only the large groups are computed a second time.
+    in_large_groups = rows.join(cuts, list(keys), "left_semi")
     summaries = (
-        sliced.where(F.col(_CUTS).isNotNull())
+        _with_slice(in_large_groups.join(cuts, list(keys)), place, most_cuts)
         .groupBy(*keys, _SLICE)
         .agg(*(measure.summary(place).alias(name) for name, measure in measures.items()))
     )
@@ -112,7 +116,6 @@ def over_groups(
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     within = sliced.drop(_CUTS).withColumns({name: measure.within(in_slice) for name, measure in measures.items()})
     merged = [measure.merge(F.col(name), F.col(_ACROSS)[name]).alias(name) for name, measure in measures.items()]
-    # Both broadcasts hold at most two rows per cut point, and MAX_SLICES bounds the cut points.
     return within.join(F.broadcast(across), [*keys, _SLICE], "left").select(*rows.columns, *merged)
 
 
