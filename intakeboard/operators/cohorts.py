@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from intakeboard.functions.rules import has_allowed_name, is_funded, is_recruiting, present
 from intakeboard.functions.times import at_time, days_between, each_of, moment, report_date
 from intakeboard.operators.applicants import cohort_applications
+from intakeboard.operators.scope import focus_on_cohorts
 from intakeboard.sources.admissions import Admissions
-from intakeboard.sources.id_sets import IdSet
 
 COHORT_DAY = ["report_date", "product_id"]
 
@@ -92,6 +92,6 @@ def named_cohorts(data: Admissions) -> DataFrame:
 
 def reported_cohorts(data: Admissions, days: Sequence[date] = ()) -> DataFrame:
     """Open cohorts that have a name, with their day counters and started counts."""
-    data = data.using(application=IdSet(recruiting_products(data, days), "product_id").prefilter(data.applications))
+    data = focus_on_cohorts(data, recruiting_products(data, days))
     counters = open_products(data, days).select(*COHORT_DAY, "elapsed_days", "remaining_days")
     return counters.join(start_counts(data, days), COHORT_DAY)

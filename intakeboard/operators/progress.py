@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from intakeboard.functions.rules import is_submitted, present
 from intakeboard.operators.applicants import cohort_applications
 from intakeboard.operators.joins import lookup
+from intakeboard.operators.scope import focus_on_applications
 from intakeboard.sources.admissions import Admissions
 from intakeboard.sources.folders import materialized
-from intakeboard.sources.id_sets import IdSet
 
 
 def last_steps(data: Admissions) -> DataFrame:
@@ -43,15 +43,6 @@ def staged_steps(data: Admissions) -> DataFrame:
     return materialized(lookup(data.steps, step_orders(data).withColumns(ranks), ["product_id", "step_order"]))
 
 
-def focused_on(applications: DataFrame, data: Admissions) -> Admissions:
-    """The tables without the submissions and forms of other applications, as far as those are cheap to leave out."""
-    wanted = IdSet(applications, "application_id")
-    return data.using(
-        application_step_submission=wanted.prefilter(data.submissions),
-        application_form_submission=wanted.prefilter(data.forms),
-    )
-
-
 def step_rows(data: Admissions) -> DataFrame:
     """Submissions of known steps: application_id, step_id, handed_in_at, step_product_id and step_order."""
     submissions = data.submissions.where(present("application_id")).withColumnRenamed("created_at", "handed_in_at")
@@ -96,7 +87,7 @@ def completed_applications(data: Admissions) -> DataFrame:
 
     `completed_at` is the first time that they did so. It is null if none of those submissions is dated.
     """
-    data = focused_on(data.applications.where(is_submitted()), data)
+    data = focus_on_applications(data, data.applications.where(is_submitted()))
     submitted = lookup(cohort_applications(data).where(is_submitted()), last_steps(data), "product_id")
     handed_in = first_submissions(data).withColumnsRenamed({"step_order": "last_step", "first_at": "completed_at"})
     return submitted.join(handed_in.drop("steps", "has_step"), ["application_id", "last_step"])

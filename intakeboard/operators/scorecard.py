@@ -15,7 +15,8 @@ from intakeboard.operators.applicants import cohort_applications
 from intakeboard.operators.cohorts import COHORT_DAY, reported_cohorts, start_counts
 from intakeboard.operators.joins import count_users, lookup
 from intakeboard.operators.predecessors import final_conditions, with_predecessor, with_previous_figures
-from intakeboard.operators.progress import completed_applications, focused_on, with_progress
+from intakeboard.operators.progress import completed_applications, with_progress
+from intakeboard.operators.scope import focus_on_applications, focus_on_cohorts
 from intakeboard.operators.stalls import with_threshold
 from intakeboard.sources.admissions import Admissions
 from intakeboard.sources.folders import materialized
@@ -110,11 +111,12 @@ def _user_counts(cohorts: DataFrame, data: Admissions) -> DataFrame:
             F.sort_array(F.collect_set(F.struct("report_date", "threshold"))).alias("reports"),
         )
     )
+    data = focus_on_cohorts(data, wanted)
     applications = data.applications.select("application_id", "product_id", "user_id", "applying_status")
     counted = data.applicants.keep(lookup(applications, wanted, "product_id"))
     completed_on = report_date("completed_at", settings)
     return count_users(
-        with_progress(counted, focused_on(counted, data)).select("*", F.inline("reports")),
+        with_progress(counted, focus_on_applications(data, applications)).select("*", F.inline("reports")),
         COHORT_DAY,
         completed=completed_on <= F.col("report_date"),
         completed_yesterday=completed_on < F.col("report_date"),

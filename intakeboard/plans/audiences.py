@@ -13,6 +13,7 @@ from intakeboard.operators.cohorts import reported_cohorts
 from intakeboard.operators.graphs import connected_components, join_in_blocks, links_by_two_users
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.progress import user_completions
+from intakeboard.operators.scope import focus_on_cohorts
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized
@@ -68,7 +69,7 @@ def exclusive_completions(spark: SparkSession, source: Source, settings: Setting
     data = Admissions(spark, source, settings)
     plan = data.families.first_match("cohort_name", "capacity")
     cohorts = materialized(reported_cohorts(data).withColumns(plan).select("product_id", "capacity"))
-    in_time = user_completions(data).where(F.col("completed_at") < moment(settings.cutoff()))
+    in_time = user_completions(focus_on_cohorts(data, cohorts)).where(F.col("completed_at") < moment(settings.cutoff()))
     finished = materialized(lookup(in_time, cohorts, "product_id", "left_semi"))
     choices = finished.groupBy("user_id").agg(F.count("*").alias("choices"))
     counts = (

@@ -25,7 +25,8 @@ from intakeboard.operators.cohorts import reported_cohorts
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.ordering import last_before, over_groups, row_number
 from intakeboard.operators.predecessors import catalogue_links
-from intakeboard.operators.progress import activity, focused_on
+from intakeboard.operators.progress import activity
+from intakeboard.operators.scope import focus_on_applications, focus_on_cohorts
 from intakeboard.operators.stalls import stall_candidates, with_threshold
 from intakeboard.settings import DEFAULTS, Settings, StallRule
 from intakeboard.sources.admissions import Admissions, Source
@@ -157,8 +158,9 @@ def reminder_list(spark: SparkSession, source: Source, settings: Settings = DEFA
     """
     data = Admissions(spark, source, replace(settings, stall_rule=StallRule.DOCUMENTED))
     cohorts = materialized(with_threshold(reported_cohorts(data), data))
+    data = focus_on_cohorts(data, cohorts)
+    data = focus_on_applications(data, data.applications.where(status() == APPLYING))
     current = lookup(data.applications, cohorts, "product_id")
-    running = current.where(status() == APPLYING)
     reminder = F.struct(
         F.abs("remaining_days").alias("days_left"),
         "application_id",
@@ -169,7 +171,7 @@ def reminder_list(spark: SparkSession, source: Source, settings: Settings = DEFA
         days_between("last_form_at", settings.today).alias("idle_days"),
     )
     stalled = (
-        stall_candidates(focused_on(running, data).using(application=running))
+        stall_candidates(data.using(application=current.where(status() == APPLYING)))
         .where(silent_step(settings.today, data.settings) < F.col("threshold"))
         .select("user_id", reminder.alias("reminder"), F.lit(False).alias("submitted"))
     )

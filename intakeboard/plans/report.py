@@ -18,7 +18,8 @@ from intakeboard.operators.cohorts import named_cohorts, open_products, reported
 from intakeboard.operators.feed import placeholders, report_messages
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.predecessors import final_counts, with_predecessor, with_previous_figures
-from intakeboard.operators.progress import focused_on, last_forms, last_steps, step_rows
+from intakeboard.operators.progress import last_forms, last_steps, step_rows
+from intakeboard.operators.scope import focus_on_cohorts
 from intakeboard.operators.scorecard import GRADES, funnel_counts, scorecards, with_lights
 from intakeboard.operators.stalls import stall_candidates, stall_counts, with_threshold
 from intakeboard.settings import DEFAULTS, Settings, StallRule
@@ -159,10 +160,8 @@ def report_restatement(spark: SparkSession, source: Source, settings: Settings =
     decided = materialized(deciding_changes(data.changes))
     # Only the cohorts that a change leaves or enters can differ.
     replaced = IdSet(decided, "application_id").prefilter(data.applications)
-    touched = IdSet(replaced.select("product_id").union(decided.select("product_id")), "product_id")
-    original = touched.prefilter(data.applications)
-    data = focused_on(original.select("application_id").union(decided.select("application_id")), data)
-    sides = {"before": original, "after": after_changes(original, decided)}
+    data = focus_on_cohorts(data, replaced.select("product_id").union(decided.select("product_id")))
+    sides = {"before": data.applications, "after": after_changes(data.applications, decided)}
     figures = ["started", "completed", "cancelled"]
     before, after = (
         funnel_counts(data.using(application=rows)).withColumnsRenamed({name: f"{name}_{side}" for name in figures})

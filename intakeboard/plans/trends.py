@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from intakeboard.functions.rules import has_allowed_name, has_closed, is_cancelled, is_live, is_submitted, present
 from intakeboard.functions.times import WEEK_DAYS, days_between, local_date, moment, month_of, report_date
 from intakeboard.operators.applicants import cohort_applications, family_applications, product_families
-from intakeboard.operators.cohorts import reported_cohorts
+from intakeboard.operators.cohorts import recruiting_products, reported_cohorts
 from intakeboard.operators.joins import count_users, lookup
 from intakeboard.operators.ordering import last_before, over_groups, row_number
 from intakeboard.operators.predecessors import catalogue_links
 from intakeboard.operators.progress import completed_applications, user_completions
+from intakeboard.operators.scope import focus_on_cohorts
 from intakeboard.operators.scorecard import completed_counts, funnel_counts, with_lights
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
@@ -161,9 +162,10 @@ def target_projection(spark: SparkSession, source: Source, settings: Settings =
     data = Admissions(spark, source, settings)
     plan = data.families.first_match("cohort_name", "family_code", "target_count")
     cohorts = reported_cohorts(data).withColumns(plan).where(present("family_code"))
+    counts = completed_counts(focus_on_cohorts(data, recruiting_products(data)), completed=0, week_ago=WEEK_DAYS)
     still_to_come = F.floor(F.col("completed_last_week") * F.col("days_left") / WEEK_DAYS)
     projections = materialized(
-        cohorts.join(completed_counts(data, completed=0, week_ago=WEEK_DAYS), "product_id", "left")
+        cohorts.join(counts, "product_id", "left")
         .fillna(0, ["completed", "week_ago"])
         .select(
             "product_id",

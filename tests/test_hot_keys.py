@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from intakeboard.jobs.changes import application_status_history
 from intakeboard.operators import ordering
 from intakeboard.operators.joins import lookup
-from intakeboard.plans import catalogue, forms, people, report, steps, trends
+from intakeboard.plans import audiences, catalogue, forms, people, report, steps, trends
 from intakeboard.sources.id_sets import IdSet
 from tests.comparing import SQL, assert_matches_sql, assert_same_rows, options, plan_of
 
@@ -110,7 +110,16 @@ def test_a_prefilter_thins_out_only_many_rows_and_never_shuffles_them(spark, ske
         assert "hashpartitioning" not in plan_of(thinned)
 
 
-@pytest.mark.parametrize("query", [report.cohort_scorecard, report.report_restatement])
+@pytest.mark.parametrize(
+    "query",
+    [
+        report.cohort_scorecard,
+        report.report_restatement,
+        trends.target_projection,
+        people.reminder_list,
+        audiences.exclusive_completions,
+    ],
+)
 def test_queries_are_unchanged_when_even_small_tables_are_prefiltered(spark, messy, monkeypatch, query):
     monkeypatch.setattr(IdSet, "prefilter", IdSet.keep)
     assert_matches_sql(query(spark, messy), messy, SQL[query.__name__])
