@@ -31,8 +31,8 @@ class _Write(NamedTuple):
     path: str
 
     @classmethod
-    def from_marker(cls, marker: str) -> _Write:
-        path = marker.removesuffix("/_SUCCESS")
+    def at(cls, folder_or_marker: str) -> _Write:
+        path = folder_or_marker.removesuffix("/_SUCCESS")
         number, kind, batch, _ = path.rsplit("/", 1)[1].split("-")
         return cls(int(number), kind, batch, path)
 
@@ -121,14 +121,16 @@ class StoredTable:
         return [write.path for write in _current(self._writes())]
 
     def superseded(self) -> list[str]:
-        """Folders that new readers no longer need, for the owner's retention policy to remove."""
+        """Folders of replaced or failed writes, for the owner's retention policy to remove."""
         writes = self._writes()
         last_batch = [write for write in writes if write.batch][-1:]
         needed = {*_current(writes), *last_batch}
-        return [write.path for write in writes if write not in needed]
+        begun = map(_Write.at, matching_paths(self.spark, f"{self.path}/[0-9]*"))
+        # A write that may still be running has a higher number than all finished ones.
+        return [write.path for write in begun if write not in needed and write.number < _next_number(writes)]
 
     def _writes(self) -> list[_Write]:
-        return [_Write.from_marker(marker) for marker in matching_paths(self.spark, f"{self.path}/*/_SUCCESS")]
+        return [_Write.at(marker) for marker in matching_paths(self.spark, f"{self.path}/*/_SUCCESS")]
 
     def _write(self, rows: DataFrame, kind: str, batch: int | None, earlier: list[_Write]) -> DataFrame:
         write = _holding(earlier, batch)
@@ -171,7 +173,7 @@ class DailyTable:
     def _newest_paths(self) -> dict[date, str]:
         markers = matching_paths(self.spark, f"{self.path}/report_date=*/*/_SUCCESS")
         return {
-            date.fromisoformat(marker.split("/")[-3].removeprefix("report_date=")): _Write.from_marker(marker).path
+            date.fromisoformat(marker.split("/")[-3].removeprefix("report_date=")): _Write.at(marker).path
             for marker in markers
         }
 

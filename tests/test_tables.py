@@ -52,8 +52,10 @@ def test_a_write_that_fails_halfway_is_never_seen(spark, tmp_path):
     with pytest.raises(PySparkException):
         table.replace(spark.range(100, numPartitions=10).select((1 / (F.col("id") - 99)).cast("long").alias("id")))
     assert content(table.read()) == [(0,), (1,)]
+    assert table.superseded() == []
     table.replace(table.read().where("id = 1"))
     assert content(table.read()) == [(1,)]
+    assert len(table.superseded()) == 2
 
 
 def test_upserts_are_compacted_and_nothing_is_removed(spark, tmp_path, pairs, monkeypatch):
