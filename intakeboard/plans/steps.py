@@ -22,6 +22,7 @@ from intakeboard.operators.progress import (
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized, measured
+from intakeboard.sources.id_sets import bit_of, block_of
 
 _APPLICATION = ["application_id", "product_id"]
 
@@ -30,28 +31,13 @@ def step_funnel(spark: SparkSession, source: Source, settings: Settings = DEFAUL
     """Per cohort and step order: how many people handed it in, got at least that far, and stopped there."""
     data = Admissions(spark, source, settings)
     step = ["product_id", "step_order"]
-    # A set of orders is no longer than the cohort's funnel, however many submissions stand behind it.
-    orders, each_order = F.collect_set("step_order").alias("orders"), F.explode("orders").alias("step_order")
-    is_furthest = F.col("step_order") == F.col("furthest")
-    counts = (
-        own_step_rows(data)
-        .groupBy(_APPLICATION)
-        .agg(orders)
-        .join(cohort_applications(data), _APPLICATION)
-        .select("product_id", "user_id", each_order)
-        .groupBy("product_id", "user_id")
-        .agg(orders)
-        .select("product_id", F.array_max("orders").alias("furthest"), each_order)
-        .groupBy(step)
-        .agg(F.count("*").alias("handed_in"), F.count_if(is_furthest).alias("stopped_here"))
-    )
     from_the_end = Window.partitionBy("product_id").orderBy(F.desc("step_order"))
     reached = F.sum("stopped_here").over(from_the_end)
     has_next_step = F.row_number().over(from_the_end) > 1
     continue_rate = F.when(has_next_step, F.try_divide(reached - F.col("stopped_here"), reached))
     return (
         step_orders(data)
-        .join(counts, step, "left")
+        .join(_people_per_step(data), step, "left")
         .fillna(0)
         .select(*step, "handed_in", reached.alias("reached"), "stopped_here", continue_rate.alias("continue_rate"))
     )
@@ -149,6 +135,36 @@ def completion_survival(spark: SparkSession, source: Source, settings: Settings
     )
 
 
+def _people_per_step(data: Admissions) -> DataFrame:
+    """Per product_id and step_order: the people who `handed_in` that step, and those of them who `stopped_here`.
+
+    A person's step orders travel as a bit mask, or as a few if they lie far apart, rather than as a row each.
+    """
+    merged = F.bit_or("orders").alias("orders")
+    last_block = F.max("block").over(Window.partitionBy("product_id", "user_id"))
+    patterns = (
+        own_step_rows(data)
+        .select(*_APPLICATION, block_of("step_order").alias("block"), bit_of("step_order").alias("orders"))
+        .groupBy(*_APPLICATION, "block")
+        .agg(merged)
+        .join(cohort_applications(data), _APPLICATION)
+        .groupBy("product_id", "user_id", "block")
+        .agg(merged)
+        .withColumn("is_last_block", F.col("block") == last_block)
+        .groupBy("product_id", "block", "orders", "is_last_block")
+        .agg(F.count("*").alias("people"))
+    )
+    steps = step_orders(data).withColumn("block", block_of("step_order"))
+    from_here_on = F.expr("shiftrightunsigned(orders, step_order & 63)")
+    stopped = F.when(F.col("is_last_block") & (from_here_on == 1), F.col("people"))
+    return (
+        lookup(patterns, steps, ["product_id", "block"])
+        .where(from_here_on.bitwiseAND(1) == 1)
+        .groupBy("product_id", "step_order")
+        .agg(F.sum("people").alias("handed_in"), F.sum(stopped).alias("stopped_here"))
+    )
+
+
 def _stages_passed(walkers: DataFrame, submissions: DataFrame, steps: DataFrame) -> DataFrame:
     """product_id and last stage passed of each application that passes one.
 

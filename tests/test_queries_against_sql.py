@@ -9,6 +9,7 @@ import pytest
 
 from intakeboard.plans import audiences, catalogue, figures, forms, people, report, stages, steps, trends
 from tests.comparing import SQL, assert_matches_sql, plan_of
+from tests.samples import messy_school, write_tables
 
 
 def queries_of(*modules):
@@ -30,6 +31,18 @@ def test_query(spark, on_every_school, query):
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
+@pytest.mark.parametrize("query", [steps.step_funnel, trends.family_payment_cube])
+def test_bit_masks_hold_scattered_and_negative_numbers(spark, tmp_path, query):
+    tables = messy_school(seed=3)
+    orders = {0: -(2**31), 1: -1, 2: 0, 3: 63, 4: 64, 10: 127, 30: 2**31 - 1}
+    user_ids = {user_id: (user_id - 80) ** 9 - 1 for user_id in range(160)}
+    tables["application_step"] = [(*step[:2], orders.get(step[2])) for step in tables["application_step"]]
+    tables["app_user"] = [(user_ids[user[0]], *user[1:]) for user in tables["app_user"]]
+    tables["application"] = [(row[0], user_ids.get(row[1]), *row[2:]) for row in tables["application"]]
+    source = write_tables(tmp_path, **tables)
+    assert_matches_sql(query(spark, source), source, SQL[query.__name__])
+
+
 @pytest.mark.parametrize("query", queries_of(stages, figures))
 def test_stage_or_figure(spark, messy, query):
     assert_matches_sql(query(spark, messy), messy, SQL[query.__name__])
