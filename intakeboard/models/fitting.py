@@ -35,9 +35,9 @@ def fit_and_score(
 ) -> DataFrame:
     """Fit a generalized linear model on the training examples, save it, and score the others with the saved model.
 
-    Training examples with equal features become one weighted example. Features made by `thresholds` have
-    only so many combinations, so the passes of the fit do not grow with the data. Every fit is saved in a new folder,
-    named by its time, under `model_folder`. Returns `shown` and `prediction`.
+    Training examples with equal features become one weighted example. Features made by `thresholds` have only so many
+    combinations, so the passes of the fit do not grow with the data. Every fit is saved in a new folder, named by its
+    time, under `model_folder`. Returns `shown` and `prediction`.
     """
     spark = examples.sparkSession
     inputs = {f"x_{name}": feature for name, feature in features.items()}
