@@ -132,6 +132,16 @@ def messy_school(seed: int) -> dict[str, list[tuple]]:
         changes += [change] * draw.choice([1, 1, 1, 2])
     draw.shuffle(changes)
 
+    # Chance rarely leaves anyone due a reminder. Of these two mailboxes with two accounts each, only the first is.
+    long_ago, name = CUTOFF - timedelta(days=9), "백엔드 야간 1기"
+    products.append((99, name, long_ago, CUTOFF + timedelta(days=3), CUTOFF + timedelta(days=30)))
+    steps += [(9901, 99, 1), (9902, 99, 2)]
+    for user_id, status in {156: "applying", 157: "Applying", 158: "applying", 159: "submitted"}.items():
+        users.append((user_id, None, "student", f"idle{user_id // 2}+{user_id}@mail.example"))
+        applications.append((user_id, user_id, 99, name, "gov_funding", status, long_ago))
+        submissions.append((user_id, 9901, long_ago))
+        forms.append((user_id, "a", long_ago))
+
     return {
         "course_family": families,
         "product": products,
