@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from io import BytesIO
+from pathlib import Path
+from threading import Lock
+from zipfile import ZipFile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from intakeboard.sources.folders import scratch_folder, write_file
+
 OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,6 +25,8 @@ OPTIONS = {
     # Recording the Python call site of every expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ARCHIVE = "intakeboard.zip"
+_SHIPPING = Lock()
 
 
 def open_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,3 +40,19 @@ def concurrently(spark: SparkSession, function: Callable, items: Iterable) -> li
     with ThreadPoolExecutor() as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
     return [call.result() for call in calls]
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library without having it installed."""
+    package = Path(__file__).parent
+    with _SHIPPING:
+        # A library that was itself imported from an archive has come through --py-files.
+        if not package.is_dir() or any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
+            return
+        content = BytesIO()
+        with ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        location = f"{scratch_folder(spark, 'library')}/{_ARCHIVE}"
+        write_file(spark, location, content.getvalue())
+        spark.sparkContext.addPyFile(location)

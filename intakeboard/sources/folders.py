@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def materialized(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into scratch space and read them back.
 
