@@ -3,12 +3,15 @@
 Two word bigram models with the same vocabulary and smoothing are counted, one on text of the wanted kind and one on
 the background. A document that costs the first fewer bits than the second resembles the wanted text.
 
-With absolute discounting by D, where v has been followed `count(v)` times by `followers(v)` different words,
+With absolute discounting by D, where `spared(v)` is the sum of what the discount takes from the pairs that begin with v,
 
-    P(w | v) = max(count(v, w) - D, 0) / count(v) + D * followers(v) / count(v) * P(w).
+    P(w | v) = (max(count(v, w) - D, 0) + spared(v) * P(w)) / count(v).
 
 So a token's loss is a cost of its word, plus a cost of its context, less a gain if the pair was seen. The costs are
 as small as the vocabulary and are broadcast. The gains grow with the corpus and stay in a table.
+
+The model of the larger corpus would be better at everything, which blurs the difference. Rather than being sampled
+down, that corpus is counted whole, and its counts are scaled to the size of the smaller one.
 """
 
 from __future__ import annotations
@@ -66,26 +69,29 @@ def train_models(
     )
     counts = materialized(counted.fillna(0).groupBy("pair").agg(*(F.sum(name).alias(name) for name in MODELS)))
     counts = counts.withColumns({"context": F.expr(f"pair div {symbols}"), "word": F.col("pair") % symbols})
-    totals = [total for name in MODELS for total in (F.sum(name), F.count_if(F.col(name) > 0))]
+    sizes = [size or 0 for size in counts.agg(*map(F.sum, MODELS)).first()]
+    rates = {name: min(filter(None, sizes)) / size if size else 1.0 for name, size in zip(MODELS, sizes, strict=True)}
+    scaled = {name: F.col(name) * rate for name, rate in rates.items()}
+    totals = [F.sum(part) for count in scaled.values() for part in (count, F.least(count, F.lit(discount)))]
     seen = counts.groupBy("context").agg(*totals).toArrow()
-    uses, followers = np.zeros((2, len(MODELS), symbols))
-    uses[:, seen["context"]], followers[:, seen["context"]] = seen.columns[1::2], seen.columns[2::2]
+    uses, spared = np.zeros((2, len(MODELS), symbols))
+    uses[:, seen["context"]], spared[:, seen["context"]] = seen.columns[1::2], seen.columns[2::2]
 
     # The boundary ends each document and opens the next, so a symbol is as often a word as it is a context.
     chances = (uses + 1) / (uses.sum(axis=1, keepdims=True) + symbols)
-    escapes = np.where(uses > 0, discount * followers / np.maximum(uses, 1), 1)
+    escapes = np.divide(spared, uses, out=np.ones_like(uses), where=uses > 0)
     costs = np.rint(-np.log2(chances * escapes) * UNITS_PER_BIT).astype(np.int64)
 
-    for key, suffix, values in [("context", "followers", followers), ("word", "chance", chances)]:
+    for key, suffix, values in [("context", "spared", spared), ("word", "chance", chances)]:
         table = pa.table([np.arange(symbols), *values], names=[key, *(f"{name}_{suffix}" for name in MODELS)])
         counts = counts.join(F.broadcast(target.sparkSession.createDataFrame(table)), key)
 
     def gain(name: str) -> Column:
-        ratio = F.try_divide(F.col(name) - discount, discount * F.col(f"{name}_followers") * F.col(f"{name}_chance"))
+        ratio = F.try_divide(scaled[name] - discount, F.col(f"{name}_spared") * F.col(f"{name}_chance"))
         return F.rint(F.log2(1 + F.greatest(ratio, F.lit(0.0))) * UNITS_PER_BIT).cast("long").alias(name)
 
-    share = (F.col("background") / max(uses[1].sum(), 1)).alias("share")
-    gains = counts.where(F.greatest(*MODELS) > discount).select("pair", share, *map(gain, MODELS))
+    share = (F.col("background") / max(sizes[1], 1)).alias("share")
+    gains = counts.where(F.greatest(*scaled.values()) > discount).select("pair", share, *map(gain, MODELS))
     return MatchedModels(vocabulary, context.broadcast(costs), materialized(gains))
 
 
