@@ -104,7 +104,11 @@ class _Meter:
         words = IDENTIFIER_WORDS
         spellings = ["_".join(words).upper(), "".join(map(str.title, words)), "-".join(words), "_".join(words)]
         dictionary = zstandard.ZstdCompressionDict(" ".join(spellings).encode(), zstandard.DICT_TYPE_RAWCONTENT)
-        self._compressor = zstandard.ZstdCompressor(level=15, dict_data=dictionary, write_content_size=False)
+        # The optimal parsers would recode the context because of what follows it, which blurs the difference.
+        lazy = zstandard.ZstdCompressionParameters.from_level(
+            9, source_size=8192, strategy=zstandard.STRATEGY_LAZY2, write_content_size=False
+        )
+        self._compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=lazy)
         self._context_chars = context_chars
 
     def novelty(self, text: str, start: int, end: int) -> float:
