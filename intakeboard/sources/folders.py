@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import tempfile
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[DataFrame]] = ContextVar("made_in_scope")
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
@@ -33,6 +39,14 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
 
 
+def move_folder(spark: SparkSession, folder: str, into: str) -> None:
+    """Make a folder a subfolder of another one."""
+    file_system, path = _locate(spark, folder)
+    _, target = _locate(spark, f"{into}/{path.getName()}")
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(path, target)):
+        raise OSError(f"Cannot move {folder} into {into}")
+
+
 def materialized(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into scratch space and read them back.
 
@@ -40,9 +54,32 @@ def materialized(rows: DataFrame) -> DataFrame:
     and its real size lets Spark choose the joins that follow.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'interim')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "interim")
+    rows.write.parquet(f"{folder}/rows")
+    copy = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[copy] = folder
+    _made_in_scope.get([]).append(copy)
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove the scratch folders of results of `materialized` that nothing will read again."""
+    for copy in copies:
+        if folder := _folder_of.pop(copy, None):
+            file_system, path = _locate(copy.sparkSession, folder)
+            file_system.delete(path, True)
+
+
+@contextmanager
+def interim_scope() -> Iterator[None]:
+    """Release everything that this thread materializes within the block when the block ends."""
+    copies: list[DataFrame] = []
+    token = _made_in_scope.set(copies)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        release(*copies)
 
 
 def measured(rows: DataFrame) -> DataFrame:
