@@ -44,44 +44,28 @@ def day_counters(day: str | date) -> dict[str, Column]:
 def open_products(data: Admissions, days: Sequence[date] = ()) -> DataFrame:
     """Recruiting, state-funded products without a blocked word; of several with one name, the lowest id."""
     candidates = recruiting_products(data, days).where(has_allowed_name(data.settings))
-    product = F.struct("product_id", "product_name", "apply_start_date", "apply_end_date")
-    return (
-        candidates.join(funded_product_ids(data), "product_id", "left_semi")
-        .groupBy("report_date", F.lower("product_name"))
-        .agg(F.min(product).alias("kept"))
-        .select("report_date", "kept.*")
-        .withColumns(day_counters("report_date"))
-    )
+    return _one_per_name(candidates.join(funded_product_ids(data), "product_id", "left_semi"))
 
 
-def start_counts(data: Admissions, days: Sequence[date] = ()) -> DataFrame:
-    """Each cohort's name and its applications before the day's cutoff and the one before.
+def start_counts(data: Admissions) -> DataFrame:
+    """Each cohort's name and its applications before today's cutoff and the one before.
 
-    A cohort goes by the lowest name that its applicants' applications carry, and has no row without one. The counts
-    are rows, not people: they include cancelled and repeated attempts.
+    A cohort goes by the lowest name that its applicants' applications carry, and has no row without one.
     """
-    settings = data.settings
-    days = days or [settings.today]
-    # Applications that every report counts as yesterday's share one group. Names stay grouping keys at this level
-    # because Spark has to sort its input to take the minimum of a string.
-    first_counted = F.greatest(report_date("created_at", settings), F.lit(min(days) - timedelta(days=1)))
-    arrivals = (
-        cohort_applications(data)
-        .where(F.col("created_at") < moment(settings.on(max(days)).cutoff()))
-        .groupBy("product_id", "product_name", first_counted.alias("first_counted"))
-        .count()
-    )
-    is_older = F.col("first_counted") < F.col("report_date")
+    today, yesterday = (F.col("created_at") < moment(data.settings.cutoff(days_back)) for days_back in (0, 1))
+    # Names stay grouping keys at first, because Spark has to sort its input to take the minimum of a string.
     return (
-        arrivals.withColumn("report_date", each_of(days))
-        .where(F.col("first_counted") <= F.col("report_date"))
-        .groupBy(COHORT_DAY)
+        cohort_applications(data)
+        .where(today)
+        .groupBy("product_id", "product_name")
+        .agg(F.count("*").alias("today"), F.count_if(yesterday).alias("yesterday"))
+        .groupBy("product_id")
         .agg(
             F.min("product_name").alias("cohort_name"),
-            F.sum("count").alias("started"),
-            F.sum(F.when(is_older, F.col("count")).otherwise(0)).alias("started_yesterday"),
+            F.sum("today").alias("started"),
+            F.sum("yesterday").alias("started_yesterday"),
         )
-        .where(present("cohort_name"))
+        .where(present("cohort_name", "started"))
     )
 
 
@@ -91,7 +75,37 @@ def named_cohorts(data: Admissions) -> DataFrame:
 
 
 def reported_cohorts(data: Admissions, days: Sequence[date] = ()) -> DataFrame:
-    """Open cohorts that have a name, with their day counters and started counts."""
-    data = focus_on_cohorts(data, recruiting_products(data, days))
-    counters = open_products(data, days).select(*COHORT_DAY, "elapsed_days", "remaining_days")
-    return counters.join(start_counts(data, days), COHORT_DAY)
+    """Open cohorts that have a name, with their day counters and started counts, from one pass over the applications.
+
+    The counts are rows, not people: they include cancelled and repeated attempts.
+    """
+    settings = data.settings
+    days = days or [settings.today]
+    candidates = recruiting_products(data, days).where(has_allowed_name(settings))
+    applications = data.applicants.flag(focus_on_cohorts(data, candidates).applications, "by_applicant")
+    # Applications that every report counts as yesterday's share one group, and so do those that no report counts.
+    is_counted = F.col("by_applicant") & (F.col("created_at") < moment(settings.on(max(days)).cutoff()))
+    first_counted = F.greatest(report_date("created_at", settings), F.lit(min(days) - timedelta(days=1)))
+    arrivals = applications.groupBy("product_id", "product_name", F.when(is_counted, first_counted).alias("since")).agg(
+        F.count("*").alias("count"), F.bool_or(is_funded(settings)).alias("funded")
+    )
+    counts_today, counted_yesterday = F.col("since") <= F.col("report_date"), F.col("since") < F.col("report_date")
+    starts = (
+        arrivals.withColumn("report_date", each_of(days))
+        .groupBy(COHORT_DAY)
+        .agg(
+            F.bool_or("funded").alias("funded"),
+            F.min(F.when(counts_today, F.col("product_name"))).alias("cohort_name"),
+            F.sum(F.when(counts_today, F.col("count"))).alias("started"),
+            F.sum(F.when(counted_yesterday, F.col("count")).otherwise(0)).alias("started_yesterday"),
+        )
+    )
+    cohorts = _one_per_name(candidates.join(starts.where("funded"), COHORT_DAY)).where(present("cohort_name"))
+    return cohorts.select(*COHORT_DAY, "elapsed_days", "remaining_days", "cohort_name", "started", "started_yesterday")
+
+
+def _one_per_name(products: DataFrame) -> DataFrame:
+    """Per report_date and product_name in any case, the row with the lowest id, and its day counters."""
+    product = F.struct("product_id", *products.drop(*COHORT_DAY).columns)
+    kept = products.groupBy("report_date", F.lower("product_name")).agg(F.min(product).alias("kept"))
+    return kept.select("report_date", "kept.*").withColumns(day_counters("report_date"))

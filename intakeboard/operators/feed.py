@@ -29,7 +29,10 @@ def placeholders(cohorts: DataFrame, data: Admissions) -> DataFrame:
 
 
 def report_messages(scorecard: DataFrame, data: Admissions) -> DataFrame:
-    """Today's messages, numbered from 1: the header if wanted, the cohorts by name, the placeholders, the notice."""
+    """Today's messages, numbered from 1: the header if wanted, the cohorts by name, the placeholders, the notice.
+
+    A message's `subject` says what it is about. Unlike its position, it stays the same when the day is run again.
+    """
     settings = data.settings
     one_row = data.spark.range(1, numPartitions=1)
 
@@ -59,4 +62,5 @@ def report_messages(scorecard: DataFrame, data: Admissions) -> DataFrame:
         F.lit(settings.channel).alias("channel"),
         F.lit(settings.sender).alias("sender"),
         "message_text",
+        F.concat_ws(" ", "section", F.coalesce(F.col("product_id").cast("string"), "name")).alias("subject"),
     )

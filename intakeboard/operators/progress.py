@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from intakeboard.functions.rules import is_submitted, present
 from intakeboard.operators.applicants import cohort_applications
 from intakeboard.operators.joins import lookup
-from intakeboard.operators.scope import focus_on_applications
 from intakeboard.sources.admissions import Admissions
 from intakeboard.sources.folders import materialized
 
@@ -55,13 +54,10 @@ def own_step_rows(data: Admissions) -> DataFrame:
 
 
 def first_submissions(data: Admissions) -> DataFrame:
-    """Per application_id and step_order handed in: the number of `steps`, and `first_at`, null if none is dated."""
-    return (
-        step_rows(data)
-        .groupBy("application_id", "step_order")
-        .agg(F.count_distinct("step_id").alias("steps"), F.min("handed_in_at").alias("first_at"))
-        .withColumn("has_step", F.lit(True))
-    )
+    """Per application_id and known step handed in: its step_order, and `first_at`, null if no submission is dated."""
+    submissions = data.submissions.where(present("application_id", "step_id"))
+    firsts = submissions.groupBy("application_id", "step_id").agg(F.min("created_at").alias("first_at"))
+    return lookup(firsts, data.steps.drop("product_id"), "step_id").drop("step_id").withColumn("has_step", F.lit(True))
 
 
 def step_ranges(data: Admissions) -> DataFrame:
@@ -87,10 +83,9 @@ def completed_applications(data: Admissions) -> DataFrame:
 
     `completed_at` is the first time that they did so. It is null if none of those submissions is dated.
     """
-    data = focus_on_applications(data, data.applications.where(is_submitted()))
     submitted = lookup(cohort_applications(data).where(is_submitted()), last_steps(data), "product_id")
-    handed_in = first_submissions(data).withColumnsRenamed({"step_order": "last_step", "first_at": "completed_at"})
-    return submitted.join(handed_in.drop("steps", "has_step"), ["application_id", "last_step"])
+    handed_in = step_rows(data).groupBy("application_id", F.col("step_order").alias("last_step"))
+    return submitted.join(handed_in.agg(F.min("handed_in_at").alias("completed_at")), ["application_id", "last_step"])
 
 
 def user_completions(data: Admissions) -> DataFrame:
@@ -110,7 +105,7 @@ def with_progress(applications: DataFrame, data: Admissions) -> DataFrame:
         applications.join(first_submissions(data), "application_id", "left")
         .groupBy(applications.columns)
         .agg(
-            F.coalesce(F.sum("steps"), F.lit(0)).alias("steps_done"),
+            F.count("has_step").alias("steps_done"),
             *_step_range(),
             F.min(F.when(completes, F.col("first_at"))).alias("completed_at"),
         )

@@ -1,25 +1,29 @@
-"""Leaving out, at the scan, rows that a query would ignore anyway.
-
-This is a shortcut, taken only where it needs no shuffle. A query must give the same result if it gets all rows back.
-"""
+"""Leaving out rows that a query would ignore anyway, before they meet any other table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from intakeboard.sources.admissions import Admissions
+from intakeboard.sources.folders import materialized
 from intakeboard.sources.id_sets import IdSet
 
 
 def focus_on_cohorts(data: Admissions, cohorts: DataFrame) -> Admissions:
     """Leave out the applications to other products."""
-    return data.using(application=IdSet(cohorts, "product_id").prefilter(data.applications))
+    return data.using(application=IdSet(cohorts, "product_id").keep(data.applications))
 
 
 def focus_on_applications(data: Admissions, applications: DataFrame) -> Admissions:
     """Leave out the step submissions and forms of other applications."""
     wanted = IdSet(applications, "application_id")
     return data.using(
-        application_step_submission=wanted.prefilter(data.submissions),
-        application_form_submission=wanted.prefilter(data.forms),
+        application_step_submission=wanted.keep(data.submissions),
+        application_form_submission=wanted.keep(data.forms),
     )
+
+
+def narrowed_to(data: Admissions, cohorts: DataFrame, wanted: Column) -> Admissions:
+    """Keep only the wanted applications to some cohorts, and their step submissions and forms."""
+    applications = materialized(focus_on_cohorts(data, cohorts).applications.where(wanted))
+    return focus_on_applications(data.using(application=applications), applications)

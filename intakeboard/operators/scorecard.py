@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakeboard.functions.grading import capacity_light, conversion_light, percent, target_light
-from intakeboard.functions.rules import is_cancelled, silent_step
+from intakeboard.functions.rules import is_cancelled, is_live, is_submitted, present, silent_step
 from intakeboard.functions.times import moment, report_date
 from intakeboard.operators.applicants import cohort_applications
-from intakeboard.operators.cohorts import COHORT_DAY, reported_cohorts, start_counts
+from intakeboard.operators.cohorts import COHORT_DAY, reported_cohorts
 from intakeboard.operators.joins import count_users, lookup
 from intakeboard.operators.predecessors import final_conditions, with_predecessor, with_previous_figures
 from intakeboard.operators.progress import completed_applications, with_progress
-from intakeboard.operators.scope import focus_on_applications, focus_on_cohorts
 from intakeboard.operators.stalls import with_threshold
 from intakeboard.sources.admissions import Admissions
 from intakeboard.sources.folders import materialized
+from intakeboard.sources.id_sets import IdSet
 
 FUNNEL_COUNTS = [
     "started",
@@ -70,12 +70,22 @@ def completed_counts(data: Admissions, **days_back: int) -> DataFrame:
 
 def funnel_counts(data: Admissions) -> DataFrame:
     """Today's started, completed and cancelled counts and conversion rate of every named cohort, open or not."""
-    cancellations = cohort_applications(data).where(is_cancelled())
+    today, yesterday = (F.col("created_at") < moment(data.settings.cutoff(days_back)) for days_back in (0, 1))
+    name, canceller = F.when(today, F.col("product_name")), F.when(is_cancelled(), F.col("user_id"))
     counts = (
-        start_counts(data)
+        cohort_applications(data)
+        .groupBy("product_id", name.alias("name"), canceller.alias("canceller"))
+        .agg(F.count_if(today).alias("today"), F.count_if(yesterday).alias("yesterday"))
+        .groupBy("product_id")
+        .agg(
+            F.min("name").alias("cohort_name"),
+            F.sum("today").alias("started"),
+            F.sum("yesterday").alias("started_yesterday"),
+            F.count_distinct("canceller").alias("cancelled"),
+        )
+        .where(present("cohort_name"))
         .join(completed_counts(data, completed=0, completed_yesterday=1), "product_id", "left")
-        .join(count_users(cancellations, ["product_id"], cancelled=F.lit(True)), "product_id", "left")
-        .fillna(0, ["completed", "completed_yesterday", "cancelled"])
+        .fillna(0, ["completed", "completed_yesterday"])
     )
     return with_rates(counts).select("product_id", "cohort_name", *FUNNEL_COUNTS, "conversion_pct")
 
@@ -111,12 +121,19 @@ def _user_counts(cohorts: DataFrame, data: Admissions) -> DataFrame:
             F.sort_array(F.collect_set(F.struct("report_date", "threshold"))).alias("reports"),
         )
     )
-    data = focus_on_cohorts(data, wanted)
     applications = data.applications.select("application_id", "product_id", "user_id", "applying_status")
-    counted = data.applicants.keep(lookup(applications, wanted, "product_id"))
+    is_reported = F.isnotnull(F.array_max("reports.report_date"))
+    counted = materialized(data.applicants.keep(lookup(applications, wanted, "product_id").where(is_reported | is_live())))
+    # Of a predecessor, only the steps of submitted applications matter, and no forms.
+    with_steps = IdSet(counted.where(is_reported | is_submitted()), "application_id")
+    with_forms = IdSet(counted.where(is_reported), "application_id")
+    data = data.using(
+        application_step_submission=with_steps.keep(data.submissions),
+        application_form_submission=with_forms.keep(data.forms),
+    )
     completed_on = report_date("completed_at", settings)
     return count_users(
-        with_progress(counted, focus_on_applications(data, applications)).select("*", F.inline("reports")),
+        with_progress(counted, data).select("*", F.inline("reports")),
         COHORT_DAY,
         completed=completed_on <= F.col("report_date"),
         completed_yesterday=completed_on < F.col("report_date"),

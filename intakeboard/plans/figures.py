@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from intakeboard.operators.cohorts import named_cohorts
+from intakeboard.operators.cohorts import named_cohorts, start_counts
 from intakeboard.operators.progress import last_steps
 from intakeboard.operators.stalls import with_threshold
 from intakeboard.plans.report import (
@@ -23,12 +23,12 @@ from intakeboard.sources.admissions import Admissions, Source
 
 def started(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Applications of any status created before today's cutoff, and the name that they give the cohort."""
-    return cohort_funnel_counts(spark, source, settings).select("product_id", "cohort_name", "started")
+    return start_counts(Admissions(spark, source, settings)).select("product_id", "cohort_name", "started")
 
 
 def started_yesterday(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Applications created before yesterday's cutoff."""
-    return cohort_funnel_counts(spark, source, settings).select("product_id", "started_yesterday")
+    return start_counts(Admissions(spark, source, settings)).select("product_id", "started_yesterday")
 
 
 def completed(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from intakeboard.functions.messages import cohort_text
 from intakeboard.functions.names import digits_of
-from intakeboard.functions.rules import holds, is_cancelled, is_idle, is_staff, is_submitted, present, silent_step
+from intakeboard.functions.rules import holds, is_cancelled, is_staff, is_submitted, silent_step
 from intakeboard.functions.times import days_between
 from intakeboard.operators.changes import after_changes, deciding_changes
 from intakeboard.operators.cohorts import named_cohorts, open_products, reported_cohorts
@@ -19,7 +19,7 @@ from intakeboard.operators.feed import placeholders, report_messages
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.predecessors import final_counts, with_predecessor, with_previous_figures
 from intakeboard.operators.progress import last_forms, last_steps, step_rows
-from intakeboard.operators.scope import focus_on_cohorts
+from intakeboard.operators.scope import focus_on_applications, focus_on_cohorts
 from intakeboard.operators.scorecard import GRADES, funnel_counts, scorecards, with_lights
 from intakeboard.operators.stalls import stall_candidates, stall_counts, with_threshold
 from intakeboard.settings import DEFAULTS, Settings, StallRule
@@ -66,13 +66,12 @@ def stalled_documented(spark: SparkSession, source: Source, settings: Settings =
 
 
 def stalled_users(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """The people behind the report's stall count, for follow-up.
+    """The people behind the report's stall count under the stall rule of the settings, for follow-up.
 
     Each comes with the highest step handed in below the threshold and the last form of their stalled applications.
     """
     data = Admissions(spark, source, settings)
     cohorts = materialized(with_threshold(named_cohorts(data), data))
-    idle_forms = last_forms(data).where(is_idle("last_form_at", settings.today, settings))
     applications = lookup(data.applications, cohorts.select("product_id", "threshold"), "product_id")
     early_orders = F.filter("orders", lambda order: order < F.col("threshold"))
     reached = (
@@ -80,8 +79,8 @@ def stalled_users(spark: SparkSession, source: Source, settings: Settings = DEFA
         .groupBy("application_id")
         .agg(F.collect_set("step_order").alias("orders"))
         .join(applications, "application_id")
+        .withColumns({"min_step": F.array_min("orders"), "max_step": F.array_max("orders")})
         .withColumn("step_reached", F.array_max(early_orders))
-        .where(present("step_reached"))
     )
     form = F.struct(
         F.col("last_form_id").alias("form_id"),
@@ -89,7 +88,8 @@ def stalled_users(spark: SparkSession, source: Source, settings: Settings = DEFA
         F.col("last_form_at").alias("submitted_at"),
     )
     people = (
-        reached.join(idle_forms, "application_id")
+        reached.join(last_forms(data), "application_id")
+        .where(silent_step(settings.today, settings) < F.col("threshold"))
         .groupBy("product_id", "user_id")
         .agg(F.max("step_reached").alias("step_reached"), F.max(form).alias("form"))
     )
@@ -159,9 +159,12 @@ def report_restatement(spark: SparkSession, source: Source, settings: Settings =
     data = Admissions(spark, source, settings)
     decided = materialized(deciding_changes(data.changes))
     # Only the cohorts that a change leaves or enters can differ.
-    replaced = IdSet(decided, "application_id").prefilter(data.applications)
-    data = focus_on_cohorts(data, replaced.select("product_id").union(decided.select("product_id")))
-    sides = {"before": data.applications, "after": after_changes(data.applications, decided)}
+    replaced = IdSet(decided, "application_id").keep(data.applications)
+    affected = focus_on_cohorts(data, replaced.select("product_id").union(decided.select("product_id")))
+    applications = materialized(affected.applications)
+    submitted = applications.unionByName(decided, allowMissingColumns=True).where(is_submitted())
+    data = data.using(application_step_submission=materialized(focus_on_applications(data, submitted).submissions))
+    sides = {"before": applications, "after": after_changes(applications, decided)}
     figures = ["started", "completed", "cancelled"]
     before, after = (
         funnel_counts(data.using(application=rows)).withColumnsRenamed({name: f"{name}_{side}" for name in figures})
@@ -187,7 +190,7 @@ def placeholder_messages(spark: SparkSession, source: Source, settings: Settings
 def report_feed(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """A preview of today's report: all its messages in order, without storing them."""
     data = Admissions(spark, source, settings)
-    return report_messages(scorecards(data), data)
+    return report_messages(scorecards(data), data).drop("subject")
 
 
 def report_header(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,6 +8,8 @@ from enum import StrEnum
 
 from intakeboard.functions.families import Family
 
+SAMPLE_TIME = datetime(2024, 1, 31, 6)
+
 
 class StallRule(StrEnum):
     """Which applications count as stalled."""
@@ -35,19 +37,19 @@ class Settings:
     """Settings of one run.
 
     `as_of` is the only clock that the library knows, so equal settings give equal results. Like all stored times it
-    is UTC. It defaults to the time of the January 2024 snapshot; the command line passes the current time instead.
+    is UTC. Left out, it is the time of the sample snapshots, and every run warns about that.
     Any `families` given here take the place of the source's course_family table.
     """
 
-    as_of: datetime = datetime(2024, 1, 31, 6)
+    as_of: datetime = SAMPLE_TIME
     utc_offset_hours: int = 9
     cutoff_local_hour: int = 10
 
     staff_role: str = "admin"
     staff_domain: str = "staff.example"
     funded_payment: str = "gov_funding"
-    # Words that mark a product as a test, a copy or a payment item rather than a real cohort.
-    blocked_words: tuple[str, ...] = ("test", "테스트", "copy", "결제")
+    # Words that mark a product as a test, a copy, a payment item or a partner's own course rather than a real cohort.
+    blocked_words: tuple[str, ...] = ("test", "테스트", "copy", "결제", "빗썸")
 
     idle_limit_days: int = 7
     stall_rule: StallRule = StallRule.REPORTED

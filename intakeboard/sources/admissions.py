@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import warnings
+from contextvars import Context
 from copy import copy
 from dataclasses import dataclass
 from functools import cache, partial
@@ -14,7 +16,7 @@ from pyspark.sql.types import StructType
 from intakeboard.functions.families import Families
 from intakeboard.functions.rules import is_staff
 from intakeboard.session import concurrently
-from intakeboard.settings import DEFAULTS, Settings
+from intakeboard.settings import DEFAULTS, SAMPLE_TIME, Settings
 from intakeboard.sources.id_sets import IdSet
 from intakeboard.sources.schemas import SCHEMAS, SchemaError, family_table, schema_faults
 from intakeboard.sources.tables import StoredTable
@@ -53,6 +55,8 @@ class Admissions:
     """The tables and settings of one run. A table, or anything derived from it here, is made once, on first use."""
 
     def __init__(self, spark: SparkSession, source: Source, settings: Settings = DEFAULTS):
+        if settings.as_of is SAMPLE_TIME:
+            warnings.warn(f"No as_of was given in the settings, so this run is for {SAMPLE_TIME}", stacklevel=3)
         self.spark = spark
         self.source = ParquetFolder(os.fspath(source)) if isinstance(source, str | os.PathLike) else source
         self.settings = settings
@@ -113,6 +117,10 @@ class Admissions:
     def changes(self) -> DataFrame:
         return self.table("application_change")
 
+    @property
+    def status_log(self) -> DataFrame:
+        return self.table("application_status_log")
+
     @property
     def families(self) -> Families:
         return self._families_in(self.table("course_family"))
@@ -127,4 +135,5 @@ class Admissions:
 
 
 def _applicant_ids(users: DataFrame, settings: Settings) -> IdSet:
-    return IdSet(users.where(~is_staff(settings)), "user_id")
+    # The set serves the whole run, so it is made outside any interim scope.
+    return Context().run(IdSet, users.where(~is_staff(settings)), "user_id")

@@ -6,12 +6,10 @@ each, which is still exact.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intakeboard.sources.folders import fits_broadcast, measured
+from intakeboard.sources.folders import measured
 
 
 def block_of(key: str) -> Column:
@@ -32,7 +30,8 @@ class IdSet:
     """
 
     def __init__(self, members: DataFrame, key: str):
-        self._members = members
+        blocks = members.groupBy(block_of(key).alias("_block"))
+        self._masks = measured(blocks.agg(F.bit_or(bit_of(key)).alias("_mask")))
         self._key = key
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -43,17 +42,9 @@ class IdSet:
         """The rows whose id is null or not in the set."""
         return self._join(rows, "left_anti")
 
-    def prefilter(self, rows: DataFrame) -> DataFrame:
-        """Thin out rows that a later step would ignore anyway, so that fewer of them are shuffled.
-
-        This is `keep` if the rows are many and the set is small enough to broadcast. Otherwise all rows stay.
-        """
-        return self.keep(rows) if not fits_broadcast(rows) and fits_broadcast(self._masks) else rows
-
-    @cached_property
-    def _masks(self) -> DataFrame:
-        blocks = self._members.groupBy(block_of(self._key).alias("_block"))
-        return measured(blocks.agg(F.bit_or(bit_of(self._key)).alias("_mask")))
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with a column that says whether their id is in the set."""
+        return self._join(rows, "left").withColumn(name, F.isnotnull("_mask")).drop("_block", "_mask")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         same_block = F.bitwise_not(block_of(self._key)) == F.bitwise_not("_block")

@@ -49,6 +49,7 @@ SCHEMAS = {
     "application_change": columns(
         change_id=BIGINT, application_id=BIGINT, change_kind=TEXT, changed_at=TIME, **_APPLICATION_VALUES
     ),
+    "application_status_log": columns(log_id=BIGINT, application_id=BIGINT, applying_status=TEXT, changed_at=TIME),
     "course_family": columns(
         family_code=TEXT,
         priority=INT,

@@ -142,6 +142,13 @@ def messy_school(seed: int) -> dict[str, list[tuple]]:
         submissions.append((user_id, 9901, long_ago))
         forms.append((user_id, "a", long_ago))
 
+    log = []
+    for log_id in range(1, 1500):
+        application_id, *_, created_at = draw.choice([*applications[:500], *applications[:3] * 20, (7, None)])
+        status = maybe(draw.choice([*statuses, *["cancelled"] * 5]))
+        log += [(log_id, application_id, status, near(created_at, [-1, 0, 0, 1, 2, 7, 14]))] * draw.choice([1, 1, 1, 2])
+    draw.shuffle(log)
+
     return {
         "course_family": families,
         "product": products,
@@ -151,6 +158,7 @@ def messy_school(seed: int) -> dict[str, list[tuple]]:
         "application_step_submission": submissions,
         "application_form_submission": [(2**33 + number, *form) for number, form in enumerate(forms)],
         "application_change": changes,
+        "application_status_log": log,
     }
 
 
