@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep a stored table current from feeds of arriving rows.
 
 A feed is a folder `<feeds>/<table>` into which Parquet files arrive. A job takes in everything that has arrived since
-its last run, stores the result under its destination and returns it; schedule it as often as you need. Step
-submissions and changes may be delivered more than once, applications and forms only once.
+its last run, stores the result under its destination and returns it; schedule it as often as you need. Any row may
+be delivered more than once.
 
 Rows may be any number of days late and must still count. No watermark could ever let Spark's state store forget them,
 so the jobs keep their state in stored tables instead, and a batch picks out only the rows of the ids that it touches.

@@ -11,7 +11,7 @@ from intakeboard.sources.admissions import Admissions
 from intakeboard.sources.id_sets import IdSet
 from intakeboard.sources.schemas import BIGINT, TIME, columns
 from intakeboard.sources.tables import StoredTable
-from intakeboard.streaming.feeds import drain, read_feed
+from intakeboard.streaming.feeds import drain, first_deliveries, read_feed
 
 SESSION_GAP_MINUTES = 30
 
@@ -52,7 +52,8 @@ def keep_form_sessions(data: Admissions, feeds: str, destination: str) -> DataFr
     result = StoredTable(spark, f"{folder}/result", ["application_id"], session)
 
     def apply_batch(forms: DataFrame, batch: int) -> None:
-        touched = IdSet(slots.append(_slot_summaries(forms), batch), "application_id")
+        new = first_deliveries(forms, "form_id", folder, batch)
+        touched = IdSet(slots.append(_slot_summaries(new), batch), "application_id")
         result.upsert(_sessions(slots.read(touched)), batch)
 
     drain(read_feed(spark, feeds, "application_form_submission"), folder, apply_batch)

@@ -11,7 +11,7 @@ from intakeboard.functions.rules import holds, present
 from intakeboard.functions.times import hours, moment
 from intakeboard.operators.applicants import counted_applications
 from intakeboard.operators.joins import lookup
-from intakeboard.operators.ordering import top_ranked
+from intakeboard.operators.ordering import over_groups, row_number
 from intakeboard.operators.progress import user_completions
 from intakeboard.operators.stalls import form_dates, silences
 from intakeboard.settings import Bands
@@ -20,7 +20,7 @@ from intakeboard.sources.folders import materialized
 from intakeboard.sources.id_sets import IdSet
 from intakeboard.sources.schemas import BIGINT, DATE, TEXT, TIME, columns
 from intakeboard.sources.tables import StoredTable
-from intakeboard.streaming.feeds import drain, read_feed, read_feeds, rows_of
+from intakeboard.streaming.feeds import drain, first_deliveries, not_yet_delivered, read_feed, read_feeds, rows_of
 
 QUEUE_FRONT = columns(product_id=BIGINT, user_id=BIGINT, completed_at=TIME, place=BIGINT)
 MILESTONE = columns(product_id=BIGINT, milestone=TEXT, needed=BIGINT, reached_at=TIME)
@@ -47,12 +47,13 @@ def keep_light_changes(data: Admissions, feeds: str, destination: str) -> DataFr
 
     def apply_batch(submissions: DataFrame, batch: int) -> None:
         person = ["product_id", "user_id"]
-        applications = IdSet(submissions, "application_id").prefilter(data.applications)
+        applications = IdSet(submissions, "application_id").keep(data.applications)
         arrived = data.using(application=applications, application_step_submission=submissions)
         finished = materialized(user_completions(arrived))
         queued = front.read(IdSet(finished, "product_id"))
         queues = finished.union(queued.drop("place")).groupBy(person).agg(F.min("completed_at").alias("completed_at"))
-        fronts = top_ranked(queues, "product_id", ["completed_at", "user_id"], last_place, "place")
+        ranked = over_groups(queues, ["product_id"], ["completed_at", "user_id"], finished, place=row_number())
+        fronts = ranked.where(F.col("place") <= last_place)
         placed = front.upsert(fronts, batch).withColumnsRenamed({"place": "needed", "completed_at": "reached_at"})
         result.upsert(placed.join(milestones, ["product_id", "needed"]).select(MILESTONE.fieldNames()), batch)
 
@@ -79,7 +80,7 @@ def keep_stall_alerts(data: Admissions, feeds: str, destination: str) -> DataFra
         known = result.read(touched).select("application_id", F.col("dates").alias("known"))
         updated = (
             form_dates(forms)
-            .join(data.applicants.keep(touched.prefilter(data.applications)), "application_id", "left_semi")
+            .join(data.applicants.keep(touched.keep(data.applications)), "application_id", "left_semi")
             .join(known, "application_id", "left")
             .select("application_id", F.sort_array(F.array_union("dates", F.coalesce("known", "dates"))).alias("dates"))
         )
@@ -103,31 +104,33 @@ def keep_first_step_waits(data: Admissions, feeds: str, destination: str, within
     """Each application with its first step of the first day, from the application and step submission feeds.
 
     The outcome is 'begun' with such a step. Without one it is 'remind' if the day was over at `as_of`, else 'waiting'.
-    Only the submissions whose application has not arrived are kept for later batches.
+    Submissions are kept for later batches only for as long as their application has not arrived.
     """
     spark, folder = data.spark, f"{destination}/first_step_waits"
     result = StoredTable(spark, f"{folder}/result", ["application_id"], FIRST_STEP)
-    unmatched = StoredTable(spark, f"{folder}/unmatched", schema=UNMATCHED_STEP)
+    unmatched = StoredTable(spark, f"{folder}/unmatched", UNMATCHED_STEP.fieldNames(), UNMATCHED_STEP)
     deadline = F.col("created_at") + hours(within_hours)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
         submissions = rows_of(rows, "application_step_submission")
         steps = submissions.select("application_id", F.col("created_at").alias("handed_in_at")).dropna()
-        arrived = counted_applications(data.using(application=rows_of(rows, "application")))
-        new = arrived.where(present("created_at")).select("application_id", "product_id", "created_at")
+        arrived = materialized(first_deliveries(rows_of(rows, "application"), "application_id", folder, batch))
+        counted = counted_applications(data.using(application=arrived))
+        new = counted.where(present("created_at")).select("application_id", "product_id", "created_at")
         known = result.read(IdSet(steps, "application_id"))
         touched = materialized(known.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True))
-        touched_ids = IdSet(touched, "application_id")
+        waited = unmatched.read(IdSet(arrived, "application_id"))
         firsts = (
-            lookup(steps.union(touched_ids.prefilter(unmatched.read())), touched, "application_id")
+            lookup(steps.union(waited), touched, "application_id")
             .where(F.col("handed_in_at").between(F.col("created_at"), deadline))
             .where(~holds(F.col("first_step_at") <= F.col("handed_in_at")))
             .groupBy("application_id")
             .agg(F.min("handed_in_at").alias("handed_in_at"))
         )
-        unmatched.append(touched_ids.drop(steps), batch)
         changed = touched.join(firsts, "application_id", "left").where(F.col("is_new") | present("handed_in_at"))
         result.upsert(changed.withColumn("first_step_at", F.col("handed_in_at")).select(FIRST_STEP.fieldNames()), batch)
+        # This comes last, so that a batch which is repeated after a failure still finds the submissions that waited.
+        unmatched.upsert(not_yet_delivered(steps, "application_id", folder).distinct(), batch, drop=waited)
 
     drain(read_feeds(spark, feeds, "application", "application_step_submission"), folder, apply_batch)
     outcome = (

@@ -16,7 +16,7 @@ from intakeboard.sources.admissions import Admissions
 from intakeboard.sources.id_sets import IdSet
 from intakeboard.sources.schemas import BIGINT, DATE, FLAG, TEXT, TIME, columns
 from intakeboard.sources.tables import StoredTable
-from intakeboard.streaming.feeds import add_to_totals, drain, read_feed, read_feeds, rows_of
+from intakeboard.streaming.feeds import add_to_totals, drain, first_deliveries, read_feed, read_feeds, rows_of
 
 DAILY_STARTS = columns(product_id=BIGINT, report_date=DATE, started=BIGINT, funded=BIGINT, last_created_at=TIME)
 COUNTED_PERSON = columns(product_id=BIGINT, user_id=BIGINT, figure=TEXT)
@@ -31,7 +31,8 @@ def keep_daily_starts(data: Admissions, feeds: str, destination: str) -> DataFra
     result = StoredTable(spark, f"{folder}/result", ["product_id", "report_date"], DAILY_STARTS)
 
     def apply_batch(applications: DataFrame, batch: int) -> None:
-        arrivals = cohort_applications(data.using(application=applications)).where(present("created_at"))
+        new = first_deliveries(applications, "application_id", folder, batch)
+        arrivals = cohort_applications(data.using(application=new)).where(present("created_at"))
         deltas = arrivals.select(
             "product_id",
             report_date("created_at", data.settings).alias("report_date"),
@@ -63,7 +64,10 @@ def keep_cohort_funnel(data: Admissions, feeds: str, destination: str) -> DataFr
         return rows.select("product_id", "user_id", F.lit(figure).alias("figure"))
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        arrived = data.using(**{table: rows_of(rows, table) for table in tables})
+        arrived = data.using(
+            application=first_deliveries(rows_of(rows, "application"), "application_id", folder, batch),
+            application_step_submission=rows_of(rows, "application_step_submission"),
+        )
         awaiting = lookup(cohort_applications(arrived), last_steps(data), "product_id", "left").select(
             "application_id",
             "product_id",
@@ -76,10 +80,10 @@ def keep_cohort_funnel(data: Admissions, feeds: str, destination: str) -> DataFr
 
         touched = IdSet(new_applications.select(step).union(new_steps), "application_id")
         submitted = applications.read(touched).where(present("step_order"))
-        completions = submitted.join(IdSet(submitted, "application_id").prefilter(handed_in.read()), step, "left_semi")
+        completions = submitted.join(handed_in.read(touched), step, "left_semi")
         cancellations = new_applications.where("cancelled")
         counted = counting_as("completed", completions).union(counting_as("cancelled", cancellations))
-        known = IdSet(submitted.union(cancellations), "user_id").prefilter(people.read())
+        known = people.read(IdSet(submitted.union(cancellations), "user_id"))
         new_people = people.append(counted.distinct().join(known, counted.columns, "left_anti"), batch)
 
         events = new_people.union(counting_as("started", new_applications))

@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeboard.sources.folders import materialized
-from intakeboard.sources.schemas import SCHEMAS
+from intakeboard.sources.folders import interim_scope, materialized
+from intakeboard.sources.id_sets import IdSet
+from intakeboard.sources.schemas import BIGINT, SCHEMAS, columns
 from intakeboard.sources.tables import StoredTable
 
 BatchFunction = Callable[[DataFrame, int], object]
@@ -37,12 +38,26 @@ def drain(stream: DataFrame, folder: str, apply_batch: BatchFunction) -> None:
     """Pass all that has arrived to `apply_batch`, going on from the progress saved under `folder`.
 
     After a failure the last batch comes again with the same number. Stored tables ignore a number that they hold, so
-    a batch takes effect once as long as `apply_batch` passes the number to each write.
+    a batch takes effect once as long as `apply_batch` passes the number to each write. A batch's interim results are
+    removed when it ends.
     """
-    writer = stream.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
+    writer = stream.writeStream.foreachBatch(interim_scope()(apply_batch)).trigger(availableNow=True)
     writer.option("checkpointLocation", f"{folder}/progress").start().awaitTermination()
 
 
+def first_deliveries(rows: DataFrame, key: str, folder: str, batch: int) -> DataFrame:
+    """The rows whose id no earlier batch has brought, each once. The ids seen so far are a table under `folder`."""
+    seen = _seen_ids(rows.sparkSession, key, folder)
+    new_ids = seen.append(rows.select(key).distinct().join(seen.read(IdSet(rows, key)), key, "left_anti"), batch)
+    return IdSet(new_ids, key).keep(rows).dropDuplicates([key])
+
+
+def not_yet_delivered(rows: DataFrame, key: str, folder: str) -> DataFrame:
+    """The rows that refer to an id which `first_deliveries` has not seen."""
+    seen = _seen_ids(rows.sparkSession, key, folder)
+    return IdSet(seen.read(IdSet(rows, key)), key).drop(rows)
+
+
 def add_to_totals(totals: StoredTable, deltas: DataFrame, batch: int, size: str, maxima: Sequence[str] = ()) -> None:
     """Add the non-key columns of `deltas` to the stored totals, and delete the rows whose `size` falls to 0.
 
@@ -55,3 +70,7 @@ def add_to_totals(totals: StoredTable, deltas: DataFrame, batch: int, size: str,
         stored = totals.read().join(updated, totals.key, "left_semi")
         updated = updated.unionByName(stored).groupBy(totals.key).agg(*merges)
     totals.upsert(updated.where(F.col(size) > 0), batch, drop=updated.where(F.col(size) == 0))
+
+
+def _seen_ids(spark: SparkSession, key: str, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/seen", schema=columns(**{key: BIGINT}))

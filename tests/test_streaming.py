@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from fractions import Fraction
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,6 @@ from intakeboard.operators.applicants import counted_applications
 from intakeboard.operators.progress import completed_applications
 from intakeboard.plans.catalogue import family_plan_match
 from intakeboard.plans.steps import completion_queue
-from intakeboard.sources.id_sets import IdSet
 from intakeboard.sources.tables import StoredTable
 from intakeboard.streaming import activity, alerts, counts
 from tests.comparing import assert_same_rows
@@ -34,22 +34,23 @@ def data(spark, messy):
 
 
 @pytest.fixture
-def streamed(data, tmp_path, monkeypatch):
+def streamed(data, tmp_path):
     """Run a job over three shuffled deliveries. The second run crashes after its state is saved but not its result.
 
-    The tables are prefiltered as if they were large.
+    Unless `once` is set, the first delivery comes twice, and the third repeats the first two.
     """
-    monkeypatch.setattr(IdSet, "prefilter", IdSet.keep)
 
-    def run(job, *tables):
+    def run(job, *tables, once=False, crash_at="result"):
         rows = {table: data.table(table).collect() for table in tables}
         for shuffled in rows.values():
             random.Random(5).shuffle(shuffled)
         for delivery in range(3):
             for table in tables:
-                write_table(tmp_path / "feeds" / table / f"{delivery}.parquet", table, rows[table][delivery::3])
+                due = rows[table][delivery::3]
+                sent = due if once else [due * 2, due, rows[table]][delivery]
+                write_table(tmp_path / "feeds" / table / f"{delivery}.parquet", table, sent)
             if delivery == 1:
-                with stopping_before_write("result"), pytest.raises(StreamingQueryException, match="Stopped"):
+                with stopping_before_write(crash_at), pytest.raises(StreamingQueryException, match="Stopped"):
                     job(data, f"{tmp_path}/feeds", str(tmp_path))
             else:
                 result = job(data, f"{tmp_path}/feeds", str(tmp_path))
@@ -69,12 +70,15 @@ def lowered(text):
     return text and text.lower()
 
 
-def test_daily_starts(data, streamed):
+def test_daily_starts_leave_no_interim_results_behind(spark, data, streamed):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("interim-*"))
     dated = [row for row in counted_applications(data).collect() if row.product_id and row.created_at]
     days = grouped(dated, lambda row: (row.product_id, (row.created_at - timedelta(hours=1)).date() + DAY))
     funded = {key: [lowered(row.payment_type) for row in rows].count("gov_funding") for key, rows in days.items()}
     expected = [(*key, len(rows), funded[key], max(row.created_at for row in rows)) for key, rows in days.items()]
     assert_same_rows(streamed(counts.keep_daily_starts, APPLICATIONS), expected)
+    assert set(shared.glob("interim-*")) == before
 
 
 def test_cohort_funnel(data, streamed):
@@ -139,7 +143,8 @@ def test_an_alert_opens_with_time_closes_on_return_and_is_withdrawn_by_a_late_fo
     assert alerts_on(13, 6) == []
 
 
-def test_first_step_waits(data, streamed):
+@pytest.mark.parametrize("crash_at", ["result", "unmatched"])
+def test_first_step_waits(spark, data, streamed, tmp_path, crash_at):
     steps = grouped(data.submissions.dropna(subset="created_at").collect(), lambda step: step.application_id)
     expected = []
     for row in counted_applications(data).dropna(subset="created_at").collect():
@@ -147,13 +152,15 @@ def test_first_step_waits(data, streamed):
         first = min((time for time in times if row.created_at <= time <= row.created_at + DAY), default=None)
         outcome = "begun" if first else "remind" if row.created_at + DAY <= data.settings.as_of else "waiting"
         expected.append((row.application_id, row.product_id, first, outcome))
-    assert_same_rows(streamed(alerts.keep_first_step_waits, APPLICATIONS, SUBMISSIONS), expected)
+    assert_same_rows(streamed(alerts.keep_first_step_waits, APPLICATIONS, SUBMISSIONS, crash_at=crash_at), expected)
+    unmatched = StoredTable(spark, f"{tmp_path}/first_step_waits/unmatched", alerts.UNMATCHED_STEP.fieldNames())
+    assert {row.application_id for row in unmatched.read().collect()} == {7}
 
 
 def test_unique_submissions_and_rejects(spark, data, streamed, tmp_path):
     rows = list(map(tuple, data.submissions.collect()))
     unique = {row for row in rows if None not in row}
-    assert_same_rows(streamed(activity.keep_unique_submissions, SUBMISSIONS), unique)
+    assert_same_rows(streamed(activity.keep_unique_submissions, SUBMISSIONS, once=True), unique)
     rejects = StoredTable(spark, f"{tmp_path}/unique_submissions/rejects").read()
     assert Counter(map(tuple, rejects.collect())) == Counter(row for row in rows if None in row)
 
