@@ -1,121 +1,142 @@
-"""The chance of ending in success, for many absorbing Markov chains at once."""
+"""The chance of ending in success, for many absorbing Markov chains at once.
+
+Every chain is cut into blocks of states. A sweep solves each block exactly, taking the chances outside it from the
+current guess (block Jacobi). The next guess is the mix of the latest sweeps whose errors cancel best (Anderson, 1965).
+A chain is done when a sweep no longer changes what its blocks take from one another, so a chain of one block takes one
+sweep. Otherwise the number of sweeps depends on how walks pass between blocks, and not on how many blocks there are.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intakeboard.operators.joins import lookup
-from intakeboard.sources.folders import materialized
-
-MAX_STATES_PER_TASK = 1000
+from intakeboard.operators.ordering import over_groups, row_number
+from intakeboard.session import ship_library
+from intakeboard.sources.folders import materialized, release
 
+BLOCK_STATES = 1000
+REMEMBERED_SWEEPS = 12
+TOLERANCE = 1e-13
+_STATE = ["chain", "number"]
 
-def success_chances(moves: DataFrame, chain: str, max_states: int = MAX_STATES_PER_TASK) -> DataFrame:
-    """The exact `chance` that a walk from each `state` of each chain ends in success.
 
-    A row of `moves` holds the chain's id, a `state`, the `next_state` and a positive `weight`. A null next state ends
-    the walk, well or badly according to `success`. Every state must be able to reach an end. `moves` is read several
-    times, so it should be cheap to compute.
+def success_chances(moves: DataFrame, chain: str, block_states: int = BLOCK_STATES) -> DataFrame:
+    """Per chain and `state`: its `visits`, and the `chance` that a walk from there ends in success.
 
-    A chain of up to `max_states` states is solved as one linear system inside a task. A larger one first has states
-    eliminated by joins until it fits, and their chances are filled in afterwards from the states that they lead to.
-    """
-    fitting, eliminated = [], []
-    while True:
-        sizes = moves.groupBy(chain).agg(F.count_distinct("state").alias("states"))
-        oversized = materialized(sizes.where(F.col("states") > max_states).select(chain))
-        if oversized.isEmpty():
-            break
-        fitting.append(lookup(moves, oversized, chain, "left_anti"))
-        moves = materialized(lookup(moves, oversized, chain, "left_semi"))
-        eliminated.append(materialized(_exits_of_independent_states(moves, chain)))
-        moves = materialized(_bypassing(moves, eliminated[-1], chain))
-
-    chances = _solved_in_tasks(moves, chain)
-    for exits in reversed(eliminated):
-        chances = materialized(chances)
-        onward = lookup(exits, chances.withColumnRenamed("state", "next_state"), [chain, "next_state"], "left")
-        worth = F.coalesce("chance", F.col("success").cast("double"))
-        chances = chances.union(onward.groupBy(chain, "state").agg(F.sum(F.col("weight") * worth)))
-        chances = chances.union(_solved_in_tasks(fitting.pop(), chain))
-    return chances.withColumn("chance", F.least("chance", F.lit(1.0)))
-
-
-def _exits_of_independent_states(moves: DataFrame, chain: str) -> DataFrame:
-    """The moves out of states that are cheaper to eliminate than all their neighbours, with weights that sum to 1.
-
-    No two such states are neighbours, so they can all be eliminated at once. A move from a state to itself only
-    delays the walk and is left out.
+    A row of `moves` holds the chain's integer id, a `state`, the `next_state` and a positive `weight`. A null next
+    state ends the walk, well or badly according to `success`. Every state must be able to reach an end. The busiest
+    states share a block, and equally busy ones go by the lowest `first_seen` of their moves, which should keep the
+    states of one walk together. `moves` is read several times, so it should be cheap to compute.
     """
-    state = [chain, "state"]
-    moves = moves.where(~F.col("state").eqNullSafe(F.col("next_state")))
-    ends = moves.select(chain, F.posexplode(F.array("state", "next_state")).alias("arrives", "state")).dropna()
-    new_moves = F.sum("arrives") * F.sum(1 - F.col("arrives"))
-    costs = materialized(ends.groupBy(state).agg(F.struct(new_moves, F.xxhash64("state"), "state").alias("cost")))
-    priced = lookup(lookup(moves, costs, state), costs.toDF(chain, "next_state", "next_cost"), [chain, "next_state"])
-    undercut = priced.select(chain, F.greatest("cost", "next_cost")["state"].alias("state")).distinct()
-    exits = lookup(moves, undercut, state, "left_anti")
-    totals = exits.groupBy(state).agg(F.sum("weight").alias("total"))
-    return lookup(exits, totals, state).withColumn("weight", F.col("weight") / F.col("total")).drop("total")
-
-
-def _bypassing(moves: DataFrame, exits: DataFrame, chain: str) -> DataFrame:
-    """The moves without the states of `exits`: a move into such a state goes straight on through its exits."""
-    remaining = lookup(moves, exits.select(chain, "state").distinct(), [chain, "state"], "left_anti")
-    onward = exits.select(
-        chain, F.col("state").alias("next_state"), F.struct("next_state", "success", "weight").alias("exit")
-    )
-    stay = F.struct("next_state", "success", F.lit(1.0).alias("weight"))
-    return (
-        lookup(remaining, onward, [chain, "next_state"], "left")
-        .withColumn("exit", F.coalesce("exit", stay))
-        .groupBy(chain, "state", "exit.next_state", "exit.success")
-        .agg(F.sum(F.col("weight") * F.col("exit.weight")).alias("weight"))
+    ship_library(moves.sparkSession)
+    moves = moves.withColumnRenamed(chain, "chain")
+    states = moves.groupBy("chain", "state").agg(F.sum("weight").alias("visits"), F.min("first_seen").alias("seen"))
+    states = materialized(states.withColumn("rarity", -F.col("visits")))
+    states = materialized(over_groups(states, ["chain"], ["rarity", "seen", "state"], number=row_number()))
+    targets = states.select("chain", F.col("state").alias("next_state"), F.col("number").alias("target"))
+    numbered = lookup(lookup(moves, states, ["chain", "state"]), targets, ["chain", "next_state"], "left")
+    block, target_block = (F.floor((F.col(name) - 1) / block_states) for name in ("number", "target"))
+    steps = materialized(
+        numbered.select(
+            *_STATE,
+            block.alias("block"),
+            F.when(target_block == block, F.col("target")).alias("inside"),
+            F.when(target_block != block, F.col("target")).alias("outside"),
+            (F.col("weight") / F.col("visits")).alias("share"),
+            (F.isnull("target") & F.col("success")).cast("double").alias("worth"),
+        )
     )
+    chance = F.least(F.greatest("chance", F.lit(0.0)), F.lit(1.0)).alias("chance")
+    return states.join(_solved(steps), _STATE).select(F.col("chain").alias(chain), "state", "visits", chance)
 
 
-def _solved_in_tasks(moves: DataFrame, chain: str) -> DataFrame:
-    move = F.struct("state", "next_state", "success", "weight")
-    systems = moves.groupBy(chain).agg(F.collect_set("state").alias("states"), F.collect_list(move).alias("moves"))
+def _solved(steps: DataFrame) -> DataFrame:
+    """The chance of every state. Guesses are kept only for entries, the states that another block leads to."""
+    nothing_yet = F.array().cast("array<double>")
+    entries = steps.select("chain", F.col("outside").alias("number")).dropna().distinct()
+    entries = entries.withColumns({"guess": F.lit(0.0), "results": nothing_yet, "errors": nothing_yet})
+    solved, open_entries = [], None
+    while True:
+        swept = materialized(_sweep(steps, entries))
+        tried = materialized(
+            entries.join(swept, _STATE).select(
+                *_STATE, _remember("results", F.col("chance")), _remember("errors", F.col("chance") - F.col("guess"))
+            )
+        )
+        entries, earlier = materialized(_next_guesses(tried)), entries
+        release(earlier, tried)
+        open_entries, open_before = entries.count(), open_entries
+        if not open_entries:
+            return reduce(DataFrame.union, solved, swept)
+        if open_entries != open_before:
+            unsettled = entries.select("chain").distinct()
+            solved.append(materialized(lookup(swept, unsettled, "chain", "left_anti")))
+            steps, earlier = materialized(lookup(steps, unsettled, "chain", "left_semi")), steps
+            release(earlier)
+        release(swept)
+
+
+def _remember(history: str, value: Column) -> Column:
+    return F.slice(F.array_prepend(history, value), 1, REMEMBERED_SWEEPS).alias(history)
+
+
+def _sweep(steps: DataFrame, entries: DataFrame) -> DataFrame:
+    """A state's ways out of its block are summed up first, so a task gets at most the square of a block's states."""
+    guesses = entries.select("chain", F.col("number").alias("outside"), "guess")
+    leaving = lookup(steps.where(F.isnull("inside")), guesses, ["chain", "outside"], "left")
+    wins = leaving.groupBy(*_STATE, "block").agg(F.sum(F.col("share") * F.coalesce("guess", "worth")).alias("share"))
+    terms = steps.where(F.isnotnull("inside")).drop("outside", "worth").unionByName(wins, allowMissingColumns=True)
+    return terms.groupBy("chain", "block").applyInArrow(_solve_block, "chain long, number long, chance double")
+
+
+def _solve_block(terms: pa.Table) -> pa.Table:
+    numbers, sources = np.unique(terms["number"], return_inverse=True)
+    shares = np.zeros((len(numbers), len(numbers) + 1))
+    targets = np.searchsorted(numbers, terms["inside"].fill_null(numbers[-1] + 1))
+    np.add.at(shares, (sources, targets), terms["share"])
+    onward, wins = shares[:, :-1], shares[:, -1]
+    # Solving only for the states that can reach a success keeps all others at exactly 0.
+    hopeful = added = wins != 0
+    while added.any():
+        added = onward[:, added].any(axis=1) & ~hopeful
+        hopeful = hopeful | added
+    chances = np.zeros(len(numbers))
+    chances[hopeful] = np.linalg.solve(np.eye(hopeful.sum()) - onward[hopeful][:, hopeful], wins[hopeful])
+    return pa.table({"chain": terms["chain"][: len(numbers)], "number": numbers, "chance": chances})
+
+
+def _next_guesses(tried: DataFrame) -> DataFrame:
+    """The entries of the chains that have not settled, each with a new guess."""
+    products = F.flatten(F.transform("errors", lambda left: F.transform("errors", lambda right: left * right)))
+    cells = (
+        tried.select("chain", F.abs(F.get("errors", 0)).alias("error"), F.posexplode(products))
+        .groupBy("chain", "pos")
+        .agg(F.sum("col").alias("product"), F.max("error").alias("error"))
+    )
+    matrix = F.sort_array(F.collect_list(F.struct("pos", "product")))["product"]
+    unsettled = cells.where(F.col("error") > TOLERANCE).groupBy("chain").agg(matrix.alias("matrix"))
+    mixes = unsettled.select("chain", F.arrow_udf(_best_mixes, "array<double>")("matrix").alias("mix"))
+    guess = F.aggregate(F.zip_with("mix", "results", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    return lookup(tried, mixes, "chain").withColumn("guess", guess).drop("mix")
 
-    def as_numbers(move: Column) -> Column:
-        # The two endings, failure and success, are numbered after the states.
-        ending = F.size("states") + move["success"].cast("int")
-        source, target = (F.array_position("states", move[name]) - 1 for name in ("state", "next_state"))
-        return F.array(source, F.coalesce(target, ending), move["weight"].cast("double"))
 
-    chances = _solve(F.flatten(F.transform("moves", as_numbers)))
-    solved = systems.select(chain, F.col("states").alias("state"), chances.alias("chance"))
-    return solved.select(chain, F.inline(F.arrays_zip("state", "chance")))
+def _best_mixes(matrices: pa.Array) -> pa.Array:
+    return pa.array(map(_best_mix, matrices.to_numpy(zero_copy_only=False)), pa.list_(pa.float64()))
 
 
-def _solve(triples: Column) -> Column:
-    """The chance of each state, from a flat array with the source, target and weight of every move.
+def _best_mix(cells: np.ndarray) -> np.ndarray:
+    """The weights, summing to 1, that give the shortest mix of the errors whose scalar products are `cells`.
 
-    The functions are local so that Spark ships them by value, and executors need only numpy and pyarrow.
+    If mixing gains next to nothing, the latest sweep is taken as it is, since plain sweeps always converge.
     """
-
-    def solve_one(moves: np.ndarray) -> np.ndarray:
-        source, target = moves[:, :2].astype(int).T
-        size = source.max() + 1
-        weights = np.zeros((size, size + 2))
-        np.add.at(weights, (source, target), moves[:, 2])
-        onward, wins = weights[:, :size], weights[:, -1]
-        # Solving only for the states that can reach a success keeps all others at exactly 0.
-        hopeful = added = wins > 0
-        while added.any():
-            added = onward[:, added].any(axis=1) & ~hopeful
-            hopeful = hopeful | added
-        system = np.diag(weights.sum(axis=1)) - onward
-        chances = np.zeros(size)
-        chances[hopeful] = np.linalg.solve(system[hopeful][:, hopeful], wins[hopeful])
-        return np.maximum(chances, 0)
-
-    def solve_batch(chains: pa.Array) -> pa.Array:
-        solutions = [solve_one(moves.reshape(-1, 3)) for moves in chains.to_numpy(zero_copy_only=False)]
-        return pa.array(solutions, pa.list_(pa.float64()))
-
-    return F.arrow_udf(solve_batch, "array<double>")(triples)
+    products = cells.reshape(round(len(cells) ** 0.5), -1)
+    scales = 1 / np.sqrt(products.diagonal())
+    weights = scales * np.linalg.solve(products * np.outer(scales, scales) + 1e-14 * np.eye(len(scales)), scales)
+    weights /= weights.sum()
+    return weights if weights @ products @ weights < 0.999 * products.diagonal().min() else np.eye(len(scales))[0]

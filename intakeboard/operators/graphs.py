@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intakeboard.operators.joins import lookup
-from intakeboard.sources.folders import materialized
+from intakeboard.sources.folders import materialized, release
 
 BLOCK_ROWS = 1000
 
 
+class Links(NamedTuple):
+    """A graph as distinct pairs of a `low` and a `high` id."""
+
+    every: DataFrame
+    spanning: DataFrame
+    """Enough of the pairs to give the same components: a star in place of each clique."""
+
+
 def join_in_blocks(left: DataFrame, right: DataFrame, on: Sequence[str], group_size: str, spread_by: str) -> DataFrame:
     """A many-to-many equi-join in which no task handles a large group alone.
 
@@ -25,8 +34,8 @@ def join_in_blocks(left: DataFrame, right: DataFrame, on: Sequence[str], group_s
     return to_every_block.join(in_one_block, [*on, "_block"]).drop("_block")
 
 
-def links_by_two_users(members: DataFrame) -> DataFrame:
-    """The pairs of products, as `low` and `high`, that have two or more users in common.
+def links_by_two_users(members: DataFrame) -> Links:
+    """The pairs of products that have two or more users in common.
 
     `members` holds each user_id and product_id once. Listing the product pairs of every user would explode on one
     account that applied everywhere, although one account alone links nothing. A link is a cycle of two users and two
@@ -38,15 +47,16 @@ def links_by_two_users(members: DataFrame) -> DataFrame:
     edges = materialized(lookup(lookup(members, user_degrees, "user_id"), product_degrees, "product_id"))
     product_leads = F.col("product_degree") >= F.col("user_degree")
 
-    led_by_product = _repeated(_wedges(edges, product_leads, ends="product", middle="user"))
+    ends = [F.least("leader", "follower").alias("low"), F.greatest("leader", "follower").alias("high")]
+    led_by_product = materialized(_repeated(_wedges(edges, product_leads, ends="product", middle="user")).select(ends))
     # Where a user leads, all the products that two users have in common are linked with one another.
+    users = ["leader", "follower"]
     user_wedges = materialized(_wedges(edges, ~product_leads, ends="user", middle="product"))
-    common = lookup(user_wedges, _repeated(user_wedges), ["leader", "follower"])
-    led_by_user = join_in_blocks(
-        common, common.withColumnRenamed("middle", "other"), ["leader", "follower"], "count", "other"
-    ).where(F.col("middle") < F.col("other"))
-    ends = [F.least("leader", "follower").alias("low"), F.greatest("leader", "follower").alias("high")]
-    return led_by_product.select(ends).union(led_by_user.select("middle", "other")).distinct()
+    common = lookup(user_wedges, _repeated(user_wedges), users)
+    others = common.select(*users, "count", F.col("middle").alias("other"))
+    cliques = join_in_blocks(common, others, users, "count", "other").select("middle", "other")
+    stars = common.select("lowest", "middle")
+    return Links(*(led_by_product.union(pairs).where("low < high").distinct() for pairs in (cliques, stars)))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -56,8 +66,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     lower ones (large-star and small-star, Kiveris et al., 2014). The number of links never grows, and even a long
     chain becomes a star within a few passes.
     """
+    links = links.select("low", "high")
     while not _are_stars(links):
-        links = materialized(_small_star(_large_star(links)))
+        links, earlier = materialized(_small_star(_large_star(links))), links
+        release(earlier)
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -75,7 +87,8 @@ def _wedges(edges: DataFrame, end_leads: Column, ends: str, middle: str) -> Data
 
 
 def _repeated(wedges: DataFrame) -> DataFrame:
-    return wedges.groupBy("leader", "follower").count().where(F.col("count") > 1)
+    pairs = wedges.groupBy("leader", "follower").agg(F.count("*").alias("count"), F.min("middle").alias("lowest"))
+    return pairs.where(F.col("count") > 1)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from intakeboard.operators.cohorts import reported_cohorts
 from intakeboard.operators.graphs import connected_components, join_in_blocks, links_by_two_users
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.progress import user_completions
-from intakeboard.operators.scope import focus_on_cohorts
+from intakeboard.operators.scope import narrowed_to
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized
@@ -69,8 +69,8 @@ def exclusive_completions(spark: SparkSession, source: Source, settings: Setting
     data = Admissions(spark, source, settings)
     plan = data.families.first_match("cohort_name", "capacity")
     cohorts = materialized(reported_cohorts(data).withColumns(plan).select("product_id", "capacity"))
-    in_time = user_completions(focus_on_cohorts(data, cohorts)).where(F.col("completed_at") < moment(settings.cutoff()))
-    finished = materialized(lookup(in_time, cohorts, "product_id", "left_semi"))
+    completions = user_completions(narrowed_to(data, cohorts, is_submitted()))
+    finished = materialized(completions.where(F.col("completed_at") < moment(settings.cutoff())))
     choices = finished.groupBy("user_id").agg(F.count("*").alias("choices"))
     counts = (
         lookup(finished, choices, "user_id")
@@ -94,9 +94,9 @@ def cohort_audience_groups(spark: SparkSession, source: Source, settings: Settin
     products = data.products.select("product_id")
     applied = cohort_applications(data).select("product_id", "user_id").distinct()
     members = materialized(lookup(applied, products, "product_id", "left_semi"))
-    links = materialized(links_by_two_users(members))
+    links = links_by_two_users(members)
 
-    roots = connected_components(links).toDF("product_id", "root")
+    roots = connected_components(materialized(links.spanning)).toDF("product_id", "root")
     group_id = F.coalesce("root", "product_id").alias("group_id")
     grouped = products.join(roots, "product_id", "left").select("product_id", group_id)
     group_products = grouped.groupBy("group_id").agg(F.count("*").alias("group_products"))
@@ -105,7 +105,7 @@ def cohort_audience_groups(spark: SparkSession, source: Source, settings: Settin
         .groupBy(group_id)
         .agg(F.count_distinct("user_id").alias("group_users"))
     )
-    degrees = links.select(F.explode(F.array("low", "high")).alias("product_id")).groupBy("product_id").count()
+    degrees = links.every.select(F.explode(F.array("low", "high")).alias("product_id")).groupBy("product_id").count()
     return (
         lookup(grouped, group_products.join(group_users, "group_id", "left"), "group_id")
         .join(degrees.withColumnRenamed("count", "links"), "product_id", "left")

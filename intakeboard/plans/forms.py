@@ -14,13 +14,13 @@ from intakeboard.operators.chains import success_chances
 from intakeboard.operators.joins import lookup
 from intakeboard.operators.ordering import last_before, next_row, over_groups, top_ranked
 from intakeboard.operators.progress import last_forms
+from intakeboard.operators.routes import most_common_routes
 from intakeboard.operators.stalls import form_dates
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized
 
 PATH_SEPARATOR = " > "
-LONG_PATH_CHARACTERS = 100_000
 _FORM_ORDER = ["submitted_at", "form_id"]
 
 
@@ -123,41 +123,19 @@ def form_before_step(spark: SparkSession, source: Source, settings: Settings = D
 
 
 def form_paths(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, top: int = 20) -> DataFrame:
-    """The most common routes through the forms in each family, and how often each ends submitted.
-
-    A script that alternates between forms can leave a route of millions of titles. Such a route can only equal
-    routes of the same length, so it is spelt out only if there are enough of those to make the list.
-    """
+    """The most common routes through the forms in each family, and how often each ends submitted."""
     data = Admissions(spark, source, settings)
     forms = over_groups(_titled_forms(data), ["application_id"], _FORM_ORDER, prior_title=last_before(F.col("title")))
-    stops = materialized(forms.where(~F.col("title").eqNullSafe(F.col("prior_title"))).drop("prior_title"))
+    stops = forms.where(~F.col("title").eqNullSafe(F.col("prior_title")))
+    legs = stops.select("application_id", *_FORM_ORDER, F.concat(F.lit(PATH_SEPARATOR), "title").alias("text"))
     applications = family_applications(data).select("application_id", "family_code", is_submitted().alias("submitted"))
-    lengths = stops.groupBy("application_id").agg(F.sum(F.length("title") + len(PATH_SEPARATOR)).alias("length"))
-    long_routes = materialized(lengths.where(F.col("length") > LONG_PATH_CHARACTERS))
-
-    def tallied(chosen_stops: DataFrame) -> DataFrame:
-        titles = F.sort_array(F.collect_list(F.struct(*_FORM_ORDER, "title")))["title"]
-        return (
-            chosen_stops.groupBy("application_id")
-            .agg(F.array_join(titles, PATH_SEPARATOR).alias("form_path"))
-            .join(applications, "application_id")
-            .groupBy("family_code", "form_path")
-            .agg(F.count("*").alias("applications"), F.count_if("submitted").alias("submitted"))
-        )
-
-    def most_common(paths: DataFrame) -> DataFrame:
-        ranked = top_ranked(paths, "family_code", [F.desc("applications"), "form_path"], top, "path_rank")
-        return ranked.select("family_code", "path_rank", "form_path", "applications", "submitted")
-
-    if long_routes.isEmpty():
-        return most_common(tallied(stops))
-    leaders = materialized(most_common(tallied(lookup(stops, long_routes, "application_id", "left_anti"))))
-    entry_bars = leaders.where(F.col("path_rank") == top).select("family_code", F.col("applications").alias("bar"))
-    contenders, alike = long_routes.join(applications, "application_id"), ["family_code", "length"]
-    counted = contenders.groupBy(alike).count().join(entry_bars, "family_code", "left")
-    in_reach = lookup(contenders, counted.where(~holds(F.col("count") < F.col("bar"))), alike, "left_semi")
-    long_paths = tallied(lookup(stops, in_reach, "application_id", "left_semi"))
-    return most_common(leaders.drop("path_rank").unionByName(long_paths))
+    return most_common_routes(legs, _FORM_ORDER, applications, top).select(
+        "family_code",
+        F.col("place").alias("path_rank"),
+        F.substr("text", F.lit(len(PATH_SEPARATOR) + 1)).alias("form_path"),
+        "applications",
+        "submitted",
+    )
 
 
 def form_completion_chance(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -176,11 +154,10 @@ def form_completion_chance(spark: SparkSession, source: Source, settings: Settin
             F.col("following.title").alias("next_state"),
             (F.col("following").isNull() & F.col("submitted")).alias("success"),
         )
-        .agg(F.count("*").alias("weight"))
+        .agg(F.count("*").alias("weight"), F.min("application_id").alias("walk"), F.min("form_id").alias("form_id"))
     )
-    visits = moves.groupBy("product_id", "state").agg(F.sum("weight").alias("visits"))
-    chances = success_chances(moves, "product_id")
-    return visits.join(chances, ["product_id", "state"]).withColumnRenamed("state", "title")
+    chances = success_chances(moves.withColumn("first_seen", F.struct("walk", "form_id")), "product_id")
+    return chances.withColumnRenamed("state", "title")
 
 
 def _titled_forms(data: Admissions) -> DataFrame:

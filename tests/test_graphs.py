@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import random
+import threading
 from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
-from intakeboard.operators import graphs
+from intakeboard.operators import chains, graphs
 from intakeboard.operators.chains import success_chances
 from intakeboard.plans.audiences import competing_cohorts
 from intakeboard.plans.forms import form_completion_chance
+from intakeboard.session import concurrently
+from intakeboard.sources.folders import materialized
 from tests.comparing import SQL, assert_matches_sql, assert_same_rows, connect
 
-MOVES = "chain long, state string, next_state string, success boolean, weight long"
+MOVES = "chain long, state string, next_state string, success boolean, weight long, first_seen long"
 
 
 def iterated_chances(moves):
@@ -39,7 +42,10 @@ def test_links_with_accounts_that_applied_everywhere(spark, monkeypatch):
     shared = Counter(pair for products in applied.values() for pair in combinations(products, 2))
     members = [(user, product) for user, products in applied.items() for product in products]
     links = graphs.links_by_two_users(spark.createDataFrame(members, "user_id long, product_id long"))
-    assert_same_rows(links.collect(), [pair for pair, users in shared.items() if users > 1])
+    every, spanning = links.every.collect(), links.spanning.collect()
+    assert_same_rows(every, [pair for pair, users in shared.items() if users > 1])
+    assert set(spanning) < set(every) and len(spanning) < len(every) / 3
+    assert_same_rows(*(graphs.connected_components(pairs).collect() for pairs in links))
 
 
 def test_components_of_a_long_chain_a_ring_and_a_pair(spark):
@@ -55,8 +61,43 @@ def test_competing_cohorts_in_small_blocks(spark, messy, monkeypatch):
     assert_matches_sql(competing_cohorts(spark, messy), messy, SQL["competing_cohorts"])
 
 
-@pytest.mark.parametrize("max_states", [1000, 12])
-def test_chances_with_and_without_eliminating_states(spark, max_states):
+@pytest.fixture
+def solve(spark, monkeypatch):
+    """Solve chains, check them against plain iteration, and return the chances and the number of sweeps."""
+    here, sweep = threading.local(), chains._sweep
+
+    def counted(*arguments):
+        here.sweeps += 1
+        return sweep(*arguments)
+
+    def run(moves, block_states):
+        here.sweeps = 0
+        rows = spark.createDataFrame([(*move, seen) for seen, move in enumerate(moves)], MOVES)
+        chances = success_chances(materialized(rows), "chain", block_states).drop("visits").collect()
+        assert_same_rows(chances, [(*state, chance) for state, chance in iterated_chances(moves).items()])
+        return list(map(tuple, chances)), here.sweeps
+
+    monkeypatch.setattr(chains, "_sweep", counted)
+    return run
+
+
+def test_sweeps_do_not_grow_with_the_titles_of_a_well_connected_chain(spark, solve):
+    def sweeps_for(titles):
+        draw = random.Random(titles)
+        onward = [(1, str(state), str(to), False, 1) for state in range(titles) for to in draw.sample(range(titles), 10)]
+        return solve([*onward, *((1, str(state), None, draw.random() < 0.3, 1) for state in range(titles))], 100)[1]
+
+    few, many = concurrently(spark, sweeps_for, [1000, 5000])
+    assert many <= few + 2 < 35
+
+
+def test_one_long_walk_takes_far_fewer_sweeps_than_it_has_steps(solve):
+    walk = [(1, str(state), str(state + 1), False, 1) for state in range(2999)]
+    assert solve([*walk, (1, "2999", None, True, 1)], 1000)[1] < 6
+
+
+@pytest.mark.parametrize("block_states", [1000, 12])
+def test_chances_in_one_block_or_several(solve, block_states):
     draw, counts = random.Random(4), Counter()
     for walk in range(40):
         states = [draw.choice(["a", "b", "c", f"rare {walk} {draw.randint(0, 2)}"]) for _ in range(draw.randint(1, 9))]
@@ -65,9 +106,9 @@ def test_chances_with_and_without_eliminating_states(spark, max_states):
     counts.update([(0, "a", "trap", False), (0, "trap", "trap", False), (0, "trap", None, False), (2, "a", None, True)])
     moves = [(*move, weight) for move, weight in counts.items()]
 
-    chances = success_chances(spark.createDataFrame(moves, MOVES), "chain", max_states).collect()
-    assert_same_rows(chances, [(*state, chance) for state, chance in iterated_chances(moves).items()])
-    assert (0, "trap", 0.0) in map(tuple, chances)
+    chances, sweeps = solve(moves, block_states)
+    assert (0, "trap", 0.0) in chances
+    assert (sweeps == 1) == (block_states == 1000)
 
 
 @pytest.mark.parametrize("school", ["snapshot", "messy"])
