@@ -4,10 +4,14 @@ WITH arrivals AS (
     UNION ALL
     SELECT 'application_form_submission', form_id, (submitted_at + INTERVAL 23 HOUR)::DATE
     FROM application_form_submission
-), delays AS (
-    SELECT table_name, greatest(lag(due) OVER (PARTITION BY table_name ORDER BY id) - due, 0) AS reports_missed
+), runs AS (
+    SELECT *, (row_number() OVER (PARTITION BY table_name ORDER BY id) - 1) // 32 AS run
     FROM arrivals
     WHERE due IS NOT NULL
+), clocks AS (
+    SELECT table_name, run + 1 AS run, list(due ORDER BY due)[25] AS arrived FROM runs GROUP BY ALL
+), delays AS (
+    SELECT table_name, greatest(arrived - due, 0) AS reports_missed FROM runs LEFT JOIN clocks USING (table_name, run)
 )
 SELECT table_name, reports_missed, count(*) AS row_count,
        sum(row_count) OVER (PARTITION BY table_name ORDER BY reports_missed)

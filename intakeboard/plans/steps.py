@@ -21,7 +21,7 @@ from intakeboard.operators.progress import (
 )
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
-from intakeboard.sources.folders import materialized, measured
+from intakeboard.sources.folders import materialized, release
 from intakeboard.sources.id_sets import bit_of, block_of
 
 _APPLICATION = ["application_id", "product_id"]
@@ -171,16 +171,20 @@ def _stages_passed(walkers: DataFrame, submissions: DataFrame, steps: DataFrame)
     Taking the earliest possible submission at each stage is never worse than a later one. A pass reduces every stage
     to its first and last usable submission, and follows the first ones for as long as they are in order. The few
     applications that then need a repeated submission go through another pass, which starts at that stage and
-    ignores the submissions that came too early. No application's submissions are ever gathered in one place.
+    ignores the submissions that came too early. Their usable submissions are set aside for that, so the whole table is
+    read twice at most. No application's submissions are ever gathered in one place.
     """
     in_order = Window.partitionBy("application_id").orderBy("stage")
-    endings = []
+    in_time = F.col("handed_in_at").between(F.col("not_before"), F.col("deadline"))
+    is_usable = in_time & (F.col("stage") >= F.col("next_stage"))
+
+    def usable_by(some: DataFrame, rows: DataFrame) -> DataFrame:
+        return lookup(lookup(rows, some, "application_id"), steps, ["step_id", "product_id"]).where(is_usable)
+
+    endings, usable, rows = [], usable_by(walkers, submissions), submissions
     while True:
         spans = (
-            lookup(lookup(submissions, walkers, "application_id"), steps, ["step_id", "product_id"])
-            .where(F.col("stage") >= F.col("next_stage"))
-            .where(F.col("handed_in_at").between(F.col("not_before"), F.col("deadline")))
-            .groupBy(*_APPLICATION, "next_stage", "deadline", "stage")
+            usable.groupBy(*_APPLICATION, "next_stage", "deadline", "stage")
             .agg(F.min("handed_in_at").alias("first_at"), F.max("handed_in_at").alias("last_at"))
             .withColumn("not_before", F.coalesce(F.lag("first_at").over(in_order), "first_at"))
             .withColumn("none_skipped", F.row_number().over(in_order) == F.col("stage") - F.col("next_stage") + 1)
@@ -194,6 +198,10 @@ def _stages_passed(walkers: DataFrame, submissions: DataFrame, steps: DataFrame)
             .agg(F.max("stage").alias("stage"), F.max(F.when(is_premature, F.col("not_before"))).alias("not_before"))
         )
         endings.append(outcomes.where(F.col("not_before").isNull()).select("product_id", "stage"))
-        walkers = measured(outcomes.where(present("not_before")).withColumnRenamed("stage", "next_stage"))
+        walkers = outcomes.where(present("not_before")).withColumnRenamed("stage", "next_stage")
         if walkers.isEmpty():
+            release(usable)
             return reduce(DataFrame.union, endings)
+        remaining = materialized(usable_by(materialized(walkers), rows))
+        release(usable)
+        usable, rows = remaining, remaining.select(submissions.columns)

@@ -10,11 +10,11 @@ from intakeboard.functions.times import WEEK_DAYS, days_between, local_date, mom
 from intakeboard.operators.applicants import cohort_applications, family_applications, product_families
 from intakeboard.operators.cohorts import recruiting_products, reported_cohorts
 from intakeboard.operators.joins import count_users, lookup
-from intakeboard.operators.ordering import last_before, over_groups, row_number
+from intakeboard.operators.ordering import over_groups, row_number
 from intakeboard.operators.predecessors import catalogue_links
 from intakeboard.operators.progress import completed_applications, user_completions
-from intakeboard.operators.scope import focus_on_cohorts
-from intakeboard.operators.scorecard import completed_counts, funnel_counts, with_lights
+from intakeboard.operators.scope import narrowed_to
+from intakeboard.operators.scorecard import completed_counts
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized
@@ -76,18 +76,30 @@ def daily_start_spikes(
     )
 
 
-def late_arrivals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def late_arrivals(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, clock_rows: int = 32
+) -> DataFrame:
     """How many daily reports applications and forms missed by arriving late, and so how far back to run them again.
 
-    Ids rise with arrival, so a row cannot have arrived before the time of the dated row with the next lower id.
+    No arrival time is stored, but ids rise with arrival. The rows are cut into runs of `clock_rows` by id, and a run
+    is taken to arrive at the upper quartile of the times in the run before. Neither a streak of late rows nor a few
+    rows dated in the future can move that clock. The first run has no clock and counts as on time.
     """
     data = Admissions(spark, source, settings)
     applications = data.applications.select(F.lit("application"), "application_id", "created_at")
     forms = data.forms.select(F.lit("application_form_submission"), "form_id", "submitted_at")
     dated = applications.union(forms).toDF("table_name", "id", "at").where(present("at"))
     arrivals = dated.select("table_name", "id", report_date("at", settings).alias("due"))
+    run = F.floor((F.col("number") - 1) / clock_rows).alias("run")
+    runs = materialized(
+        over_groups(materialized(arrivals), ["table_name"], ["id"], number=row_number())
+        .groupBy("table_name", run)
+        .agg(F.sort_array(F.collect_list("due")).alias("dues"))
+    )
+    clocks = runs.select("table_name", F.col("run") + 1, F.get("dues", clock_rows * 3 // 4))
     counts = (
-        over_groups(arrivals, ["table_name"], ["id"], arrived=last_before(F.col("due")))
+        runs.join(clocks.toDF("table_name", "run", "arrived"), ["table_name", "run"], "left")
+        .withColumn("due", F.explode("dues"))
         .groupBy("table_name", F.greatest(days_between("due", "arrived"), F.lit(0)).alias("reports_missed"))
         .agg(F.count("*").alias("row_count"))
     )
@@ -162,7 +174,8 @@ def target_projection(spark: SparkSession, source: Source, settings: Settings =
     data = Admissions(spark, source, settings)
     plan = data.families.first_match("cohort_name", "family_code", "target_count")
     cohorts = reported_cohorts(data).withColumns(plan).where(present("family_code"))
-    counts = completed_counts(focus_on_cohorts(data, recruiting_products(data)), completed=0, week_ago=WEEK_DAYS)
+    finishers = narrowed_to(data, recruiting_products(data), is_submitted())
+    counts = completed_counts(finishers, completed=0, week_ago=WEEK_DAYS)
     still_to_come = F.floor(F.col("completed_last_week") * F.col("days_left") / WEEK_DAYS)
     projections = materialized(
         cohorts.join(counts, "product_id", "left")
@@ -190,10 +203,12 @@ def target_attainment(spark: SparkSession, source: Source, settings: Settings =
     """Per family, how its closed cohorts ended: how many filled their seats or met their target.
 
     `completed_per_seat` beside `target_per_seat` shows whether the multiple behind the targets is within reach.
+    Cohorts go by their catalogue name, so that those to which nobody applied count too.
     """
     data = Admissions(spark, source, settings)
     closed = data.products.where(has_closed(moment(settings.as_of), settings) & has_allowed_name(settings))
-    cohorts = with_lights(funnel_counts(data).join(closed, "product_id", "left_semi"), data)
+    planned = closed.withColumns(data.families.first_match("product_name", "family_code", "target_count", "capacity"))
+    cohorts = planned.join(completed_counts(data, completed=0), "product_id", "left").fillna({"completed": 0})
     completed, seats = F.col("completed"), F.sum("capacity")
     return (
         cohorts.where(present("family_code"))
