@@ -8,11 +8,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from intakeboard.jobs.changes import application_status_history
-from intakeboard.operators import ordering
+from intakeboard.operators import ordering, routes
 from intakeboard.operators.joins import lookup
-from intakeboard.plans import audiences, catalogue, forms, people, report, steps, trends
+from intakeboard.plans import audiences, cancellations, catalogue, forms, people, report, steps, trends
 from intakeboard.sources.id_sets import IdSet
 from tests.comparing import SQL, assert_matches_sql, assert_same_rows, options, plan_of
+from tests.samples import students, write_tables
 
 ROWS = 90_000
 
@@ -100,14 +101,7 @@ def test_members_are_kept_at_the_edges_of_masks_and_of_the_id_range(spark):
         table = spark.createDataFrame([(value,) for value in [*members, *members, None]], "id long")
         assert sorted(row.id for row in IdSet(table, "id").keep(rows).collect()) == sorted(members * 2)
         assert {row.id for row in IdSet(table, "id").drop(rows).collect()} == {*ids, None} - {*members}
-
-
-@pytest.mark.parametrize(("broadcast_limit", "rows_left"), [("-1", ROWS), ("100k", ROWS // 3), ("100m", ROWS)])
-def test_a_prefilter_thins_out_only_many_rows_and_never_shuffles_them(spark, skewed, broadcast_limit, rows_left):
-    with options(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        thinned = IdSet(skewed.where("time = 7"), "id").prefilter(skewed)
-        assert thinned.count() == rows_left
-        assert "hashpartitioning" not in plan_of(thinned)
+        assert all(row.held == (row.id in members) for row in IdSet(table, "id").flag(rows, "held").collect())
 
 
 @pytest.mark.parametrize(
@@ -120,14 +114,9 @@ def test_a_prefilter_thins_out_only_many_rows_and_never_shuffles_them(spark, ske
         audiences.exclusive_completions,
     ],
 )
-def test_queries_are_unchanged_when_even_small_tables_are_prefiltered(spark, messy, monkeypatch, query):
-    monkeypatch.setattr(IdSet, "prefilter", IdSet.keep)
-    assert_matches_sql(query(spark, messy), messy, SQL[query.__name__])
-
-
-def test_the_scorecard_needs_no_broadcast(spark, messy):
+def test_queries_that_narrow_their_tables_need_no_broadcast(spark, messy, query):
     with options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(report.cohort_scorecard(spark, messy), messy, SQL["cohort_scorecard"])
+        assert_matches_sql(query(spark, messy), messy, SQL[query.__name__])
 
 
 @pytest.mark.parametrize(
@@ -142,6 +131,7 @@ def test_the_scorecard_needs_no_broadcast(spark, messy):
         people.family_switches,
         forms.form_before_step,
         forms.form_paths,
+        cancellations.cancellation_points,
         application_status_history,
     ],
 )
@@ -152,6 +142,18 @@ def test_queries_are_unchanged_when_even_small_groups_are_sliced(spark, messy, m
     assert_matches_sql(query(spark, messy), messy, SQL[query.__name__])
 
 
-def test_long_routes_still_rank_when_they_are_common(spark, messy, monkeypatch):
-    monkeypatch.setattr(forms, "LONG_PATH_CHARACTERS", 7)
+def test_routes_rank_alike_however_small_their_pieces_are(spark, messy, monkeypatch):
+    monkeypatch.setattr(routes, "PIECE_CHARACTERS", 2)
     assert_matches_sql(forms.form_paths(spark, messy), messy, SQL["form_paths"])
+
+
+def test_long_routes_that_differ_only_at_their_ends(spark, tmp_path):
+    endings = [[], ["c"], ["a > c"], ["a", "c"], *([f"end {number}"] for number in range(30))]
+    titles = [(walk, title) for walk, ending in enumerate(endings) for title in [*["a", "b"] * 1500, *ending]]
+    source = write_tables(
+        tmp_path,
+        app_user=students(1),
+        application=[(walk, 1, *[None] * 5) for walk in range(len(endings))],
+        application_form_submission=[(form_id, *form, "2024-01-01") for form_id, form in enumerate(titles)],
+    )
+    assert_matches_sql(forms.form_paths(spark, source), source, SQL["form_paths"])

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from intakeboard.plans import audiences, catalogue, figures, forms, people, report, stages, steps, trends
+from intakeboard.plans import audiences, cancellations, catalogue, figures, forms, people, report, stages, steps, trends
 from tests.comparing import SQL, assert_matches_sql, plan_of
 from tests.samples import messy_school, write_tables
 
@@ -22,7 +22,7 @@ def queries_of(*modules):
     ]
 
 
-@pytest.mark.parametrize("query", queries_of(report, catalogue, steps, trends, people, audiences, forms))
+@pytest.mark.parametrize("query", queries_of(report, catalogue, steps, trends, people, audiences, forms, cancellations))
 def test_query(spark, on_every_school, query):
     @on_every_school
     def check(source):
