@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +82,8 @@ def next_day_scorecard_refresh(
     """Bring the stored scorecard from `as_of` to the day after, using the change log, and return its main figures.
 
     The scorecard of `as_of` is stored first if there is none. Both the merge and the refresh can be repeated, so a
-    run that stopped anywhere is simply started again.
+    run that stopped anywhere is simply started again. The job keeps a copy of the applications of its own, and
+    refuses to go back to a time that this copy has already passed.
     """
     destination = destination or scratch_folder(spark, "refresh")
     data = Admissions(spark, source, settings).checked(*REPORT_TABLES, "application_change")
@@ -91,8 +92,16 @@ def next_day_scorecard_refresh(
         scorecard.replace(scorecards(data))
 
     tomorrow = settings.on(settings.today + timedelta(days=1))
-    copy = ApplicationCopy(data.applications, destination)
+    _advance_horizon(StoredTable(spark, f"{destination}/refresh/horizon"), tomorrow.as_of)
+    copy = ApplicationCopy(data.applications, f"{destination}/refresh")
     copy.merge(data.changes.where(F.col("changed_at") < moment(tomorrow.as_of)))
     fresh = scorecards(data.using(tomorrow, application=copy.read()))
     scorecard.upsert(fresh, drop=scorecard.read())
     return scorecard.read().select(REFRESH_COLUMNS)
+
+
+def _advance_horizon(horizon: StoredTable, to: datetime) -> None:
+    """Record up to which time changes may have been merged."""
+    if horizon.exists() and (reached := horizon.read().first()[0]) > to:
+        raise ValueError(f"Changes up to {reached} have been merged, so the scorecard cannot be refreshed for {to}")
+    horizon.replace(horizon.spark.range(1, numPartitions=1).select(moment(to).alias("merged_before")))

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from intakeboard.operators.feed import report_messages
 from intakeboard.operators.scorecard import scorecards
-from intakeboard.settings import DEFAULTS, Settings
+from intakeboard.operators.statuses import rewound
+from intakeboard.settings import DEFAULTS, Settings, StallRule
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized, scratch_folder
 from intakeboard.sources.schemas import REPORT_TABLES
 from intakeboard.sources.tables import DailyTable
 
-SCORECARDS, MESSAGES = "scorecards", "messages"
+SCORECARDS, MESSAGES, SNAPSHOTS = "scorecards", "messages", "snapshots"
+NIGHT_EDITION, DOCUMENTED_RULES = "night_edition", "documented_rules"
 DAYS_PER_PASS = 7
 HISTORY_COLUMNS = [
     "report_date",
@@ -46,7 +48,7 @@ def daily_admissions_report(
     destination = destination or scratch_folder(spark, "report")
     data = Admissions(spark, source, replace(settings, as_of=as_of or settings.as_of)).checked(*REPORT_TABLES)
     messages = report_messages(_store_scorecard(data, destination), data)
-    return DailyTable(spark, f"{destination}/{MESSAGES}").replace(data.settings.today, messages)
+    return DailyTable(spark, f"{destination}/{MESSAGES}").replace(data.settings.today, messages).drop("subject")
 
 
 def report_with_header(
@@ -59,10 +61,12 @@ def report_with_header(
     """The night edition: the daily job just after local midnight, opened by a message that gives the local hour.
 
     Cohorts whose last day has just ended locally are gone from it. Its date and cutoffs are still those of the UTC day.
+    It is stored in a subfolder of its own, so that the morning's report and the history stay as they are.
     """
     utc_time = (datetime.combine(settings.today, local_time) - timedelta(hours=settings.utc_offset_hours)).time()
     as_of = datetime.combine(settings.today, utc_time)
-    return daily_admissions_report(spark, source, destination, replace(settings, header=True), as_of)
+    folder = destination and f"{destination}/{NIGHT_EDITION}"
+    return daily_admissions_report(spark, source, folder, replace(settings, header=True), as_of)
 
 
 def daily_scorecard(
@@ -73,6 +77,35 @@ def daily_scorecard(
     return _store_scorecard(data, destination or scratch_folder(spark, "scorecard")).drop("report_date")
 
 
+def scorecard_documented_rules(
+    spark: SparkSession, source: Source, destination: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The scorecard with both optional rules on: the stricter stall count, and twin intakes looking past each other.
+
+    It is stored in a subfolder of its own, to be compared with the usual one before the settings are changed for good.
+    """
+    strict = replace(settings, stall_rule=StallRule.DOCUMENTED, use_stride=True)
+    return daily_scorecard(spark, source, destination and f"{destination}/{DOCUMENTED_RULES}", strict)
+
+
+def point_in_time_scorecard(
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    settings: Settings = DEFAULTS,
+    report_date: date | None = None,
+) -> DataFrame:
+    """Store the scorecard of a past date, by default a fortnight ago, as things stood at that day's cutoff.
+
+    Unlike the history of daily runs, it knows nothing of later activity, and takes the statuses from the status log.
+    Snapshots have a table of their own, in which a rerun replaces its date.
+    """
+    then = settings.on(report_date or settings.today - timedelta(days=14))
+    data = Admissions(spark, source, then).checked(*REPORT_TABLES, "application_status_log")
+    snapshots = DailyTable(spark, f"{destination or scratch_folder(spark, 'snapshot')}/{SNAPSHOTS}")
+    return snapshots.replace(then.today, scorecards(rewound(data)))
+
+
 def catch_up_scorecards(
     data: Admissions, destination: str, first_day: date, last_day: date, redo: bool = False
 ) -> list[date]:
@@ -99,16 +132,17 @@ def scorecard_history_upsert(
     destination: str | None = None,
     settings: Settings = DEFAULTS,
     first_day: date | None = None,
+    last_day: date | None = None,
+    redo: bool = False,
 ) -> DataFrame:
-    """Fill the scorecard history from `first_day`, by default six days ago, up to today, and return its main figures.
+    """Fill the scorecard history for a range of dates, by default the last seven, and return its main figures.
 
-    Yesterday is then run once more, since rows that arrived late may have changed it since it was stored.
+    Dates that are stored already are skipped. With `redo` they are run again, to take in rows that arrived late.
     """
     destination = destination or scratch_folder(spark, "history")
     data = Admissions(spark, source, settings).checked(*REPORT_TABLES)
-    yesterday = settings.today - timedelta(days=1)
-    catch_up_scorecards(data, destination, first_day or settings.today - timedelta(days=6), settings.today)
-    catch_up_scorecards(data, destination, yesterday, yesterday, redo=True)
+    last_day = last_day or settings.today
+    catch_up_scorecards(data, destination, first_day or last_day - timedelta(days=6), last_day, redo)
     return DailyTable(spark, f"{destination}/{SCORECARDS}").read().select(HISTORY_COLUMNS)
 
 

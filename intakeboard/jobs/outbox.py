@@ -9,30 +9,34 @@ from pyspark.sql import functions as F
 
 from intakeboard.functions.messages import chat_payload
 from intakeboard.jobs.daily import MESSAGES, daily_admissions_report
+from intakeboard.operators.ordering import over_groups, row_number
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Source
-from intakeboard.sources.folders import scratch_folder
+from intakeboard.sources.folders import materialized, scratch_folder
 from intakeboard.sources.schemas import BIGINT, DATE, INT, TEXT, columns
 from intakeboard.sources.tables import DailyTable, StoredTable
 
-OUTBOX_SCHEMA = columns(report_date=DATE, position=BIGINT, attempt=INT, payload=TEXT)
+OUTBOX_SCHEMA = columns(report_date=DATE, position=BIGINT, attempt=INT, subject=TEXT, payload=TEXT)
 
 
-def fill_outbox(messages: DataFrame, destination: str, day: date, up_to_position: int | None = None) -> None:
-    """Append the day's messages that the outbox lacks, as JSON payloads. Stored rows are never rewritten.
+def fill_outbox(spark: SparkSession, destination: str, day: date, up_to_position: int | None = None) -> None:
+    """Append those of the day's stored messages that the outbox lacks, as JSON payloads. No row is ever rewritten.
 
-    What is missing, and which attempt this is, both follow from the stored rows alone. `up_to_position` holds the
-    later messages back for another attempt.
+    Messages are matched by their subject, so none is lost or repeated if the report was run again and renumbered in
+    between. Those that are missing follow on from the outbox's last position, in the report's order. `up_to_position`
+    holds the report's later messages back for another attempt.
     """
-    outbox = _outbox(messages.sparkSession, destination)
+    outbox = _outbox(spark, destination)
     stored = outbox.read().where(F.col("report_date") == day)
-    attempt = 1 + (stored.agg(F.max("attempt")).first()[0] or 0)
-    due = messages.where(F.col("report_date") == day)
+    last_attempt, last_position = stored.agg(F.max("attempt"), F.max("position")).first()
+    due = DailyTable(spark, f"{destination}/{MESSAGES}").read(day)
     if up_to_position is not None:
         due = due.where(F.col("position") <= up_to_position)
-    missing = due.join(stored, "position", "left_anti")
+    missing = materialized(due.join(stored, "subject", "left_anti"))
     if not missing.isEmpty():
-        rows = missing.withColumns({"attempt": F.lit(attempt), "payload": chat_payload()})
+        numbered = over_groups(missing, ["report_date"], ["position"], number=row_number())
+        position, attempt = F.col("number") + (last_position or 0), F.lit((last_attempt or 0) + 1)
+        rows = numbered.withColumns({"position": position, "attempt": attempt, "payload": chat_payload()})
         outbox.append(rows.select(OUTBOX_SCHEMA.fieldNames()))
 
 
@@ -47,33 +51,14 @@ def report_to_outbox(
 ) -> DataFrame:
     """Hand the day's report to the outbox, making it first unless it is stored, and return the outbox.
 
-    A stored report is not made again: its positions could shift under the messages already handed over.
+    After a stop, the same call hands over what is still missing.
     """
     destination = destination or scratch_folder(spark, "outbox")
-    fill_outbox(_stored_report(spark, source, destination, settings), destination, settings.today)
+    if settings.today not in DailyTable(spark, f"{destination}/{MESSAGES}").dates():
+        daily_admissions_report(spark, source, destination, settings)
+    fill_outbox(spark, destination, settings.today)
     return read_outbox(spark, destination)
 
 
-def report_outbox_resume(
-    spark: SparkSession, source: Source, destination: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """A recovery drill: hand over half of the day's report, resume, resume again, and return the outbox.
-
-    Every message must end up there exactly once, from the first or the second attempt.
-    """
-    destination = destination or scratch_folder(spark, "outbox")
-    messages = _stored_report(spark, source, destination, settings)
-    for up_to_position in (messages.count() // 2, None, None):
-        fill_outbox(messages, destination, settings.today, up_to_position)
-    return read_outbox(spark, destination)
-
-
-def _stored_report(spark: SparkSession, source: Source, destination: str, settings: Settings) -> DataFrame:
-    reports = DailyTable(spark, f"{destination}/{MESSAGES}")
-    if settings.today in reports.dates():
-        return reports.read(settings.today)
-    return daily_admissions_report(spark, source, destination, settings)
-
-
 def _outbox(spark: SparkSession, destination: str) -> StoredTable:
     return StoredTable(spark, f"{destination}/outbox", schema=OUTBOX_SCHEMA)

@@ -46,15 +46,19 @@ def approx_monthly_reach(
 ) -> DataFrame:
     """Store a sketch of each family's active applicants per day, and estimate the monthly reach from the sketches.
 
-    The days in the source replace their stored sketches and the other days stay, so the source may hold just the
-    recent days' activity.
+    A day's new sketch is merged into its stored one. So the source may hold just recent activity, late rows of earlier
+    days, or rows that were counted before.
     """
     data = Admissions(spark, source, settings).checked(*_ACTIVITY_TABLES, "product", "course_family")
     key = ["family_code", "activity_date"]
     days = activity(data).select("application_id", F.to_date("active_at").alias("activity_date")).distinct()
     sketches = StoredTable(spark, f"{destination or scratch_folder(spark, 'reach')}/daily_reach", key)
     active = days.join(family_applications(data), "application_id")
-    sketches.upsert(active.groupBy(key).agg(user_sketch().alias("users")))
+    fresh = active.groupBy(key).agg(user_sketch().alias("users"))
+    if sketches.exists():
+        both = fresh.join(sketches.read().withColumnRenamed("users", "known"), key, "left")
+        fresh = both.select(*key, F.coalesce(F.hll_union("users", "known"), "users").alias("users"))
+    sketches.upsert(fresh)
     return reach_from_sketches(sketches.read())
 
 

@@ -2,7 +2,8 @@
 
 Every write goes to a new numbered folder and counts only once Spark has marked it with `_SUCCESS`. Nothing is
 overwritten, so a job may read the table that it is updating, and a write that stops halfway is never seen.
-A table expects one writer at a time.
+A table expects one writer at a time. It deletes nothing: replaced writes are kept in its subfolder `_replaced`, which
+Parquet readers skip.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from intakeboard.sources.folders import matching_paths
+from intakeboard.sources.folders import matching_paths, move_folder
 from intakeboard.sources.id_sets import IdSet
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 UPSERTS_BEFORE_COMPACTION = 32
+REPLACED = "_replaced"
 _NUMBER, _DROPPED = "_write_number", "_dropped"
 
 
@@ -53,10 +55,16 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._writes())
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table."""
+    def replace(self, rows: DataFrame, *more: DataFrame) -> DataFrame:
+        """Make `rows` the whole table. Any `more` parts are written one after the other and committed with them.
+
+        DataFrames that were read from the table before are no longer valid afterwards.
+        """
         self.schema = rows.schema
-        return self._write(rows, FULL, None, self._writes())
+        stored = self._write(rows, FULL, None, self._writes(), *more)
+        for folder in self._outdated():
+            move_folder(self.spark, folder, f"{self.path}/{REPLACED}")
+        return stored
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows to a table without a key."""
@@ -84,10 +92,10 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold all writes into one full copy."""
-        self.replace(self.read())
+        self._write(self.read(), FULL, None, self._writes())
 
     def read(self, among: IdSet | None = None) -> DataFrame:
-        """The table as it stands now. Later writes do not change the returned DataFrame.
+        """The table as it stands now. Later appends and upserts do not change the returned DataFrame.
 
         `among` picks rows by a key column before the writes are merged, so that the other rows are never shuffled.
         """
@@ -122,6 +130,9 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """Folders of replaced or failed writes, for the owner's retention policy to remove."""
+        return [*matching_paths(self.spark, f"{self.path}/{REPLACED}/*"), *self._outdated()]
+
+    def _outdated(self) -> list[str]:
         writes = self._writes()
         last_batch = [write for write in writes if write.batch][-1:]
         needed = {*_current(writes), *last_batch}
@@ -132,12 +143,14 @@ class StoredTable:
     def _writes(self) -> list[_Write]:
         return [_Write.at(marker) for marker in matching_paths(self.spark, f"{self.path}/*/_SUCCESS")]
 
-    def _write(self, rows: DataFrame, kind: str, batch: int | None, earlier: list[_Write]) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, batch: int | None, earlier: list[_Write], *more: DataFrame) -> DataFrame:
         write = _holding(earlier, batch)
         if write is None:
             number, label = _next_number(earlier), "" if batch is None else str(batch)
             write = _Write(number, kind, label, f"{self.path}/{number:010d}-{kind}-{label}-{uuid4().hex[:12]}")
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(write.path)
+            for index, part in enumerate([rows, *more]):
+                writer = part.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", index == len(more))
+                writer.parquet(write.path, mode="append")
         return self._scan([write], rows.schema)
 
     def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:

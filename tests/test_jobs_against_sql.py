@@ -14,6 +14,8 @@ JOBS = [
     daily.daily_admissions_report,
     daily.report_with_header,
     daily.scorecard_history_upsert,
+    daily.scorecard_documented_rules,
+    daily.point_in_time_scorecard,
     changes.application_change_merge,
     changes.application_status_history,
     changes.next_day_scorecard_refresh,
@@ -30,14 +32,11 @@ def test_job(spark, on_every_school, job):
         assert_matches_sql(job(spark, source), source, SQL[job.__name__])
 
 
-def test_outbox_drill_stores_each_message_once(spark, on_every_school):
+def test_the_outbox_stores_each_message_once(spark, on_every_school):
     @on_every_school
     def check(source):
-        stored = outbox.report_outbox_resume(spark, source)
-        sql = f"""
-            SELECT report_date, position, if(position <= count(*) OVER () // 2, 1, 2) AS attempt, message_text
-            FROM ({SQL["report_feed"]})
-        """
+        stored = outbox.report_to_outbox(spark, source)
+        sql = f"SELECT report_date, position, 1 AS attempt, message_text FROM ({SQL['report_feed']})"
         assert_matches_sql(stored.drop("payload"), source, sql)
         for row in stored.collect():
             members = {"channel": "#admissions", "username": "report-bot", "text": row.message_text}

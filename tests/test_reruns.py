@@ -8,13 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from intakeboard import Admissions
-from intakeboard.jobs import changes, daily, outbox, quality
+from intakeboard import Admissions, Settings
+from intakeboard.jobs import changes, daily, outbox, quality, summaries
 from intakeboard.sources.schemas import SchemaError
 from intakeboard.sources.tables import DailyTable, StoredTable
 from tests.comparing import SQL, assert_matches_sql, assert_same_rows
 from tests.failures import Stopped, stopping_before_write
-from tests.samples import write_messy_school
+from tests.samples import students, write_messy_school, write_tables
 
 
 def test_a_rerun_replaces_its_date_and_leaves_the_others(spark, messy, empty, tmp_path):
@@ -22,7 +22,7 @@ def test_a_rerun_replaces_its_date_and_leaves_the_others(spark, messy, empty, tm
     daily.daily_admissions_report(spark, messy, str(tmp_path))
     today = daily.daily_admissions_report(spark, empty, str(tmp_path)).collect()
     assert [message.section for message in sorted(today)] == ["placeholder"] * 7 + ["notice"]
-    assert_same_rows(DailyTable(spark, f"{tmp_path}/{daily.MESSAGES}").read().collect(), yesterday + today)
+    assert_same_rows(DailyTable(spark, f"{tmp_path}/{daily.MESSAGES}").read().drop("subject").collect(), yesterday + today)
 
 
 def test_schema_faults_stop_the_report_before_it_writes(spark, tmp_path):
@@ -64,7 +64,7 @@ def test_a_stopped_refresh_is_run_again_and_then_repeated(spark, messy, tmp_path
 
 def test_the_outbox_resumes_from_the_stored_report_even_if_the_source_changed(spark, messy, empty, tmp_path):
     messages = daily.daily_admissions_report(spark, messy, str(tmp_path))
-    outbox.fill_outbox(messages, str(tmp_path), date(2024, 1, 31), up_to_position=2)
+    outbox.fill_outbox(spark, str(tmp_path), date(2024, 1, 31), up_to_position=2)
     stored = outbox.report_to_outbox(spark, empty, str(tmp_path)).select("position", "attempt", "message_text")
     expected = [(row.position, 1 if row.position <= 2 else 2, row.message_text) for row in messages.collect()]
     assert_same_rows(stored.collect(), expected)
@@ -76,3 +76,53 @@ def test_quarantine_rerun_replaces_both_tables(spark, messy, tmp_path):
     clean, others = (StoredTable(spark, f"{tmp_path}/{name}_submissions").read() for name in ("clean", "quarantined"))
     assert clean.where("verdict != 'clean'").isEmpty() and others.where("verdict = 'clean'").isEmpty()
     assert_matches_sql(clean.union(others), messy, SQL["step_submission_quarantine"])
+
+
+def test_a_report_that_is_renumbered_halfway_through_its_hand_over_gives_every_message_once(spark, tmp_path):
+    def report_on(*names):
+        source = write_tables(
+            tmp_path / f"source{len(names)}",
+            app_user=students(1),
+            product=[(key, name, "2024-01-01", "2024-02-10", "2024-03-01") for key, name in enumerate(names)],
+            application=[(key, 1, key, name, "gov_funding", "applying", "2024-01-05") for key, name in enumerate(names)],
+        )
+        return [row.message_text for row in daily.daily_admissions_report(spark, source, str(tmp_path)).collect()]
+
+    report_on("AI 서울 1기", "AI 온라인 1기")
+    outbox.fill_outbox(spark, str(tmp_path), date(2024, 1, 31), up_to_position=4)
+    texts = report_on("AI 서울 1기", "AI 온라인 1기", "AI 부산 1기")
+    outbox.fill_outbox(spark, str(tmp_path), date(2024, 1, 31))
+    stored = sorted(outbox.read_outbox(spark, str(tmp_path)).collect())
+    assert sorted(row.message_text for row in stored) == sorted(texts)
+    assert [(row.position, row.attempt) for row in stored] == [(place, 1 + (place > 4)) for place in range(1, 11)]
+
+
+def test_the_night_edition_leaves_the_day_alone_and_any_reader_sees_one_copy_of_it(spark, messy, tmp_path):
+    daily.daily_admissions_report(spark, messy, str(tmp_path))
+    morning = daily.daily_admissions_report(spark, messy, str(tmp_path)).count()
+    assert daily.report_with_header(spark, messy, str(tmp_path)).count() != morning + 1
+    assert spark.read.parquet(f"{tmp_path}/{daily.MESSAGES}").count() == morning
+    history = spark.read.parquet(f"{tmp_path}/{daily.SCORECARDS}")
+    assert_matches_sql(history.drop("report_date"), messy, SQL["cohort_scorecard"])
+
+
+def test_a_refresh_takes_in_no_later_changes(spark, messy, tmp_path):
+    changes.application_change_merge(spark, messy, str(tmp_path))
+    refreshed = changes.next_day_scorecard_refresh(spark, messy, str(tmp_path))
+    assert_matches_sql(refreshed, messy, SQL["next_day_scorecard_refresh"])
+    with pytest.raises(ValueError, match="have been merged"):
+        changes.next_day_scorecard_refresh(spark, messy, str(tmp_path), Settings(as_of=datetime(2024, 1, 30, 6)))
+
+
+def test_a_late_form_adds_to_the_stored_reach_of_its_day(spark, tmp_path):
+    def reach_after(*user_ids):
+        source = write_tables(
+            tmp_path / f"source{len(user_ids)}",
+            app_user=students(*user_ids),
+            application=[(key, key, *[None] * 5) for key in user_ids],
+            application_form_submission=[(key, key, "essay", "2024-01-05") for key in user_ids],
+        )
+        return {row[2:] for row in summaries.approx_monthly_reach(spark, source, str(tmp_path)).collect()}
+
+    assert reach_after(*range(49)) == {(1, 49)}
+    assert reach_after(48, 49) == {(1, 50)}

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from intakeboard.sources import tables
-from intakeboard.sources.folders import materialized, scratch_folder
+from intakeboard.sources.folders import interim_scope, materialized, release, scratch_folder
 from intakeboard.sources.id_sets import IdSet
 from intakeboard.sources.tables import DailyTable, StoredTable
 
@@ -89,6 +89,25 @@ def test_interim_results_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialized(spark.range(3)).inputFiles())
 
 
+def test_only_interim_results_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    kept, released = materialized(given), materialized(given)
+    with interim_scope():
+        scoped = materialized(given)
+    release(given, released, kept.where("id > 0"))
+    remain = [Path(rows.inputFiles()[0].removeprefix("file://")).exists() for rows in (given, kept, released, scoped)]
+    assert remain == [True, True, False, False]
+
+
+def test_a_table_in_parts_counts_only_once_its_last_part_is_written(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(1), spark.range(1, 2))
+    with pytest.raises(PySparkException):
+        table.replace(spark.range(5), spark.range(1).select((1 / F.col("id")).cast("long").alias("id")))
+    assert content(table.read()) == [(0,), (1,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
