@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeboard.functions.rules import APPLYING, CANCELLED, SUBMITTED, holds, status
+from intakeboard.functions.rules import APPLYING, CANCELLED, SUBMITTED, holds, present, status
 from intakeboard.functions.times import moment
 from intakeboard.operators.joins import lookup
 from intakeboard.settings import DEFAULTS, Settings
 from intakeboard.sources.admissions import Admissions, Source
 from intakeboard.sources.folders import materialized, scratch_folder
+from intakeboard.sources.id_sets import IdSet
 from intakeboard.sources.schemas import OPERATIONAL_TABLES
 from intakeboard.sources.tables import StoredTable
 
@@ -23,30 +23,56 @@ def source_validation(
 ) -> DataFrame:
     """Check the schemas, then store how many rows fail each check for broken references, gaps and repeats."""
     data = Admissions(spark, source, settings).checked(*OPERATIONAL_TABLES)
-    products, steps, submissions = data.products, data.steps, data.submissions
+    known = {
+        "user_id": IdSet(data.users, "user_id"),
+        "product_id": IdSet(data.products, "product_id"),
+        "application_id": IdSet(data.applications, "application_id"),
+        "step_id": IdSet(data.steps, "step_id"),
+    }
     copies = F.col("count")
+
+    def unless(passes: Column) -> Column:
+        return F.when(~holds(passes), copies)
+
+    def audited(rows: DataFrame, references: dict[str, str], **failures: Column) -> DataFrame:
+        """All checks of one table in one aggregate. Each of the rows stands for `count` rows of the table."""
+        for check, key in references.items():
+            rows = known[key].flag(rows, check)
+            failures[check] = unless(F.col(check))
+        checks = (
+            F.struct(F.lit(check).alias("check_name"), _total(copies, "rows_checked"), _total(failed, "rows_failed"))
+            for check, failed in failures.items()
+        )
+        return rows.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
+
+    users, applications, forms = (rows.withColumn("count", F.lit(1)) for rows in (data.users, data.applications, data.forms))
     has_dates = (F.col("apply_start_date") <= F.col("apply_end_date")) & F.isnotnull("service_start_date")
-    shares_order = (copies > 1) & F.isnotnull("product_id")
-    checks = {
-        "application_user": _references(data.applications, data.users, "user_id"),
-        "application_product": _references(data.applications, products, "product_id"),
-        "step_product": _references(steps, products, "product_id"),
-        "submission_application": _references(submissions, data.applications, "application_id"),
-        "submission_step": _references(submissions, steps, "step_id"),
-        "form_application": _references(data.forms, data.applications, "application_id"),
-        "user_fields": _each_row(data.users, F.isnotnull("user_role") & F.isnotnull("email")),
-        "product_dates": _each_row(products, has_dates),
-        "application_status": _each_row(data.applications, status().isin(APPLYING, SUBMITTED, CANCELLED)),
-        "product_names": _each_group(
-            products, [F.lower("product_name").alias("name")], F.when(F.isnull("name") | (copies > 1), copies)
+    names = data.products.groupBy(F.lower("product_name").alias("name"))
+    audit = [
+        audited(users, {}, user_fields=unless(present("user_role", "email"))),
+        audited(
+            names.agg(F.count("*").alias("count"), F.count_if(~holds(has_dates)).alias("undated")),
+            {},
+            product_dates=F.col("undated"),
+            product_names=unless(present("name") & (copies == 1)),
         ),
-        "step_orders": _each_group(
-            steps, ["product_id", "step_order"], F.when(F.isnull("step_order") | shares_order, copies)
+        audited(
+            applications,
+            {"application_user": "user_id", "application_product": "product_id"},
+            application_status=unless(status().isin(APPLYING, SUBMITTED, CANCELLED)),
         ),
-        "submission_copies": _each_group(submissions, submissions.columns, copies - 1),
-    }
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(f"rows_{name}") for name in ("checked", "failed")]
-    audit = [rows.agg(F.lit(name).alias("check_name"), *totals) for name, rows in checks.items()]
+        audited(
+            data.steps.groupBy("product_id", "step_order").count(),
+            {"step_product": "product_id"},
+            step_orders=unless(present("step_order") & ((copies == 1) | F.isnull("product_id"))),
+        ),
+        audited(
+            data.submissions.groupBy(data.submissions.columns).count(),
+            {"submission_application": "application_id", "submission_step": "step_id"},
+            submission_copies=copies - 1,
+        ),
+        audited(forms, {"form_application": "application_id"}),
+    ]
     table = StoredTable(spark, f"{destination or scratch_folder(spark, 'audit')}/source_audit")
     return table.replace(reduce(DataFrame.union, audit))
 
@@ -80,16 +106,5 @@ def step_submission_quarantine(
     return clean.union(StoredTable(spark, f"{destination}/quarantined_submissions").replace(judged.where(~is_clean)))
 
 
-def _references(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Rows fail whose key is null or not in the table. They are counted per key before the join."""
-    keys = rows.groupBy(key).count().join(table.select(key, F.lit(True).alias("found")), key, "left")
-    return keys.select(F.col("count").alias("checked"), F.when(F.isnull("found"), F.col("count")).alias("failed"))
-
-
-def _each_row(rows: DataFrame, passes: Column) -> DataFrame:
-    return rows.select(F.lit(1).alias("checked"), (~holds(passes)).cast("int").alias("failed"))
-
-
-def _each_group(rows: DataFrame, keys: Sequence[Column | str], failed: Column) -> DataFrame:
-    """`failed` gives the number of failing rows in a group of equal keys, whose size is the column `count`."""
-    return rows.groupBy(*keys).count().select(F.col("count").alias("checked"), failed.alias("failed"))
+def _total(count: Column, name: str) -> Column:
+    return F.coalesce(F.sum(count), F.lit(0)).alias(name)

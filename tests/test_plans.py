@@ -2,10 +2,67 @@
 
 from __future__ import annotations
 
-from intakeboard.plans import figures, report
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from intakeboard.jobs.quality import source_validation
+from intakeboard.plans import figures, report, steps
 from tests.comparing import options, plan_of
 
 
+@pytest.fixture
+def plan_lines(spark, messy, monkeypatch):
+    """The plans of everything that a query writes and of its result, for tables too large to broadcast."""
+    lines, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **named):
+        lines.extend(plan_of(writer._df).splitlines())
+        write(writer, *arguments, **named)
+
+    def run(query):
+        monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+        with options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+            result = plan_of(query(spark, messy))
+        return lines + result.splitlines()
+
+    return run
+
+
+def scans(lines, table):
+    return [number for number, line in enumerate(lines) if f"/{table}.parquet" in line]
+
+
+def first_join_above(lines, number):
+    depth = len(lines[number]) - len(lines[number].lstrip(" :+-"))
+    for line in reversed(lines[:number]):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            depth = indent
+            if "Join" in line or "Aggregate" in line:
+                return line
+
+
+def test_the_scorecard_cuts_submissions_and_forms_to_its_applications_before_anything_else(plan_lines):
+    lines = plan_lines(report.cohort_scorecard)
+    assert len(scans(lines, "application")) == 2
+    for table in ("application_step_submission", "application_form_submission"):
+        (scan,) = scans(lines, table)
+        assert "LeftSemi" in first_join_above(lines, scan) and "application_id" in first_join_above(lines, scan)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "count"),
+    [
+        (source_validation, "application_step_submission", 1),
+        (source_validation, "application", 2),
+        (report.cohort_funnel_counts, "application", 2),
+        (report.report_restatement, "application", 2),
+        (steps.ordered_step_funnel, "application_step_submission", 2),
+    ],
+)
+def test_number_of_scans(plan_lines, query, table, count):
+    assert len(scans(plan_lines(query), table)) == count
+
+
 def test_the_cutoff_reaches_the_scan_and_unused_tables_are_not_read(spark, snapshot):
     with options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(figures.started(spark, snapshot))
