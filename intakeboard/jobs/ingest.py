@@ -30,7 +30,7 @@ def copy_database(spark: SparkSession, database: Database, destination: str) ->
     data.table("course_family").write.parquet(f"{destination}/course_family.parquet", mode="ignore")
     profiles = []
     for table in OPERATIONAL_TABLES:
-        copy = StoredTable(spark, f"{destination}/{table}").replace(data.table(table))
+        copy = StoredTable(spark, f"{destination}/{table}").replace(*database.read_in_waves(spark, table))
         profiles.append(profile(table, copy))
     return reduce(DataFrame.union, profiles)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Mapping
@@ -36,8 +37,10 @@ MYSQL_PROPERTIES = {"useCursorFetch": "true", "zeroDateTimeBehavior": "CONVERT_T
 class Database:
     """A relational database that holds the admissions tables. Its JDBC jar must be on Spark's class path.
 
-    `connections` is the number of parallel reads that the database is asked to bear. With `site_names`, tables and
-    columns go by the names that the admissions site gives them. The address and credentials never appear in `repr`.
+    `connections` is the number of parallel reads that the database is asked to bear, and `range_rows` about the most
+    that one of them fetches. With `site_names`, tables and columns go by the names that the admissions site gives
+    them. The address and credentials never appear in `repr`.
+
     The site keeps no course_family table, so the standard families stand in for it.
     """
 
@@ -46,10 +49,11 @@ class Database:
     password: str | None = field(default=None, repr=False)
     connections: int = 8
     site_names: bool = False
+    range_rows: int = 5_000_000
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> Database:
-        """Read INTAKEBOARD_DB_URL and, if set, _USER, _PASSWORD, _CONNECTIONS and _SITE_NAMES."""
+        """Read INTAKEBOARD_DB_URL and, if set, _USER, _PASSWORD, _CONNECTIONS, _SITE_NAMES and _RANGE_ROWS."""
         values = {
             name.removeprefix(VARIABLE_PREFIX): value
             for name, value in environment.items()
@@ -63,6 +67,7 @@ class Database:
             password=values.get("PASSWORD"),
             connections=int(values.get("CONNECTIONS", cls.connections)),
             site_names=values.get("SITE_NAMES", "").lower() == "true",
+            range_rows=int(values.get("RANGE_ROWS", cls.range_rows)),
         )
 
     def query(self, spark: SparkSession, sql: str, schema: StructType | None = None) -> DataFrame:
@@ -70,19 +75,15 @@ class Database:
         return spark.read.jdbc(self.url, f"({sql}) answer", properties=self._properties(schema))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """A table in its declared schema, read in ranges of its first id. Null ids fall into the first range."""
+        """A table in its declared schema. Each connection reads its share of the ranges in turn."""
         if table == "course_family":
             return family_table(spark, STANDARD_FAMILIES)
-        schema, name = SCHEMAS[table], self.table_name(table)
-        rows = f"SELECT {self._select_list(table, 't')} FROM {name} t"
-        key = next(column.name for column in schema if isinstance(column.dataType, IntegralType))
-        column = self.column_name(table, key)
-        low, high = self.query(spark, f"SELECT MIN({column}) AS low_id, MAX({column}) AS high_id FROM {name}").first()
-        if low is None:
-            return self.query(spark, rows, schema)
-        return spark.read.jdbc(
-            self.url, f"({rows}) answer", key, int(low), int(high), self.connections, None, self._properties(schema)
-        )
+        return self._read_ranges(spark, table, self._ranges(spark, table)).coalesce(self.connections)
+
+    def read_in_waves(self, spark: SparkSession, table: str) -> list[DataFrame]:
+        """A table as parts to be read one after the other. A task reads one range, so losing it costs little."""
+        ranges, width = self._ranges(spark, table), self.connections
+        return [self._read_ranges(spark, table, ranges[at : at + width]) for at in range(0, len(ranges), width)]
 
     def found_schema(self, spark: SparkSession, table: str) -> StructType:
         """The declared columns that the table has, in their database types. Any width of integer will do."""
@@ -130,6 +131,24 @@ class Database:
         camel_case = re.sub("_(.)", lambda match: match[1].upper(), column)
         return self._quoted(SITE_COLUMNS.get(table, {}).get(column, camel_case) if self.site_names else column)
 
+    def _ranges(self, spark: SparkSession, table: str) -> list[str]:
+        """Conditions that cut a table into equally wide ranges of its first id. Null ids fall into the first range."""
+        key = SCHEMAS[table][0].name
+        column = self.column_name(table, key)
+        extent = f"MIN({column}) AS low_id, MAX({column}) AS high_id, SUM(1e0) AS row_count"
+        low, high, rows = self.query(spark, f"SELECT {extent} FROM {self.table_name(table)}").first()
+        count = 0 if low is None else max(self.connections, math.ceil(rows / self.range_rows))
+        cuts = sorted({int(low) + (int(high) - int(low) + 1) * share // count for share in range(1, count)})
+        if not cuts:
+            return ["1 = 1"]
+        key = self._quoted(key)
+        inner = [f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts)]
+        return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+
+    def _read_ranges(self, spark: SparkSession, table: str, ranges: list[str]) -> DataFrame:
+        rows = f"(SELECT {self._select_list(table, 't')} FROM {self.table_name(table)} t) answer"
+        return spark.read.jdbc(self.url, rows, predicates=ranges, properties=self._properties(SCHEMAS[table]))
+
     def _quoted(self, name: str) -> str:
         return f"`{name}`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else f'"{name}"'
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -52,6 +53,15 @@ def test_the_copy_equals_the_database_and_serves_as_a_source(spark, messy, datab
     assert tuple(Admissions(spark, tmp_path).families) == STANDARD_FAMILIES
 
 
+def test_a_larger_table_gets_more_ranges_but_no_more_connections(spark, messy, database):
+    rows, narrow = Admissions(spark, messy).forms.collect(), replace(database, range_rows=300)
+    waves = narrow.read_in_waves(spark, "application_form_submission")
+    tasks = [wave.rdd.getNumPartitions() for wave in waves]
+    assert sum(tasks) == -(-len(rows) // 300) > max(tasks) == database.connections
+    assert_same_rows([row for wave in waves for row in wave.collect()], rows)
+    assert narrow.read(spark, "application_form_submission").rdd.getNumPartitions() == database.connections
+
+
 def test_queries_run_straight_from_the_database(spark, messy, database):
     assert_matches_sql(cohort_funnel_counts(spark, database), messy, SQL["cohort_funnel_counts"])
 
