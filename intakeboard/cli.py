@@ -14,7 +14,20 @@ from pyspark.sql import DataFrame
 from intakeboard.functions.families import Family
 from intakeboard.jobs import changes, daily, ingest, outbox, quality, summaries
 from intakeboard.models import outcomes, recommendations, segments
-from intakeboard.plans import audiences, catalogue, estimates, figures, forms, people, report, stages, steps, trends
+from intakeboard.plans import (
+    audiences,
+    cancellations,
+    catalogue,
+    estimates,
+    figures,
+    forms,
+    people,
+    report,
+    seats,
+    stages,
+    steps,
+    trends,
+)
 from intakeboard.session import open_session
 from intakeboard.settings import Bands, Settings
 from intakeboard.sources.admissions import Admissions
@@ -24,11 +37,12 @@ from intakeboard.streaming import activity, alerts, counts
 _MODULES = [
     *(daily, outbox, ingest, quality, changes, summaries),
     *(counts, alerts, activity),
-    *(report, catalogue, steps, trends, people, audiences, forms, estimates, figures, stages),
+    *(report, catalogue, steps, trends, people, audiences, seats, cancellations, forms, estimates, figures, stages),
     *(outcomes, segments, recommendations),
 ]
+_DATES = {"first_day": "first date to fill", "last_day": "last date to fill", "report_date": "date of the snapshot"}
 # The parameters that the command line can supply. A function that needs no others is a command.
-_SUPPLIED = {"spark", "source", "data", "database", "settings", "destination", "feeds", "dump_folder", "first_day"}
+_SUPPLIED = {"spark", "source", "data", "database", "settings", "destination", "feeds", "dump_folder", "redo", *_DATES}
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -81,13 +95,15 @@ def _parser() -> argparse.ArgumentParser:
             either("--source", help="folder of the admissions tables")
             either("--from-database", action="store_true", help="read the database that INTAKEBOARD_DB_URL names")
         if "destination" in parameters:
-            add("--destination", required="destination" in _required(function), help="folder of the stored tables")
+            add("--destination", required=True, help="folder of the stored tables")
         if "feeds" in parameters:
             add("--feeds", required=True, help="folder with a subfolder of arriving Parquet files per table")
         if "dump_folder" in parameters:
             add("--dump-folder", required=True, help="folder of text dumps")
-        if "first_day" in parameters:
-            add("--first-day", type=date.fromisoformat, help="first report date to fill")
+        for day in _DATES.keys() & parameters.keys():
+            add(f"--{day.replace('_', '-')}", type=date.fromisoformat, help=_DATES[day])
+        if "redo" in parameters:
+            add("--redo", action="store_true", help="also run the dates that are stored already")
         add("--as-of", type=datetime.fromisoformat, help="time of the run, UTC unless it has an offset (default: now)")
         add("--settings", type=Path, help="TOML file of settings")
         add("--output", help="new folder to write the result to as Parquet, instead of printing it")

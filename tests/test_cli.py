@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from intakeboard import STANDARD_FAMILIES, cli
+from intakeboard import STANDARD_FAMILIES, Admissions, Settings, cli
 from tests.comparing import SQL, assert_matches_sql
 from tests.samples import messy_school, write_table
 
@@ -46,3 +46,16 @@ def test_help_lists_every_command(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert set(cli.commands()) <= set(capsys.readouterr().out.split())
+
+
+def test_a_job_needs_a_destination(messy, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["daily_admissions_report", "--source", messy])
+    assert "required: --destination" in capsys.readouterr().err
+
+
+@pytest.mark.filterwarnings("error")
+def test_a_run_without_a_time_warns(spark, messy):
+    Admissions(spark, messy, Settings(as_of=datetime(2024, 1, 31, 6)))
+    with pytest.warns(UserWarning, match="No as_of was given"):
+        Admissions(spark, messy, Settings(header=True))
