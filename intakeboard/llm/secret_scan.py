@@ -92,9 +92,13 @@ def find_secrets(docs: DataFrame, rule: Novelty = Novelty()) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", rule: Novelty = Novelty()) -> DataFrame:
-    """All rows and columns, with `mask` in place of every run of secret characters. Other texts, and nulls, stay."""
+    """All rows and columns, with `mask` in place of every run of secret characters.
+
+    If there is a column `n_chars`, it follows the change. Rows without secrets, such as null texts, stay as they are.
+    """
     redacted = text_function(partial(_redacted, mask=mask, rule=rule), "string", "text")
-    return docs.withColumn("text", F.coalesce(redacted, "text"))
+    changes = {"text": redacted, "n_chars": F.length(redacted)}
+    return docs.withColumns({name: F.coalesce(new, name) for name, new in changes.items() if name in docs.columns})
 
 
 class _Meter:
