@@ -43,9 +43,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and count `n_chars` anew. All rows stay; a null text stays null, with the count that it had."""
-    masked = redact_secrets(docs)
-    return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars")) if "n_chars" in docs.columns else masked
+    """Mask every secret. All rows stay, also repeated ones, and those with a null text or no secret are unchanged."""
+    return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
