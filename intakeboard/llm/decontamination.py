@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intakeboard.llm.arrays import bounds_of, mix, window_hashes
+from intakeboard.llm.arrays import mix, window_hashes
 from intakeboard.llm.corpus import Columns, map_texts, texts_of
 from intakeboard.llm.words import split_words, window_starts, word_hashes
 from intakeboard.operators.joins import lookup
@@ -29,7 +29,9 @@ NUMBER_WORDS = """
     eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
 """.split()
 # Units of length, mass, volume, time, speed, money and proportion. Those in the second list also take a plural "s".
-UNIT_SYMBOLS = "mm cm km ft yd inch inches foot feet mg kg lb lbs oz ml ms sec min hr hrs mph kph usd eur percent".split()
+UNIT_SYMBOLS = """
+    mm cm km ft yd inch inches foot feet mg kg lb lbs oz ml ms sec min hr hrs mph kph usd eur percent
+""".split()
 UNIT_NOUNS = """
     millimeter centimeter meter metre kilometer kilometre yard mile gram kilogram ounce pound ton milliliter liter litre
     cup pint quart gallon second minute hour day week month year cent dollar euro degree
@@ -104,7 +106,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Ove
     """
     details = ["item_id", "matched_words", "coverage", "changed_slots"]
     longest = F.min_by(F.struct(*details), F.struct(-F.col("matched_words"), "item_id"))
-    leaks = find_leaks(docs, benchmark, rule).groupBy("doc_id").agg(F.count("*").alias("n_items"), longest.alias("leak"))
+    per_doc = find_leaks(docs, benchmark, rule).groupBy("doc_id")
+    leaks = per_doc.agg(F.count("*").alias("n_items"), longest.alias("leak"))
     flagged = texts_of(docs).select("doc_id").distinct().join(leaks, "doc_id", "left")
     flagged = flagged.select("doc_id", F.col("leak").isNotNull().alias("contaminated"), "n_items", "leak.*")
     return flagged.fillna(0, ["n_items", *details[1:]])

@@ -54,7 +54,7 @@ def fingerprint_documents(docs: DataFrame, sizes: ChunkSizes = ChunkSizes()) ->
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
-    """The share of one fingerprint, by length of chunk, that another holds. An empty one is held only by an empty one."""
+    """The share of one fingerprint, by length of chunk, that another holds. Only an empty one holds an empty one."""
     shared = F.try_divide(_weight(F.array_intersect(part, whole)), _weight(part))
     return F.coalesce(shared, (F.size(whole) == 0).cast("double"))
 

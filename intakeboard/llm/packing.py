@@ -73,8 +73,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     )
     place = F.col("rank") - F.col("first_rank")
     # There are at most three patterns per length, however large the corpus is.
-    placed = _ranked(pieces).join(F.broadcast(slots), "length").where((place >= 0) & (F.col("rank") < F.col("end_rank")))
-    return placed.select(
+    offered = _ranked(pieces).join(F.broadcast(slots), "length")
+    return offered.where((place >= 0) & (F.col("rank") < F.col("end_rank"))).select(
         *(F.col("piece")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns),
         (F.col("first_sequence") + F.call_function("div", place, F.col("repeats"))).alias("sequence_id"),
         (F.col("first_offset") + place % F.col("repeats") * F.col("length")).alias("offset"),
@@ -134,10 +134,11 @@ def _slots(patterns: list[tuple[Pattern, int]]) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked(pieces: DataFrame) -> DataFrame:
-    """Each `piece` with its `length` and its `rank` within it. A length is ranked in lanes, as it may be very common."""
+    """Each `piece` with its `length` and its `rank` within it. Lanes spread a very common length over tasks."""
     lane = F.pmod(F.xxhash64("doc_id", "start"), F.lit(LANES))
     laned = pieces.select("length", lane.alias("lane"), F.struct("*").alias("piece"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = laned.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("piece.doc_id", "piece.start"))
-    return laned.join(lanes, ["length", "lane"]).select("length", "piece", (F.col("before") + in_lane - 1).alias("rank"))
+    rank = (F.col("before") + in_lane - 1).alias("rank")
+    return laned.join(lanes, ["length", "lane"]).select("length", "piece", rank)

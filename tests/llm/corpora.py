@@ -64,4 +64,5 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def stored_rows(source: str, table: str = "documents", columns: tuple[str, ...] = ("doc_id", "text")) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{source}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{source}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]

@@ -20,7 +20,8 @@ def words_of(text):
 
 
 def textbook_scores(target, background, rows, discount):
-    vocabulary = {word for word, uses in Counter(word for text in target for word in words_of(text)).items() if uses > 1}
+    uses = Counter(word for text in target for word in words_of(text))
+    vocabulary = {word for word in uses if uses[word] > 1}
 
     def pairs_of(text):
         words = [word if word in vocabulary else "<unknown>" for word in words_of(text)]

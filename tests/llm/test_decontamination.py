@@ -26,8 +26,9 @@ SUMS = "Compute 12 + 34 + 56 + 78 + 90 + 11 + 22 + 33."
 
 @pytest.fixture
 def benchmark(spark):
-    items = [(1, QUESTION), (1, QUESTION), (2, prose(40, 1)), (3, SUMS), (4, "too short"), (5, None), (None, prose(9, 2))]
-    return documents(spark, [*items, (6, prose(40, 1))]).drop("item_id").withColumnRenamed("doc_id", "item_id")
+    items = [(1, QUESTION), (1, QUESTION), (2, prose(40, 1)), (3, SUMS), (4, "too short"), (5, None)]
+    items += [(6, prose(40, 1)), (None, prose(9, 2))]
+    return documents(spark, items).drop("item_id").withColumnRenamed("doc_id", "item_id")
 
 
 def test_the_snapshot_equals_a_search_for_thirteen_words_in_a_row(spark, snapshot):

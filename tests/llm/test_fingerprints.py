@@ -21,15 +21,17 @@ def rolled_chunks(text, sizes):
     return chunks
 
 
+def named(chunk):
+    return f"{xxh3_64_intdigest(chunk) >> 12:013x}{len(chunk):03x}"
+
+
 @pytest.mark.parametrize("sizes", [ChunkSizes(), ChunkSizes(1, 8, 9)])
 def test_odd_rows(spark, sizes):
     rows = [*odd_rows(), (80, "z" * 1000)]
     prints = fingerprint_documents(documents(spark, rows), sizes).select("doc_id", as_text("fingerprint")).collect()
     found = [(doc_id, sorted(text[at : at + 16] for at in range(0, len(text), 16))) for doc_id, text in prints]
-    assert sorted(found) == sorted(
-        (doc_id, sorted({f"{xxh3_64_intdigest(chunk) >> 12:013x}{len(chunk):03x}" for chunk in rolled_chunks(text, sizes)}))
-        for doc_id, text in identified(rows)
-    )
+    expected = [(doc_id, sorted({*map(named, rolled_chunks(text, sizes))})) for doc_id, text in identified(rows)]
+    assert sorted(found) == sorted(expected)
 
 
 def test_normalised_chunks_stay_near_the_normal_size(spark):

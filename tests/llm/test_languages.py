@@ -35,7 +35,8 @@ def word_by_word(labelled, text):
 
     def evidence(word):
         for size in (0, 5, 4, 3, 2, 1):
-            shares = [[counts[lang, size][part] / totals[lang, size] for lang in names] for part in features(word, size)]
+            parts = features(word, size)
+            shares = [[counts[lang, size][part] / totals[lang, size] for lang in names] for part in parts]
             if known := [[math.log(max(share / 5e-7, 1)) for share in row] for row in shares if any(row)]:
                 return np.mean(known, axis=0)
 

@@ -63,7 +63,8 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark, library_ids):
         (doc_id, at, tokens[at : at + capacity]) for doc_id, tokens in encoded for at in range(0, len(tokens), capacity)
     )
     for number, sequence in sequences.items():
-        assert ids[number][sequence.n_tokens :] == [7] * (capacity - sequence.n_tokens) * (sequence.n_tokens.bit_count() > 1)
+        padding = capacity - sequence.n_tokens if sequence.n_tokens.bit_count() > 1 else 0
+        assert ids[number][sequence.n_tokens :] == [7] * padding
 
 
 def test_only_a_power_of_two_goes_without_padding(spark):

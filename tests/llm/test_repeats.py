@@ -89,7 +89,8 @@ def test_a_common_phrase_and_a_common_document_crowd_no_shard(spark, monkeypatch
     phrase, copied, loads, map_groups = prose(30, 1)[:92], prose(80, 2), [], repeats.map_groups
 
     def measured(rows, keys, *arguments):
-        loads.extend(row[1] for row in rows.selectExpr("shard", "length(text) size").groupBy(keys).sum("size").collect())
+        shards = rows.selectExpr("shard", "length(text) AS size").groupBy(keys).sum("size")
+        loads.extend(size for _, size in shards.collect())
         return map_groups(rows, keys, *arguments)
 
     monkeypatch.setattr(repeats, "map_groups", measured)

@@ -56,7 +56,8 @@ def test_stripes_are_read_in_parallel_and_lookups_skip_row_groups(spark, tmp_pat
     def rows_scanned(doc_id):
         lookup = spark.read.orc(str(file)).where(f"doc_id = {doc_id}")
         lookup.collect()
-        return lookup._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     # An odd id lies within the statistics of a row group, so only the Bloom filter can rule it out.
     assert (rows_scanned(5000), rows_scanned(5001)) == (1000, 0)
