@@ -45,7 +45,8 @@ def source_validation(
         )
         return rows.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
 
-    users, applications, forms = (rows.withColumn("count", F.lit(1)) for rows in (data.users, data.applications, data.forms))
+    ungrouped = data.users, data.applications, data.forms
+    users, applications, forms = (rows.withColumn("count", F.lit(1)) for rows in ungrouped)
     has_dates = (F.col("apply_start_date") <= F.col("apply_end_date")) & F.isnotnull("service_start_date")
     names = data.products.groupBy(F.lower("product_name").alias("name"))
     audit = [

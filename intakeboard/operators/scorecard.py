@@ -123,7 +123,8 @@ def _user_counts(cohorts: DataFrame, data: Admissions) -> DataFrame:
     )
     applications = data.applications.select("application_id", "product_id", "user_id", "applying_status")
     is_reported = F.isnotnull(F.array_max("reports.report_date"))
-    counted = materialized(data.applicants.keep(lookup(applications, wanted, "product_id").where(is_reported | is_live())))
+    scoped = lookup(applications, wanted, "product_id").where(is_reported | is_live())
+    counted = materialized(data.applicants.keep(scoped))
     # Of a predecessor, only the steps of submitted applications matter, and no forms.
     with_steps = IdSet(counted.where(is_reported | is_submitted()), "application_id")
     with_forms = IdSet(counted.where(is_reported), "application_id")

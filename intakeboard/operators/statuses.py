@@ -9,7 +9,6 @@ from intakeboard.functions.rules import APPLYING, CANCELLED, SUBMITTED, holds, s
 from intakeboard.functions.times import moment
 from intakeboard.operators.ordering import group_sum, last_before, over_groups, running_sum
 from intakeboard.sources.admissions import Admissions
-from intakeboard.sources.folders import materialized
 
 
 def rewound(data: Admissions) -> Admissions:

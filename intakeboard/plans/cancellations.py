@@ -36,7 +36,8 @@ def cancellation_points(spark: SparkSession, source: Source, settings: Settings
     # Steps have no log_id, so they sort before a cancellation at the same moment.
     timeline = materialized(cancelled.withColumn("steps", F.lit(0)).unionByName(steps, allowMissingColumns=True))
     counted = over_groups(timeline, ["application_id"], ["changed_at", "log_id"], steps_done=running_sum("steps"))
-    points = materialized(counted.where(present("log_id")).withColumn("hours", elapsed("created_at", "changed_at", HOUR)))
+    hours = elapsed("created_at", "changed_at", HOUR)
+    points = materialized(counted.where(present("log_id")).withColumn("hours", hours))
 
     point = ["product_id", "steps_done"]
     flags = (F.count_if(name).alias(name) for name in ("after_submitting", "undone"))

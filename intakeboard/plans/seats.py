@@ -27,7 +27,8 @@ def seat_allocation(spark: SparkSession, source: Source, settings: Settings = DE
     data = Admissions(spark, source, settings)
     planned = open_products(data).withColumns(data.families.first_match("product_name", "capacity"))
     cohorts = materialized(planned.select("product_id", "capacity").where(present("capacity")))
-    candidates = materialized(lookup(user_completions(narrowed_to(data, cohorts, is_submitted())), cohorts, "product_id"))
+    completions = user_completions(narrowed_to(data, cohorts, is_submitted()))
+    candidates = materialized(lookup(completions, cohorts, "product_id"))
 
     seats = _seated(candidates).select("user_id", F.col("product_id").alias("seat"))
     outcome = F.when(F.isnull("seat"), "waiting").when(F.col("seat") == F.col("product_id"), "seated")

@@ -143,7 +143,9 @@ class StoredTable:
     def _writes(self) -> list[_Write]:
         return [_Write.at(marker) for marker in matching_paths(self.spark, f"{self.path}/*/_SUCCESS")]
 
-    def _write(self, rows: DataFrame, kind: str, batch: int | None, earlier: list[_Write], *more: DataFrame) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, kind: str, batch: int | None, earlier: list[_Write], *more: DataFrame
+    ) -> DataFrame:
         write = _holding(earlier, batch)
         if write is None:
             number, label = _next_number(earlier), "" if batch is None else str(batch)

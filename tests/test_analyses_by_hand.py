@@ -66,7 +66,8 @@ def test_ordered_step_funnel(spark, school):
 def test_step_wait_times(spark, school):
     submissions = [(1, 1, at(0)), (1, 3, at(5)), (2, 1, at(2)), (2, 1, at(9)), (2, 2, at(1)), (3, 1, at(10))]
     source = school([applied(1), applied(2), applied(3), applied(4, created=None)], [*submissions, (4, 1, at(1))])
-    assert_same_rows(steps.step_wait_times(spark, source).collect(), [(1, 10, 3, 4.0, 2.0, 8.4), (1, 30, 1, 5.0, 5.0, 5.0)])
+    expected = [(1, 10, 3, 4.0, 2.0, 8.4), (1, 30, 1, 5.0, 5.0, 5.0)]
+    assert_same_rows(steps.step_wait_times(spark, source).collect(), expected)
 
 
 def test_completion_survival(spark, school):
@@ -93,7 +94,7 @@ def test_daily_start_spikes(spark, school):
         2: [4, 4, 4, 4, 0, 0, 0, 12],
         3: [4, 4, 4, 4, 0, 0, 0, 13],
     }
-    starts = [(key, day) for key, counts in daily_counts.items() for day, count in enumerate(counts) for _ in range(count)]
+    starts = [(key, day) for key, counts in daily_counts.items() for day, n in enumerate(counts) for _ in range(n)]
     rows = [applied(key, user=1 + key % 2, product=of, created=at(days=day)) for key, (of, day) in enumerate(starts)]
     expected = [(1, date(2024, 1, 9), 10, 0, 2), (3, date(2024, 1, 9), 13, 4, 2)]
     assert_same_rows(trends.daily_start_spikes(spark, school(rows)).collect(), expected)
@@ -110,7 +111,8 @@ def test_applicant_reconciliation(spark, school):
 def test_late_arrivals_see_a_streak_of_late_rows_and_ignore_a_row_dated_in_the_future(spark, school):
     days = [*[0] * 20, 400, *[0] * 19, *[-5] * 10, *[1] * 50]
     source = school([applied(7 * number, created=at(days=day)) for number, day in enumerate(days)])
-    assert_same_rows(trends.late_arrivals(spark, source).collect(), [("application", 0, 90, 0.9), ("application", 5, 10, 1.0)])
+    expected = [("application", 0, 90, 0.9), ("application", 5, 10, 1.0)]
+    assert_same_rows(trends.late_arrivals(spark, source).collect(), expected)
 
 
 def test_target_attainment_counts_a_closed_cohort_without_applicants(spark, school):

@@ -83,9 +83,9 @@ def solve(spark, monkeypatch):
 
 def test_sweeps_do_not_grow_with_the_titles_of_a_well_connected_chain(spark, solve):
     def sweeps_for(titles):
-        draw = random.Random(titles)
-        onward = [(1, str(state), str(to), False, 1) for state in range(titles) for to in draw.sample(range(titles), 10)]
-        return solve([*onward, *((1, str(state), None, draw.random() < 0.3, 1) for state in range(titles))], 100)[1]
+        draw, states = random.Random(titles), list(map(str, range(titles)))
+        onward = [(1, state, to, False, 1) for state in states for to in draw.sample(states, 10)]
+        return solve([*onward, *((1, state, None, draw.random() < 0.3, 1) for state in states)], 100)[1]
 
     few, many = concurrently(spark, sweeps_for, [1000, 5000])
     assert many <= few + 2 < 35

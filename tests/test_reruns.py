@@ -22,7 +22,8 @@ def test_a_rerun_replaces_its_date_and_leaves_the_others(spark, messy, empty, tm
     daily.daily_admissions_report(spark, messy, str(tmp_path))
     today = daily.daily_admissions_report(spark, empty, str(tmp_path)).collect()
     assert [message.section for message in sorted(today)] == ["placeholder"] * 7 + ["notice"]
-    assert_same_rows(DailyTable(spark, f"{tmp_path}/{daily.MESSAGES}").read().drop("subject").collect(), yesterday + today)
+    stored = DailyTable(spark, f"{tmp_path}/{daily.MESSAGES}").read()
+    assert_same_rows(stored.drop("subject").collect(), yesterday + today)
 
 
 def test_schema_faults_stop_the_report_before_it_writes(spark, tmp_path):
@@ -84,7 +85,7 @@ def test_a_report_that_is_renumbered_halfway_through_its_hand_over_gives_every_m
             tmp_path / f"source{len(names)}",
             app_user=students(1),
             product=[(key, name, "2024-01-01", "2024-02-10", "2024-03-01") for key, name in enumerate(names)],
-            application=[(key, 1, key, name, "gov_funding", "applying", "2024-01-05") for key, name in enumerate(names)],
+            application=[(key, 1, key, name, "gov_funding", None, "2024-01-05") for key, name in enumerate(names)],
         )
         return [row.message_text for row in daily.daily_admissions_report(spark, source, str(tmp_path)).collect()]
 
