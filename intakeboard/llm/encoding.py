@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Callable
 from copy import deepcopy
 from functools import cached_property
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -15,23 +17,27 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from intakeboard.llm.arrays import bounds_of, flat_bytes
+from intakeboard.llm.arrays import bounds_of
 from intakeboard.llm.words import split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 # Every portion is held against all remembered words, so encoding takes larger portions than other work.
 ENCODING_PORTION_BYTES = 8 << 20
-REMEMBERED_BYTES = 24 << 20
+REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_TEXT, _TEXTS_PER_CALL = 24, 4
+_PUNCTUATION = "!\"#$%&()*+,./:;?-"
+_LATIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_PUNCTUATION}]*$"
 _SPACING_PROBE = " th e\tre\n\nA's 1 2\r\n. .\v\u0301\f'  s "
+_SPELLING_PROBE = " ".join(f"{code:c}he{code:c}{mark}" for code in range(65, 256) for mark in [*_PUNCTUATION, "?!"])
 
 
 class Encoder:
     """Gives the ids that the library gives without special tokens, truncation or padding.
 
     The library encodes little more than a megabyte a second. If the tokenizer ends its tokens at white space and drops
-    it, a text's ids are those of its words in turn. Then only the words that were not seen lately go to the library.
+    it, a text's ids are those of its words in turn, and only the words that were not seen before go to the library. If
+    it also ignores case and sets punctuation apart, "Word," is remembered as "word" and ",". Probes settle both.
     """
 
     def __init__(self, file: str | Path, remembered_bytes: int = REMEMBERED_BYTES):
@@ -39,52 +45,71 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.added_tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.splits_at_spaces = self._keeps_ids(_SPACING_PROBE, _as_they_are)
+        self._respell = _simplified if self._keeps_ids(_SPELLING_PROBE, _simplified) else _as_they_are
         self._remembered_bytes = remembered_bytes
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-        probe = " ".join([_SPACING_PROBE, *self.added_tokens])
-        whole, by_word = (_by_library(self.tokenizer, texts)[0] for texts in ([probe], probe.split()))
-        self.splits_at_spaces = np.array_equal(whole, by_word)
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and their bounds."""
         if not self.splits_at_spaces:
             return _by_library(self.tokenizer, texts.to_pylist())
         words = split_words(texts)
-        ids = self._recall(words.distinct.cast(pa.string()))
-        return words.expanded(ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy()))
+        parts = split_words(self._respell(words.distinct.cast(pa.string())))
+        places = self._learn(parts.distinct)
+        return words.expanded(*parts._replace(codes=places[parts.codes]).expanded(self._ids, self._bounds))
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Like `encode`, with `end_id` after every text."""
         ids, bounds = self.encode(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. These words move to the front of the memory, whose end is forgotten."""
-        places = pc.index_in(self._words, value_set=words)
-        known = places.drop_null().to_numpy()
-        unknown = np.delete(np.arange(len(words)), known)
-        fresh = self._encode_words(words.take(unknown).to_numpy(zero_copy_only=False).tolist())
-        ids = pa.concat_arrays([self._word_ids.filter(places.is_valid()), fresh])
-        ids = ids.take(pc.inverse_permutation(np.concatenate([known, unknown])))
-
-        remembered = pa.concat_arrays([words, self._words.filter(places.is_null())])
-        room = np.searchsorted(flat_bytes(remembered)[1][1:], self._remembered_bytes)
-        self._words = remembered[:room]
-        self._word_ids = pa.concat_arrays([ids, self._word_ids.filter(places.is_null())])[:room]
-        return ids
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        texts = ["\n".join([*words[at : at + _WORDS_PER_TEXT], ""]) for at in range(0, len(words), _WORDS_PER_TEXT)]
-        ids, _ = _by_library(self._line_tokenizer, texts)
-        ends = np.flatnonzero(ids == self._line_tokenizer.token_to_id("\n"))
-        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+    def _keeps_ids(self, probe: str, respell: Callable[[pa.Array], pa.Array]) -> bool:
+        text = " ".join([probe, *self.added_tokens])
+        words = split_words(pa.array([text])).rewritten(respell)
+        by_word = _by_library(self.tokenizer, words.distinct.take(words.codes).to_pylist())
+        return np.array_equal(by_word[0], _by_library(self.tokenizer, [text])[0])
+
+    def _forget(self) -> None:
+        self._words, self._ids, self._bounds = pa.array([], pa.string()), np.empty(0, np.int32), bounds_of([])
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words in the memory, after adding those that it lacks."""
+        if self._words.nbytes > self._remembered_bytes:
+            self._forget()
+        found = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1)
+        places[found.drop_null()] = pc.indices_nonzero(found.is_valid())
+        is_bare = np.asarray(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))) & self._passes_bare_words
+        for tokenizer, fits in zip(self._line_tokenizers, (~is_bare, is_bare), strict=True):
+            unknown = np.flatnonzero((places < 0) & fits)
+            places[unknown] = len(self._words) + np.arange(len(unknown))
+            self._remember(words.take(unknown), tokenizer)
+        return places
+
+    def _remember(self, words: pa.Array, tokenizer: Tokenizer) -> None:
+        new = words.to_numpy(zero_copy_only=False).tolist()
+        lines = ["\n".join([*new[at : at + _WORDS_PER_TEXT], ""]) for at in range(0, len(new), _WORDS_PER_TEXT)]
+        ids, _ = _by_library(tokenizer, lines)
+        ends = np.flatnonzero(ids == tokenizer.token_to_id("\n"))
+        self._words = pa.concat_arrays([self._words, words])
+        self._bounds = np.append(self._bounds, len(self._ids) + ends - np.arange(len(ends)))
+        self._ids = np.append(self._ids, np.delete(ids, ends))
 
     @cached_property
-    def _line_tokenizer(self) -> Tokenizer:
-        """The tokenizer with an id for the end of a line, so that one call can encode many words."""
-        tokenizer = deepcopy(self.tokenizer)
-        tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
-        return tokenizer
+    def _line_tokenizers(self) -> tuple[Tokenizer, Tokenizer]:
+        """The tokenizer and its bare model. Both get an id for a line's end, so that one call encodes many words."""
+        whole = deepcopy(self.tokenizer)
+        both = whole, Tokenizer(whole.model)
+        for tokenizer in both:
+            tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+        return both
+
+    @cached_property
+    def _passes_bare_words(self) -> bool:
+        """Whether words of the letters a to z reach the model unchanged, and so can skip the steps before it."""
+        words = [ascii_lowercase, *ascii_lowercase, *filter(str.isalpha, self.added_tokens)]
+        return np.array_equal(*(_by_library(tokenizer, words)[0] for tokenizer in self._line_tokenizers))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str | None) -> Broadcast[Encoder]:
@@ -98,6 +123,16 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str | None) -> Broadcast
     return spark.sparkContext.broadcast(Encoder(file))
 
 
+def _as_they_are(words: pa.Array) -> pa.Array:
+    return words
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Words of Latin letters in lower case, with a space before any punctuation at their end."""
+    parted = pc.replace_substring_regex(pc.utf8_lower(words), f"[{_PUNCTUATION}]+$", r" \0")
+    return pc.if_else(pc.match_substring_regex(words, _LATIN_WORD), parted, words)
+
+
 def _by_library(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     ids, lengths = array("i"), []
     for first in range(0, len(texts), _TEXTS_PER_CALL):

@@ -8,11 +8,14 @@ copies of a corpus can be compared.
 from __future__ import annotations
 
 import zlib
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intakeboard.llm.arrays import bounds_of
 from intakeboard.llm.corpus import read_table, texts_of
 from intakeboard.llm.cross_entropy import score_documents, train_models
 from intakeboard.llm.decontamination import flag_contaminated
@@ -105,4 +108,5 @@ def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _checksums(ids: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(row.values.to_numpy().astype("<u4")) for row in ids], pa.int64())
+    flat, bounds = np.asarray(ids.flatten(), "<i4"), bounds_of(ids.value_lengths().to_numpy()).tolist()
+    return pa.array([zlib.crc32(flat[start:end]) for start, end in pairwise(bounds)], pa.int64())
