@@ -5,11 +5,16 @@
 3. The lowest id that has a band is its hub. A hub's neighbourhood is every document with one of the bands it leads.
 4. A neighbourhood is dealt into tiles of bounded size. A tile compares full shingle sets and returns a spanning forest.
 5. Where a neighbourhood needed several tiles, its strays, the members that are still outside its largest component,
-   meet all the other members tile by tile. A huge group of copies has no strays, so its cost stays linear.
+   meet all the other members tile by tile. Where strays are many, those members are first ruled out that have too
+   many shingles of their own to reach the limit with anyone.
+
+So the cost is linear for a huge group of copies, which has no strays, and for documents that only share boilerplate.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -29,7 +34,10 @@ from intakeboard.sources.folders import materialized
 from intakeboard.sources.id_sets import IdSet
 
 EMPTY_BIN = np.iinfo(np.uint64).max
+# Counting a neighbourhood's shingles moves about as much data as meeting this many blocks of strays does.
+COUNTING_COST_BLOCKS = 8
 _MATRIX_CELLS = 1 << 22
+_LINKS = "low long, high long"
 
 
 @dataclass(frozen=True)
@@ -43,8 +51,9 @@ class Similarity:
     min_percent: int = 75
     bands: int = 32
     band_bins: int = 4
-    block_docs: int = 512
+    block_docs: int = 256
     block_shingles: int = 500_000
+    block_links: int = 500_000
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -63,14 +72,16 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
         .agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
     )
     members = materialized(_neighbourhoods(originals))
-    members = lookup(members, _block_counts(members, rule, "blocks"), "hub")
+    members = materialized(lookup(members, _block_counts(members, rule, "blocks"), "hub"))
+    texts = materialized(IdSet(members, "doc_id").keep(texts))
 
     nodes = originals.select("digest", F.col("doc_id").alias("node"))
     roots = _roots(_tiles_around_hubs(members), texts, rule)
     nodes = _moved_to(roots, nodes)
     divided = members.where(F.col("blocks") > 1).withColumn("node", F.col("doc_id"))
     if not divided.isEmpty():
-        nodes = _moved_to(_roots(_tiles_of_strays(materialized(_moved_to(roots, divided)), rule), texts, rule), nodes)
+        unsettled = _with_strays(materialized(_moved_to(roots, divided.drop("blocks"))), texts, rule)
+        nodes = _moved_to(_roots(_tiles_of_strays(unsettled, rule), texts, rule), nodes)
 
     return (
         lookup(sketches.drop("bands"), nodes, "digest", "left")
@@ -118,16 +129,20 @@ def _shingle_words(texts: pa.Array, width: int) -> Words:
     return Words(pa.concat_arrays([distinct, pa.array([""], distinct.type)]), codes, bounds_of(counts + missing))
 
 
-def _bands(rule: Similarity, docs: pa.RecordBatch) -> Columns:
-    words = _shingle_words(docs["text"], rule.shingle_words)
-    starts, bounds = window_starts(words.bounds, rule.shingle_words)
-    shingles = window_hashes(word_hashes(words.distinct)[words.codes], rule.shingle_words)[starts]
+def _hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of every text, and the row of each."""
+    words = _shingle_words(texts, width)
+    starts, bounds = window_starts(words.bounds, width)
+    shingles = window_hashes(word_hashes(words.distinct)[words.codes], width)[starts]
     for start, end in pairwise(bounds.tolist()):
         shingles[start:end].sort()
     rows = row_numbers(bounds)
     is_new = opens_run(rows, shingles)
-    shingles, rows = shingles[is_new], rows[is_new]
+    return shingles[is_new], rows[is_new]
+
 
+def _bands(rule: Similarity, docs: pa.RecordBatch) -> Columns:
+    shingles, rows = _hashed_shingles(docs["text"], rule.shingle_words)
     bins = rule.bands * rule.band_bins
     sketches = similarity_sketches(shingles, rows, len(docs), bins)
     bands = mix(mix(sketches) + np.arange(bins, dtype=np.uint64)).reshape(-1, rule.band_bins).sum(axis=1)
@@ -170,40 +185,86 @@ def _tiles_around_hubs(members: DataFrame) -> DataFrame:
     return _seats(members, F.lit(0), F.explode(blocks))
 
 
-def _tiles_of_strays(members: DataFrame, rule: Similarity) -> DataFrame:
-    """A tile for every block of strays with every block of their neighbourhood."""
+def _with_strays(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """The members that may have a link to another component, and whether each `is_stray`."""
     sizes = members.groupBy("hub", "node").count()
     largest = sizes.groupBy("hub").agg(F.max_by("node", F.struct("count", "node")).alias("largest"))
-    strays = materialized(lookup(members, largest, "hub").where(F.col("node") != F.col("largest")))
-    counts = _block_counts(strays, rule, "stray_blocks")
-    return _seats(lookup(strays, counts, "hub"), _own_block("stray_blocks"), _every_block("blocks")).union(
-        _seats(lookup(members, counts, "hub"), _every_block("stray_blocks"), _own_block("blocks"))
-    )
+    members = materialized(lookup(members, largest, "hub").withColumn("is_stray", F.col("node") != F.col("largest")))
+    crowded = _block_counts(members.where("is_stray"), rule, "blocks").where(F.col("blocks") > COUNTING_COST_BLOCKS)
+    if crowded.isEmpty():
+        return members
+    hopeless = _hopeless(materialized(lookup(members, crowded, "hub", "left_semi")), texts, rule)
+    return materialized(members.join(hopeless, ["hub", "doc_id"], "left_anti"))
+
+
+def _hopeless(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """The members that cannot be linked with any other component of their neighbourhood.
+
+    A shingle that only one component holds is missing from the intersection of such a pair, and adds to its union.
+    """
+
+    def list_shingles(docs: pa.RecordBatch) -> Columns:
+        shingles, rows = _hashed_shingles(docs["text"], rule.shingle_words)
+        return {"doc_id": docs["doc_id"].take(rows), "node": docs["node"].take(rows), "shingle": shingles.view("i8")}
+
+    docs = members.select("doc_id", "node").join(texts, "doc_id").dropDuplicates(["doc_id"])
+    held = map_texts(docs, list_shingles, "doc_id long, node long, shingle long")
+    exclusive = held.groupBy("shingle").agg((F.min("node") == F.max("node")).alias("is_own")).where("is_own")
+    counts = lookup(held, exclusive, "shingle").groupBy("doc_id").agg(F.count("*").alias("own"))
+    rated = materialized(members.join(counts, "doc_id", "left").fillna({"own": 0}))
+    fewest_own = rated.groupBy("hub").agg(F.min("own").alias("fewest_own"))
+    most_common, least_union = F.col("n_shingles") - F.col("own"), F.col("n_shingles") + F.col("fewest_own")
+    return lookup(rated, fewest_own, "hub").where(100 * most_common < rule.min_percent * least_union)
+
+
+def _tiles_of_strays(members: DataFrame, rule: Similarity) -> DataFrame:
+    """A tile for every block of strays with every block of their neighbourhood."""
+    stray_counts = _block_counts(members.where("is_stray"), rule, "stray_blocks")
+    members = lookup(members, _block_counts(members, rule, "blocks").join(stray_counts, "hub"), "hub")
+    strays = _seats(members.where("is_stray"), _own_block("stray_blocks"), _every_block("blocks"))
+    return strays.union(_seats(members, _every_block("stray_blocks"), _own_block("blocks")))
 
 
 def _roots(seats: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """The `root` of every `node` that the links within these tiles join to a lower one."""
-    seats = materialized(seats)
-    seated = lookup(seats, IdSet(seats, "doc_id").keep(texts), "doc_id")
-    links = map_groups(seated, ["hub", "row", "column"], partial(_spanning_links, rule), "low long, high long")
-    return connected_components(materialized(links.distinct()))
+    seated = lookup(seats, texts, "doc_id")
+    links = materialized(map_groups(seated, ["hub", "row", "column"], partial(_spanning_links, rule), _LINKS))
+    # Turning each block of links into stars first leaves far fewer passes to be made over all of them.
+    blocks = links.coalesce(max(math.ceil(links.count() / rule.block_links), 1))
+    return connected_components(materialized(blocks.mapInArrow(partial(_contracted, rule.block_links), _LINKS)))
 
 
 def _moved_to(roots: DataFrame, rows: DataFrame) -> DataFrame:
     return lookup(rows, roots, "node", "left").withColumn("node", F.coalesce("root", "node")).drop("root")
 
 
-def _spanning_links(rule: Similarity, tile: pa.RecordBatch) -> Columns:
-    tile = tile.sort_by("node")
+def _spanning_links(rule: Similarity, tile: pa.RecordBatch) -> pa.Table:
     common = _common_shingles(tile["text"], rule.shingle_words)
     sizes = common.diagonal()
     is_linked = (common > 0) & (100 * common >= rule.min_percent * (sizes[:, None] + sizes - common))
-    lowest = np.arange(len(tile))
-    while not np.array_equal(lowest, nearby := np.where(is_linked, lowest, lowest[:, None]).min(axis=1)):
-        lowest = nearby[nearby]
-    nodes = tile["node"].to_numpy()
-    moves = nodes[lowest] != nodes
-    return {"low": nodes[lowest][moves], "high": nodes[moves]}
+    return _stars(tile["node"].to_numpy()[np.argwhere(np.triu(is_linked, 1))])
+
+
+def _contracted(most: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = none = np.empty((0, 2), np.int64)
+    for batch in batches:
+        links = np.concatenate([links, np.column_stack(batch.columns)])
+        if len(links) >= most:
+            yield from _stars(links).to_batches()
+            links = none
+    yield from _stars(links).to_batches()
+
+
+def _stars(links: np.ndarray) -> pa.Table:
+    """A link from the lowest id of each component to each of its other ids, given pairs of ids."""
+    ids, ends = np.unique(links, return_inverse=True)
+    roots = np.arange(len(ids))
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        ends = roots[ends]
+    return pa.table({"low": ids[roots], "high": ids}).filter(ids[roots] != ids)
 
 
 def _common_shingles(texts: pa.Array, width: int) -> np.ndarray:

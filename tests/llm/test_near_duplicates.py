@@ -59,17 +59,33 @@ def test_strays_of_a_divided_neighbourhood_still_find_their_links(spark):
     rows = list(enumerate([*cousins, *(edited(text, 3, 1000 + number) for number, text in enumerate(cousins))]))
     expected = brute_force(rows)
     assert 20 < sum(row[-1] for row in expected) < 90
-    assert_same_rows(near_duplicate_groups(documents(spark, rows), Similarity(block_docs=8)).collect(), expected)
+    in_small_blocks = Similarity(block_docs=8, block_links=50)
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), in_small_blocks).collect(), expected)
 
 
-def test_the_work_for_a_large_group_of_copies_is_linear(spark, monkeypatch):
-    original, seats, roots = prose(400, 3), [], near_duplicates._roots
+@pytest.fixture
+def seats(monkeypatch):
+    """The sizes of all the tiles that are compared."""
+    sizes, roots = [], near_duplicates._roots
 
     def counted(tiles, *arguments):
-        seats.extend(row["count"] for row in tiles.groupBy("hub", "row", "column").count().collect())
+        sizes.extend(row["count"] for row in tiles.groupBy("hub", "row", "column").count().collect())
         return roots(tiles, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_roots", counted)
+    return sizes
+
+
+def test_documents_that_only_share_boilerplate_are_not_all_compared(spark, seats):
+    texts = [f"{prose(160, 0)} {prose(40, seed)}" for seed in range(1, 601)]
+    rows = list(enumerate([*texts, *(edited(text, 2, 1) for text in texts[::30])]))
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(block_docs=10))
+    assert_same_rows(groups.collect(), brute_force(rows))
+    assert sum(seats) < 12 * len(rows)
+
+
+def test_the_work_for_a_large_group_of_copies_is_linear(spark, seats):
+    original = prose(400, 3)
     rows = list(enumerate([*[original] * 1000, *(edited(original, 1, number) for number in range(1000))]))
     groups = near_duplicate_groups(documents(spark, rows), Similarity(block_docs=20))
     assert {row.component_id for row in groups.collect()} == {0}
