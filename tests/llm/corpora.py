@@ -18,10 +18,10 @@ ODD_TEXTS = [
     "A",
     "12 34 -- !!",
     "\0 nul \0",
-    "no break spaces\x1cand\x85separators",
+    "no\u00a0break\u2003spaces\x1cand\x85separators",
     "İstanbul ΟΔΟΣ Straße ǅ",
-    "é ́ J̌ 한글 한",
-    "汉字没有空格 📎📎 👩‍👩‍👧",
+    "e\u0301 \u0301 J\u030c 한글 \u1112\u1161\u11ab",
+    "汉字没有空格 📎📎 👩\u200d👩\u200d👧",
     "it's <|endoftext|> we'LL<|startoftext|>x <|ENDOFTEXT|> <|endof",
     "same same same same same same same same",
 ]

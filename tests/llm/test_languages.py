@@ -50,7 +50,7 @@ def test_odd_rows_and_unseen_words(spark):
     ignored = [(7, None, "north"), (8, "unlabelled words", None), (9, "123", "digits"), (None, "what", "und")]
     model = train_languages(documents(spark, [*LABELLED, *ignored]))
     assert model.languages == ["north", "south"]
-    rows = [*odd_rows(), (80, "Kalominesutakalo!"), (81, "quizhedüçobréqui"), (82, "ü"), (83, "́"), (84, "mi" * 9000)]
+    rows = [*odd_rows(), *enumerate(["Kalominesutakalo!", "quizhedüçobréqui", "ü", "\u0301", "mi" * 9000], 80)]
     found = sorted(map(tuple, identify_languages(documents(spark, rows), model).collect()))
     assert found == [(doc_id, *word_by_word(LABELLED, text)) for doc_id, text in sorted(identified(rows))]
 

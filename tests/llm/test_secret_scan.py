@@ -53,7 +53,7 @@ def test_odd_rows_and_the_limits_of_the_shapes(spark):
     texts = [
         f"📎é ApiKey':  '{'x' * 12}' passwd={'x' * 11}",
         f"token=secret = {'x' * 12}",
-        f"toKen={'x' * 12} ſecret={'x' * 12} token\t={'x' * 12}",
+        f"to\u212aen={'x' * 12} ſecret={'x' * 12} token\t={'x' * 12}",
         f"AKIA{'X' * 14} AKIA{'X' * 13} AKIAAKIA{'X' * 10}",
         f"{'a' * 15} {'a' * 16} {'A' * 16} secret={'0' * 20}",
         f"{prose(60_000, 1)} password: {'f' * 50_000}",

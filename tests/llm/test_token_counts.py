@@ -30,7 +30,7 @@ def test_odd_rows(spark, library_ids):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_seams_through_everything_awkward(spark, vocabularies, name):
     draw = random.Random(1)
-    parts = [*ODD_TEXTS[1:], " ", "   ", "'", "s", "re", "!", "7", "́" * 30, "ab" * 40, "<|endoftext|>"]
+    parts = [*ODD_TEXTS[1:], " ", "   ", "'", "s", "re", "!", "7", "\u0301" * 30, "ab" * 40, "<|endoftext|>"]
     rows = [(doc_id, "".join(draw.choices(parts, k=draw.randrange(80)))) for doc_id in range(400)]
     library = Tokenizer.from_file(str(vocabularies / name))
     counts = count_tokens(documents(spark, rows), str(vocabularies / name), chunk_chars=64, overlap_chars=32)
