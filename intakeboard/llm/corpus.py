@@ -32,10 +32,17 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
-    """Consecutive slices of texts, each of at most `size` bytes plus its last text."""
+    """Consecutive slices of texts, each of at most `size` bytes plus its last text.
+
+    A Python worker outlives its task, and would keep the most memory that Arrow and numpy each ever needed. So both
+    are made to share one allocator, which hands back what is free before and after every batch of texts.
+    """
+    pa.set_memory_pool(pool := pa.system_memory_pool())
+    pool.release_unused()
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
     starts = np.flatnonzero(opens_run(bounds_of(lengths)[:-1] // size)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    yield from map(slice, starts, [*starts[1:], len(texts)])
+    pool.release_unused()
 
 
 def map_texts(

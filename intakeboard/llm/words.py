@@ -23,8 +23,8 @@ class Words(NamedTuple):
 
     def expanded(self, items: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Given a row of items for every distinct word, the row of items of every text."""
-        counts = np.diff(bounds)[self.codes]
-        return items[ranges(bounds[self.codes], counts)], bounds_of(counts)[self.bounds]
+        rows = pa.ListArray.from_arrays(bounds, items).take(self.codes)
+        return rows.values.to_numpy(), rows.offsets.to_numpy()[self.bounds].astype(np.int64)
 
     def rewritten(self, rewrite: Callable[[pa.Array], pa.Array]) -> Words:
         """The words that result from rewriting each word and splitting it at white space again."""
@@ -34,11 +34,12 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space: the space and the characters from tab to carriage return."""
-    lists = pc.ascii_split_whitespace(texts)
-    words, bounds = lists.flatten(), bounds_of(lists.value_lengths().to_numpy())
+    words = pc.ascii_split_whitespace(texts)
+    words, bounds = words.flatten(), bounds_of(words.value_lengths().to_numpy())
     is_word = pc.not_equal(words, "")
     blanks = pc.indices_nonzero(pc.invert(is_word)).to_numpy().astype(np.int64)
-    encoded = pc.dictionary_encode(words.filter(is_word) if len(blanks) else words)
+    words = words.filter(is_word) if len(blanks) else words
+    encoded = pc.dictionary_encode(words)
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds - np.searchsorted(blanks, bounds))
 
 
