@@ -21,24 +21,23 @@ from intakeboard.session import ship_library
 from intakeboard.sources.folders import materialized, release
 
 BLOCK_STATES = 1000
-REMEMBERED_SWEEPS = 12
-TOLERANCE = 1e-13
-_STATE = ["chain", "number"]
+REMEMBERED_SWEEPS = 32
+TOLERANCE = 1e-12
+_STATE, _BLOCK = ["chain", "number"], ["chain", "block"]
 
 
 def success_chances(moves: DataFrame, chain: str, block_states: int = BLOCK_STATES) -> DataFrame:
     """Per chain and `state`: its `visits`, and the `chance` that a walk from there ends in success.
 
     A row of `moves` holds the chain's integer id, a `state`, the `next_state` and a positive `weight`. A null next
-    state ends the walk, well or badly according to `success`. Every state must be able to reach an end. The busiest
-    states share a block, and equally busy ones go by the lowest `first_seen` of their moves, which should keep the
-    states of one walk together. `moves` is read several times, so it should be cheap to compute.
+    state ends the walk, well or badly according to `success`. Every state must be able to reach an end. States fill
+    the blocks in the order of the lowest `first_seen` of their moves. If that follows the walks, the common states
+    share the first block and a walk's rare ones stay together. `moves` is read twice, so it should be cheap to compute.
     """
     ship_library(moves.sparkSession)
     moves = moves.withColumnRenamed(chain, "chain")
     states = moves.groupBy("chain", "state").agg(F.sum("weight").alias("visits"), F.min("first_seen").alias("seen"))
-    states = materialized(states.withColumn("rarity", -F.col("visits")))
-    states = materialized(over_groups(states, ["chain"], ["rarity", "seen", "state"], number=row_number()))
+    states = materialized(over_groups(materialized(states), ["chain"], ["seen", "state"], number=row_number()))
     targets = states.select("chain", F.col("state").alias("next_state"), F.col("number").alias("target"))
     numbered = lookup(lookup(moves, states, ["chain", "state"]), targets, ["chain", "next_state"], "left")
     block, target_block = (F.floor((F.col(name) - 1) / block_states) for name in ("number", "target"))
@@ -64,11 +63,8 @@ def _solved(steps: DataFrame) -> DataFrame:
     solved, open_entries = [], None
     while True:
         swept = materialized(_sweep(steps, entries))
-        tried = materialized(
-            entries.join(swept, _STATE).select(
-                *_STATE, _remember("results", F.col("chance")), _remember("errors", F.col("chance") - F.col("guess"))
-            )
-        )
+        history = _remember("results", F.col("chance")), _remember("errors", F.col("chance") - F.col("guess"))
+        tried = materialized(entries.join(swept, _STATE).select(*_STATE, "block", *history))
         entries, earlier = materialized(_next_guesses(tried)), entries
         release(earlier, tried)
         open_entries, open_before = entries.count(), open_entries
@@ -92,7 +88,7 @@ def _sweep(steps: DataFrame, entries: DataFrame) -> DataFrame:
     leaving = lookup(steps.where(F.isnull("inside")), guesses, ["chain", "outside"], "left")
     wins = leaving.groupBy(*_STATE, "block").agg(F.sum(F.col("share") * F.coalesce("guess", "worth")).alias("share"))
     terms = steps.where(F.isnotnull("inside")).drop("outside", "worth").unionByName(wins, allowMissingColumns=True)
-    return terms.groupBy("chain", "block").applyInArrow(_solve_block, "chain long, number long, chance double")
+    return terms.groupBy(_BLOCK).applyInArrow(_solve_block, "chain long, block long, number long, chance double")
 
 
 def _solve_block(terms: pa.Table) -> pa.Table:
@@ -108,14 +104,15 @@ def _solve_block(terms: pa.Table) -> pa.Table:
         hopeful = hopeful | added
     chances = np.zeros(len(numbers))
     chances[hopeful] = np.linalg.solve(np.eye(hopeful.sum()) - onward[hopeful][:, hopeful], wins[hopeful])
-    return pa.table({"chain": terms["chain"][: len(numbers)], "number": numbers, "chance": chances})
+    return pa.table({key: terms[key][: len(numbers)] for key in _BLOCK} | {"number": numbers, "chance": chances})
 
 
 def _next_guesses(tried: DataFrame) -> DataFrame:
     """The entries of the chains that have not settled, each with a new guess."""
-    products = F.flatten(F.transform("errors", lambda left: F.transform("errors", lambda right: left * right)))
     cells = (
-        tried.select("chain", F.abs(F.get("errors", 0)).alias("error"), F.posexplode(products))
+        tried.groupBy(_BLOCK)
+        .applyInArrow(_error_products, "chain long, error double, products array<double>")
+        .select("chain", "error", F.posexplode("products"))
         .groupBy("chain", "pos")
         .agg(F.sum("col").alias("product"), F.max("error").alias("error"))
     )
@@ -123,7 +120,14 @@ def _next_guesses(tried: DataFrame) -> DataFrame:
     unsettled = cells.where(F.col("error") > TOLERANCE).groupBy("chain").agg(matrix.alias("matrix"))
     mixes = unsettled.select("chain", F.arrow_udf(_best_mixes, "array<double>")("matrix").alias("mix"))
     guess = F.aggregate(F.zip_with("mix", "results", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    return lookup(tried, mixes, "chain").withColumn("guess", guess).drop("mix")
+    return lookup(tried, mixes, "chain").withColumn("guess", guess).drop("mix", "block")
+
+
+def _error_products(entries: pa.Table) -> pa.Table:
+    """One block's largest latest error, and its part of the scalar products of the remembered errors."""
+    errors = np.stack(entries["errors"].to_numpy())
+    products = (errors.T @ errors).ravel()
+    return pa.table({"chain": entries["chain"][:1], "error": [abs(errors[:, 0]).max()], "products": [products]})
 
 
 def _best_mixes(matrices: pa.Array) -> pa.Array:
