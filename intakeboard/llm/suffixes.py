@@ -47,7 +47,7 @@ def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
 
     # Inducing from seeds sorted by their first symbol sorts the substrings that run from one seed to the next.
     order = _induced(text, is_smaller, leftmost[np.argsort(text[leftmost], kind="stable")])
-    by_substring = (np.cumsum(is_leftmost) - 1)[order[is_leftmost[order]]]
+    by_substring = (np.cumsum(is_leftmost) - 1)[order.compress(is_leftmost.take(order))]
     names = np.empty(len(leftmost), np.int64)
     names[by_substring] = _names(text, leftmost[by_substring], np.diff(leftmost, append=leftmost[-1])[by_substring] + 1)
     if names.max() < len(names) - 1:
@@ -67,7 +67,7 @@ def _names(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
 def _induced(text: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """All suffixes: the larger ones in a rising sweep from the seeds, and the smaller ones in a falling sweep."""
     rising = _sweep(text, seeds, ~is_smaller)
-    falling = _sweep(text.max() - text, rising[~is_smaller[rising]][::-1], is_smaller & (text > 0))
+    falling = _sweep(text.max() - text, rising.compress(~is_smaller.take(rising))[::-1], is_smaller & (text > 0))
     return np.append(len(text) - 1, falling[::-1])
 
 
@@ -77,22 +77,24 @@ def _sweep(text: np.ndarray, seeds: np.ndarray, is_wanted: np.ndarray) -> np.nda
     Reading a suffix puts the wanted one that starts just before it at the head of its bucket. Everything up to the
     first empty slot is final, and is read in one step.
     """
-    wanted_counts = np.bincount(text[is_wanted], minlength=int(text.max()) + 1)
-    heads = bounds_of(wanted_counts + np.bincount(text[seeds], minlength=len(wanted_counts)))
+    symbols = text.take(seeds).astype(np.intp)
+    wanted_counts = np.bincount(text.compress(is_wanted), minlength=int(text.max()) + 1)
+    heads = bounds_of(wanted_counts + np.bincount(symbols, minlength=len(wanted_counts)))
     order = np.empty(heads[-1], np.int64)
     marks = bytearray(len(order) + 1)
     is_filled = np.frombuffer(marks, bool)
-    slots = np.cumsum(wanted_counts)[text[seeds]] + np.arange(len(seeds))
+    slots = np.cumsum(wanted_counts)[symbols] + np.arange(len(seeds))
     order[slots], is_filled[slots] = seeds, True
 
     done = 0
     while done < len(order):
         gap = marks.find(0, done)
         found = order[done:gap] - 1
-        found = found[is_wanted[found]]
-        found = found[text[found].argsort(kind="stable")]
-        symbols = text[found]
-        slots = heads[symbols] + np.arange(len(found)) - symbols.searchsorted(symbols)
-        order[slots], is_filled[slots], heads[symbols] = found, True, slots + 1
+        found = found.compress(is_wanted.take(found))
+        symbols = text.take(found)
+        by_symbol = symbols.argsort(kind="stable")
+        symbols = symbols.take(by_symbol).astype(np.intp)
+        slots = heads.take(symbols) + np.arange(len(found)) - symbols.searchsorted(symbols)
+        order[slots], is_filled[slots], heads[symbols] = found.take(by_symbol), True, slots + 1
         done = gap
     return order
