@@ -14,8 +14,10 @@ from pyspark.sql.types import StructType
 
 from intakeboard.llm.arrays import bounds_of, opens_run
 from intakeboard.session import ship_library
+from intakeboard.sources.folders import materialized
 
 PORTION_BYTES = 4 << 20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = dict[str, np.ndarray | pa.Array | list] | pa.Table
 
@@ -31,6 +33,17 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return texts.where(F.col("doc_id").isNotNull())
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Like `materialized`, but the shuffle files behind the result are freed at once, not by garbage collection."""
+    options = rows.sparkSession.conf
+    before = options.get(_SHUFFLE_CLEANUP)
+    options.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return materialized(rows)
+    finally:
+        options.set(_SHUFFLE_CLEANUP, before)
+
+
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Consecutive slices of texts, each of at most `size` bytes plus its last text.
 

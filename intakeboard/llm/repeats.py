@@ -34,10 +34,10 @@ from intakeboard.llm.arrays import (
     ranges,
     row_numbers,
 )
-from intakeboard.llm.corpus import Columns, map_groups, map_texts, texts_of
+from intakeboard.llm.corpus import Columns, map_groups, map_texts, settled, texts_of
 from intakeboard.llm.suffixes import permuted_common_prefixes, suffix_array
 from intakeboard.operators.joins import lookup
-from intakeboard.sources.folders import materialized
+from intakeboard.sources.folders import release
 from intakeboard.sources.id_sets import IdSet
 
 HOME_BYTES = 1024
@@ -71,17 +71,18 @@ def remove_repeats(docs: DataFrame, rule: Repeats = Repeats()) -> DataFrame:
     spans = _repeated_spans(texts.withColumn("start", F.lit(0).cast("long")), rule)
     per_doc = spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return map_texts(texts.join(materialized(per_doc), "doc_id", "left"), _without_spans, schema)
+    return map_texts(texts.join(settled(per_doc), "doc_id", "left"), _without_spans, schema)
 
 
 def _repeated_spans(pieces: DataFrame, rule: Repeats) -> DataFrame:
     """Overlapping spans that cover every window of the pieces that an earlier window of theirs equals."""
-    stretches = materialized(_stretches(pieces, rule).withColumn("digest", F.sha2("text", 256)))
+    stretches = settled(_stretches(pieces, rule).withColumn("digest", F.sha2("text", 256)))
     place, size = F.struct("doc_id", "start"), F.octet_length("text")
     firsts = stretches.groupBy("digest", "home").agg(F.min(place).alias("first"), F.any_value("text").alias("text"))
-    firsts = materialized(firsts)
+    firsts = settled(firsts)
     copies = lookup(stretches, firsts.drop("text"), ["digest", "home"]).where(place > F.col("first"))
-    spans = copies.select("doc_id", "start", "end")
+    spans = settled(copies.select("doc_id", "start", "end"))
+    release(stretches)
 
     distinct = firsts.select("home", "first.*", "text")
     loads = distinct.groupBy("home").agg(F.sum(size).alias("load"))
@@ -89,7 +90,7 @@ def _repeated_spans(pieces: DataFrame, rule: Repeats) -> DataFrame:
     if not total:
         return spans
     if heaviest > rule.shard_bytes and rule.anchor_bytes < rule.min_bytes:
-        crowded = materialized(loads.where(F.col("load") > rule.shard_bytes))
+        crowded = settled(loads.where(F.col("load") > rule.shard_bytes))
         again = lookup(distinct, crowded, "home", "left_semi").drop("home")
         spans = spans.union(_repeated_spans(again, replace(rule, anchor_bytes=rule.min_bytes)))
         distinct = lookup(distinct, crowded, "home", "left_anti")
@@ -104,7 +105,7 @@ def _stretches(pieces: DataFrame, rule: Repeats) -> DataFrame:
     runs = map_texts(pieces, partial(_anchor_runs, rule), schema, size=1 << 20)
     place = F.shiftright(F.xxhash64("doc_id"), 1) + F.floor((F.col("start") + F.col("offset")) / HOME_BYTES)
     homes = runs.groupBy("anchor").agg(F.min(place).alias("home"), F.sum("occurrences").alias("total"))
-    routes = materialized(
+    routes = settled(
         lookup(runs, homes.where(F.col("total") > 1), "anchor")
         .groupBy("doc_id", "start")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "windows", "home"))).alias("runs"))
