@@ -3,7 +3,7 @@
 Two word bigram models with the same vocabulary and smoothing are counted, one on text of the wanted kind and one on
 the background. A document that costs the first fewer bits than the second resembles the wanted text.
 
-With absolute discounting by D, where `spared(v)` is the sum of what the discount takes from the pairs that begin with v,
+With absolute discounting by D, where `spared(v)` is all that the discount takes from the pairs that begin with v,
 
     P(w | v) = (max(count(v, w) - D, 0) + spared(v) * P(w)) / count(v).
 
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intakeboard.llm.arrays import bounds_of, row_sums
-from intakeboard.llm.corpus import Columns, map_texts, texts_of
+from intakeboard.llm.corpus import Columns, map_texts, settled, texts_of
 from intakeboard.llm.words import Words, split_words
 from intakeboard.operators.joins import lookup
 from intakeboard.sources.folders import materialized
@@ -67,7 +67,7 @@ def train_models(
     counted = _pair_counts(target, vocabulary, "target").unionByName(
         _pair_counts(background, vocabulary, "background"), allowMissingColumns=True
     )
-    counts = materialized(counted.fillna(0).groupBy("pair").agg(*(F.sum(name).alias(name) for name in MODELS)))
+    counts = settled(counted.fillna(0).groupBy("pair").agg(*(F.sum(name).alias(name) for name in MODELS)))
     counts = counts.withColumns({"context": F.expr(f"pair div {symbols}"), "word": F.col("pair") % symbols})
     sizes = [size or 0 for size in counts.agg(*map(F.sum, MODELS)).first()]
     rates = {name: min(filter(None, sizes)) / size if size else 1.0 for name, size in zip(MODELS, sizes, strict=True)}
