@@ -76,24 +76,34 @@ def _encoded_chunks(texts: DataFrame, encoder: Broadcast[Encoder], size: int, ov
 
     chunks = map_texts(texts, cut, f"{schema}, text string").repartition("row", "seam")
     encode = partial(_encode_chunks, encoder, size, overlap)
-    return map_texts(chunks, encode, f"{schema}, tokens long, head map<string, long>, tail map<string, long>")
+    encoded = f"{schema}, tokens long, head map<string, long>, tail map<string, long>"
+    return map_texts(chunks, encode, encoded, ENCODING_PORTION_BYTES)
 
 
 def _encode_chunks(encoder: Broadcast[Encoder], size: int, overlap: int, chunks: pa.RecordBatch) -> Columns:
     # A cut through the string of a special token garbles that many characters.
     reach = overlap - max(map(len, encoder.value.added_tokens), default=0)
+    texts = chunks["text"].to_pylist()
+    parts = [_edges_and_middle(text, 2 * overlap) if encoder.value.splits_at_spaces else (text, "") for text in texts]
+    middle_tokens = np.diff(encoder.value.encode(pa.array([middle for _, middle in parts]))[1]).tolist()
     tokens, heads, tails = [], [], []
-    for seam, text in zip(chunks["seam"].to_pylist(), chunks["text"].to_pylist(), strict=True):
-        encoding = encoder.value.tokenizer.encode(text, add_special_tokens=False)
-        words_near = partial(_words_near, encoding.ids, encoding.offsets, encoding.word_ids, max(seam - overlap, 0))
-        tokens.append(len(encoding))
-        heads.append(words_near(seam, reach))
-        tails.append(words_near(seam + size, reach))
+    for seam, (edges, middle), between in zip(chunks["seam"].to_pylist(), parts, middle_tokens, strict=True):
+        encoding, origin = encoder.value.tokenizer.encode(edges, add_special_tokens=False), max(seam - overlap, 0)
+        words_near = partial(_words_near, encoding.ids, encoding.offsets, encoding.word_ids, reach=reach)
+        tokens.append(len(encoding) + between)
+        heads.append(words_near(origin, seam))
+        tails.append({word: before + between for word, before in words_near(origin + len(middle), seam + size).items()})
     marks = pa.map_(pa.string(), pa.int64())
     found = {"tokens": tokens, "head": pa.array(heads, marks), "tail": pa.array(tails, marks)}
     return dict(zip(chunks.column_names, chunks.columns, strict=True)) | found
 
 
+def _edges_and_middle(text: str, edge: int) -> tuple[str, str]:
+    """Take the whole words between a chunk's two overlaps out of it. They need no offsets, which are costly."""
+    start, end = text.find(" ", edge), text.rfind(" ", 0, -edge)
+    return (text[:start] + text[end:], text[start:end]) if 0 <= start < end else (text, "")
+
+
 def _words_near(
     ids: list[int], offsets: list[tuple[int, int]], words: list[int], origin: int, seam: int, reach: int
 ) -> dict[str, int]:
