@@ -23,6 +23,10 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} -Dderby.system.home={home}",
+            # Describing plans and writing checksum files would take much of each tiny job's time.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             # A zone far from UTC, with daylight saving, exposes any dependence on the session's time zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
