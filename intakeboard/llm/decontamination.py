@@ -4,6 +4,9 @@ Texts are read as words without case or punctuation. Every window of words is ha
 template in which numbers, names and units are typed slots. The windows of documents and items are joined on these
 hashes. Template matches count only where the slots are filled consistently, so that what is one value in the item is
 one value in the document, and the other way round.
+
+A stock phrase such as "which of the following statements is true of" may stand in many items and many documents. Where
+it is too short to be a leak by itself, it is looked up only for the pairs that some rarer window has brought together.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from intakeboard.functions.rules import holds
 from intakeboard.llm.arrays import mix, window_hashes
 from intakeboard.llm.corpus import Columns, map_texts, texts_of
 from intakeboard.llm.words import split_words, window_starts, word_hashes
@@ -67,9 +71,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap())
     without an id are left out, and rows that repeat an id count as one.
     """
     items = materialized(_windows(texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text")), rule))
-    in_docs = _windows(texts_of(docs), rule, _bloom_filter(items)).drop("words")
-    matches = lookup(in_docs, items.toDF("key", "item_id", "item_words", "item_position", "item_slots"), "key")
-    words = matches.select(
+    in_docs = materialized(_windows(texts_of(docs), rule, _bloom_filter(items)).drop("words"))
+    in_items = items.toDF("key", "item_id", "item_words", "item_position", "item_slots")
+    words = _matches(in_docs, materialized(_with_stock_phrases(in_items, rule))).select(
         "doc_id",
         "item_id",
         "item_words",
@@ -119,6 +123,25 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Ove
     return docs.where(docs["doc_id"].isNotNull()).join(leaked, docs["doc_id"] == leaked["doc_id"], "left_anti")
 
 
+def _with_stock_phrases(in_items: DataFrame, rule: Overlap) -> DataFrame:
+    """Mark as `is_stock` the most used windows of each item, as far as together they cover too few words for a leak."""
+    windows = lookup(in_items, in_items.groupBy("key").agg(F.count("*").alias("uses")), "key")
+    word = F.explode(F.sequence("item_position", F.col("item_position") + rule.window_words - 1))
+    per_word = windows.withColumn("word", word).groupBy("item_id", "word")
+    words = per_word.agg(F.max("uses").alias("uses"), F.min("item_words").alias("item_words"))
+    needed = F.least(F.lit(rule.min_words), F.ceil(F.round(F.min("item_words") * rule.min_share, 6))).cast("int")
+    most_uses = F.get(F.sort_array(F.collect_list("uses"), asc=False), needed - 1)
+    windows = lookup(windows, words.groupBy("item_id").agg(most_uses.alias("most_uses")), "item_id")
+    return windows.withColumn("is_stock", holds(F.col("uses") > F.col("most_uses"))).drop("uses", "most_uses")
+
+
+def _matches(in_docs: DataFrame, in_items: DataFrame) -> DataFrame:
+    """All the equal windows of each document and item that have more than stock phrases in common."""
+    telling = lookup(in_docs, in_items.where(~F.col("is_stock")), "key")
+    sought = lookup(telling.select("doc_id", "item_id").distinct(), in_items.where("is_stock"), "item_id")
+    return telling.unionByName(in_docs.join(sought, ["doc_id", "key"]))
+
+
 def _or_no_slots(name: str, rule: Overlap) -> Column:
     return F.coalesce(name, F.array_repeat(F.lit(0).cast("long"), rule.window_words)).alias(name)
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from intakeboard.llm import queries
+from intakeboard.llm import decontamination, queries
 from intakeboard.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tests.llm.corpora import documents, identified, odd_rows, prose, stored_rows
 
@@ -24,11 +24,15 @@ QUESTION = question("Mira", "Tobin", 12, 5, "miles")
 SUMS = "Compute 12 + 34 + 56 + 78 + 90 + 11 + 22 + 33."
 
 
+def benchmark_of(spark, items):
+    return documents(spark, items).drop("item_id").withColumnRenamed("doc_id", "item_id")
+
+
 @pytest.fixture
 def benchmark(spark):
     items = [(1, QUESTION), (1, QUESTION), (2, prose(40, 1)), (3, SUMS), (4, "too short"), (5, None)]
     items += [(6, prose(40, 1)), (None, prose(9, 2))]
-    return documents(spark, items).drop("item_id").withColumnRenamed("doc_id", "item_id")
+    return benchmark_of(spark, items)
 
 
 def test_the_snapshot_equals_a_search_for_thirteen_words_in_a_row(spark, snapshot):
@@ -68,6 +72,26 @@ def test_copies_and_consistent_refills_are_found_and_nothing_else(spark, benchma
     ]
 
 
+def test_a_stock_phrase_counts_toward_a_leak_without_pairing_all_documents_with_all_items(spark, monkeypatch):
+    joined, matches = [], decontamination._matches
+
+    def counted(*windows):
+        joined.append(matches(*windows).count())
+        return matches(*windows)
+
+    monkeypatch.setattr(decontamination, "_matches", counted)
+    opening = "which of the following statements is most likely to be true of"
+    endings = [f"{prose(4, item_id).replace(' ', '')} {prose(20, item_id)}" for item_id in range(300)]
+    items = [*((item_id, f"{opening} {ending}") for item_id, ending in enumerate(endings)), (300, f"{opening} tides")]
+    texts = {doc_id: f"{opening} nothing {prose(30, 1000 + doc_id)}" for doc_id in range(300)}
+    texts |= {300: f"{opening} {endings[7].split()[0]}", 301: f"{endings[9]} and {opening}"}
+
+    leaks = find_leaks(documents(spark, texts.items()), benchmark_of(spark, items * 2)).collect()
+    nearly_whole = [(doc_id, 300, 12) for doc_id in texts]
+    assert sorted(leak[:3] for leak in leaks) == sorted([*nearly_whole, (300, 7, 13), (301, 9, 33)])
+    assert joined[0] < 20 * len(texts)
+
+
 def test_odd_rows_are_flagged_once_and_dropped_by_id(spark, benchmark):
     rows = [*odd_rows(), (100, prose(40, 1)), (100, prose(40, 1))]
     docs = documents(spark, rows)
