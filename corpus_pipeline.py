@@ -19,7 +19,7 @@ from intakeboard.llm.near_duplicates import drop_near_duplicates
 from intakeboard.llm.packing import cut_into_pieces, pack
 from intakeboard.llm.secret_scan import redact_secrets
 from intakeboard.session import open_session
-from intakeboard.sources.folders import matching_paths, scratch_folder
+from intakeboard.sources.folders import interim_scope, matching_paths, scratch_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,6 +70,7 @@ def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> Dat
 
     Each result is written to a new folder under `destination/<stage>`, by default in scratch space. A run into the same
     destination goes on after the last stage that was completed there, so take a new one when the input has changed.
+    A stage's interim results are removed as soon as its own result is stored.
     """
     destination = destination or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
@@ -77,7 +78,8 @@ def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> Dat
         finished = f"{destination}/{name}/attempt-*/_SUCCESS"
         if not matching_paths(spark, finished):
             attempt = len(matching_paths(spark, f"{destination}/{name}/attempt-*"))
-            stage(spark, docs, sf_dir).write.parquet(f"{destination}/{name}/attempt-{attempt}")
+            with interim_scope():
+                stage(spark, docs, sf_dir).write.parquet(f"{destination}/{name}/attempt-{attempt}")
         docs = spark.read.parquet(matching_paths(spark, finished)[0].removesuffix("/_SUCCESS"))
     return docs
 
