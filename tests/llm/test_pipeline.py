@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -69,5 +71,8 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
     assert [ids.count(70) for ids in (languages, deduplicated, decontaminated, masked, packed)] == [2, 1, 2, 2, 2]
 
 
-def test_an_empty_table(spark, tmp_path):
+def test_an_empty_table_passes_through_and_no_interim_results_are_left(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("interim-*"))
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, [])).collect() == []
+    assert set(shared.glob("interim-*")) == before
