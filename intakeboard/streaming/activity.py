@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intakeboard.functions.rules import holds, present
 from intakeboard.functions.times import minute_number, moment
+from intakeboard.operators.joins import lookup
 from intakeboard.sources.admissions import Admissions
+from intakeboard.sources.folders import materialized
 from intakeboard.sources.id_sets import IdSet
 from intakeboard.sources.schemas import BIGINT, TIME, columns
 from intakeboard.sources.tables import StoredTable
@@ -43,23 +45,40 @@ def keep_unique_submissions(data: Admissions, feeds: str, destination: str) -> D
 def keep_form_sessions(data: Admissions, feeds: str, destination: str) -> DataFrame:
     """Each application's working sessions: runs of forms with no pause of more than half an hour.
 
-    The feed is stored as summaries per half-hour slot and title. A batch replaces all sessions of the applications
-    that it touches, which is how a late form extends a session or joins two.
+    The feed is stored as summaries per half-hour slot and title. A batch works out anew the sessions in and next to
+    the period of an application's new forms, which is how a late form extends a session or joins two. The rest of
+    its history is neither sorted nor written again.
     """
     spark, folder = data.spark, f"{destination}/form_sessions"
     slots = StoredTable(spark, f"{folder}/slots")
     session = columns(application_id=BIGINT, session_start=TIME, session_end=TIME, forms=BIGINT, titles=BIGINT)
-    result = StoredTable(spark, f"{folder}/result", ["application_id"], session)
+    result = StoredTable(spark, f"{folder}/result", ["application_id", "session_start"], session)
 
     def apply_batch(forms: DataFrame, batch: int) -> None:
-        new = first_deliveries(forms, "form_id", folder, batch)
-        touched = IdSet(slots.append(_slot_summaries(new), batch), "application_id")
-        result.upsert(_sessions(slots.read(touched)), batch)
+        new = slots.append(_slot_summaries(first_deliveries(forms, "form_id", folder, batch)), batch)
+        touched, periods = IdSet(new, "application_id"), new.select("application_id", "first_at", "last_at")
+        replaced = materialized(
+            lookup(result.read(touched), _extents(periods), "application_id")
+            .where(F.col("session_start") - _gap() <= F.col("until"))
+            .where(F.col("session_end") + _gap() >= F.col("since"))
+            .select("application_id", "session_start", "session_end")
+        )
+        history = lookup(slots.read(touched), _extents(periods.union(replaced)), "application_id")
+        affected = history.where(F.col("first_at").between(F.col("since"), F.col("until")))
+        result.upsert(_sessions(affected), batch, drop=replaced)
 
     drain(read_feed(spark, feeds, "application_form_submission"), folder, apply_batch)
     return result.read()
 
 
+def _gap() -> Column:
+    return F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
+
+
+def _extents(periods: DataFrame) -> DataFrame:
+    return periods.groupBy("application_id").agg(F.min("first_at").alias("since"), F.max("last_at").alias("until"))
+
+
 def _slot_summaries(forms: DataFrame) -> DataFrame:
     slot = F.floor(minute_number("submitted_at") / SESSION_GAP_MINUTES).alias("slot")
     dated = forms.where(present("application_id", "submitted_at"))
@@ -77,7 +96,7 @@ def _sessions(summaries: DataFrame) -> DataFrame:
     by_title = Window.partitionBy("application_id", "title").orderBy("slot")
     in_order = Window.partitionBy("application_id").orderBy("first_at")
     pause = F.col("first_at") - F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    begins_session = ~holds(pause <= F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"))
+    begins_session = ~holds(pause <= _gap())
     is_repeat = F.col("previous_use") >= F.col("first_slot")
     return (
         summaries.withColumn("previous_use", F.lag("slot").over(by_title))

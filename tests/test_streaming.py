@@ -182,3 +182,19 @@ def test_form_sessions(data, streamed):
         for forms, distinct in zip(sessions, titles, strict=True)
     ]
     assert_same_rows(streamed(activity.keep_form_sessions, FORMS), expected)
+
+
+def test_a_late_form_joins_two_sessions_and_the_others_are_not_written_again(spark, data, tmp_path):
+    def sessions_after(*times):
+        forms = [(int(f"{time:%d%H%M}"), 1, f"form {time.hour}", time) for time in times]
+        write_table(tmp_path / FORMS / f"{len(times)}.parquet", FORMS, forms)
+        return activity.keep_form_sessions(data, str(tmp_path), str(tmp_path)).collect()
+
+    times = [datetime(2024, 1, day, hour) for day in range(1, 21) for hour in (9, 10, 11)]
+    assert_same_rows(sessions_after(*times), [(1, time, time, 1, 1) for time in times])
+
+    start, end = datetime(2024, 1, 7, 9), datetime(2024, 1, 7, 10)
+    others = [(1, time, time, 1, 1) for time in times if time not in (start, end)]
+    assert_same_rows(sessions_after(datetime(2024, 1, 7, 9, 30)), [*others, (1, start, end, 3, 2)])
+    last_write = StoredTable(spark, f"{tmp_path}/form_sessions/result").current_paths()[-1]
+    assert {row.session_start for row in spark.read.parquet(last_write).collect()} == {start, end}
