@@ -11,6 +11,7 @@ it is too short to be a leak by itself, it is looked up only for the pairs that
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,24 +56,31 @@ _PLACEHOLDERS = mix(np.arange(4, dtype=np.uint64))
 
 @dataclass(frozen=True)
 class Overlap:
-    """How much of an item a document must hold: `min_words` words, or `min_share` of a shorter item."""
+    """How much of an item a document must hold: `min_words` words, or `min_share` of a shorter item.
+
+    An item that is shorter than a window must be there whole and unchanged, and have at least `min_item_words` words.
+    """
 
     window_words: int = 8
     min_literal_words: int = 3
     min_consistency: float = 0.75
     min_words: int = 13
     min_share: float = 0.7
+    min_item_words: int = 5
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """A row for each document and item that it holds: `matched_words`, `coverage` of the item, and `changed_slots`.
 
-    The benchmark has an integer `item_id` and a `text`. Null texts and those shorter than a window match nothing. Rows
-    without an id are left out, and rows that repeat an id count as one.
+    The benchmark has an integer `item_id` and a `text`. Null texts and those of fewer than `min_item_words` words
+    match nothing. Rows without an id are left out, and rows that repeat an id count as one.
     """
-    items = materialized(_windows(texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text")), rule))
-    in_docs = materialized(_windows(texts_of(docs), rule, _bloom_filter(items)).drop("words"))
-    in_items = items.toDF("key", "item_id", "item_words", "item_position", "item_slots")
+    items = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
+    items = _windows(items, rule, range(rule.min_item_words, rule.window_words))
+    items = materialized(items.where(F.col("width") == F.least("words", F.lit(rule.window_words))))
+    short_widths = items.where(F.col("width") < rule.window_words).agg(F.collect_set("width")).first()[0]
+    in_docs = materialized(_windows(texts_of(docs), rule, short_widths, _bloom_filter(items)).drop("words", "width"))
+    in_items = items.toDF("key", "item_id", "item_words", "item_position", "width", "item_slots")
     words = _matches(in_docs, materialized(_with_stock_phrases(in_items, rule))).select(
         "doc_id",
         "item_id",
@@ -80,7 +88,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap())
         "item_position",
         F.col("slots").isNotNull().alias("by_template"),
         (F.col("position") - F.col("item_position")).alias("shift"),
-        F.posexplode(F.arrays_zip(*(_or_no_slots(name, rule) for name in ("item_slots", "slots")))),
+        F.posexplode(F.arrays_zip(_or_no_slots("item_slots"), _or_no_slots("slots"))),
     )
     filling = F.when(F.col("col.slots") != 0, F.col("col"))
     # An alignment lays an item over one place of a document, so the length of the item bounds these sets.
@@ -126,7 +134,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Ove
 def _with_stock_phrases(in_items: DataFrame, rule: Overlap) -> DataFrame:
     """Mark as `is_stock` the most used windows of each item, as far as together they cover too few words for a leak."""
     windows = lookup(in_items, in_items.groupBy("key").agg(F.count("*").alias("uses")), "key")
-    word = F.explode(F.sequence("item_position", F.col("item_position") + rule.window_words - 1))
+    word = F.explode(F.sequence("item_position", F.col("item_position") + F.col("width") - 1))
     per_word = windows.withColumn("word", word).groupBy("item_id", "word")
     words = per_word.agg(F.max("uses").alias("uses"), F.min("item_words").alias("item_words"))
     needed = F.least(F.lit(rule.min_words), F.ceil(F.round(F.min("item_words") * rule.min_share, 6))).cast("int")
@@ -142,8 +150,8 @@ def _matches(in_docs: DataFrame, in_items: DataFrame) -> DataFrame:
     return telling.unionByName(in_docs.join(sought, ["doc_id", "key"]))
 
 
-def _or_no_slots(name: str, rule: Overlap) -> Column:
-    return F.coalesce(name, F.array_repeat(F.lit(0).cast("long"), rule.window_words)).alias(name)
+def _or_no_slots(name: str) -> Column:
+    return F.coalesce(name, F.array_repeat(F.lit(0).cast("long"), "width")).alias(name)
 
 
 def _bloom_filter(windows: DataFrame) -> Broadcast[np.ndarray]:
@@ -160,24 +168,31 @@ def _may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (cells >> (keys >> 24 & 63) & cells >> (keys >> 30 & 63) & 1).astype(bool)
 
 
-def _windows(texts: DataFrame, rule: Overlap, wanted: Broadcast[np.ndarray] | None = None) -> DataFrame:
-    """The hashed windows of the texts. A template's `slots` hold the hashes of its values, and 0 for other words."""
+def _windows(
+    texts: DataFrame, rule: Overlap, short_widths: Sequence[int], wanted: Broadcast[np.ndarray] | None = None
+) -> DataFrame:
+    """The hashed windows of the texts. A template's `slots` hold the hashes of its values, and 0 for other words.
+
+    Windows of the `short_widths` are hashed only as they stand.
+    """
     width = rule.window_words
 
     def hash_windows(portion: pa.RecordBatch) -> Columns:
         words = split_words(portion["text"]).rewritten(_without_punctuation)
         lowered = pc.utf8_lower(words.distinct)
         values, kinds = word_hashes(lowered)[words.codes], _kinds(words.distinct, lowered)[words.codes]
-        starts, _ = window_starts(words.bounds, width)
+        templates = np.where(kinds == _LITERAL, values, _PLACEHOLDERS[kinds])
+        starts = {size: window_starts(words.bounds, size)[0] for size in (width, *short_widths)}
         readings = []
-        for hashes in (values, np.where(kinds == _LITERAL, values, _PLACEHOLDERS[kinds])):
-            keys = window_hashes(hashes, width)
-            at = starts if wanted is None else starts[_may_hold(wanted.value, keys)[starts]]
-            readings.append((at, keys[at]))
-
-        at, keys = map(np.concatenate, zip(*readings, strict=True))
-        places = at[:, None] + np.arange(width)
-        is_slot, is_verbatim = kinds[places] != _LITERAL, np.arange(len(at)) < len(readings[0][0])
+        for hashes, size in [(templates, width), *((values, size) for size in starts)]:
+            keys, at = window_hashes(hashes, size), starts[size]
+            at = at if wanted is None else at[_may_hold(wanted.value, keys)[at]]
+            readings.append((at, keys[at], np.full(len(at), size)))
+
+        at, keys, widths = map(np.concatenate, zip(*readings, strict=True))
+        is_verbatim = np.arange(len(at)) >= len(readings[0][0])
+        places = at[:, None] + np.arange(width) % widths[:, None]
+        is_slot = kinds[places] != _LITERAL
         counts = is_slot.sum(axis=1)
         is_telling = is_verbatim | ((counts > 0) & (width - counts >= rule.min_literal_words))
         slots = pa.FixedSizeListArray.from_arrays(
@@ -189,10 +204,12 @@ def _windows(texts: DataFrame, rule: Overlap, wanted: Broadcast[np.ndarray] | No
             "doc_id": portion["doc_id"].take(rows),
             "words": np.diff(words.bounds)[rows],
             "position": at[is_telling] - words.bounds[rows],
+            "width": widths[is_telling],
             "slots": slots.filter(is_telling),
         }
 
-    return map_texts(texts, hash_windows, "key long, doc_id long, words int, position int, slots array<long>")
+    schema = "key long, doc_id long, words int, position int, width int, slots array<long>"
+    return map_texts(texts, hash_windows, schema)
 
 
 def _without_punctuation(words: pa.Array) -> pa.Array:

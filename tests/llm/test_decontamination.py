@@ -92,6 +92,20 @@ def test_a_stock_phrase_counts_toward_a_leak_without_pairing_all_documents_with_
     assert joined[0] < 20 * len(texts)
 
 
+def test_an_item_shorter_than_a_window_is_found_only_whole_and_unchanged(spark):
+    items = [(1, "What is the capital of Veloria?"), (2, "Who first mapped those islands?"), (3, "Why is that so?")]
+    texts = {
+        1: f"{prose(50, 1)} what is the capital of VELORIA {prose(50, 2)}",
+        2: "What is the capital of Ostrava?",
+        3: f"What is the capital of {prose(20, 3)} why is that so",
+        4: "Who first mapped",
+        5: "those islands?",
+        6: "Who first mapped those islands?",
+    }
+    leaks = find_leaks(documents(spark, texts.items()).sort("doc_id").coalesce(1), benchmark_of(spark, items))
+    assert sorted(map(tuple, leaks.collect())) == [(1, 1, 6, 1.0, 0), (6, 2, 5, 1.0, 0)]
+
+
 def test_odd_rows_are_flagged_once_and_dropped_by_id(spark, benchmark):
     rows = [*odd_rows(), (100, prose(40, 1)), (100, prose(40, 1))]
     docs = documents(spark, rows)
