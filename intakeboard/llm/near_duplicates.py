@@ -92,10 +92,15 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, for the lowest id of every group. Rows without an id go."""
+    """One row, with all its columns, for the lowest id of every group. Rows without an id go.
+
+    Only the rows that repeat an id are sorted to pick one. All the others just pass a filter.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
     kept = near_duplicate_groups(docs, rule).where("kept")
-    once = docs.dropDuplicates(["doc_id"])
-    return once.join(kept, once["doc_id"] == kept["doc_id"], "left_semi")
+    kept = materialized(rows.groupBy("doc_id").count().join(kept, "doc_id", "left_semi"))
+    single, repeated = (IdSet(kept.where(test), "doc_id").keep(rows) for test in ("count = 1", "count > 1"))
+    return single.union(repeated.dropDuplicates(["doc_id"])).select("row.*")
 
 
 def similarity_sketches(elements: np.ndarray, rows: np.ndarray, n_rows: int, bins: int) -> np.ndarray:
