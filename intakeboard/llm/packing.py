@@ -22,6 +22,7 @@ from intakeboard.sources.folders import materialized
 
 SEQUENCE_TOKENS = 4096
 LANES = 1024
+_SLOT_COLUMNS = ["length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset"]
 
 Pattern = tuple[tuple[int, int], ...]
 """What a sequence holds: pairs of a length and the number of pieces of that length, longest first."""
@@ -67,10 +68,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have between 1 and {capacity} tokens")
-    slots = pieces.sparkSession.createDataFrame(
-        list(_slots(shortest_pack_first(histogram, capacity))),
-        "length long, first_rank long, end_rank long, repeats long, first_sequence long, first_offset long",
-    )
+    plan = np.array(list(_slots(shortest_pack_first(histogram, capacity))), np.int64).reshape(-1, len(_SLOT_COLUMNS))
+    # A list of rows would start a second pool of Python workers on every executor. An Arrow table needs none.
+    slots = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), names=_SLOT_COLUMNS))
     place = F.col("rank") - F.col("first_rank")
     # There are at most three patterns per length, however large the corpus is.
     offered = _ranked(pieces).join(F.broadcast(slots), "length")
