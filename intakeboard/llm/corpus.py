@@ -17,6 +17,7 @@ from intakeboard.session import ship_library
 from intakeboard.sources.folders import materialized
 
 PORTION_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = dict[str, np.ndarray | pa.Array | list] | pa.Table
@@ -44,6 +45,15 @@ def settled(rows: DataFrame) -> DataFrame:
         options.set(_SHUFFLE_CLEANUP, before)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session send Python one portion at a time.
+
+    A batch passes through several buffers outside the executor's heap. Their memory is seldom handed back to the
+    system, so large batches add up in an executor that runs one operator after another.
+    """
+    spark.conf.set(_BATCH_BYTES, PORTION_BYTES)
+
+
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Consecutive slices of texts, each of at most `size` bytes plus its last text.
 
