@@ -2,7 +2,8 @@
 
 Run it with `spark-submit corpus_pipeline.py SOURCE DESTINATION`, where SOURCE holds `documents.parquet` and
 `benchmark.parquet`. Every stage reads all that the stage before it kept, and all but the last return the columns that
-they were given. A table without rows passes through as such.
+they were given. A table without rows passes through as such. A stage may be called on its own, so each sets the
+session to small Arrow batches.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeboard.llm.corpus import read_table
+from intakeboard.llm.corpus import read_table, use_small_batches
 from intakeboard.llm.decontamination import drop_contaminated
 from intakeboard.llm.languages import keep_known_languages, train_languages
 from intakeboard.llm.near_duplicates import drop_near_duplicates
@@ -28,22 +29,26 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null texts and those without a letter go. A null `lang` only keeps a row from being learned from, and repeated
     rows stay. If no row has a label, there is nothing to judge by and all texts with a letter stay.
     """
+    use_small_batches(spark)
     model = train_languages(docs)
     return keep_known_languages(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row for the lowest id of every group of near copies. Texts without words stay; rows without an id go."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, and rows without an id. Null texts and repeated rows stay."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret. All rows stay, also repeated ones, and those with a null text or no secret are unchanged."""
+    use_small_batches(spark)
     return redact_secrets(docs)
 
 
@@ -52,6 +57,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the end id alone. Rows without an id go, and a repeated row is packed each time.
     """
+    use_small_batches(spark)
     pieces = cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
     return pack(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
