@@ -7,8 +7,8 @@ With absolute discounting by D, where `spared(v)` is all that the discount takes
 
     P(w | v) = (max(count(v, w) - D, 0) + spared(v) * P(w)) / count(v).
 
-So a token's loss is a cost of its word, plus a cost of its context, less a gain if the pair was seen. The costs are
-as small as the vocabulary and are broadcast. The gains grow with the corpus and stay in a table.
+So a token's loss is a cost of its word, plus a cost of its context, less a gain if the pair was seen. Costs and gains
+grow with the text, so both stay in tables. Their frequent entries are broadcast, and all others are joined.
 
 The model of the larger corpus would be better at everything, which blurs the difference. Rather than being sampled
 down, that corpus is counted whole, and its counts are scaled to the size of the smaller one.
@@ -16,112 +16,121 @@ down, that corpus is counted whole, and its counts are scaled to the size of the
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intakeboard.llm.arrays import bounds_of, row_sums
 from intakeboard.llm.corpus import Columns, map_texts, settled, texts_of
-from intakeboard.llm.words import Words, split_words
+from intakeboard.llm.words import split_words, word_hashes
 from intakeboard.operators.joins import lookup
-from intakeboard.sources.folders import materialized
+from intakeboard.sources.folders import materialized, release
 
 MODELS = ("target", "background")
 BOUNDARY, UNKNOWN, FIRST_WORD = range(3)
 # Losses are added up as integers, so that a score does not depend on the order of the rows.
 UNITS_PER_BIT = 1 << 20
+FREQUENT_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
 class MatchedModels:
     """A target and a background model over one vocabulary. A `pair` is `context * symbols + word`."""
 
-    vocabulary: Broadcast[pa.Array]
-    costs: Broadcast[np.ndarray]
-    """Per model and symbol, its cost as a word plus its cost as a context."""
+    vocabulary: DataFrame
+    """Per `symbol`: its word's `key` and `share` of the target, and per model its cost as a word and as a context."""
+    symbols: int
     gains: DataFrame
     """Per pair that either model knows: its `share` of the background's pairs, and its gain under each model."""
 
 
 def train_models(
-    target: DataFrame, background: DataFrame, min_word_share: float = 1e-6, discount: float = 1.0
+    target: DataFrame, background: DataFrame, *, discount: float = 1.0, frequent_words: int = FREQUENT_WORDS
 ) -> MatchedModels:
     """Count both models over the whole `text` of every row. Null and empty texts add nothing.
 
-    Words lie between white space and have no case. The vocabulary holds those that the target uses twice and with a
-    share of `min_word_share`, so it has at most the inverse of that share; the others count as one unknown word. With
-    the default discount a pair seen once gains nothing, so a document gains little from having been trained on.
+    Words lie between white space, have no case and are told apart by a 64-bit hash. The vocabulary holds all that the
+    target uses twice, however large it is; the others count as one unknown word. With the default discount a pair seen
+    once gains nothing, so a document gains little from having been trained on.
+
+    At most `frequent_words` words are broadcast, which has no effect on the models.
     """
-    if not (0 < discount <= 1 and min_word_share > 0):
-        raise ValueError("discount must lie in (0, 1], and min_word_share must be positive")
-    context = target.sparkSession.sparkContext
-    target, background = (docs.select("text").where(F.col("text") != "") for docs in (target, background))
-    vocabulary = context.broadcast(_vocabulary(target, min_word_share))
-    symbols = FIRST_WORD + len(vocabulary.value)
-
-    counted = _pair_counts(target, vocabulary, "target").unionByName(
-        _pair_counts(background, vocabulary, "background"), allowMissingColumns=True
-    )
-    counts = settled(counted.fillna(0).groupBy("pair").agg(*(F.sum(name).alias(name) for name in MODELS)))
-    counts = counts.withColumns({"context": F.expr(f"pair div {symbols}"), "word": F.col("pair") % symbols})
-    sizes = [size or 0 for size in counts.agg(*map(F.sum, MODELS)).first()]
-    rates = {name: min(filter(None, sizes)) / size if size else 1.0 for name, size in zip(MODELS, sizes, strict=True)}
+    if not (0 < discount <= 1 and frequent_words > 0):
+        raise ValueError("discount must lie in (0, 1], and frequent_words must be positive")
+    corpora = [docs.select("text").where(F.col("text") != "") for docs in (target, background)]
+    words, symbols = _vocabulary(corpora[0])
+
+    pairs = _pair_counts(corpora, words, symbols, frequent_words)
+    counts = pairs.withColumns({"context": F.expr(f"pair div {symbols}"), "word": F.col("pair") % symbols})
+    sizes = {name: size or 0 for name, size in zip(MODELS, counts.agg(*map(F.sum, MODELS)).first(), strict=True)}
+    rates = {name: min(filter(None, sizes.values())) / size if size else 1.0 for name, size in sizes.items()}
     scaled = {name: F.col(name) * rate for name, rate in rates.items()}
-    totals = [F.sum(part) for count in scaled.values() for part in (count, F.least(count, F.lit(discount)))]
-    seen = counts.groupBy("context").agg(*totals).toArrow()
-    uses, spared = np.zeros((2, len(MODELS), symbols))
-    uses[:, seen["context"]], spared[:, seen["context"]] = seen.columns[1::2], seen.columns[2::2]
+    taken = {name: F.least(count, F.lit(discount)) for name, count in scaled.items()}
+    is_kept = F.greatest(*scaled.values()) > discount
 
     # The boundary ends each document and opens the next, so a symbol is as often a word as it is a context.
-    chances = (uses + 1) / (uses.sum(axis=1, keepdims=True) + symbols)
-    escapes = np.divide(spared, uses, out=np.ones_like(uses), where=uses > 0)
-    costs = np.rint(-np.log2(chances * escapes) * UNITS_PER_BIT).astype(np.int64)
-
-    for key, suffix, values in [("context", "spared", spared), ("word", "chance", chances)]:
-        table = pa.table([np.arange(symbols), *values], names=[key, *(f"{name}_{suffix}" for name in MODELS)])
-        counts = counts.join(F.broadcast(target.sparkSession.createDataFrame(table)), key)
-
-    def gain(name: str) -> Column:
-        ratio = F.try_divide(scaled[name] - discount, F.col(f"{name}_spared") * F.col(f"{name}_chance"))
-        return F.rint(F.log2(1 + F.greatest(ratio, F.lit(0.0))) * UNITS_PER_BIT).cast("long").alias(name)
+    uses = [(F.sum(name) * rates[name]).alias(f"{name}_uses") for name in MODELS]
+    spared = [F.sum(taken[name]).alias(f"{name}_spared") for name in MODELS]
+    seen = settled(counts.groupBy(F.col("context").alias("symbol")).agg(*uses, *spared))
 
-    share = (F.col("background") / max(sizes[1], 1)).alias("share")
-    gains = counts.where(F.greatest(*scaled.values()) > discount).select("pair", share, *map(gain, MODELS))
-    return MatchedModels(vocabulary, context.broadcast(costs), materialized(gains))
+    def chance(name: str) -> Column:
+        return (F.col(f"{name}_uses") + 1) / (sizes[name] * rates[name] + symbols)
 
+    def cost(name: str) -> Column:
+        escape = F.coalesce(F.try_divide(f"{name}_spared", f"{name}_uses"), F.lit(1.0))
+        return _units(-F.log2(chance(name) * escape)).alias(name)
 
-def score_documents(docs: DataFrame, models: MatchedModels, frequent_pairs: int = 1 << 22) -> DataFrame:
+    def gain(name: str) -> Column:
+        ratio = F.try_divide(scaled[name] - taken[name], F.col(f"{name}_spared") * chance(name))
+        return _units(F.log2(1 + F.greatest(ratio, F.lit(0.0)))).alias(name)
+
+    kept = counts.where(is_kept)
+    for key, suffix in [("context", "spared"), ("word", "uses")]:
+        kept = lookup(kept, seen.select(F.col("symbol").alias(key), *(f"{name}_{suffix}" for name in MODELS)), key)
+    share = (F.col("background") / max(sizes["background"], 1)).alias("share")
+    gains = settled(kept.select("pair", share, *map(gain, MODELS)))
+    totals = words.join(seen, "symbol", "left").fillna(0, seen.columns)
+    vocabulary = settled(totals.select(*words.columns, *map(cost, MODELS)))
+    release(words, pairs, seen)
+    return MatchedModels(vocabulary, symbols, gains)
+
+
+def score_documents(
+    docs: DataFrame, models: MatchedModels, frequent_pairs: int = 1 << 22, frequent_words: int = FREQUENT_WORDS
+) -> DataFrame:
     """Per document: `n_tokens`, the bits per token under each model, and their difference as `score`.
 
     A lower score is closer to the target. The end of a document is a token too. A null text or one without words has
     no tokens and null figures. Rows without an id are left out, and rows that repeat an id are scored together.
 
     Pairs with a share above one in `frequent_pairs`, of which there cannot be more than that many, are broadcast and
-    looked up where the text is read. All others are joined to the table, so no key of that join is hot.
+    looked up where the text is read. All others are joined to the table, so no key of that join is hot. The same goes
+    for words and `frequent_words`. Neither number has an effect on the scores.
     """
-    vocabulary, costs = models.vocabulary, models.costs
+    symbols = models.symbols
     is_frequent = F.col("share") > 1 / frequent_pairs
     table = models.gains.where(is_frequent).select("pair", *MODELS).toArrow()
     frequent = docs.sparkSession.sparkContext.broadcast(table.combine_chunks())
 
-    def first_losses(portion: pa.RecordBatch) -> Columns:
-        symbols, pairs, bounds = _pairs(portion["text"], vocabulary.value)
+    def first_losses(rows: pa.Table, tokens: pa.Table) -> pa.Table:
+        pairs, bounds = _pairs(tokens["symbol"].to_numpy(), symbols), bounds_of(rows["n_tokens"].to_numpy())
         places = pc.index_in(pairs, value_set=frequent.value["pair"]).fill_null(-1).to_numpy()
         is_rare = places < 0
         losses = {
-            name: row_sums(cost[symbols] - np.append(frequent.value[name], 0)[places], bounds)
-            for name, cost in zip(MODELS, costs.value, strict=True)
+            name: row_sums(tokens[name].to_numpy() - np.append(frequent.value[name], 0)[places], bounds)
+            for name in MODELS
         }
         rare = pa.ListArray.from_arrays(bounds_of(is_rare)[bounds], pairs[is_rare])
-        return {"doc_id": portion["doc_id"], "n_tokens": np.diff(bounds), "rare": rare} | losses
+        return pa.table({"doc_id": rows["doc_id"], "n_tokens": rows["n_tokens"], **losses, "rare": rare})
 
     schema = "doc_id long, n_tokens long, target long, background long, rare array<long>"
-    begun = materialized(map_texts(texts_of(docs), first_losses, schema))
+    begun = _map_tokens(texts_of(docs), models.vocabulary, frequent_words, first_losses, schema)
     rare = lookup(begun.select("doc_id", F.explode("rare").alias("pair")), models.gains.where(~is_frequent), "pair")
     parts = begun.drop("rare").union(rare.select("doc_id", F.lit(0), *(-F.col(name) for name in MODELS)))
     bits = [(F.try_divide(F.sum(name), F.sum("n_tokens")) / UNITS_PER_BIT).alias(f"{name}_bits") for name in MODELS]
@@ -129,34 +138,125 @@ def score_documents(docs: DataFrame, models: MatchedModels, frequent_pairs: int
     return scored.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
-def _lower_words(texts: pa.Array) -> Words:
-    words = split_words(texts)
-    return Words(pc.utf8_lower(words.distinct), words.codes, words.bounds)
+def _units(bits: Column) -> Column:
+    return F.rint(bits * UNITS_PER_BIT).cast("long")
+
+
+def _keyed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like `split_words`, with a key in place of each distinct word. Words that differ only in case share theirs."""
+    distinct, codes, bounds = split_words(texts)
+    return word_hashes(pc.utf8_lower(distinct)).view(np.int64), codes, bounds
 
 
-def _vocabulary(texts: DataFrame, min_share: float) -> pa.Array:
+def _vocabulary(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The `symbol`, `key` and `share` of every word used twice, and the number of symbols.
+
+    The boundary and the unknown word have no key, and an infinite share so that they are always broadcast.
+    """
+
     def count_words(portion: pa.RecordBatch) -> Columns:
-        words = _lower_words(portion["text"])
-        return {"word": words.distinct, "uses": np.bincount(words.codes)}
+        keys, codes, _ = _keyed_words(portion["text"])
+        return {"key": keys, "uses": np.bincount(codes)}
+
+    spark = texts.sparkSession
+    uses = map_texts(texts, count_words, "key long, uses long")
+    counted = settled(uses.groupBy("key").agg(F.sum("uses").alias("uses")))
+    size = counted.agg(F.sum("uses")).first()[0] or 1
+
+    # The low 33 bits of these ids count the rows of a partition, so words are numbered without meeting in one task.
+    places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id() % (1 << 33)}
+    repeated = materialized(counted.where(F.col("uses") >= 2).withColumns(places))
+    parts = repeated.groupBy("part").count().toArrow()
+    firsts = FIRST_WORD + bounds_of(parts["count"].to_numpy())
+    if firsts[-1] > 1 << 31:
+        raise OverflowError(f"The pairs of {firsts[-1]} symbols cannot be numbered")
+    numbered = repeated.join(F.broadcast(spark.createDataFrame(parts.append_column("first", [firsts[:-1]]))), "part")
+    marks = spark.range(FIRST_WORD, numPartitions=1).select("id", F.lit(None).cast("long"), F.lit(np.inf))
+    words = marks.union(numbered.select(F.col("first") + F.col("place"), "key", F.col("uses") / size))
+    vocabulary = materialized(words.toDF("symbol", "key", "share"))
+    release(counted, repeated)
+    return vocabulary, int(firsts[-1])
+
+
+def _map_tokens(
+    texts: DataFrame,
+    vocabulary: DataFrame,
+    frequent_words: int,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Turn each portion of texts into stored rows of `schema`.
+
+    `function` gets the portion's rows with `n_tokens` in place of `text`, and the vocabulary's entry for each token.
+    A portion asks the table once for each word that is not broadcast, so no key of that join is hot.
+    """
+    is_frequent = F.col("share") > 1 / frequent_words
+    table = vocabulary.where(is_frequent).drop("share").toArrow().sort_by("symbol")
+    frequent = texts.sparkSession.sparkContext.broadcast(table.combine_chunks())
+
+    def ask(portion: pa.RecordBatch) -> Columns:
+        keys, codes, bounds = _keyed_words(portion["text"])
+        places = pc.index_in(keys, value_set=frequent.value["key"]).fill_null(-1).to_numpy().copy()
+        is_rare, has_words = places < 0, np.diff(bounds) > 0
+        places[is_rare] = len(frequent.value) + np.arange(is_rare.sum())
+        rows = portion.drop_columns("text").append_column("n_tokens", pa.array(np.diff(bounds) + has_words))
+        return {
+            "rows": pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array()),
+            "places": [_packed(np.insert(places[codes], bounds[1:][has_words], BOUNDARY))],
+            "rare": [keys[is_rare]],
+        }
+
+    def answer(portion: pa.Table, found: pa.Table) -> pa.Table:
+        known, places = frequent.value.drop_columns("key"), _unpacked(portion["places"][0].as_py())
+        entry_of = np.append(np.arange(len(known)), np.full(portion["n_rare"][0].as_py(), UNKNOWN))
+        entry_of[len(known) + found["place"].to_numpy()] = len(known) + np.arange(len(found))
+        entries = pa.table({name: np.append(known[name], found[name]) for name in known.column_names})
+        return function(pa.Table.from_struct_array(portion["rows"][0].values), entries.take(entry_of[places]))
+
+    row = texts.drop("text").withColumn("n_tokens", F.lit(0).cast("long")).schema.simpleString()
+    asked = map_texts(texts, ask, f"rows array<{row}>, places binary, rare array<long>")
+    portions = materialized(asked.withColumn("portion", F.monotonically_increasing_id()))
+    wanted = portions.select(F.col("portion").alias("asker"), F.posexplode("rare").alias("place", "key"))
+    answers = lookup(wanted, vocabulary.where(~is_frequent).drop("share"), "key").drop("key").groupBy("asker")
+    waiting = portions.select("portion", "rows", "places", F.size("rare").alias("n_rare")).groupBy("portion")
+    result = settled(waiting.cogroup(answers).applyInArrow(answer, schema))
+    release(portions)
+    return result
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed. Bytes of the same rank are put together, since the high ones vary little."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
-    counted = map_texts(texts, count_words, "word string, uses long")
-    words = materialized(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
-    least = max(2, min_share * (words.agg(F.sum("uses")).first()[0] or 0))
-    return words.where(F.col("uses") >= least).select("word").toArrow()["word"].combine_chunks().sort()
 
+def _unpacked(data: bytes) -> np.ndarray:
+    ranks = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.stack(list(ranks), axis=1).view("<i4").ravel().astype(np.int64)
 
-def _pairs(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbol of every token, its pair with the one before, and the bounds of the texts."""
-    distinct, codes, bounds = _lower_words(texts)
-    known = pc.add(pc.index_in(distinct, value_set=vocabulary), FIRST_WORD).fill_null(UNKNOWN).to_numpy()
-    has_words = np.diff(bounds) > 0
-    symbols = np.insert(known.astype(np.int64)[codes], bounds[1:][has_words], BOUNDARY)
-    return symbols, np.roll(symbols, 1) * (FIRST_WORD + len(vocabulary)) + symbols, bounds + bounds_of(has_words)
 
+def _pairs(tokens: np.ndarray, symbols: int) -> np.ndarray:
+    """The pair of every token with the one before. The last text's boundary also opens the first."""
+    return np.roll(tokens, 1) * symbols + tokens
 
-def _pair_counts(texts: DataFrame, vocabulary: Broadcast[pa.Array], name: str) -> DataFrame:
-    def count_pairs(portion: pa.RecordBatch) -> Columns:
-        pairs, counts = np.unique(_pairs(portion["text"], vocabulary.value)[1], return_counts=True)
-        return {"pair": pairs, name: counts}
 
-    return map_texts(texts, count_pairs, f"pair long, {name} long")
+def _pair_counts(corpora: list[DataFrame], vocabulary: DataFrame, symbols: int, frequent_words: int) -> DataFrame:
+    """Per `pair`, its count in the text of each model."""
+
+    def pack(rows: pa.Table, tokens: pa.Table) -> pa.Table:
+        return pa.table({"tokens": [_packed(tokens["symbol"].to_numpy())]})
+
+    def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tokens in batch["tokens"]:
+                pairs, counts = np.unique(_pairs(_unpacked(tokens.as_py()), symbols), return_counts=True)
+                yield pa.record_batch({"pair": pairs, "uses": counts})
+
+    encoded = [_map_tokens(texts, vocabulary, frequent_words, pack, "tokens binary") for texts in corpora]
+    target, background = (
+        tokens.mapInArrow(count_pairs, "pair long, uses long").withColumnRenamed("uses", name)
+        for name, tokens in zip(MODELS, encoded, strict=True)
+    )
+    counted = target.unionByName(background, allowMissingColumns=True)
+    counts = settled(counted.fillna(0).groupBy("pair").agg(*(F.sum(name).alias(name) for name in MODELS)))
+    release(*encoded)
+    return counts

@@ -64,6 +64,25 @@ def test_odd_rows_whichever_pairs_are_broadcast(spark, discount):
     assert list(map(tuple, joined)) == [pytest.approx(row, abs=1e-5) for row in expected]
 
 
+def test_a_word_used_twice_is_known_however_large_the_target(spark):
+    target = documents(spark, enumerate(["a b " * 50_000] * 25 + ["seldom", "Seldom", "once"]))
+    docs = documents(spark, enumerate(["seldom", "once", "never"]))
+    seldom, once, never = sorted(score_documents(docs, train_models(target, target)).collect())
+    assert seldom.target_bits != never.target_bits
+    assert once.target_bits == never.target_bits
+
+
+@pytest.mark.parametrize("frequent_words", [1, 300])
+def test_odd_rows_whichever_words_are_broadcast(spark, frequent_words):
+    target = ["Only here only HERE", *(prose(200, seed, "ka lo mi zu") for seed in range(20))]
+    rows = [*odd_rows(), *enumerate(target[:6], 100)]
+    docs = documents(spark, rows)
+    models = train_models(documents(spark, enumerate(target)), docs, frequent_words=frequent_words)
+    scores = sorted(score_documents(docs, models, frequent_words=frequent_words).collect())
+    expected = sorted(textbook_scores(target, [text for _, text in rows], rows, 1.0))
+    assert list(map(tuple, scores)) == [pytest.approx(row, abs=1e-5) for row in expected]
+
+
 def test_good_documents_that_were_not_in_the_target_score_below_junk(spark, snapshots):
     docs, labels = (read_table(spark, str(snapshots / "sf0.1"), name) for name in ("documents", "labels"))
     target = docs.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id")
