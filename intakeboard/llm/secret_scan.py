@@ -1,12 +1,15 @@
 """Finding credentials in text, by well-known shapes and by how badly a string compresses.
 
 An identifier or a word costs few extra bytes once a compressor has seen common identifiers and the text around it. A
-key costs about a byte per character. Strings that stand in a sensitive context and cost that much are reported.
+key costs at least log2(size of its alphabet) bits per character, even among other keys. Strings that stand in a
+sensitive context and cost nearly that much are reported.
 """
 
 from __future__ import annotations
 
+import math
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -53,6 +56,8 @@ _CUE = re.compile(CUES, re.ASCII)
 _ANY_SIGN = "|".join([CUES, *(pattern for pattern, _ in SHAPES.values())])
 # Words, joined by punctuation or in camel case. A short context cannot vouch for a rare one, so they are not measured.
 _PLAIN_WORDS = re.compile(r"(?:[/._-]|[A-Z]?[a-z]{2,24}(?![a-z])|[A-Z][a-z]\b|[A-Z]{1,15}(?![A-Za-z]))++")
+_HEX_RUN = re.compile(r"(?<![A-Za-z0-9])(?:0x)?(?:[0-9A-F]{4,}+|[0-9a-f]{4,}+)(?![A-Za-z0-9])")
+_CLASSES = [frozenset(chars) for chars in (string.ascii_lowercase, string.ascii_uppercase, string.digits)]
 # The compressor seeks no match in the last bytes of its input.
 _TAIL = bytes(range(8))
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()})
@@ -60,12 +65,12 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(),
 
 @dataclass(frozen=True)
 class Novelty:
-    """Which strings are measured, and how many compressed bytes per character make one a secret."""
+    """Which strings are measured, and what share of a random string's compressed size makes one a secret."""
 
     min_chars: int = 16
     cue_reach: int = 48
     context_chars: int = 512
-    min_bytes_per_char: float = 0.8
+    min_share_of_random: float = 0.8
 
 
 class Span(NamedTuple):
@@ -140,11 +145,37 @@ def _spans(text: str, rule: Novelty, meter: _Meter) -> list[Span]:
                 spans.append(Span(kind, start, end, meter.novelty(text, start, end)))
                 is_reported[start:end] = b"\1" * (end - start)
     for start, end in _candidates(text, rule):
-        if 0 in is_reported[start:end] and (novelty := meter.novelty(text, start, end)) >= rule.min_bytes_per_char:
-            spans.append(Span(NOVEL, start, end, novelty))
+        if 0 in is_reported[start:end]:
+            novelty = meter.novelty(text, start, end)
+            if _is_random(text[start:end], novelty, rule) or _has_random_part(text, start, end, rule, meter):
+                spans.append(Span(NOVEL, start, end, novelty))
     return spans
 
 
+def _is_random(candidate: str, novelty: float, rule: Novelty) -> bool:
+    return novelty >= rule.min_share_of_random * _random_novelty(candidate)
+
+
+def _has_random_part(text: str, start: int, end: int, rule: Novelty, meter: _Meter) -> bool:
+    """A prefix that the keys of a list share costs next to nothing, so long parts are also measured on their own."""
+    parts = re.compile(rf"[A-Za-z0-9]{{{rule.min_chars},}}").finditer(text, start, end)
+    return any(_is_random(part[0], meter.novelty(text, *part.span()), rule) for part in parts)
+
+
+def _random_novelty(candidate: str) -> float:
+    """The bytes per character that a random string of this alphabet needs.
+
+    The alphabet is the candidate's characters and the classes that they belong to. Decimal and hexadecimal parts have
+    their own, so that a prefix does not widen the alphabet of the key behind it.
+    """
+    bits = sum(len(run) * math.log2(10 if run.isdigit() else 16) for run in _HEX_RUN.findall(candidate))
+    if rest := _HEX_RUN.sub("", candidate):
+        alphabet = set(rest).union(*(chars for chars in _CLASSES if not chars.isdisjoint(rest)))
+        # A row of dashes or stars is no random string over an alphabet of one.
+        bits += len(rest.encode()) * math.log2(max(len(alphabet), len(string.ascii_lowercase)))
+    return bits / 8 / len(candidate)
+
+
 def _candidates(text: str, rule: Novelty) -> Iterator[tuple[int, int]]:
     """Long strings that begin with a cue, follow one closely, or continue such a string on the next line."""
     last_end = None

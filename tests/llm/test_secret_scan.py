@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
@@ -77,6 +78,21 @@ def test_a_secret_is_found_when_written_twice_with_a_prefix_or_over_several_line
     assert [[value for _, value in spans] for spans in found] == [[key, key], [f"ghp_{key}"], lines]
 
 
+def test_keys_are_found_and_masked_among_other_keys(spark):
+    # Made up for the test: seeded random bytes in the layout of a 2048-bit key, and lists of random tokens.
+    draw, texts, expected = random.Random(0), [], []
+    for _ in range(20):
+        expected.append(re.findall(".{1,64}", base64.b64encode(draw.randbytes(1218)).decode()))
+        texts.append("\n".join(["-----BEGIN PRIVATE KEY-----", *expected[-1], "-----END PRIVATE KEY-----"]))
+    for letters in (string.ascii_letters, string.ascii_lowercase, "ABCDEF"):
+        for prefix in ("", "key-"):
+            expected.append([prefix + "".join(draw.choices(letters + string.digits, k=40)) for _ in range(20)])
+            texts.append("\n".join(f"Authorization: Bearer {key}" for key in expected[-1]))
+    assert [[value for kind, value in spans if kind == "novel"] for spans in spans_of(spark, texts)] == expected
+    for row in redact_secrets(documents(spark, enumerate(texts))).collect():
+        assert not any(key in row.text for key in expected[row.doc_id])
+
+
 def test_identifiers_and_strings_without_a_cue_are_left_alone(spark):
     code = "def rotate(vault2Handle, quorum7Shares):\n    return vault2Handle.combine(quorum7Shares)\n"
     texts = [
