@@ -13,6 +13,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -53,8 +54,20 @@ IDENTIFIER_WORDS = """
 
 _SHAPES = {kind: (re.compile(pattern, re.ASCII), least) for kind, (pattern, least) in SHAPES.items()}
 _CUE = re.compile(CUES, re.ASCII)
+# A name that ends in a word for a credential, up to where its value begins.
+_ASSIGNMENT = re.compile(
+    r"(?:passw(?:or)?d|passphrase|pwd|secret|token|key|auth(?:orization)?|bearer|credential|signature|session|cookie)"
+    r"""s?["']?\]?[ \t]*+(?::=|=>|[:=])[ \t]*+""",
+    re.ASCII | re.IGNORECASE,
+)
+_QUOTED = re.compile(r"""(["'])((?:\\.|(?!\1).)*+)\1""")
+# Punctuation at the end belongs to the sentence or the list.
+_BARE = re.compile(r"\S*[^\s.,;]")
+# One character repeated, or the name of a variable, stands in for a value.
+_PLACEHOLDER = re.compile(r"(.)\1*+|\$\{\w+\}")
 _ANY_SIGN = "|".join([CUES, *(pattern for pattern, _ in SHAPES.values())])
-# Words, joined by punctuation or in camel case. A short context cannot vouch for a rare one, so they are not measured.
+# Words, joined by punctuation or in camel case. A short context cannot vouch for a rare one, so they are measured only
+# when assigned to a credential.
 _PLAIN_WORDS = re.compile(r"(?:[/._-]|[A-Z]?[a-z]{2,24}(?![a-z])|[A-Z][a-z]\b|[A-Z]{1,15}(?![A-Za-z]))++")
 _HEX_RUN = re.compile(r"(?<![A-Za-z0-9])(?:0x)?(?:[0-9A-F]{4,}+|[0-9a-f]{4,}+)(?![A-Za-z0-9])")
 _CLASSES = [frozenset(chars) for chars in (string.ascii_lowercase, string.ascii_uppercase, string.digits)]
@@ -71,6 +84,7 @@ class Novelty:
     cue_reach: int = 48
     context_chars: int = 512
     min_share_of_random: float = 0.8
+    min_assigned_chars: int = 8
 
 
 class Span(NamedTuple):
@@ -144,11 +158,12 @@ def _spans(text: str, rule: Novelty, meter: _Meter) -> list[Span]:
             if end - start >= least:
                 spans.append(Span(kind, start, end, meter.novelty(text, start, end)))
                 is_reported[start:end] = b"\1" * (end - start)
-    for start, end in _candidates(text, rule):
+    for start, end in chain(_assigned_values(text, rule), _candidates(text, rule)):
         if 0 in is_reported[start:end]:
             novelty = meter.novelty(text, start, end)
             if _is_random(text[start:end], novelty, rule) or _has_random_part(text, start, end, rule, meter):
                 spans.append(Span(NOVEL, start, end, novelty))
+                is_reported[start:end] = b"\1" * (end - start)
     return spans
 
 
@@ -176,6 +191,19 @@ def _random_novelty(candidate: str) -> float:
     return bits / 8 / len(candidate)
 
 
+def _assigned_values(text: str, rule: Novelty) -> Iterator[tuple[int, int]]:
+    """Values of credentials, whatever their characters: in quotes, or up to white space or the next credential."""
+    for name, following in pairwise(chain(_ASSIGNMENT.finditer(text), [None])):
+        if quoted := _QUOTED.match(text, name.end()):
+            start, end = quoted.span(2)
+        elif bare := _BARE.match(text, name.end(), following.start() if following else len(text)):
+            start, end = bare.span()
+        else:
+            continue
+        if end - start >= rule.min_assigned_chars and not _PLACEHOLDER.fullmatch(text, start, end):
+            yield start, end
+
+
 def _candidates(text: str, rule: Novelty) -> Iterator[tuple[int, int]]:
     """Long strings that begin with a cue, follow one closely, or continue such a string on the next line."""
     last_end = None

@@ -93,6 +93,19 @@ def test_keys_are_found_and_masked_among_other_keys(spark):
         assert not any(key in row.text for key in expected[row.doc_id])
 
 
+def test_assigned_passwords_are_found_whatever_their_characters(spark):
+    # Made up for the test.
+    values = ["x7$Kq!2m#Zp@9vLw", "k#9Tz!q2", "qzjxkvwpfhgybncd", "QZJX-KVWP-FHGY-BNCD", "Zk3vQ9xLw2Rb7$p!4Tn"]
+    forms = ["pwd={}", '"passphrase": "{}",', "signing_key: {}, then", "settings['credential'] = '{}'"]
+    cases = [(form, value) for form in forms for value in values]
+    cases += [("password: {}", values[0]), ('password = "{}"', "j4% Wq'8 &zX")]
+    texts = [f"{prose(80, 1)} {form.format(value)} {prose(80, 2)}" for form, value in cases]
+    assert spans_of(spark, texts) == [[("novel", value)] for _, value in cases]
+    assert redact_secrets(documents(spark, [(1, f"password={values[-1]} end")]), "#").first().text == "password=# end"
+    placeholders = ["password: ************", 'pwd = "${DATABASE_PASSWORD}"', "key: value", "author: Quixotry"]
+    assert spans_of(spark, placeholders) == [[]] * len(placeholders)
+
+
 def test_identifiers_and_strings_without_a_cue_are_left_alone(spark):
     code = "def rotate(vault2Handle, quorum7Shares):\n    return vault2Handle.combine(quorum7Shares)\n"
     texts = [
