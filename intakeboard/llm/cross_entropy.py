@@ -11,7 +11,9 @@ So a token's loss is a cost of its word, plus a cost of its context, less a gain
 grow with the text, so both stay in tables. Their frequent entries are broadcast, and all others are joined.
 
 The model of the larger corpus would be better at everything, which blurs the difference. Rather than being sampled
-down, that corpus is counted whole, and its counts are scaled to the size of the smaller one.
+down, that corpus is counted whole, and its counts are scaled to the size of the smaller one. The discount applies to
+the scaled counts, so a pair gains under that model only if its count exceeds D times the ratio of the two sizes. The
+number of gains is thus bounded by the smaller corpus: with a fixed target, more background does not keep adding pairs.
 """
 
 from __future__ import annotations
