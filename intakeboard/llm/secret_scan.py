@@ -73,7 +73,9 @@ _HEX_RUN = re.compile(r"(?<![A-Za-z0-9])(?:0x)?(?:[0-9A-F]{4,}+|[0-9a-f]{4,}+)(?
 _CLASSES = [frozenset(chars) for chars in (string.ascii_lowercase, string.ascii_uppercase, string.digits)]
 # The compressor seeks no match in the last bytes of its input.
 _TAIL = bytes(range(8))
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64(), "match_start": pa.int64()}
+)
 
 
 @dataclass(frozen=True)
@@ -92,10 +94,14 @@ class Span(NamedTuple):
     start: int
     end: int
     novelty: float
+    match_start: int
 
 
 def find_secrets(docs: DataFrame, rule: Novelty = Novelty()) -> DataFrame:
-    """Per document, its `spans`: kind, start, exclusive end and compressed bytes per character.
+    """Per document, its `spans`: kind, start, exclusive end, compressed bytes per character and `match_start`.
+
+    A span covers the secret itself. `match_start` is where its whole shape begins: at the credential's name for the
+    kind `assign`, and at `start` for the others.
 
     Positions count code points. Spans are sorted by start and then in the order of KINDS, and those of different
     shapes may overlap. A null or empty text has none. Rows without an id are left out; a repeated row is scanned and
@@ -106,7 +112,7 @@ def find_secrets(docs: DataFrame, rule: Novelty = Novelty()) -> DataFrame:
         found = dict(_scan(texts, rule))
         return pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(_SPAN))
 
-    returns = "array<struct<kind: string, start: long, end: long, novelty: double>>"
+    returns = "array<struct<kind: string, start: long, end: long, novelty: double, match_start: long>>"
     return texts_of(docs).select("doc_id", text_function(scan, returns, "text").alias("spans"))
 
 
@@ -154,15 +160,16 @@ def _scan(texts: pa.Array, rule: Novelty) -> Iterator[tuple[int, list[Span]]]:
 def _spans(text: str, rule: Novelty, meter: _Meter) -> list[Span]:
     spans, is_reported = [], bytearray(len(text))
     for kind, (pattern, least) in _SHAPES.items():
-        for start, end in (match.span(1) for match in pattern.finditer(text)):
+        for match in pattern.finditer(text):
+            start, end = match.span(1)
             if end - start >= least:
-                spans.append(Span(kind, start, end, meter.novelty(text, start, end)))
+                spans.append(Span(kind, start, end, meter.novelty(text, start, end), match.start()))
                 is_reported[start:end] = b"\1" * (end - start)
     for start, end in chain(_assigned_values(text, rule), _candidates(text, rule)):
         if 0 in is_reported[start:end]:
             novelty = meter.novelty(text, start, end)
             if _is_random(text[start:end], novelty, rule) or _has_random_part(text, start, end, rule, meter):
-                spans.append(Span(NOVEL, start, end, novelty))
+                spans.append(Span(NOVEL, start, end, novelty, start))
                 is_reported[start:end] = b"\1" * (end - start)
     return spans
 

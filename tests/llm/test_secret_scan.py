@@ -20,9 +20,9 @@ PLAIN_SHAPES = [
 ]
 
 
-def shaped(text):
+def shaped(text, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in PLAIN_SHAPES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -42,7 +42,7 @@ def spans_of(spark, texts):
 def test_the_snapshot_has_its_shaped_secrets_and_no_others(spark, snapshot):
     expected = []
     for doc_id, text in stored_rows(snapshot):
-        spans = shaped(text)
+        spans = shaped(text, whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_SHAPES]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
@@ -50,6 +50,20 @@ def test_the_snapshot_has_its_shaped_secrets_and_no_others(spark, snapshot):
     assert_same_rows(queries.secret_findings(spark, snapshot).drop("max_novelty").collect(), expected)
 
 
+def test_an_assignment_is_listed_from_its_name_and_masked_from_its_value(spark, tmp_path):
+    # Made up for the test. In the second text, the hexadecimal run ends in the first letter of the name.
+    texts = [f"📎 Token = '{'a' * 16}' end", f"{'0' * 15}api_key:AKIA{'X' * 14}", f"password = {'x' * 11}"]
+    listed = ["assign:2:27,hex:11:27", "hex:0:16,assign:15:41,access:23:41", ""]
+    docs = documents(spark, enumerate(texts))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    assert [(row.n_assign, row.n_access, row.n_hex) for row in rows] == [(1, 0, 1), (1, 1, 1), (0, 0, 0)]
+    assert [row.spans for row in rows] == listed
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]
+    masked = [row.text for row in sorted(redact_secrets(docs, "#").collect())]
+    assert masked == ["📎 Token = '#' end", "#pi_key:#", texts[2]]
+
+
 def test_odd_rows_and_the_limits_of_the_shapes(spark):
     texts = [
         f"📎é ApiKey':  '{'x' * 12}' passwd={'x' * 11}",
