@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from intakeboard.functions.rules import present
 from intakeboard.settings import DEFAULTS, Settings
@@ -65,14 +67,34 @@ def load_form_dump(spark: SparkSession, dump_folder: str, destination: str) -> D
 
 
 def profile(table: str, rows: DataFrame) -> DataFrame:
-    """Per column of a table: its numbers of rows, nulls and exactly distinct values, in one pass."""
+    """Per column of a table: its numbers of rows, nulls and exactly distinct values. Each column is read once."""
+    names_by_type = defaultdict(list)
+    for name, data_type in rows.dtypes:
+        names_by_type[data_type].append(name)
+    profiles = [_profile_of_one_type(rows.select(names)) for names in names_by_type.values()]
+    return reduce(DataFrame.union, profiles).select(F.lit(table).alias("table_name"), "*")
+
+
+def _profile_of_one_type(rows: DataFrame) -> DataFrame:
+    """Whole numbers are counted as the bits of 64-bit words, so that neighbouring ids are shuffled as one row."""
+    places = [str(place) for place in range(len(rows.columns))]
+    cells = rows.toDF(*places).unpivot([], places, "place", "value").withColumn("place", F.col("place").cast("int"))
+    if isinstance(rows.schema[0].dataType, IntegralType):
+        key, distinct = F.shiftright("value", 6), F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(value & 63))")))
+    else:
+        key, distinct = F.col("value"), F.lit(1)
+    groups = cells.groupBy("place", key.alias("key")).agg(F.count("*").alias("cells"), distinct.alias("distinct"))
+
+    def total(measure: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(measure))), F.lit(0))
+
     per_column = [
         F.struct(
             F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(column)).alias("null_count"),
-            F.count_distinct(column).alias("distinct_count"),
+            total("cells", F.col("place") == place).alias("row_count"),
+            total("cells", (F.col("place") == place) & F.isnull("key")).alias("null_count"),
+            total("distinct", (F.col("place") == place) & present("key")).alias("distinct_count"),
         )
-        for column in rows.columns
+        for place, column in enumerate(rows.columns)
     ]
-    return rows.agg(F.array(*per_column).alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns"))
+    return groups.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))

@@ -5,15 +5,17 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from intakeboard.functions.families import STANDARD_FAMILIES
+from intakeboard.session import concurrently
 from intakeboard.settings import Settings
 from intakeboard.sources.schemas import SCHEMAS, family_table
 
@@ -41,6 +43,9 @@ class Database:
     that one of them fetches. With `site_names`, tables and columns go by the names that the admissions site gives
     them. The address and credentials never appear in `repr`.
 
+    If the database is sharded, `url` is its first shard and `shard_urls` are the others. All shards have the same
+    tables, each row is in one of them, and each of them bears `connections` reads.
+
     The site keeps no course_family table, so the standard families stand in for it.
     """
 
@@ -50,10 +55,14 @@ class Database:
     connections: int = 8
     site_names: bool = False
     range_rows: int = 5_000_000
+    shard_urls: tuple[str, ...] = field(default=(), repr=False)
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> Database:
-        """Read INTAKEBOARD_DB_URL and, if set, _USER, _PASSWORD, _CONNECTIONS, _SITE_NAMES and _RANGE_ROWS."""
+        """Read INTAKEBOARD_DB_URL and, if set, _USER, _PASSWORD, _CONNECTIONS, _SITE_NAMES and _RANGE_ROWS.
+
+        INTAKEBOARD_DB_SHARD_URLS holds the addresses of any further shards, one on each line.
+        """
         values = {
             name.removeprefix(VARIABLE_PREFIX): value
             for name, value in environment.items()
@@ -68,22 +77,30 @@ class Database:
             connections=int(values.get("CONNECTIONS", cls.connections)),
             site_names=values.get("SITE_NAMES", "").lower() == "true",
             range_rows=int(values.get("RANGE_ROWS", cls.range_rows)),
+            shard_urls=tuple(filter(None, map(str.strip, values.get("SHARD_URLS", "").splitlines()))),
         )
 
     def query(self, spark: SparkSession, sql: str, schema: StructType | None = None) -> DataFrame:
-        """The result of SQL in the database's own dialect. It comes over one connection, so it should be small."""
-        return spark.read.jdbc(self.url, f"({sql}) answer", properties=self._properties(schema))
+        """The result of SQL in the database's own dialect. It comes over one connection, so it should be small.
+
+        Each shard answers for its own rows, so the caller combines totals that span shards.
+        """
+        answer, properties = f"({sql}) answer", self._properties(schema)
+        return _union(spark, lambda url: spark.read.jdbc(url, answer, properties=properties), self._urls)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A table in its declared schema. Each connection reads its share of the ranges in turn."""
         if table == "course_family":
             return family_table(spark, STANDARD_FAMILIES)
-        return self._read_ranges(spark, table, self._ranges(spark, table)).coalesce(self.connections)
+        return self._read_ranges(spark, table, self._ranges(spark, table))
 
     def read_in_waves(self, spark: SparkSession, table: str) -> list[DataFrame]:
         """A table as parts to be read one after the other. A task reads one range, so losing it costs little."""
         ranges, width = self._ranges(spark, table), self.connections
-        return [self._read_ranges(spark, table, ranges[at : at + width]) for at in range(0, len(ranges), width)]
+        return [
+            self._read_ranges(spark, table, {url: own[at : at + width] for url, own in ranges.items() if own[at:]})
+            for at in range(0, max(map(len, ranges.values())), width)
+        ]
 
     def found_schema(self, spark: SparkSession, table: str) -> StructType:
         """The declared columns that the table has, in their database types. Any width of integer will do."""
@@ -105,6 +122,7 @@ class Database:
 
         The database does the join and the filtering, so only the result is transferred, a share of the period on
         each connection. The role is tested with LIKE because `<>` ignores trailing spaces in many databases.
+        Each shard joins its own rows, so an application has to be in the shard of its user.
         """
         created_at = f"a.{self.column_name('application', 'created_at')}"
         user_id, role, email = (f"u.{self.column_name('app_user', name)}" for name in ("user_id", "user_role", "email"))
@@ -116,11 +134,15 @@ class Database:
               AND LOWER({role}) NOT LIKE '{_plain_pattern(settings.staff_role)}' ESCAPE '!'
               AND LOWER({email}) NOT LIKE '%@{_plain_pattern(settings.staff_domain)}' ESCAPE '!'
         """
-        limits = [start + (end - start) * share / self.connections for share in range(self.connections + 1)]
+        limits = [start + (end - start) * share / self._shares for share in range(self._shares + 1)]
         column = self._quoted("created_at")
         shares = [f"{column} >= {_timestamp(low)} AND {column} < {_timestamp(high)}" for low, high in pairwise(limits)]
-        properties = self._properties(SCHEMAS["application"])
-        return spark.read.jdbc(self.url, f"({query}) answer", predicates=shares, properties=properties)
+        rows, properties = f"({query}) answer", self._properties(SCHEMAS["application"])
+
+        def read_shard(url: str) -> DataFrame:
+            return spark.read.jdbc(url, rows, predicates=shares, properties=properties)
+
+        return _union(spark, read_shard, self._urls)
 
     def table_name(self, table: str) -> str:
         """A table's quoted name in this database."""
@@ -131,13 +153,26 @@ class Database:
         camel_case = re.sub("_(.)", lambda match: match[1].upper(), column)
         return self._quoted(SITE_COLUMNS.get(table, {}).get(column, camel_case) if self.site_names else column)
 
-    def _ranges(self, spark: SparkSession, table: str) -> list[str]:
-        """Conditions that cut a table into equally wide ranges of its first id. Null ids fall into the first range."""
+    @property
+    def _urls(self) -> tuple[str, ...]:
+        return tuple(dict.fromkeys([self.url, *self.shard_urls]))
+
+    @property
+    def _shares(self) -> int:
+        """The reads of each shard that it takes to keep `connections` tasks busy."""
+        return math.ceil(self.connections / len(self._urls))
+
+    def _ranges(self, spark: SparkSession, table: str) -> dict[str, list[str]]:
+        """For each shard's address, conditions that cut its rows of a table into ranges of the first id."""
         key = SCHEMAS[table][0].name
         column = self.column_name(table, key)
         extent = f"MIN({column}) AS low_id, MAX({column}) AS high_id, SUM(1e0) AS row_count"
-        low, high, rows = self.query(spark, f"SELECT {extent} FROM {self.table_name(table)}").first()
-        count = 0 if low is None else max(self.connections, math.ceil(rows / self.range_rows))
+        extents = self.query(spark, f"SELECT {extent} FROM {self.table_name(table)}").collect()
+        return {url: self._cut(key, *found) for url, found in zip(self._urls, extents, strict=True)}
+
+    def _cut(self, key: str, low: int | None, high: int | None, rows: float | None) -> list[str]:
+        """Equally wide ranges of a key. Null ids fall into the first range."""
+        count = 0 if low is None else max(self._shares, math.ceil(rows / self.range_rows))
         cuts = sorted({int(low) + (int(high) - int(low) + 1) * share // count for share in range(1, count)})
         if not cuts:
             return ["1 = 1"]
@@ -145,9 +180,14 @@ class Database:
         inner = [f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts)]
         return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
 
-    def _read_ranges(self, spark: SparkSession, table: str, ranges: list[str]) -> DataFrame:
+    def _read_ranges(self, spark: SparkSession, table: str, ranges: Mapping[str, list[str]]) -> DataFrame:
         rows = f"(SELECT {self._select_list(table, 't')} FROM {self.table_name(table)} t) answer"
-        return spark.read.jdbc(self.url, rows, predicates=ranges, properties=self._properties(SCHEMAS[table]))
+        properties = self._properties(SCHEMAS[table])
+
+        def read_shard(url: str) -> DataFrame:
+            return spark.read.jdbc(url, rows, predicates=ranges[url], properties=properties).coalesce(self.connections)
+
+        return _union(spark, read_shard, ranges)
 
     def _quoted(self, name: str) -> str:
         return f"`{name}`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else f'"{name}"'
@@ -165,6 +205,10 @@ class Database:
         return {name: value for name, value in properties.items() if value is not None}
 
 
+def _union(spark: SparkSession, read_shard: Callable[[str], DataFrame], urls: Iterable[str]) -> DataFrame:
+    return reduce(DataFrame.union, concurrently(spark, read_shard, urls))
+
+
 def _timestamp(value: datetime) -> str:
     return f"{{ts '{value.isoformat(' ', 'microseconds')}'}}"
 

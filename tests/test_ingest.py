@@ -62,6 +62,36 @@ def test_a_larger_table_gets_more_ranges_but_no_more_connections(spark, messy, d
     assert narrow.read(spark, "application_form_submission").rdd.getNumPartitions() == database.connections
 
 
+def test_every_shard_is_read_in_its_own_ranges(spark):
+    ids = {"large": [None, *range(9)], "small": [3, 2**62], "bare": []}
+    urls = [f"jdbc:derby:memory:{name};create=true" for name in ids]
+    for url, own in zip(urls, ids.values(), strict=True):
+        connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+        statement = connection.createStatement()
+        statement.execute('CREATE TABLE "application_step" ("step_id" BIGINT, "product_id" BIGINT, "step_order" INT)')
+        for step_id in own:
+            statement.execute(f'INSERT INTO "application_step" VALUES ({"NULL" if step_id is None else step_id}, 1, 1)')
+        connection.close()
+    settings = {"URL": urls[0], "SHARD_URLS": "\n".join(urls[1:]), "CONNECTIONS": "2", "RANGE_ROWS": "4"}
+    database = Database.from_environment({f"INTAKEBOARD_DB_{name}": value for name, value in settings.items()})
+    rows = [(step_id, 1, 1) for own in ids.values() for step_id in own]
+
+    waves = database.read_in_waves(spark, "application_step")
+    assert [wave.rdd.getNumPartitions() for wave in waves] == [4, 1]
+    assert_same_rows([row for wave in waves for row in wave.collect()], rows)
+    assert_same_rows(database.read(spark, "application_step").collect(), rows)
+    assert not any(url in repr(database) for url in urls)
+
+
+def test_the_profile_tells_all_whole_numbers_apart(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**32, 2**63 - 1]
+    values = [(value, -1, None, text) for value in [*ids, None] for text in ("", "a", "A", "a ", None)]
+    rows = spark.createDataFrame(values, "id bigint, small int, absent bigint, text string")
+    counts = {"id": (5, 11), "small": (0, 1), "absent": (60, 0), "text": (12, 4)}
+    assert_same_rows(ingest.profile("t", rows).collect(), [("t", name, 60, *found) for name, found in counts.items()])
+    assert_same_rows(ingest.profile("t", rows.limit(0)).collect(), [("t", name, 0, 0, 0) for name in counts])
+
+
 def test_queries_run_straight_from_the_database(spark, messy, database):
     assert_matches_sql(cohort_funnel_counts(spark, database), messy, SQL["cohort_funnel_counts"])
 
