@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intakeboard.llm.arrays import bounds_of, row_sums
+from intakeboard.llm.arrays import bounds_of, row_numbers, row_sums
 from intakeboard.llm.corpus import Columns, map_texts, settled, texts_of
 from intakeboard.llm.words import split_words, word_hashes
 from intakeboard.operators.joins import lookup
@@ -46,10 +46,14 @@ class MatchedModels:
     """A target and a background model over one vocabulary. A `pair` is `context * symbols + word`."""
 
     vocabulary: DataFrame
-    """Per `symbol`: its word's `key` and `share` of the target, and per model its cost as a word and as a context."""
+    """Per `symbol`: `key`, `share` of the target, `background_share`, and per model its cost as word and context."""
     symbols: int
     gains: DataFrame
     """Per pair that either model knows: its `share` of the background's pairs, and its gain under each model."""
+    background: DataFrame | None
+    """The background as it was passed, if it has a bigint `doc_id`."""
+    background_tokens: DataFrame
+    """The background in symbols, kept so that scoring it does not look up its words a second time."""
 
 
 def train_models(
@@ -65,10 +69,13 @@ def train_models(
     """
     if not (0 < discount <= 1 and frequent_words > 0):
         raise ValueError("discount must lie in (0, 1], and frequent_words must be positive")
-    corpora = [docs.select("text").where(F.col("text") != "") for docs in (target, background)]
+    ids = ["doc_id"] if ("doc_id", "bigint") in background.dtypes else []
+    corpora = [target.select("text").where(F.col("text") != ""), background.select(*ids, "text").fillna("")]
     words, symbols = _vocabulary(corpora[0])
 
-    pairs = _pair_counts(corpora, words, symbols, frequent_words)
+    target_tokens, background_tokens = (_encoded(texts, words, frequent_words) for texts in corpora)
+    pairs = _pair_counts([target_tokens, background_tokens], symbols)
+    release(target_tokens)
     counts = pairs.withColumns({"context": F.expr(f"pair div {symbols}"), "word": F.col("pair") % symbols})
     sizes = {name: size or 0 for name, size in zip(MODELS, counts.agg(*map(F.sum, MODELS)).first(), strict=True)}
     rates = {name: min(filter(None, sizes.values())) / size if size else 1.0 for name, size in sizes.items()}
@@ -98,9 +105,10 @@ def train_models(
     share = (F.col("background") / max(sizes["background"], 1)).alias("share")
     gains = settled(kept.select("pair", share, *map(gain, MODELS)))
     totals = words.join(seen, "symbol", "left").fillna(0, seen.columns)
-    vocabulary = settled(totals.select(*words.columns, *map(cost, MODELS)))
+    word_share = F.col("background_uses") / max(sizes["background"] * rates["background"], 1)
+    vocabulary = settled(totals.select(*words.columns, word_share.alias("background_share"), *map(cost, MODELS)))
     release(words, pairs, seen)
-    return MatchedModels(vocabulary, symbols, gains)
+    return MatchedModels(vocabulary, symbols, gains, background if ids else None, background_tokens)
 
 
 def score_documents(
@@ -114,6 +122,8 @@ def score_documents(
     Pairs with a share above one in `frequent_pairs`, of which there cannot be more than that many, are broadcast and
     looked up where the text is read. All others are joined to the table, so no key of that join is hot. The same goes
     for words and `frequent_words`. Neither number has an effect on the scores.
+
+    To score the background, pass the very DataFrame that was trained on: its text is then not read or shuffled again.
     """
     symbols = models.symbols
     is_frequent = F.col("share") > 1 / frequent_pairs
@@ -132,9 +142,15 @@ def score_documents(
         return pa.table({"doc_id": rows["doc_id"], "n_tokens": rows["n_tokens"], **losses, "rare": rare})
 
     schema = "doc_id long, n_tokens long, target long, background long, rare array<long>"
-    begun = _map_tokens(texts_of(docs), models.vocabulary, frequent_words, first_losses, schema)
+    if docs is models.background:
+        begun, rare_costs = _map_background(models, frequent_words, first_losses, schema)
+        parts = begun.drop("rare").union(rare_costs.select("doc_id", F.lit(0), *MODELS))
+    else:
+        vocabulary = models.vocabulary.drop("background_share")
+        begun = _map_tokens(texts_of(docs), vocabulary, frequent_words, first_losses, schema)
+        parts = begun.drop("rare")
     rare = lookup(begun.select("doc_id", F.explode("rare").alias("pair")), models.gains.where(~is_frequent), "pair")
-    parts = begun.drop("rare").union(rare.select("doc_id", F.lit(0), *(-F.col(name) for name in MODELS)))
+    parts = parts.union(rare.select("doc_id", F.lit(0), *(-F.col(name) for name in MODELS)))
     bits = [(F.try_divide(F.sum(name), F.sum("n_tokens")) / UNITS_PER_BIT).alias(f"{name}_bits") for name in MODELS]
     scored = parts.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), *bits)
     return scored.withColumn("score", F.col("target_bits") - F.col("background_bits"))
@@ -215,8 +231,7 @@ def _map_tokens(
         entries = pa.table({name: np.append(known[name], found[name]) for name in known.column_names})
         return function(pa.Table.from_struct_array(portion["rows"][0].values), entries.take(entry_of[places]))
 
-    row = texts.drop("text").withColumn("n_tokens", F.lit(0).cast("long")).schema.simpleString()
-    asked = map_texts(texts, ask, f"rows array<{row}>, places binary, rare array<long>")
+    asked = map_texts(texts, ask, f"rows array<{_row_type(texts)}>, places binary, rare array<long>")
     portions = materialized(asked.withColumn("portion", F.monotonically_increasing_id()))
     wanted = portions.select(F.col("portion").alias("asker"), F.posexplode("rare").alias("place", "key"))
     answers = lookup(wanted, vocabulary.where(~is_frequent).drop("share"), "key").drop("key").groupBy("asker")
@@ -226,6 +241,54 @@ def _map_tokens(
     return result
 
 
+def _encoded(texts: DataFrame, vocabulary: DataFrame, frequent_words: int) -> DataFrame:
+    """Per portion of texts: its `rows` with `n_tokens` in place of `text`, and the symbols of their `tokens`."""
+
+    def pack(rows: pa.Table, tokens: pa.Table) -> pa.Table:
+        listed = pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array().combine_chunks())
+        return pa.table({"rows": listed, "tokens": [_packed(tokens["symbol"].to_numpy())]})
+
+    return _map_tokens(texts, vocabulary, frequent_words, pack, f"rows array<{_row_type(texts)}>, tokens binary")
+
+
+def _map_background(
+    models: MatchedModels, frequent_words: int, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> tuple[DataFrame, DataFrame]:
+    """Like `_map_tokens`, over the background's stored symbols. Nothing is stored, and rows without an id are left out.
+
+    `function` sees a cost of 0 for a word that is not broadcast. The second result has its `doc_id` and costs for each
+    use. Words are broadcast by their share of the background here, so no key of that join is hot.
+    """
+    is_frequent = F.col("background_share") > 1 / frequent_words
+    table = models.vocabulary.where(is_frequent).select("symbol", *MODELS).toArrow()
+    frequent = models.vocabulary.sparkSession.sparkContext.broadcast(table.combine_chunks())
+
+    def with_costs(rows: pa.Table, tokens: np.ndarray, places: np.ndarray) -> pa.Table:
+        costs = {name: np.append(frequent.value[name], 0)[places] for name in MODELS}
+        return function(rows, pa.table({"symbol": tokens, **costs}))
+
+    def rare_words(rows: pa.Table, tokens: np.ndarray, places: np.ndarray) -> pa.Table:
+        is_rare, row_of = places < 0, row_numbers(bounds_of(rows["n_tokens"].to_numpy()))
+        return pa.table({"doc_id": rows["doc_id"].take(row_of[is_rare]), "symbol": tokens[is_rare]})
+
+    def mapped(step: Callable[..., pa.Table], returns: str) -> DataFrame:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows, packed in zip(batch["rows"], batch["tokens"], strict=True):
+                    tokens = _unpacked(packed.as_py())
+                    places = pc.index_in(tokens, value_set=frequent.value["symbol"]).fill_null(-1).to_numpy()
+                    yield from step(pa.Table.from_struct_array(rows.values), tokens, places).to_batches()
+
+        return models.background_tokens.mapInArrow(run, returns).where(F.col("doc_id").isNotNull())
+
+    rare = lookup(mapped(rare_words, "doc_id long, symbol long"), models.vocabulary.where(~is_frequent), "symbol")
+    return mapped(with_costs, schema), rare
+
+
+def _row_type(texts: DataFrame) -> str:
+    return texts.drop("text").withColumn("n_tokens", F.lit(0).cast("long")).schema.simpleString()
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     """32-bit numbers, compressed. Bytes of the same rank are put together, since the high ones vary little."""
     return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
@@ -241,24 +304,18 @@ def _pairs(tokens: np.ndarray, symbols: int) -> np.ndarray:
     return np.roll(tokens, 1) * symbols + tokens
 
 
-def _pair_counts(corpora: list[DataFrame], vocabulary: DataFrame, symbols: int, frequent_words: int) -> DataFrame:
+def _pair_counts(encoded: list[DataFrame], symbols: int) -> DataFrame:
     """Per `pair`, its count in the text of each model."""
 
-    def pack(rows: pa.Table, tokens: pa.Table) -> pa.Table:
-        return pa.table({"tokens": [_packed(tokens["symbol"].to_numpy())]})
-
     def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tokens in batch["tokens"]:
                 pairs, counts = np.unique(_pairs(_unpacked(tokens.as_py()), symbols), return_counts=True)
                 yield pa.record_batch({"pair": pairs, "uses": counts})
 
-    encoded = [_map_tokens(texts, vocabulary, frequent_words, pack, "tokens binary") for texts in corpora]
     target, background = (
         tokens.mapInArrow(count_pairs, "pair long, uses long").withColumnRenamed("uses", name)
         for name, tokens in zip(MODELS, encoded, strict=True)
     )
     counted = target.unionByName(background, allowMissingColumns=True)
-    counts = settled(counted.fillna(0).groupBy("pair").agg(*(F.sum(name).alias(name) for name in MODELS)))
-    release(*encoded)
-    return counts
+    return settled(counted.fillna(0).groupBy("pair").agg(*(F.sum(name).alias(name) for name in MODELS)))

@@ -83,6 +83,29 @@ def test_odd_rows_whichever_words_are_broadcast(spark, frequent_words):
     assert list(map(tuple, scores)) == [pytest.approx(row, abs=1e-5) for row in expected]
 
 
+def test_the_background_scores_like_a_copy_of_it_without_being_read_again(spark):
+    target = ["Only here only HERE", *(prose(200, seed, "ka lo mi zu") for seed in range(20))]
+    rows, reads = [*odd_rows(), *enumerate(target[:6], 100)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    copy = documents(spark, rows).select("doc_id", "text")
+    background = copy.mapInArrow(counted, copy.schema)
+    models = train_models(documents(spark, enumerate(target)), background, frequent_words=300)
+    reused, anew = (sorted(score_documents(docs, models, 3000, 300).collect()) for docs in (background, copy))
+    assert reused == anew
+    assert reads.value == len(rows)
+
+
+def test_a_background_needs_neither_ids_nor_words(spark):
+    blank = documents(spark, [(1, None), (2, ""), (3, " ")]).select("text")
+    docs = documents(spark, [(1, "some words")])
+    assert score_documents(docs, train_models(blank, blank)).collect() == [(1, 3, 1.0, 1.0, 0.0)]
+
+
 def test_good_documents_that_were_not_in_the_target_score_below_junk(spark, snapshots):
     docs, labels = (read_table(spark, str(snapshots / "sf0.1"), name) for name in ("documents", "labels"))
     target = docs.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id")
