stream_form_sessions: match a batch only with earlier batches

Symptom: The query read 28.3 million rows for 2.2 million forms.
Evidence: Each batch read back the ids that it had just stored, scanned its new slots four times and joined them to their own periods, also when there was no history. That made 60 stages, 30 of them scans.
Fix: New ids and slots are compared only with the state of earlier batches, if there is any, and go straight on into the sessions. The other jobs that call first_deliveries share this. Stored tables keep their columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 911 -> 729 s, shuffle 6.49 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4110 -> 3132 s, shuffle 49.54 -> 31.60 GB, spill 0.00 -> 0.00 GB, read 25.56 -> 19.55 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 859 -> 758 s, shuffle 5.67 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.92 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -124,6 +124,17 @@ class StoredTable:
         untouched = picked([full], self.schema).join(changes.select(self.key), self.key, "left_anti")
         return untouched.select(names).union(newest.where(~F.col(_DROPPED)).select(names))
 
+    def read_before(self, batch: int, among: IdSet) -> DataFrame:
+        """The rows of some ids that were appended before the latest `batch`, whether or not that is stored yet."""
+        writes = self._writes()
+        held, current = _holding(writes, batch), _current(writes)
+        if held is None:
+            return self.read(among)
+        if held in current:
+            return among.keep(self._scan([write for write in current if write != held], self.schema))
+        # The table has been compacted since, so the batch's rows are part of the full copy.
+        return self.read(among).exceptAll(self._scan([held], self.schema))
+
     def current_paths(self) -> list[str]:
         """The Parquet folders that make up the table. Other tools can read them, once any upserts are compacted."""
         return [write.path for write in _current(self._writes())]

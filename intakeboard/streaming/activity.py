@@ -56,6 +56,9 @@ def keep_form_sessions(data: Admissions, feeds: str, destination: str) -> DataFr
 
     def apply_batch(forms: DataFrame, batch: int) -> None:
         new = slots.append(_slot_summaries(first_deliveries(forms, "form_id", folder, batch)), batch)
+        if not result.exists():
+            result.upsert(_sessions(new), batch)
+            return
         touched, periods = IdSet(new, "application_id"), new.select("application_id", "first_at", "last_at")
         replaced = materialized(
             lookup(result.read(touched), _extents(periods), "application_id")
@@ -63,9 +66,9 @@ def keep_form_sessions(data: Admissions, feeds: str, destination: str) -> DataFr
             .where(F.col("session_end") + _gap() >= F.col("since"))
             .select("application_id", "session_start", "session_end")
         )
-        history = lookup(slots.read(touched), _extents(periods.union(replaced)), "application_id")
+        history = lookup(slots.read_before(batch, touched), _extents(replaced.toDF(*periods.columns)), "application_id")
         affected = history.where(F.col("first_at").between(F.col("since"), F.col("until")))
-        result.upsert(_sessions(affected), batch, drop=replaced)
+        result.upsert(_sessions(new.union(affected.select(new.columns))), batch, drop=replaced)
 
     drain(read_feed(spark, feeds, "application_form_submission"), folder, apply_batch)
     return result.read()

@@ -47,9 +47,11 @@ def drain(stream: DataFrame, folder: str, apply_batch: BatchFunction) -> None:
 
 def first_deliveries(rows: DataFrame, key: str, folder: str, batch: int) -> DataFrame:
     """The rows whose id no earlier batch has brought, each once. The ids seen so far are a table under `folder`."""
-    seen = _seen_ids(rows.sparkSession, key, folder)
-    new_ids = seen.append(rows.select(key).distinct().join(seen.read(IdSet(rows, key)), key, "left_anti"), batch)
-    return IdSet(new_ids, key).keep(rows).dropDuplicates([key])
+    seen, new = _seen_ids(rows.sparkSession, key, folder), rows.dropna(subset=key)
+    if seen.exists():
+        new = IdSet(seen.read_before(batch, IdSet(rows, key)), key).drop(new)
+    seen.append(new.select(key), batch)
+    return new.dropDuplicates([key])
 
 
 def not_yet_delivered(rows: DataFrame, key: str, folder: str) -> DataFrame:

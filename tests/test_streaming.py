@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from intakeboard import Admissions, Settings
 from intakeboard.jobs.changes import application_change_merge
@@ -19,7 +20,7 @@ from intakeboard.operators.progress import completed_applications
 from intakeboard.plans.catalogue import family_plan_match
 from intakeboard.plans.steps import completion_queue
 from intakeboard.sources.tables import StoredTable
-from intakeboard.streaming import activity, alerts, counts
+from intakeboard.streaming import activity, alerts, counts, feeds
 from tests.comparing import assert_same_rows
 from tests.failures import stopping_before_write
 from tests.samples import students, write_table, write_tables
@@ -59,6 +60,27 @@ def streamed(data, tmp_path):
     return run
 
 
+@pytest.fixture
+def feed_rows_read(spark, monkeypatch):
+    """A count of the rows that jobs read from their feeds, planned as for batches too large to broadcast."""
+    reads, read_feed = spark.sparkContext.accumulator(0), feeds.read_feed
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    def read_counted(*arguments):
+        feed = read_feed(*arguments)
+        return feed.mapInArrow(counted, feed.schema)
+
+    for module in (feeds, activity):
+        monkeypatch.setattr(module, "read_feed", read_counted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield reads
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def grouped(rows, key):
     groups = defaultdict(list)
     for row in rows:
@@ -184,6 +206,27 @@ def test_form_sessions(data, streamed):
     assert_same_rows(streamed(activity.keep_form_sessions, FORMS), expected)
 
 
+def test_a_first_batch_of_odd_forms_is_read_once_for_ids_and_once_for_sessions(data, tmp_path, feed_rows_read):
+    start, end = datetime(2024, 1, 7, 9), datetime(2024, 1, 7, 9, 30)
+    ignored = [(None, 1, "cv", start), (3, None, "cv", start), (4, 1, "cv", None)]
+    forms = [(1, 1, "essay", start), (1, 1, "essay", start), (2, 1, None, end), *ignored]
+    write_table(tmp_path / FORMS / "0.parquet", FORMS, forms)
+    assert activity.keep_form_sessions(data, str(tmp_path), str(tmp_path)).collect() == [(1, start, end, 2, 1)]
+    assert feed_rows_read.value == 2 * len(forms)
+
+
+def test_first_deliveries_are_the_same_when_a_batch_is_repeated(spark, tmp_path):
+    def first(batch, *ids):
+        rows = spark.range(1).select(F.explode(F.lit(list(ids)).cast("array<long>")).alias("id"))
+        return sorted(row.id for row in feeds.first_deliveries(rows, "id", str(tmp_path), batch).collect())
+
+    assert first(0, 1, 1, None, -2) == first(0, 1, 1, None, -2) == [-2, 1]
+    assert first(1) == []
+    assert first(2, 1, 3, 3, None) == first(2, 1, 3, 3, None) == [3]
+    StoredTable(spark, f"{tmp_path}/seen").compact()
+    assert first(2, 1, 3, 3, None) == [3]
+
+
 def test_a_late_form_joins_two_sessions_and_the_others_are_not_written_again(spark, data, tmp_path):
     def sessions_after(*times):
         forms = [(int(f"{time:%d%H%M}"), 1, f"form {time.hour}", time) for time in times]
