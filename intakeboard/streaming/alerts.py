stream_first_step_wait: read the feeds once per batch

Symptom: The query read 56.7 million rows for 4.7 million applications and submissions.
Evidence: Each batch made seven passes over all columns of both feeds, since filters do not reach into a batch, and built the same id sets twice. That made 80 stages, 50 of them scans.
Fix: One pass stores the needed columns for the length of the batch, and later steps read only their own feed from that copy. Id sets are built once, and one grouping replaces the second join over the touched applications.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 765 -> 618 s, shuffle 2.48 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 7.91 -> 4.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 3209 -> 2303 s, shuffle 25.43 -> 18.38 GB, spill 0.00 -> 0.00 GB, read 49.65 -> 24.61 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 742 -> 805 MB; with hot keys, at 1 GB of input CPU 729 -> 583 s, shuffle 2.36 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 3.99 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 390 -> 394 MB.

@@ -107,32 +107,39 @@ def keep_first_step_waits(data: Admissions, feeds: str, destination: str, within
     Submissions are kept for later batches only for as long as their application has not arrived.
     """
     spark, folder = data.spark, f"{destination}/first_step_waits"
+    tables = ("application", "application_step_submission")
     result = StoredTable(spark, f"{folder}/result", ["application_id"], FIRST_STEP)
     unmatched = StoredTable(spark, f"{folder}/unmatched", UNMATCHED_STEP.fieldNames(), UNMATCHED_STEP)
     deadline = F.col("created_at") + hours(within_hours)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        submissions = rows_of(rows, "application_step_submission")
+        # Every pass over the batch would read both feeds. A pass over this copy skips the files of the other feed.
+        copy = materialized(rows)
+        applications, submissions = (rows_of(copy, table) for table in tables)
         steps = submissions.select("application_id", F.col("created_at").alias("handed_in_at")).dropna()
-        arrived = materialized(first_deliveries(rows_of(rows, "application"), "application_id", folder, batch))
+        # These sets pick the batch's rows out of the state of earlier batches, so the first needs none.
+        applied = IdSet(applications, "application_id") if result.exists() else None
+        stepped = IdSet(steps, "application_id") if result.exists() else None
+
+        arrived = first_deliveries(applications, "application_id", folder, batch, applied)
         counted = counted_applications(data.using(application=arrived))
-        new = counted.where(present("created_at")).select("application_id", "product_id", "created_at")
-        known = result.read(IdSet(steps, "application_id"))
-        touched = materialized(known.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True))
-        waited = unmatched.read(IdSet(arrived, "application_id"))
-        firsts = (
+        new = materialized(counted.where(present("created_at")).select("application_id", "product_id", "created_at"))
+        touched = result.read(stepped).unionByName(new, allowMissingColumns=True)
+        waited = unmatched.read(applied)
+        changed = (
             lookup(steps.union(waited), touched, "application_id")
             .where(F.col("handed_in_at").between(F.col("created_at"), deadline))
             .where(~holds(F.col("first_step_at") <= F.col("handed_in_at")))
-            .groupBy("application_id")
-            .agg(F.min("handed_in_at").alias("handed_in_at"))
+            .unionByName(new, allowMissingColumns=True)
+            .groupBy(new.columns)
+            .agg(F.min("handed_in_at").alias("first_step_at"))
         )
-        changed = touched.join(firsts, "application_id", "left").where(F.col("is_new") | present("handed_in_at"))
-        result.upsert(changed.withColumn("first_step_at", F.col("handed_in_at")).select(FIRST_STEP.fieldNames()), batch)
+        result.upsert(changed, batch)
         # This comes last, so that a batch which is repeated after a failure still finds the submissions that waited.
-        unmatched.upsert(not_yet_delivered(steps, "application_id", folder).distinct(), batch, drop=waited)
+        unmatched.upsert(not_yet_delivered(steps, "application_id", folder, stepped).distinct(), batch, drop=waited)
 
-    drain(read_feeds(spark, feeds, "application", "application_step_submission"), folder, apply_batch)
+    stream = read_feeds(spark, feeds, *tables).select("feed", "application_id", "user_id", "product_id", "created_at")
+    drain(stream, folder, apply_batch)
     outcome = (
         F.when(F.isnotnull("first_step_at"), "begun")
         .when(deadline <= moment(data.settings.as_of), "remind")

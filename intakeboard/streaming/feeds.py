@@ -31,7 +31,8 @@ def read_feeds(spark: SparkSession, feeds: str, first: str, second: str) -> Data
 
 
 def rows_of(batch: DataFrame, table: str) -> DataFrame:
-    return batch.where(F.col("feed") == table).select(SCHEMAS[table].fieldNames())
+    names = [name for name in SCHEMAS[table].fieldNames() if name in batch.columns]
+    return batch.where(F.col("feed") == table).select(names)
 
 
 def drain(stream: DataFrame, folder: str, apply_batch: BatchFunction) -> None:
@@ -45,19 +46,25 @@ def drain(stream: DataFrame, folder: str, apply_batch: BatchFunction) -> None:
     writer.option("checkpointLocation", f"{folder}/progress").start().awaitTermination()
 
 
-def first_deliveries(rows: DataFrame, key: str, folder: str, batch: int) -> DataFrame:
-    """The rows whose id no earlier batch has brought, each once. The ids seen so far are a table under `folder`."""
+def first_deliveries(rows: DataFrame, key: str, folder: str, batch: int, ids: IdSet | None = None) -> DataFrame:
+    """The rows whose id no earlier batch has brought, each once. The ids seen so far are a table under `folder`.
+
+    A caller that already has the `ids` of the rows saves a pass over them.
+    """
     seen, new = _seen_ids(rows.sparkSession, key, folder), rows.dropna(subset=key)
     if seen.exists():
-        new = IdSet(seen.read_before(batch, IdSet(rows, key)), key).drop(new)
+        new = IdSet(seen.read_before(batch, ids or IdSet(rows, key)), key).drop(new)
     seen.append(new.select(key), batch)
     return new.dropDuplicates([key])
 
 
-def not_yet_delivered(rows: DataFrame, key: str, folder: str) -> DataFrame:
-    """The rows that refer to an id which `first_deliveries` has not seen."""
+def not_yet_delivered(rows: DataFrame, key: str, folder: str, ids: IdSet | None) -> DataFrame:
+    """The rows that refer to an id which `first_deliveries` has not seen.
+
+    Given the `ids` of the rows, the other seen ids are left out before they are shuffled.
+    """
     seen = _seen_ids(rows.sparkSession, key, folder)
-    return IdSet(seen.read(IdSet(rows, key)), key).drop(rows)
+    return IdSet(seen.read(ids), key).drop(rows)
 
 
 def add_to_totals(totals: StoredTable, deltas: DataFrame, batch: int, size: str, maxima: Sequence[str] = ()) -> None:

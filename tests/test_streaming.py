@@ -179,6 +179,23 @@ def test_first_step_waits(spark, data, streamed, tmp_path, crash_at):
     assert {row.application_id for row in unmatched.read().collect()} == {7}
 
 
+def test_first_step_waits_read_each_odd_row_of_their_feeds_once(spark, tmp_path, feed_rows_read):
+    data = Admissions(spark, write_tables(tmp_path / "source", app_user=students(1)))
+    start = datetime(2024, 1, 7)
+    one, two, nameless = ((number, 1, None, None, None, None, start) for number in (1, 2, None))
+    ignored = [nameless, (3, None, 5, None, None, None, start), (4, 1, 5, None, None, None, None)]
+    deliveries = [
+        {APPLICATIONS: [one, one, *ignored], SUBMISSIONS: [(2, None, start + DAY), (None, 1, start), (1, 1, None)]},
+        {APPLICATIONS: [one, two], SUBMISSIONS: []},
+    ]
+    for number, delivery in enumerate(deliveries):
+        for table, rows in delivery.items():
+            write_table(tmp_path / table / f"{number}.parquet", table, rows)
+        waits = alerts.keep_first_step_waits(data, str(tmp_path), str(tmp_path))
+    assert_same_rows(waits.collect(), [(1, None, None, "remind"), (2, None, start + DAY, "begun")])
+    assert feed_rows_read.value == sum(len(rows) for delivery in deliveries for rows in delivery.values())
+
+
 def test_unique_submissions_and_rejects(spark, data, streamed, tmp_path):
     rows = list(map(tuple, data.submissions.collect()))
     unique = {row for row in rows if None not in row}
